@@ -1,0 +1,221 @@
+"""Watching containers as their events arrive: CPU alerts, uptime, errors before failed checks."""
+
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tripstrata.functions.documents import text_at
+from tripstrata.functions.times import clock_time, date_of, seconds
+from tripstrata.operators.joins import join_lookup
+from tripstrata.operators.runs import merge_intervals, with_runs
+from tripstrata.operators.temporal import join_preceding
+from tripstrata.plans.telemetry.events import (
+    CPU,
+    EVENT_ORDER,
+    HEALTH,
+    LOGS,
+    cpu_readings,
+    documents_of,
+    is_error_level,
+    of_containers,
+)
+from tripstrata.schemas import CONTAINER
+from tripstrata.sources.merge import merge, unseen
+from tripstrata.sources.scratch import Materialized, materialize
+from tripstrata.sources.table import Table
+from tripstrata.sources.versions import Mark
+from tripstrata.sources.warehouse import Warehouse
+from tripstrata.streaming.delivery import each_batch
+from tripstrata.streaming.telemetry import replay_events
+
+GAP_SECONDS = 30
+HIGH_CPU = 0.9
+READINGS_TO_FIRE = 3
+
+
+def cpu_alerts(readings: DataFrame) -> DataFrame:
+    """One alert per spell of enough high readings that follow each other closely."""
+
+    def stays_high(previous: Column, current: Column) -> Column:
+        close = current["event_ts"] <= previous["event_ts"] + seconds(GAP_SECONDS)
+        return close & (previous["cpu_pct"] > HIGH_CPU) & (current["cpu_pct"] > HIGH_CPU)
+
+    fires = F.col("run_position") == READINGS_TO_FIRE
+    return (
+        with_runs(readings, CONTAINER, EVENT_ORDER, stays_high)
+        .where(F.col("cpu_pct") > HIGH_CPU)
+        .groupBy(*CONTAINER, "run_id")
+        .agg(
+            F.min_by("event_id", "run_position").alias("first_event_id"),
+            F.min("event_ts").alias("started_at"),
+            F.max(F.when(fires, F.col("event_ts"))).alias("fired_at"),
+            F.max("event_ts").alias("last_high_at"),
+            F.count("*").alias("n_readings"),
+            F.max("cpu_pct").alias("peak_cpu"),
+            F.max_by("event_id", "run_position").alias("last_event_id"),
+        )
+        .dropna(subset="fired_at")
+        .drop("run_id")
+    )
+
+
+def maintain_cpu_alerts(events: DataFrame, readings: Table, alerts: Table) -> DataStreamWriter:
+    """Keep `alerts` current, remembering the readings in a table partitioned by `day`.
+
+    A late reading can lengthen, join or split spells. So the alerts are derived again for the
+    stretch of each container's time that a delivery touches, and for no other.
+    """
+    first, last = F.col("first"), F.col("last")
+    alert_first = _position("started_at", "first_event_id")
+    alert_last = _position("last_high_at", "last_event_id")
+    overlaps = (alert_first <= last) & (first <= alert_last)
+    # A spell too short for an alert lies wholly within this margin of a reading that extends it.
+    margin = seconds(READINGS_TO_FIRE * GAP_SECONDS)
+
+    def update(batch: DataFrame, mark: Mark) -> None:
+        readings.append(_with_day(cpu_readings(batch)), mark)
+        if not alerts.exists():
+            alerts.append(cpu_alerts(readings.read().drop("day").distinct()), mark)
+            return
+        touched = of_containers(batch).groupBy(*CONTAINER)
+        touched = touched.agg(
+            _position(F.min("event_ts") - margin, F.min("event_id")).alias("first"),
+            _position(F.max("event_ts") + margin, F.max("event_id")).alias("last"),
+        )
+        with ExitStack() as staged:
+
+            def derive_again(stored: DataFrame, stretches: DataFrame) -> DataFrame:
+                compared = stored.join(stretches, list(CONTAINER))
+                outdated = compared.where(overlaps).select(*CONTAINER, alert_first, alert_last)
+                widened = stretches.union(outdated).groupBy(*CONTAINER)
+                widened = widened.agg(F.min(first).alias("first"), F.max(last).alias("last"))
+                widened = staged.enter_context(_spanned(widened, "first.event_ts", "last.event_ts"))
+                relevant = (
+                    join_lookup(_read_span(readings, widened), widened, CONTAINER)
+                    .where(_position(*EVENT_ORDER).between(first, last))
+                    .select(*CONTAINER, *EVENT_ORDER, "cpu_pct")
+                )
+                kept = compared.where(~overlaps).select(*stored.columns)
+                return kept.unionByName(cpu_alerts(relevant.distinct()))
+
+            merge(alerts, touched, CONTAINER, derive_again, mark)
+
+    return each_batch(events.where(F.col("dataset") == CPU), update)
+
+
+def maintain_sessions(events: DataFrame, counted: Table, sessions: Table) -> DataStreamWriter:
+    """Keep each container's periods of uptime current; a late report can join two of them.
+
+    `counted`, partitioned by `day`, remembers the reports seen, so that copies count once.
+    """
+    report_key = ["day", *EVENT_ORDER]
+
+    def unite(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        pieces = stored.unionByName(incoming)
+        return merge_intervals(
+            pieces, CONTAINER, "started_at", "last_seen_at", "n_reports", GAP_SECONDS
+        )
+
+    def update(batch: DataFrame, mark: Mark) -> None:
+        with unseen(counted, _with_day(batch.distinct()), report_key) as reports:
+            # Grouping by hour as well spreads a busy container; its pieces are united afterwards.
+            session = F.session_window("event_ts", f"{GAP_SECONDS} seconds")
+            pieces = reports.groupBy(*CONTAINER, "day", F.hour("event_ts"), session).agg(
+                F.min("event_ts").alias("started_at"),
+                F.max("event_ts").alias("last_seen_at"),
+                F.count("*").alias("n_reports"),
+            )
+            pieces = pieces.select(*CONTAINER, "started_at", "last_seen_at", "n_reports")
+            # In this order, a batch that runs again still finds its reports unseen.
+            merge(sessions, pieces, CONTAINER, unite, mark)
+            counted.append(reports.select(*report_key), mark)
+
+    reports = of_containers(events.where(F.col("dataset") == "docker.container"))
+    return each_batch(reports.select(*CONTAINER, *EVENT_ORDER), update)
+
+
+def match_errors_to_checks(events: DataFrame, signals: Table, pairs: Table) -> DataStreamWriter:
+    """Append each pair of a failed health check and an error logged shortly before it, once.
+
+    `signals`, partitioned by `day`, remembers both kinds for partners that arrive later.
+    """
+    is_check = F.col("dataset") == HEALTH
+
+    def side(signal_rows: DataFrame, name: str) -> DataFrame:
+        return signal_rows.selectExpr(
+            *CONTAINER,
+            f"event_id AS {name}_event_id",
+            f"event_ts AS {name}_ts",
+            f"is_new AS {name}_is_new",
+        )
+
+    def update(batch: DataFrame, mark: Mark) -> None:
+        with _spanned(batch, "event_ts", "event_ts") as arrived:
+            nearby = arrived.rows.withColumn("is_new", F.lit(True))
+            if signals.exists():
+                known = _read_span(signals, arrived, GAP_SECONDS)
+                nearby = nearby.unionByName(known.withColumn("is_new", F.lit(False)))
+            nearby = nearby.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+            checks = side(nearby.where("is_check"), "check")
+            errors = side(nearby.where("NOT is_check"), "error")
+            found = (
+                join_preceding(checks, errors, CONTAINER, "check_ts", "error_ts", GAP_SECONDS)
+                .where("check_is_new OR error_is_new")
+                .select("check_event_id", "error_event_id", *CONTAINER, "check_ts", "error_ts")
+            )
+            # In this order, a batch that runs again still finds its signals new.
+            pairs.append(found, mark)
+            signals.append(arrived.rows, mark)
+
+    wanted = F.when(is_check, text_at("status") == "unhealthy").otherwise(is_error_level())
+    stream = documents_of(of_containers(events), HEALTH, LOGS).where(wanted)
+    stream = stream.select(*CONTAINER, *EVENT_ORDER, is_check.alias("is_check"))
+    return each_batch(_with_day(stream), update)
+
+
+def stream_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert whenever a container's CPU stays high, and return the final alerts."""
+    warehouse = Warehouse.for_run(spark, "stream_alerts")
+    readings, alerts = warehouse.table("cpu_readings", ["day"]), warehouse.table("cpu_alerts")
+    replay_events(data_dir, lambda events: maintain_cpu_alerts(events, readings, alerts), warehouse)
+    return alerts.read().drop("last_event_id")
+
+
+def stream_container_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the containers' periods of uptime from their reports, and return the final ones."""
+    warehouse = Warehouse.for_run(spark, "stream_sessions")
+    counted, sessions = warehouse.table("counted_reports", ["day"]), warehouse.table("sessions")
+    replay_events(data_dir, lambda events: maintain_sessions(events, counted, sessions), warehouse)
+    return sessions.read()
+
+
+def stream_errors_near_unhealthy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match failed health checks with the errors just before them, and return all pairs found."""
+    warehouse = Warehouse.for_run(spark, "stream_pairs")
+    signals, pairs = warehouse.table("signals", ["day"]), warehouse.table("errors_near_unhealthy")
+    replay_events(data_dir, lambda events: match_errors_to_checks(events, signals, pairs), warehouse)
+    return pairs.read()
+
+
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("day", date_of("event_ts"))
+
+
+def _position(time: Column | str, event_id: Column | str) -> Column:
+    """A place in the order of a container's events."""
+    return F.named_struct(F.lit("event_ts"), time, F.lit("event_id"), event_id)
+
+
+def _spanned(rows: DataFrame, start: str, end: str) -> Materialized:
+    """`rows`, computed along with the span of time they cover."""
+    return materialize(rows, start=F.min(start).cast("string"), end=F.max(end).cast("string"))
+
+
+def _read_span(table: Table, spanned: Materialized, margin_seconds: int = 0) -> DataFrame:
+    """The stored events in and around a span, read from the partitions of its days only."""
+    start = clock_time(spanned.metrics["start"]) - seconds(margin_seconds)
+    end = clock_time(spanned.metrics["end"]) + seconds(margin_seconds)
+    on_its_days = F.col("day").between(date_of(start), date_of(end))
+    return table.read().where(on_its_days & F.col("event_ts").between(start, end))
