@@ -1,41 +1,43 @@
-"""Typed access to JSON documents without a fixed schema, through Spark's variant type.
-
-A getter gives null unless the value has the JSON type asked for, so the text "12" is no number.
-"""
+"""Typed access to JSON documents without a fixed schema, through Spark's variant type."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOCUMENT = "document"
-END_MARK = "end of document"
+from tripstrata.functions.evaluation import computed_once
+
+# Spark's parser stops after the first value and ignores the rest. So a text is parsed as the first
+# element of an array, whose second is this mark only if nothing followed the value.
+END_MARK = '{"end_of_text":0}'
+IS_WHOLE = "try_variant_get(_parsed, '$[1].end_of_text') IS NOT NULL"
+
+
+def with_members(rows: DataFrame, text_column: str, **members: Column) -> DataFrame:
+    """Parse a column of JSON text once and add `members`, built from this module's getters.
+
+    A getter gives null unless the text is exactly one JSON value and the member has the JSON type
+    asked for, so the text "12" is no number.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(f",{END_MARK}]")))
+    return rows.withColumn("_parsed", parsed).select(*rows.columns, computed_once(**members))
 
 
-def with_document(rows: DataFrame, text_column: str) -> DataFrame:
-    """Add the parsed `document`, which is null unless the text is exactly one JSON value."""
-    # Spark's parser stops after the first value and ignores the rest. Only text with nothing
-    # after its value leaves the end mark in second place.
-    enclosed = F.concat(F.lit("["), text_column, F.lit(f',"{END_MARK}"]'))
-    # The generator keeps Catalyst from copying the parse into every later filter.
-    parsed = rows.withColumn("_enclosed", F.explode(F.array(F.try_parse_json(enclosed))))
-    complete = F.try_variant_get("_enclosed", "$[1]", "string") == END_MARK
-    document = F.when(complete, F.try_variant_get("_enclosed", "$[0]", "variant"))
-    return parsed.withColumn(DOCUMENT, F.explode(F.array(document))).drop("_enclosed")
+def whole_document() -> Column:
+    return F.expr(f"IF({IS_WHOLE}, try_variant_get(_parsed, '$[0]'), NULL)")
 
 
 def text_at(path: str) -> Column:
-    return _value_at(path, "string", lambda kind: kind == "STRING")
+    text = f"try_variant_get(_parsed, '$[0].{path}', 'string')"
+    return F.expr(f"IF(schema_of_variant({_at(path)}) = 'STRING' AND {IS_WHOLE}, {text}, NULL)")
 
 
 def integer_at(path: str) -> Column:
-    return _value_at(path, "bigint", lambda kind: kind == "BIGINT")
+    number = f"try_cast(to_json({_at(path)}) AS BIGINT)"
+    return F.expr(f"IF(schema_of_variant({_at(path)}) = 'BIGINT' AND {IS_WHOLE}, {number}, NULL)")
 
 
 def number_at(path: str) -> Column:
-    return _value_at(
-        path, "double", lambda kind: kind.substr(1, 7).isin("BIGINT", "DECIMAL", "DOUBLE")
-    )
+    return F.expr(f"IF({IS_WHOLE}, try_cast(to_json({_at(path)}) AS DOUBLE), NULL)")
 
 
-def _value_at(path: str, data_type: str, accepts) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(DOCUMENT, f"$.{path}", "variant"))
-    return F.when(accepts(kind), F.try_variant_get(DOCUMENT, f"$.{path}", data_type))
+def _at(path: str) -> str:
+    return f"try_variant_get(_parsed, '$[0].{path}')"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 CLOCK_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d\z"
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
-CSV_FIELD = r',((?:"[^"]*+"|[^,"]++)*+)'
-QUOTED_FIELD = r'(?s)\A *"(.*)" *\z'
+PLAIN_WHOLE_NUMBER = r"\A[+-]?\d++(?:\.0*+)?\z"
+# A field with its comma: group 1 is the inside of a quoted field, group 2 any other field.
+CSV_FIELD = r'\G(?: *+"((?:[^"]++|"")*+)" *+|((?:"[^"]*+"|[^,"]++)*+)),'
 
 
 def is_finite(number: Column) -> Column:
@@ -25,14 +26,16 @@ def parse_clock_time(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """A finite decimal number without separators or units."""
     number = text.try_cast("double")
-    return F.when(is_finite(number) & text.rlike(NUMBER), number)
+    return F.when(text.rlike(NUMBER) & is_finite(number), number)
 
 
 def parse_bigint(text: Column) -> Column:
     """A whole number in any notation: '2', '2.0' and '2e0' are 2, '1.5' is null."""
     exact = text.try_cast("decimal(38, 18)")
-    whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
-    return F.when(text.rlike(NUMBER), F.coalesce(text.try_cast("bigint"), whole))
+    is_whole = text.rlike(NUMBER) & (exact == F.floor(exact))
+    digits = F.substring_index(text, ".", 1)
+    plain = F.when(text.rlike(PLAIN_WHOLE_NUMBER), digits.try_cast("bigint"))
+    return plain.when(is_whole, exact.try_cast("bigint"))
 
 
 def parse(text: Column, data_type: str) -> Column:
@@ -47,9 +50,6 @@ def has_unclosed_quote(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of one comma-separated line, with the double quotes around a field taken off."""
-
-    def unquoted(field: Column) -> Column:
-        return F.replace(F.regexp_replace(field, QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ","))
+    one_per_line = F.regexp_replace(F.concat(line, F.lit(",")), CSV_FIELD, "\n$1$2")
+    unescaped = F.substr(F.replace(one_per_line, F.lit('""'), F.lit('"')), F.lit(2))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))

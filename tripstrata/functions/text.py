@@ -30,10 +30,16 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def label_value(label_set: Column, name: str) -> Column:
-    """The value of one label in `name="value",...`, or null if the label is absent."""
+def labels(label_set: Column) -> Column:
+    """The pairs in `name="value",...` as an array of structs of `name` and `value`."""
     names, values = (F.regexp_extract_all(label_set, F.lit(LABEL), group) for group in (1, 2))
-    return F.get(values, (F.array_position(names, name) - 1).cast("int"))
+    return F.arrays_zip(names.alias("name"), values.alias("value"))
+
+
+def label_value(label_set: Column, name: str) -> Column:
+    """The value of one label, or null if the label is absent."""
+    pairs = labels(label_set)
+    return F.get(pairs["value"], (F.array_position(pairs["name"], name) - 1).cast("int"))
 
 
 def statement_shape(statement: Column) -> Column:

@@ -21,6 +21,7 @@ from tripstrata.plans.bronze.audit import bronze_file_audit
 from tripstrata.plans.bronze.batches import land_csv_batches
 from tripstrata.plans.bronze.fetch import manifest_fetch_to_bronze, manifest_urls
 from tripstrata.plans.catalog.assets import catalog_current_assets, catalog_schema_changes
+from tripstrata.plans.catalog.governance import catalog_governance_coverage
 from tripstrata.plans.catalog.inventory import asset_inventory
 from tripstrata.plans.catalog.search import catalog_keyword_search
 from tripstrata.plans.gold.daily import (
@@ -31,17 +32,20 @@ from tripstrata.plans.gold.daily import (
 from tripstrata.plans.gold.incremental import mart_incremental_upsert, mart_restate_corrections
 from tripstrata.plans.gold.refresh import fetch_to_mart_end_to_end
 from tripstrata.plans.lineage.assets import (
+    lineage_breaking_changes,
     lineage_domains,
     lineage_downstream_impact,
     lineage_refresh_order,
     lineage_tag_propagation,
 )
+from tripstrata.plans.metrics.cardinality import metric_label_cardinality
 from tripstrata.plans.metrics.health import gauge_anomalies, target_availability
 from tripstrata.plans.metrics.rates import counter_rates, request_latency_quantiles
 from tripstrata.plans.metrics.retention import metric_downsample_retention
 from tripstrata.plans.metrics.samples import metric_range_grid
 from tripstrata.plans.models.trips import fare_model, trip_anomaly_scores, trip_duration_model
 from tripstrata.plans.models.zones import zone_demand_forecast, zone_profile_clusters
+from tripstrata.plans.quality.drift import trip_distribution_drift
 from tripstrata.plans.quality.layers import late_trip_arrivals
 from tripstrata.plans.quality.profile import trip_column_profile
 from tripstrata.plans.quality.trips import (
@@ -50,7 +54,11 @@ from tripstrata.plans.quality.trips import (
     trip_key_violations,
     trip_total_check,
 )
-from tripstrata.plans.silver.changes import silver_merge_changes, silver_version_diff
+from tripstrata.plans.silver.changes import (
+    silver_merge_changes,
+    silver_record_history,
+    silver_version_diff,
+)
 from tripstrata.plans.silver.cleaning import silver_deduplicate, silver_validate_quarantine
 from tripstrata.plans.silver.csv_ingest import ingest_csv_to_silver
 from tripstrata.plans.silver.drifting_ingest import ingest_drifting_files
@@ -67,10 +75,12 @@ from tripstrata.plans.silver.layout import (
     silver_compact_files,
     silver_partition_by_month,
 )
+from tripstrata.plans.telemetry.agents import telemetry_delivery_health
 from tripstrata.plans.telemetry.census import telemetry_field_census
 from tripstrata.plans.telemetry.containers import (
     container_health_episodes,
     container_io_totals,
+    container_memory_outlook,
     container_resource_rollup,
     error_logs_with_cpu,
 )
@@ -79,13 +89,12 @@ from tripstrata.plans.telemetry.logs import (
     approx_frequent_log_messages,
     etl_run_outcomes,
     log_template_mining,
+    log_volume_by_level,
 )
 from tripstrata.plans.telemetry.routing import telemetry_select_range
-from tripstrata.streaming.containers import (
-    stream_container_sessions,
-    stream_cpu_alerts,
-    stream_errors_near_unhealthy,
-)
+from tripstrata.streaming.alerts import stream_cpu_alerts
+from tripstrata.streaming.correlation import stream_errors_near_unhealthy
+from tripstrata.streaming.sessions import stream_container_sessions
 from tripstrata.streaming.telemetry import stream_metric_sampling, stream_telemetry_tag_route
 from tripstrata.streaming.trips import (
     stream_apply_changes,
@@ -103,6 +112,7 @@ JOBS_BY_SUBJECT = {
         manifest_fetch_to_bronze,
     ),
     "silver": (
+        silver_record_history,
         silver_merge_changes,
         silver_version_diff,
         silver_deduplicate,
@@ -129,6 +139,7 @@ JOBS_BY_SUBJECT = {
         fetch_to_mart_end_to_end,
     ),
     "quality": (
+        trip_distribution_drift,
         late_trip_arrivals,
         trip_column_profile,
         trip_total_check,
@@ -151,19 +162,23 @@ JOBS_BY_SUBJECT = {
         zone_flow_rank,
     ),
     "telemetry": (
+        telemetry_delivery_health,
         telemetry_field_census,
         container_resource_rollup,
+        container_memory_outlook,
         container_io_totals,
         container_health_episodes,
         error_logs_with_cpu,
         database_load_stats,
         statement_digest,
+        log_volume_by_level,
         etl_run_outcomes,
         approx_frequent_log_messages,
         log_template_mining,
         telemetry_select_range,
     ),
     "metrics": (
+        metric_label_cardinality,
         gauge_anomalies,
         target_availability,
         counter_rates,
@@ -174,6 +189,7 @@ JOBS_BY_SUBJECT = {
     "catalog": (
         catalog_current_assets,
         catalog_schema_changes,
+        catalog_governance_coverage,
         asset_inventory,
         catalog_keyword_search,
     ),
@@ -182,6 +198,7 @@ JOBS_BY_SUBJECT = {
         lineage_refresh_order,
         lineage_domains,
         lineage_tag_propagation,
+        lineage_breaking_changes,
     ),
     "models": (
         fare_model,
@@ -192,8 +209,8 @@ JOBS_BY_SUBJECT = {
     ),
     "streaming": (
         stream_cpu_alerts,
-        stream_container_sessions,
         stream_errors_near_unhealthy,
+        stream_container_sessions,
         stream_telemetry_tag_route,
         stream_metric_sampling,
         stream_ingest_landed_trips,

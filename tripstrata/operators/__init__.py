@@ -1 +1 @@
-"""Operators on DataFrames that Spark lacks, or that its plain form would run in one task per key."""
+"""Operators that Spark lacks, or whose plain form would run in one task per key."""

@@ -42,7 +42,42 @@ class Ellipsoid:
     @property
     def squared_distance_sql(self) -> str:
         whitening = np.linalg.inv(np.linalg.cholesky(self.scatter))
-        return " + ".join(f"pow({weighted_sum(row, self.offsets)}, 2)" for row in whitening)
+        components = (weighted_sum(row, self.offsets) for row in whitening)
+        return " + ".join(f"{component} * {component}" for component in components)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `anomaly_score`, the Mahalanobis distance from the centre, and a `suspect`.
+
+        The suspect is the feature that fits the others worst. A row with missing features is
+        measured in those it has.
+        """
+        indices = range(len(self.features))
+        pattern = " + ".join(f"IF({self.features[i]} IS NULL, 0, {2**i})" for i in indices)
+        matrices = f"from_json('{self._precisions().tolist()}', 'array<array<array<double>>>')"
+        offsets = (f"coalesce({self.offsets[i]}, 0) AS _x{i}" for i in indices)
+        pulls = (" + ".join(f"_p[{i}][{j}] * _x{j}" for j in indices) for i in indices)
+        squared = " + ".join(f"_x{i} * _pull{i}" for i in indices)
+        misfits = [f"try_divide(abs(_pull{i}), sqrt(_p[{i}][{i}]))" for i in indices]
+        blame = " ".join(f"WHEN {misfits[i]} THEN '{self.features[i]}'" for i in indices)
+        return (
+            rows.selectExpr("*", f"{matrices}[{pattern}] AS _p", *offsets)
+            .selectExpr("*", *(f"{pull} AS _pull{i}" for i, pull in enumerate(pulls)))
+            .selectExpr(
+                *rows.columns,
+                f"sqrt(greatest({squared}, 0)) AS anomaly_score",
+                f"CASE greatest({', '.join(misfits)}) {blame} END AS suspect",
+            )
+        )
+
+    def _precisions(self) -> np.ndarray:
+        """The inverse scatter of every subset of the features, indexed by its bit pattern."""
+        n = len(self.features)
+        precisions = np.zeros((2**n, n, n))
+        for pattern, precision in enumerate(precisions):
+            present = [i for i in range(n) if pattern >> i & 1]
+            block = np.ix_(present, present)
+            precision[block] = np.linalg.inv(self.scatter[block])
+        return precisions
 
 
 def fit_linear(
@@ -63,7 +98,7 @@ def fit_linear(
 
 
 def fit_ellipsoid(rows: DataFrame, features: Sequence[str], passes: int = 5) -> Ellipsoid:
-    """Centre and scatter of a heavy-tailed (Student's t) distribution, which outliers hardly move."""
+    """Centre and scatter of a Student's t distribution, which outliers hardly move."""
     weight = "1"
     for _ in range(passes):
         moments = _moments(rows, ["1", *features], weight)

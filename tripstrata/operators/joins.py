@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.session import broadcast_limit, shuffle_partitions
-from tripstrata.sources.scratch import Materialized, materialize
+from tripstrata.sources.scratch import Measured, materialize
 
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
@@ -24,11 +24,12 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Materialized, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a lookup, which is computed and measured first."""
-    measured = lookup if isinstance(lookup, Materialized) else materialize(lookup)
-    return join_sized(rows, measured.rows, measured.size_bytes, keys, how)
+    """Join many rows to a lookup, which is first computed and measured if it hasn't been."""
+    measured = lookup if isinstance(lookup, Measured) else materialize(lookup)
+    needed = keys if how in ("left_semi", "left_anti") else measured.rows.columns
+    return join_sized(rows, measured.rows, measured.size_of(needed), keys, how)
 
 
 def join_sized(

@@ -1,4 +1,4 @@
-"""Running totals, ranks and predecessors within groups of any size.
+"""Ranks and predecessors within groups of any size.
 
 A window function sorts a whole group in one task. These operators cut each group into slices
 along its order, run the window inside every slice, and link the slices through a second window
@@ -32,59 +32,36 @@ def with_even_slices(
     return sliced.withColumn(name, F.col(name).cast("int")).drop("_slice_value")
 
 
-def with_running_total(
+def with_rank(
     rows: DataFrame,
     keys: Sequence[str],
     slice_by: Column,
     order_by: Sequence[Column | str],
-    amount: Column,
     name: str,
 ) -> DataFrame:
-    """Add the sum of `amount` over a group's rows up to and including each row.
+    """Number each group's rows from 1, ordered by `slice_by`, then by `order_by`.
 
-    Rows are ordered by `slice_by`, then by `order_by`. Null keys form groups like any other.
+    Null keys form groups like any other. `rows` is read twice, so it should be cheap to compute.
     """
-    group = [F.col(key) for key in keys]
-    sliced = rows.withColumn("_slice", F.struct(slice_by.alias("_position"), *group))
-    earlier_slices = (
-        Window.partitionBy(*(F.col("_slice")[key] for key in keys))
-        .orderBy("_slice._position")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(F.sum(amount).alias("_total"))
-        .select("_slice", F.sum("_total").over(earlier_slices).alias("_offset"))
-    )
-    so_far = (
-        Window.partitionBy("_slice")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    sliced = rows.withColumn("_slice", F.struct(slice_by.alias("_position"), *keys))
+    in_slice = Window.partitionBy("_slice").orderBy(*order_by)
+    in_group = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._position")
+    offset = F.sum("count").over(in_group) - F.col("count")
+    offsets = sliced.groupBy("_slice").count().select("_slice", offset.alias("_offset"))
     return (
-        sliced.withColumn(name, F.sum(amount).over(so_far))
+        sliced.withColumn(name, F.row_number().over(in_slice))
+        # The window has already shuffled and sorted the rows as this join needs them.
         .join(offsets.hint("merge"), "_slice")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
+        .withColumn(name, F.col(name) + F.col("_offset"))
         .drop("_slice", "_offset")
     )
 
 
-def with_rank(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_by: Column,
-    order_by: Sequence[Column | str],
-    name: str,
-) -> DataFrame:
-    """Number each group's rows from 1, ordered by `slice_by`, then by `order_by`."""
-    return with_running_total(rows, keys, slice_by, order_by, F.lit(1), name)
-
-
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     slice_by: Column,
-    order_by: Sequence[str],
+    order_by: Sequence[Column | str],
     column: str,
     name: str,
 ) -> DataFrame:

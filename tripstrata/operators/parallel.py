@@ -1,6 +1,13 @@
-"""Using the whole cluster for costly work on an input that has few splits."""
+"""Choosing how rows are shared out among tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripstrata.operators.joins import join_lookup
+from tripstrata.session import shuffle_partitions
+from tripstrata.sources.scratch import materialize
+
+MIN_TASK_ROWS = 10_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -10,3 +17,28 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+
+
+def separate_days(rows: DataFrame, day: Column, row_id: str, *per_day: Column) -> DataFrame:
+    """Give each day tasks of its own, as many as its share of the rows calls for.
+
+    Files written from the result never mix days, and are few but even. The aggregates `per_day`
+    become further columns. The one global window here has a row per calendar day.
+    """
+    dated = rows.withColumn("_day", day)
+    up_to_day = Window.orderBy("_day")
+    all_days = up_to_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    even_share = F.sum("_rows").over(all_days) / shuffle_partitions(rows.sparkSession)
+    days = materialize(
+        dated.groupBy("_day")
+        .agg(F.count("*").alias("_rows"), *per_day)
+        .withColumn("_tasks", F.ceil(F.col("_rows") / F.greatest(even_share, F.lit(MIN_TASK_ROWS))))
+        .withColumn("_end", F.sum("_tasks").over(up_to_day)),
+        tasks=F.coalesce(F.sum("_tasks"), F.lit(1)),
+    )
+    task = F.col("_end") - 1 - F.pmod(F.xxhash64(row_id), "_tasks")
+    return (
+        join_lookup(dated, days, ["_day"])
+        .repartitionById(days.metrics["tasks"], task.cast("int"))
+        .drop("_day", "_rows", "_tasks", "_end")
+    )

@@ -1,84 +1,119 @@
 """Runs of consecutive events and unions of time intervals, within series of any length."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import seconds, window_start
 
 SLICE_SECONDS = 300
 
+OfNeighbours = Callable[[Column, Column], Column]
 
-def with_runs(
-    events: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-    slice_seconds: int = SLICE_SECONDS,
-) -> DataFrame:
-    """Split each series into maximal runs in which `continues(previous, current)` holds.
 
-    `order_by` starts with the time and orders a series without ties; keys must not be null.
-    `continues` gets the two events as structs. Every event gains `run_id` (unique in its series),
-    `run_position` (from 1) and `next_time`, the time of the series' next event.
+@dataclass(frozen=True)
+class Runs:
+    """Maximal runs of a series' events in which each one `continues` the one before.
 
-    Events are sorted inside time slices only. A second window over one summary row per slice
-    works out which run each slice begins in.
+    `order_by` starts with the time and orders a series without ties. `continues` and the values
+    of `sums` and `maxima` are functions of the previous and the current event, given as structs.
     """
-    time = order_by[0]
-    others = [name for name in events.columns if name not in (*keys, *order_by)]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-
-    def breaks(previous: Column, current: Column) -> Column:
-        return ~F.coalesce(continues(previous, current), F.lit(False))
-
-    event, place = F.col("_event"), F.col("_place")
-    placed = events.withColumns(
-        {"_slice": window_start(time, slice_seconds), "_event": F.struct(*order_by, *others)}
-    ).withColumns(
-        {
+
+    keys: Sequence[str]
+    order_by: Sequence[str]
+    continues: OfNeighbours
+    sums: Mapping[str, OfNeighbours] = field(default_factory=dict)
+    maxima: Mapping[str, OfNeighbours] = field(default_factory=dict)
+    nth: int = 1
+
+    def find(self, events: DataFrame) -> DataFrame:
+        """One row per run: its `length`, `first` and `last` event, sums and maxima.
+
+        `nth_time` is the time of its n-th event and `next_time` that of the event after it.
+
+        Events are sorted inside time slices only, which gives fragments of runs. Just the first
+        and the last fragment of each slice then meet those of the series' other slices.
+        """
+        return self._joined(self._fragments(events))
+
+    def _fragments(self, events: DataFrame) -> DataFrame:
+        time, place, previous = F.col(self.order_by[0]), F.col("_place"), F.col("_previous")
+        others = (name for name in events.columns if name not in (*self.keys, *self.order_by))
+        event = F.struct(*self.order_by, *others)
+        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order_by)
+        neighbours = {
             "_place": F.row_number().over(in_slice),
             "_previous": F.lag(event).over(in_slice),
             "next_time": F.lead(time).over(in_slice),
         }
-    )
-    starts_run = (place > 1) & breaks(F.col("_previous"), event)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = placed.withColumn("_run_place", F.max(F.when(starts_run, place)).over(so_far))
-
-    series = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.col("_offset")
-    slices = (
-        placed.groupBy(*keys, "_slice")
-        .agg(
-            F.count("*").alias("_events"),
-            F.min(event).alias("_first"),
-            F.max(event).alias("_last"),
-            F.max("_run_place").alias("_last_run_place"),
+        first_times = [F.max(F.when(place == F.col("_run") + i, time)) for i in range(self.nth)]
+
+        def inner(value: OfNeighbours) -> Column:
+            return F.when(place > 1, value(previous, event))
+
+        return (
+            events.withColumn("_slice", window_start(time, SLICE_SECONDS))
+            .withColumns(neighbours)
+            .withColumn("_run", self._run_start(event, in_slice))
+            .groupBy(*self.keys, "_slice", "_run")
+            .agg(
+                (F.col("_run") == 1).alias("_opens_slice"),
+                F.count("*").alias("length"),
+                F.min(event).alias("first"),
+                F.max(event).alias("last"),
+                F.array(first_times).alias("_first_times"),
+                F.max_by("next_time", place).alias("next_time"),
+                *(F.sum(inner(value)).alias(name) for name, value in self.sums.items()),
+                *(F.max(inner(value)).alias(name) for name, value in self.maxima.items()),
+            )
         )
-        .withColumns(
-            {
-                "_offset": F.coalesce(F.sum("_events").over(earlier), F.lit(0)),
-                "_starts_run": breaks(F.lag("_last").over(series), F.col("_first")),
-                "_time_after": F.lead(F.col("_first")[time]).over(series),
-            }
+
+    def _joined(self, fragments: DataFrame) -> DataFrame:
+        first, place, opens_slice = F.col("first"), F.col("_place"), F.col("_opens_slice")
+        # Fragments inside a slice are whole runs already and stay in a lane of their slice's own.
+        lane = F.when(~opens_slice & F.col("next_time").isNotNull(), F.col("_slice"))
+        in_lane = Window.partitionBy(*self.keys, "_lane").orderBy(first)
+        neighbours = {
+            "_place": F.sum("length").over(in_lane) - F.col("length"),
+            "_previous": F.when(opens_slice, F.lag("last").over(in_lane)),
+            "next_time": F.coalesce("next_time", F.lead(first[self.order_by[0]]).over(in_lane)),
+        }
+        nth_time = F.get("_first_times", (F.col("_run") + self.nth - 1 - place).try_cast("int"))
+
+        def opening(value: OfNeighbours) -> Column:
+            return F.when(opens_slice, value(F.col("_previous"), first))
+
+        return (
+            fragments.withColumn("_lane", lane)
+            .withColumns(neighbours)
+            .withColumn("_run", self._run_start(first, in_lane))
+            .groupBy(*self.keys, "_lane", "_run")
+            .agg(
+                F.sum("length").alias("length"),
+                F.min(first).alias("first"),
+                F.max("last").alias("last"),
+                F.max(nth_time).alias("nth_time"),
+                F.max_by("next_time", place).alias("next_time"),
+                *(
+                    F.sum(F.zeroifnull(name) + F.zeroifnull(opening(value))).alias(name)
+                    for name, value in self.sums.items()
+                ),
+                *(
+                    F.max(F.greatest(name, opening(value))).alias(name)
+                    for name, value in self.maxima.items()
+                ),
+            )
+            .drop("_lane", "_run")
         )
-    )
-    # A run is identified by the position of its first event in the series.
-    own_first_run = F.when(F.col("_starts_run") | (offset == 0), offset + 1)
-    last_run = F.coalesce(offset + F.col("_last_run_place"), own_first_run)
-    first_run = F.coalesce(own_first_run, F.max(last_run).over(earlier))
-    slices = slices.select(*keys, "_slice", offset, "_time_after", first_run.alias("_first_run"))
-
-    run_id = F.coalesce(offset + F.col("_run_place"), "_first_run")
-    return placed.join(slices.hint("merge"), [*keys, "_slice"]).select(
-        *events.columns,
-        run_id.alias("run_id"),
-        (offset + place - run_id + 1).alias("run_position"),
-        F.coalesce("next_time", "_time_after").alias("next_time"),
-    )
+
+    def _run_start(self, current: Column, order: WindowSpec) -> Column:
+        """The `_place` at which the run of `current` begins, which also identifies the run."""
+        previous = F.col("_previous")
+        goes_on = previous.isNotNull() & self.continues(previous, current)
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.max(F.when(goes_on, None).otherwise(F.col("_place"))).over(so_far)
 
 
 def merge_intervals(

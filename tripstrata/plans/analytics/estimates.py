@@ -10,6 +10,7 @@ from tripstrata.operators.periods import PERIOD, with_periods
 from tripstrata.plans.silver.ingest import load_trips
 from tripstrata.schemas import PICKUP, ROUTE
 from tripstrata.sources.datasets import load
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.warehouse import Warehouse
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -18,8 +19,21 @@ SKETCH_BITS = 14
 COARSE_LOT_BITS, FINE_LOT_BITS = 8, 20
 
 
+def fare_quantiles(trips: DataFrame) -> DataFrame:
+    """Quantiles of the total per day and month, off by at most 0.1% of the period's trips."""
+    estimates = F.percentile_approx("total_amount", list(FARE_QUANTILES.values()), RANK_ACCURACY)
+    return (
+        with_periods(trips.dropna(subset="total_amount"), "trip_date", ["day", "month"])
+        .groupBy(*PERIOD)
+        .agg(
+            F.count("*").alias("n_amounts"),
+            *(estimates[position].alias(name) for position, name in enumerate(FARE_QUANTILES)),
+        )
+    )
+
+
 def route_summaries(trips: DataFrame) -> DataFrame:
-    """Per day, the trips with a route and a HyperLogLog sketch of the routes (0.8% typical error)."""
+    """Per day, the trips with a route and a HyperLogLog sketch of the routes (error about 1%)."""
     routes = F.hll_sketch_agg(F.xxhash64(*ROUTE), SKETCH_BITS).alias("routes")
     return trips.dropna(subset=[PICKUP, *ROUTE]).groupBy("trip_date").agg(total_trips(), routes)
 
@@ -58,28 +72,18 @@ def stratified_sample(
         .where(F.col("_before") < draws)
         .select("_cell", "stratum_rows")
     )
-    candidates = join_lookup(ranged, cells, ["_cell"])
+    candidates = materialize(join_lookup(ranged, cells, ["_cell"]).drop("_cell")).rows
     fine_range = F.shiftrightunsigned(lot, 64 - FINE_LOT_BITS)
     return (
         with_rank(candidates, [stratum], fine_range, [lot, row_id], "draw_no")
         .where(F.col("draw_no") <= draws)
         .withColumn("sample_weight", F.col("stratum_rows") / draws)
-        .drop("_cell")
     )
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of trip totals per day and month, to 0.1% of the ranks."""
-    trips = load_trips(spark, data_dir).dropna(subset=[PICKUP, "total_amount"])
-    estimates = F.percentile_approx("total_amount", list(FARE_QUANTILES.values()), RANK_ACCURACY)
-    return (
-        with_periods(trips, "trip_date", ["day", "month"])
-        .groupBy(*PERIOD)
-        .agg(
-            F.count("*").alias("n_amounts"),
-            *(estimates[position].alias(name) for position, name in enumerate(FARE_QUANTILES)),
-        )
-    )
+    """Estimate the median and upper percentiles of trip totals per day and month."""
+    return fare_quantiles(load_trips(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Revenue over the calendar and by means of payment."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import (
@@ -12,79 +12,81 @@ from tripstrata.functions.measures import (
 from tripstrata.functions.times import month_start
 from tripstrata.operators.periods import PERIOD, with_periods
 from tripstrata.plans.silver.ingest import load_trips
-from tripstrata.schemas import PICKUP
 
 CARD, CASH = 1, 2
 WEEK = 7
 
 
-def revenue_trend(days: DataFrame) -> DataFrame:
-    """Fill the months that `days` touch, and add the weekly and month-to-date views of revenue.
+def roll_up_calendar(trips: DataFrame) -> DataFrame:
+    """The gold measures per day, month and year, and overall. Undated trips count overall only.
+
+    The trips are aggregated once, by day; longer periods are combined from the days.
+    """
+    days = trips.groupBy("trip_date").agg(*partial_measures())
+    periods = with_periods(days, "trip_date", ["day", "month", "year", "all"])
+    return periods.groupBy(*PERIOD).agg(*combined_measures()).drop("n_amounts")
+
+
+def revenue_trend(trips: DataFrame) -> DataFrame:
+    """Every day of the months with trips, with weekly and month-to-date views of its revenue.
 
     Each day is sent to the days that look back on it, which needs no sort of the whole series
     and treats days that are absent as days without revenue.
     """
-    month = F.col("month")
-    calendar = days.select(month_start("trip_date").alias("month")).distinct()
-    calendar = calendar.select(
-        F.explode(F.sequence(month, F.last_day(month))).alias("trip_date"),
-        F.lit(True).alias("listed"),
-    )
-    age = F.col("age")
-    looked_back_on = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WEEK))))
-    looked_back_on = looked_back_on.withColumn("trip_date", F.date_add("trip_date", age))
+    day, dated = F.col("day"), trips.dropna(subset="trip_date")
+    days = dated.groupBy(F.col("trip_date").alias("day")).agg(total_trips(), total_revenue())
+    onlookers = F.sequence(month_start(day), F.greatest(F.last_day(day), F.date_add(day, WEEK)))
+    age, same_month = F.datediff("trip_date", day), month_start("trip_date") == month_start(day)
 
-    def total(name: str, ages: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(ages, F.col(name))))
+    def revenue(where: Column) -> Column:
+        return F.zeroifnull(_sum_where("total_revenue", where))
 
-    month_so_far = Window.partitionBy(month_start("trip_date")).orderBy("trip_date")
     return (
-        looked_back_on.unionByName(calendar, allowMissingColumns=True)
+        days.withColumn("trip_date", F.explode(onlookers))
         .groupBy("trip_date")
         .agg(
-            F.bool_or("listed").alias("listed"),
-            total("total_trips", age == 0).alias("total_trips"),
-            total("total_revenue", age == 0).alias("total_revenue"),
-            (total("total_revenue", age < WEEK) / WEEK).alias("avg_revenue_7d"),
-            total("total_revenue", age == WEEK).alias("revenue_week_before"),
+            F.bool_or(same_month).alias("listed"),
+            F.zeroifnull(_sum_where("total_trips", age == 0)).alias("total_trips"),
+            revenue(age == 0).alias("total_revenue"),
+            (revenue(age.between(0, WEEK - 1)) / WEEK).alias("avg_revenue_7d"),
+            revenue(age == WEEK).alias("revenue_week_before"),
+            revenue(same_month & (age >= 0)).alias("month_to_date"),
         )
         .where("listed")
-        .withColumn("month_to_date", F.sum("total_revenue").over(month_so_far))
         .drop("listed")
     )
 
 
+def payment_breakdown(trips: DataFrame) -> DataFrame:
+    """Each day's trips and revenue by card, cash and other payment, and the tip rate on cards."""
+    card, cash = (F.col("payment_type").eqNullSafe(code) for code in (CARD, CASH))
+    kinds = {"card": card, "cash": cash, "other": ~card & ~cash}
+    tipped = card & F.col("tip_amount").isNotNull() & (F.col("fare_amount") > 0)
+    tip_rate = _sum_where("tip_amount", tipped) / _sum_where("fare_amount", tipped)
+    return trips.groupBy("trip_date").agg(
+        *(F.count_if(paid).alias(f"{kind}_trips") for kind, paid in kinds.items()),
+        *(
+            F.zeroifnull(_sum_where("total_amount", paid)).alias(f"{kind}_revenue")
+            for kind, paid in kinds.items()
+        ),
+        tip_rate.alias("card_tip_rate"),
+    )
+
+
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold measures per day, month and year, and overall. Undated trips count overall only."""
-    days = load_trips(spark, data_dir).groupBy("trip_date").agg(*partial_measures())
-    periods = with_periods(days, "trip_date", ["day", "month", "year", "all"])
-    return periods.groupBy(*PERIOD).agg(*combined_measures()).drop("n_amounts")
+    """The gold measures per day, month and year, and overall, in one table."""
+    return roll_up_calendar(load_trips(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue without gaps, with its weekly average, last week's value and month to date."""
-    trips = load_trips(spark, data_dir).where(F.col(PICKUP).isNotNull())
-    return revenue_trend(trips.groupBy("trip_date").agg(total_trips(), total_revenue()))
+    return revenue_trend(load_trips(spark, data_dir))
 
 
 def payment_tip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's trips and revenue by card, cash and other payment, and the tip rate on cards."""
-    card, cash = (F.col("payment_type").eqNullSafe(code) for code in (CARD, CASH))
-    kinds = {"card": card, "cash": cash, "other": ~card & ~cash}
-    tipped = card & F.col("tip_amount").isNotNull() & (F.col("fare_amount") > 0)
+    """How each day's trips were paid for, and how well card payers tipped."""
+    return payment_breakdown(load_trips(spark, data_dir))
 
-    def total(name: str, where: Column) -> Column:
-        return F.sum(F.when(where, F.col(name)))
 
-    return (
-        load_trips(spark, data_dir)
-        .groupBy("trip_date")
-        .agg(
-            *(F.count_if(paid).alias(f"{kind}_trips") for kind, paid in kinds.items()),
-            *(
-                F.zeroifnull(total("total_amount", paid)).alias(f"{kind}_revenue")
-                for kind, paid in kinds.items()
-            ),
-            (total("tip_amount", tipped) / total("fare_amount", tipped)).alias("card_tip_rate"),
-        )
-    )
+def _sum_where(name: str, where: Column) -> Column:
+    return F.sum(F.when(where, F.col(name)))

@@ -2,55 +2,60 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import date_of, seconds_between, window_start
-from tripstrata.operators.ordered import with_running_total
 from tripstrata.operators.quantiles import MEDIAN, exact_quantiles
-from tripstrata.plans.analytics.zones import with_zone
-from tripstrata.schemas import DROPOFF, PICKUP
+from tripstrata.plans.silver.zones import with_route_zones
+from tripstrata.schemas import DROPOFF, PICKUP, ROUTE
 from tripstrata.sources.datasets import load
 
-HOUR = 3600
+SLICE_SECONDS = 900
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
     """Per pickup date, the most trips under way at a pickup and the first instant with as many.
 
-    Trips become steps of +1 and -1, netted per instant, whose running total is the number under
-    way. A trip that lasts into a new year steps in again at its start, so years are independent.
+    The number under way is the running total of the trips' steps. Each quarter of an hour finds its
+    own peak relative to its start, and only its net change is carried on through the year.
     """
-    pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
-    year = F.col("year")
-    new_year = F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz")
-    legs = trips.where(dropoff > pickup).withColumn(
-        "year", F.explode(F.sequence(F.year(pickup), F.year(dropoff)))
-    )
-    steps = legs.select(
-        year,
-        F.stack(
-            F.lit(2),
-            *(F.greatest(pickup, new_year), F.lit(1), F.year(pickup) == year),
-            *(F.when(F.year(dropoff) == year, dropoff), F.lit(-1), F.lit(False)),
-        ).alias("instant", "step", "is_pickup"),
-    )
-    instants = (
-        steps.dropna(subset="instant")
-        .groupBy("year", "instant")
-        .agg(F.sum("step").alias("step"), F.bool_or("is_pickup").alias("is_pickup"))
-        .withColumn("hour", window_start("instant", HOUR))
+    level, step = F.col("peak_trips"), F.col("step")
+    highest_first = F.when(level.isNotNull(), F.struct(-level, "peak_at"))
+    peak = [F.max(level).alias("peak_trips"), F.min_by("peak_at", highest_first).alias("peak_at")]
+
+    def running_total(group: str, order: str) -> Column:
+        return F.sum(step).over(Window.partitionBy(group).orderBy(order))
+
+    return (
+        _steps(trips)
+        .withColumnRenamed("instant", "peak_at")
+        .withColumn("slice", window_start("peak_at", SLICE_SECONDS))
+        .withColumn("peak_trips", F.when(F.col("is_pickup"), running_total("slice", "peak_at")))
+        .groupBy(F.year("slice").alias("year"), "slice")
+        .agg(F.sum(step).alias("step"), *peak)
+        .withColumn("peak_trips", level + running_total("year", "slice") - step)
+        .dropna(subset="peak_trips")
+        .groupBy(date_of("slice").alias("trip_date"))
+        .agg(*peak)
     )
-    levels = with_running_total(
-        instants, ["year"], F.col("hour"), ["instant"], F.col("step"), "under_way"
+
+
+def travel_time_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Exact quantiles of the positive durations; a zone without a known borough is 'Unknown'."""
+    timed = trips.where(F.col(DROPOFF) > F.col(PICKUP)).select(
+        *ROUTE,
+        F.hour(PICKUP).alias("hour_of_day"),
+        seconds_between(PICKUP, DROPOFF).alias("seconds"),
     )
-    return (
-        levels.where("is_pickup")
-        .groupBy(date_of("instant").alias("trip_date"))
-        .agg(
-            F.max("under_way").alias("peak_trips"),
-            F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("peak_at"),
-        )
+    boroughs = ["pickup_borough", "dropoff_borough"]
+    return exact_quantiles(
+        with_route_zones(timed, zones, "borough").fillna("Unknown", boroughs),
+        keys=[*boroughs, "hour_of_day"],
+        value="seconds",
+        slice_by=F.floor(16 * F.log2("seconds")),
+        quantiles={"median_seconds": MEDIAN, "p90_seconds": Fraction(9, 10)},
+        count_name="total_trips",
     )
 
 
@@ -61,19 +66,25 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and 90th percentile of travel time per pair of boroughs and hour of day."""
-    zones = load(spark, data_dir, "taxi_zones")
-    trips = load(spark, data_dir, "raw_trips").where(F.col(DROPOFF) > F.col(PICKUP))
-    trips = with_zone(trips, zones, "pulocationid", pickup_borough="borough")
-    trips = with_zone(trips, zones, "dolocationid", dropoff_borough="borough")
-    boroughs = ["pickup_borough", "dropoff_borough"]
-    timed = trips.fillna("Unknown", boroughs).withColumns(
-        {"hour_of_day": F.hour(PICKUP), "seconds": seconds_between(PICKUP, DROPOFF)}
-    )
-    return exact_quantiles(
-        timed,
-        keys=[*boroughs, "hour_of_day"],
-        value="seconds",
-        slice_by=F.floor(16 * F.log2("seconds")),
-        quantiles={"median_seconds": MEDIAN, "p90_seconds": Fraction(9, 10)},
-        count_name="total_trips",
+    trips, zones = load(spark, data_dir, "raw_trips"), load(spark, data_dir, "taxi_zones")
+    return travel_time_quantiles(trips, zones)
+
+
+def _steps(trips: DataFrame) -> DataFrame:
+    """Per `instant`, the net `step` in trips under way and whether one of them `is_pickup`.
+
+    A trip that lasts into a new year steps in again at its start, so years are independent.
+    """
+    pickup, dropoff, year = F.col(PICKUP), F.col(DROPOFF), F.col("year")
+    begins, ends = F.year(pickup) == year, F.year(dropoff) == year
+    new_year = F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz")
+    step_in = (F.when(begins, pickup).otherwise(new_year), F.lit(1), begins)
+    step_out = (F.when(ends, dropoff), F.lit(-1), F.lit(False))
+    return (
+        trips.where(dropoff > pickup)
+        .withColumn("year", F.explode(F.sequence(F.year(pickup), F.year(dropoff))))
+        .select(F.stack(F.lit(2), *step_in, *step_out).alias("instant", "step", "is_pickup"))
+        .dropna(subset="instant")
+        .groupBy("instant")
+        .agg(F.sum("step").alias("step"), F.bool_or("is_pickup").alias("is_pickup"))
     )

@@ -7,37 +7,24 @@ from tripstrata.functions.measures import gold_measures, total_revenue, total_tr
 from tripstrata.functions.times import month_start
 from tripstrata.operators.pagerank import pagerank
 from tripstrata.plans.silver.ingest import load_trips
+from tripstrata.plans.silver.zones import zone_lookup
 from tripstrata.schemas import DROPOFF, PICKUP, ROUTE
 from tripstrata.sources.datasets import load
 
 
-def with_zone(rows: DataFrame, zones: DataFrame, zone_id: str, **attributes: str) -> DataFrame:
-    """Add attributes of the zone in column `zone_id` under new names; null for unknown zones."""
-    chosen = (F.col(attribute).alias(name) for name, attribute in attributes.items())
-    return rows.join(zones.select(F.col("location_id").alias(zone_id), *chosen), zone_id, "left")
-
-
-def zone_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold measures per day and pickup zone, with the zone's name and share of the day."""
-    zones = load(spark, data_dir, "taxi_zones")
-    stats = load_trips(spark, data_dir).groupBy("trip_date", "pulocationid").agg(*gold_measures())
+def zone_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The gold measures per day and pickup zone; a null date or zone is a value of its own."""
+    stats = trips.groupBy("trip_date", "pulocationid").agg(*gold_measures())
+    keys, measures = stats.columns[:2], stats.columns[2:]
     share = F.col("total_trips") / F.sum("total_trips").over(Window.partitionBy("trip_date"))
-    return with_zone(stats, zones, "pulocationid", borough="borough", zone_name="zone_name").select(
-        "trip_date",
-        "pulocationid",
-        "borough",
-        "zone_name",
-        "total_trips",
-        "avg_fare",
-        "max_fare",
-        "total_revenue",
-        share.alias("trip_share"),
-    )
+    names = zone_lookup(zones, "pulocationid", borough="borough", zone_name="zone_name")
+    named = stats.join(names, "pulocationid", "left")
+    return named.select(*keys, "borough", "zone_name", *measures, share.alias("trip_share"))
 
 
-def hour_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups and drop-offs per zone, weekday (1 is Monday) and hour, and their balance."""
-    stops = load(spark, data_dir, "raw_trips").selectExpr(
+def weekly_stops(trips: DataFrame) -> DataFrame:
+    """Pickups and drop-offs per zone, weekday (1 is Monday) and hour, each at its own time."""
+    stops = trips.selectExpr(
         f"stack(2, true, pulocationid, {PICKUP}, false, dolocationid, {DROPOFF})"
         " AS (is_pickup, location_id, stopped_at)"
     )
@@ -54,26 +41,43 @@ def hour_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_routes_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The busiest routes of every month, with zone names and revenue."""
+def busiest_routes(trips: DataFrame, zones: DataFrame, top: int) -> DataFrame:
+    """The `top` routes of each month by trips; ties go to the smaller zone ids."""
     busiest_first = Window.partitionBy("month_start").orderBy(F.desc("total_trips"), *ROUTE)
     routes = (
-        load(spark, data_dir, "raw_trips")
-        .dropna(subset=[PICKUP, *ROUTE])
+        trips.dropna(subset=[PICKUP, *ROUTE])
         .groupBy(month_start(PICKUP).alias("month_start"), *ROUTE)
         .agg(total_trips(), total_revenue())
         .withColumn("route_rank", F.row_number().over(busiest_first))
         .where(F.col("route_rank") <= top)
+        .join(zone_lookup(zones, "pulocationid", pickup_zone="zone_name"), "pulocationid", "left")
+        .join(zone_lookup(zones, "dolocationid", dropoff_zone="zone_name"), "dolocationid", "left")
     )
-    zones = load(spark, data_dir, "taxi_zones")
-    routes = with_zone(routes, zones, "pulocationid", pickup_zone="zone_name")
-    routes = with_zone(routes, zones, "dolocationid", dropoff_zone="zone_name")
     names, measures = ("pickup_zone", "dropoff_zone"), ("total_trips", "total_revenue")
     return routes.select("month_start", "route_rank", *ROUTE, *names, *measures)
 
 
+def rank_by_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The PageRank of each zone in the graph whose edge weights are trip counts."""
+    flows = trips.groupBy(*ROUTE).count().toDF("src", "dst", "weight")
+    return pagerank(zones.selectExpr("location_id AS node"), flows).toDF("location_id", "score")
+
+
+def zone_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold measures per day and pickup zone, with the zone's name and share of the day."""
+    return zone_days(load_trips(spark, data_dir), load(spark, data_dir, "taxi_zones"))
+
+
+def hour_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cabs pile up or run short in each hour of the week."""
+    return weekly_stops(load(spark, data_dir, "raw_trips"))
+
+
+def top_routes_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The busiest routes of every month, with zone names and revenue."""
+    return busiest_routes(load_trips(spark, data_dir), load(spark, data_dir, "taxi_zones"), top)
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its stops that a cab following the observed trips makes in each zone."""
-    zones = load(spark, data_dir, "taxi_zones").selectExpr("location_id AS node")
-    flows = load(spark, data_dir, "raw_trips").groupBy(*ROUTE).count()
-    return pagerank(zones, flows.toDF("src", "dst", "weight")).toDF("location_id", "score")
+    return rank_by_flow(load(spark, data_dir, "raw_trips"), load(spark, data_dir, "taxi_zones"))

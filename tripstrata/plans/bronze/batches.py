@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import compact_stamp, date_of
-from tripstrata.operators.joins import join_lookup
+from tripstrata.operators.parallel import separate_days
 from tripstrata.schemas import TRIP_COLUMNS, TRIP_FIELDS
 from tripstrata.sources.datasets import load
 from tripstrata.sources.landing import read_csv_batches, write_csv_batches
@@ -16,11 +16,9 @@ def land_daily_batches(trips: DataFrame, landing: str) -> list[str]:
 
     Pass whole days: a day that has grown since it was landed gets a new name and lands again.
     """
-    dated = trips.withColumn("landing_day", date_of("landed_at"))
-    name = F.concat(F.lit("trips_"), compact_stamp(F.max("landed_at")))
-    names = dated.groupBy("landing_day").agg(name.alias("batch_name"))
-    batches = join_lookup(dated, names, ["landing_day"]).select("batch_name", *TRIP_COLUMNS)
-    return write_csv_batches(batches, "batch_name", landing)
+    name = F.concat(F.lit("trips_"), compact_stamp(F.max("landed_at"))).alias("batch_name")
+    batches = separate_days(trips, date_of("landed_at"), "record_id", name)
+    return write_csv_batches(batches.select("batch_name", *TRIP_COLUMNS), "batch_name", landing)
 
 
 def land_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:

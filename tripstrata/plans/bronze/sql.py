@@ -41,9 +41,8 @@ WITH rows_read AS (
           UNION ALL SELECT file_id, line_no > 1 FROM trip_csv_lines)
     GROUP BY file_id
 ), listed AS (
-    SELECT *, CASE WHEN etag IS NOT NULL THEN nullif(
-                  first_value(file_id) OVER (PARTITION BY etag ORDER BY landed_at, file_id), file_id)
-              END AS duplicate_of
+    SELECT *, first_value(file_id) OVER (PARTITION BY etag ORDER BY landed_at, file_id) AS original,
+           IF(etag IS NULL, NULL, nullif(original, file_id)) AS duplicate_of
     FROM landed_files
 )
 SELECT file_id, object_key, size_bytes, coalesce(n, 0) AS n_rows, duplicate_of,

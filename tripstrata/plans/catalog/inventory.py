@@ -39,5 +39,6 @@ def crawl_tables(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame
 def asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the inventory of all datasets in the data folder."""
     inventory = Warehouse.for_run(spark, "inventory").table("asset_inventory")
-    inventory.replace(crawl_tables(spark, {name: dataset_path(data_dir, name) for name in DATASETS}))
+    locations = {name: dataset_path(data_dir, name) for name in DATASETS}
+    inventory.replace(crawl_tables(spark, locations))
     return inventory.read()

@@ -21,7 +21,8 @@ WITH crawls AS (
 ), fields AS (
     SELECT asset_id, crawl_no, lower(field.name) AS field_name,
            first(field.data_type ORDER BY position) AS data_type
-    FROM (SELECT *, unnest(schema_fields) AS field, generate_subscripts(schema_fields, 1) AS position
+    FROM (SELECT *, unnest(schema_fields) AS field,
+                 generate_subscripts(schema_fields, 1) AS position
           FROM crawls)
     WHERE field.name IS NOT NULL GROUP BY ALL
 ), compared AS (
@@ -51,3 +52,13 @@ WITH texts AS (
 SELECT *, row_number() OVER (ORDER BY terms_matched DESC, hits DESC, asset_id) AS search_rank
 FROM matches
 """
+
+CATALOG_GOVERNANCE_COVERAGE = f"""
+SELECT service, count(*) AS n_assets, count(owner_team) AS n_owned,
+       count(*) FILTER (trim(description, ' ') <> '') AS n_described,
+       count(*) FILTER (list_count(tags) > 0) AS n_tagged, count(schema_fields) AS n_with_schema,
+       count(*) FILTER (is_sensitive) AS n_sensitive,
+       count(*) FILTER (is_sensitive AND owner_team IS NULL) AS n_sensitive_unowned
+FROM (SELECT *, list_contains(tags, 'sensitive') AS is_sensitive FROM {CURRENT_ASSETS})
+GROUP BY service
+"""

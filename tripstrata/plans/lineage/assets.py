@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.operators import graph
 from tripstrata.operators.joins import join_lookup
-from tripstrata.plans.catalog.assets import current_assets
+from tripstrata.plans.catalog.assets import current_assets, schema_changes
 from tripstrata.sources.datasets import load
 
 
@@ -15,6 +15,48 @@ def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.selectExpr("from_asset_id AS src", "to_asset_id AS dst")
 
 
+def refresh_waves(edges: DataFrame) -> DataFrame:
+    """Each asset's `wave`, one after its last input's; on or behind a cycle it is `blocked`."""
+    ends = edges.distinct().selectExpr("stack(2, src, false, dst, src != dst) AS (node, is_input)")
+    assets = ends.groupBy("node").agg(F.count_if("is_input").alias("n_inputs"))
+    return assets.join(graph.longest_paths(edges, assets), "node").selectExpr(
+        "node AS asset_id", "n_inputs", "depth IS NULL AS blocked", "depth AS wave"
+    )
+
+
+def domains(edges: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The domain of every asset ever crawled or sighted, named by its smallest asset id."""
+    unlinked = crawls.selectExpr("asset_id AS node").union(edges.where("src = dst").select("src"))
+    members = graph.connected_components(edges, unlinked).toDF("asset_id", "domain_id")
+    sizes = members.groupBy("domain_id").agg(F.count("*").alias("domain_size"))
+    return join_lookup(members, sizes, ["domain_id"]).select(*members.columns, "domain_size")
+
+
+def inherit_tag(edges: DataFrame, crawls: DataFrame, tag: str) -> DataFrame:
+    """Every asset that has `tag` now or derives from one that has, with the nearest such source."""
+    tagged = current_assets(crawls, "tags").where(F.array_contains("tags", tag))
+    reached = graph.nearest_sources(edges, tagged.selectExpr("asset_id AS node"))
+    return reached.toDF("asset_id", "source_asset_id", "hops")
+
+
+def breaking_changes(edges: DataFrame, crawls: DataFrame) -> DataFrame:
+    """One row per current asset and direct input of it that has had columns dropped or retyped."""
+    breaks = (
+        schema_changes(crawls)
+        .where("change_type != 'added'")
+        .groupBy(F.col("asset_id").alias("input_asset_id"))
+        .agg(
+            F.expr("count_if(change_type = 'dropped') AS n_dropped"),
+            F.expr("count_if(change_type = 'retyped') AS n_retyped"),
+            F.max("crawled_at").alias("last_changed_at"),
+        )
+    )
+    inputs = graph.simple_edges(edges).toDF("input_asset_id", "asset_id")
+    exposed = join_lookup(inputs, breaks, ["input_asset_id"])
+    readers = current_assets(crawls, "asset_name", "owner_team")
+    return join_lookup(exposed, readers, ["asset_id"]).select(*readers.columns, *breaks.columns)
+
+
 def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything downstream of each asset, at any depth, with the fewest steps to it."""
     pairs = graph.reachable_pairs(load_edges(spark, data_dir))
@@ -22,28 +64,22 @@ def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_refresh_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wave in which each asset can be refreshed after all its inputs, unless a cycle blocks it."""
-    edges = load_edges(spark, data_dir)
-    ends = edges.distinct().selectExpr("stack(2, src, false, dst, src != dst) AS (node, is_input)")
-    assets = ends.groupBy("node").agg(F.count_if("is_input").alias("n_inputs"))
-    return assets.join(graph.longest_paths(edges, assets), "node").selectExpr(
-        "node AS asset_id", "n_inputs", "depth IS NULL AS blocked", "depth AS wave"
-    )
+    """Order the assets into waves that can be refreshed together, and find those behind cycles."""
+    return refresh_waves(load_edges(spark, data_dir))
 
 
 def lineage_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The independent groups of assets that lineage links in either direction, and their sizes."""
-    edges = load_edges(spark, data_dir)
-    crawled = load(spark, data_dir, "catalog_crawls").selectExpr("asset_id AS node")
-    assets = crawled.union(edges.where("src = dst").select("src"))
-    members = graph.connected_components(edges, assets).toDF("asset_id", "domain_id")
-    sizes = members.groupBy("domain_id").agg(F.count("*").alias("domain_size"))
-    return join_lookup(members, sizes, ["domain_id"]).select(*members.columns, "domain_size")
+    return domains(load_edges(spark, data_dir), load(spark, data_dir, "catalog_crawls"))
 
 
-def lineage_tag_propagation(spark: SparkSession, data_dir: str, tag: str = "sensitive") -> DataFrame:
-    """Every asset that has the tag now or derives from one that has, with the nearest such source."""
-    tagged = current_assets(load(spark, data_dir, "catalog_crawls"), "tags")
-    sources = tagged.where(F.array_contains("tags", tag)).selectExpr("asset_id AS node")
-    reached = graph.nearest_sources(load_edges(spark, data_dir), sources)
-    return reached.toDF("asset_id", "source_asset_id", "hops")
+def lineage_tag_propagation(
+    spark: SparkSession, data_dir: str, tag: str = "sensitive"
+) -> DataFrame:
+    """Spread a tag along lineage to every derived asset and name where it comes from."""
+    return inherit_tag(load_edges(spark, data_dir), load(spark, data_dir, "catalog_crawls"), tag)
+
+
+def lineage_breaking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to warn: the assets, with their owners, that read from one whose columns broke."""
+    return breaking_changes(load_edges(spark, data_dir), load(spark, data_dir, "catalog_crawls"))

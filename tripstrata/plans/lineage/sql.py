@@ -1,6 +1,6 @@
 """The lineage jobs' results, stated in DuckDB SQL."""
 
-from tripstrata.plans.catalog.sql import CURRENT_ASSETS
+from tripstrata.plans.catalog.sql import CATALOG_SCHEMA_CHANGES, CURRENT_ASSETS
 
 _GRAPH = """
 edges AS (
@@ -60,3 +60,14 @@ FROM (SELECT * FROM paths WHERE src IN (FROM sources)
       UNION ALL SELECT asset_id, asset_id, 0 FROM sources)
 QUALIFY row_number() OVER (PARTITION BY dst ORDER BY hops, src) = 1
 """
+
+LINEAGE_BREAKING_CHANGES = f"""
+WITH {_GRAPH}
+SELECT reader.asset_id, asset_name, owner_team, src AS input_asset_id,
+       count(*) FILTER (change_type = 'dropped') AS n_dropped,
+       count(*) FILTER (change_type = 'retyped') AS n_retyped,
+       max(change.crawled_at) AS last_changed_at
+FROM edges JOIN ({CATALOG_SCHEMA_CHANGES}) change ON change.asset_id = src
+JOIN {CURRENT_ASSETS} reader ON reader.asset_id = dst
+WHERE change_type <> 'added' GROUP BY ALL
+"""

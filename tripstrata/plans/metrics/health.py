@@ -1,13 +1,13 @@
 """Signs of trouble in the metrics: targets that are down and gauges far from their usual level."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import clock_time, seconds_between
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.ordered import with_even_slices
 from tripstrata.operators.quantiles import MEDIAN, exact_quantiles
-from tripstrata.operators.runs import with_runs
+from tripstrata.operators.runs import Runs
 from tripstrata.plans.metrics.samples import SCRAPE_SECONDS, clean_samples, finite_rows
 from tripstrata.schemas import SERIES
 from tripstrata.sources.datasets import load
@@ -35,37 +35,60 @@ def fit_baselines(history: DataFrame, min_samples: int = 5) -> DataFrame:
     return spreads.where(F.col("spread") > 0).drop("n_samples")
 
 
-def gauge_anomalies(
-    spark: SparkSession, data_dir: str, history_until: str = "2024-03-15", max_spreads: float = 6
-) -> DataFrame:
-    """The later gauge samples that lie far from the robust baseline of their series' history."""
-    is_counter = F.col("metric").endswith("_total") | F.col("metric").endswith("_bucket")
-    samples = clean_samples(load(spark, data_dir, "scrape_samples").where(~is_counter))
-    is_history = F.col("ts") < clock_time(history_until)
+def flag_deviations(samples: DataFrame, baselines: DataFrame, max_spreads: float) -> DataFrame:
+    """The samples more than `max_spreads` from their baseline, with that distance as `score`."""
     deviation = F.col("sample_value") - F.col("baseline")
     return (
-        join_lookup(samples.where(~is_history), fit_baselines(samples.where(is_history)), SERIES)
+        join_lookup(samples, baselines, SERIES)
         .where(F.abs(deviation) > max_spreads * F.col("spread"))
         .withColumn("score", deviation / F.col("spread"))
     )
 
 
-def target_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scrape target's share of good scrapes, its outages, and the gaps in scraping it."""
-    scraped = load(spark, data_dir, "scrape_samples")
+def availability(scraped: DataFrame, max_gap_seconds: float = 1.5 * SCRAPE_SECONDS) -> DataFrame:
+    """Per target, from its `up` metric: good scrapes, runs of failed ones, and missed ones."""
+
+    def gap(previous: Column, current: Column) -> Column:
+        return seconds_between(previous["ts"], current["ts"])
+
     scrapes = (
         finite_rows(scraped.where(F.col("metric") == "up"))
         .groupBy(*TARGET, "ts")
         .agg(F.bool_or(F.col("sample_value") == 1).alias("good"))
     )
-    runs = with_runs(scrapes, TARGET, ["ts"], lambda before, now: before["good"] == now["good"])
-    failures_in_a_row = F.when(F.col("good"), 0).otherwise(F.col("run_position"))
-    gap = seconds_between("ts", "next_time")
-    return runs.groupBy(*TARGET).agg(
-        F.count("*").alias("n_scrapes"),
-        (F.count_if("good") / F.count("*")).alias("availability"),
-        F.count_if(failures_in_a_row == 1).alias("n_outages"),
-        F.max(failures_in_a_row).alias("longest_outage_scrapes"),
-        F.count_if(gap > 1.5 * SCRAPE_SECONDS).alias("n_gaps"),
-        F.max(gap).alias("longest_gap_seconds"),
+    same_outcome = Runs(
+        TARGET,
+        ["ts"],
+        continues=lambda previous, current: previous["good"] == current["good"],
+        sums={"n_gaps": lambda *pair: (gap(*pair) > max_gap_seconds).cast("int")},
+        maxima={"longest_gap": gap},
+    )
+    good, length = F.col("first.good"), F.col("length")
+    return (
+        same_outcome.find(scrapes)
+        .groupBy(*TARGET)
+        .agg(
+            F.sum(length).alias("n_scrapes"),
+            (F.sum(F.when(good, length).otherwise(0)) / F.sum(length)).alias("availability"),
+            F.count_if(~good).alias("n_outages"),
+            F.max(F.when(good, 0).otherwise(length)).alias("longest_outage_scrapes"),
+            F.sum("n_gaps").alias("n_gaps"),
+            F.max("longest_gap").alias("longest_gap_seconds"),
+        )
     )
+
+
+def gauge_anomalies(
+    spark: SparkSession, data_dir: str, history_until: str = "2024-03-15", max_spreads: float = 6.0
+) -> DataFrame:
+    """The later gauge samples that lie far from the robust baseline of their series' history."""
+    is_counter = F.col("metric").endswith("_total") | F.col("metric").endswith("_bucket")
+    samples = clean_samples(load(spark, data_dir, "scrape_samples").where(~is_counter))
+    is_history = F.col("ts") < clock_time(history_until)
+    baselines = fit_baselines(samples.where(is_history))
+    return flag_deviations(samples.where(~is_history), baselines, max_spreads)
+
+
+def target_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scrape target's share of good scrapes, its outages, and the gaps in scraping it."""
+    return availability(load(spark, data_dir, "scrape_samples"))

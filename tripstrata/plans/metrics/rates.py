@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.functions.evaluation import computed_once
 from tripstrata.functions.parsing import parse_double
 from tripstrata.functions.text import label_value
 from tripstrata.operators.counters import counter_increases
@@ -24,7 +25,9 @@ def series_increases(scraped: DataFrame) -> DataFrame:
     )
 
 
-def histogram_quantile(buckets: DataFrame, keys: list[str], quantile: float, name: str) -> DataFrame:
+def histogram_quantile(
+    buckets: DataFrame, keys: list[str], quantile: float, name: str
+) -> DataFrame:
     """Interpolate a quantile in cumulative buckets, given by upper bound `le` and `count`.
 
     Counts are first made monotone, since buckets are not scraped at one instant. A quantile in the
@@ -52,6 +55,20 @@ def histogram_quantile(buckets: DataFrame, keys: list[str], quantile: float, nam
     )
 
 
+def handler_histograms(scraped: DataFrame) -> DataFrame:
+    """The increases of bucket counters over all targets, by `handler`, window and bound `le`."""
+    handler, bound = (label_value(F.col("label_set"), name) for name in ("handler", "le"))
+    number = F.when(F.col("le") == "+Inf", INFINITY).otherwise(parse_double(F.col("le")))
+    return (
+        series_increases(scraped)
+        .select("*", computed_once(handler=handler, le=bound))
+        .withColumn("le", number)
+        .dropna(subset=["handler", "le"])
+        .groupBy("handler", "window_start", "le")
+        .agg(F.sum("increase").alias("count"))
+    )
+
+
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second rates of all `_total` counters in five-minute windows, allowing for restarts."""
     scraped = load(spark, data_dir, "scrape_samples")
@@ -62,16 +79,6 @@ def request_latency_quantiles(
     spark: SparkSession, data_dir: str, metric: str = "http_request_seconds_bucket"
 ) -> DataFrame:
     """The 95th percentile of request latency per handler and window, over all targets."""
-    scraped = load(spark, data_dir, "scrape_samples").where(F.col("metric") == metric)
-    handler, bound = (label_value(F.col("label_set"), name) for name in ("handler", "le"))
-    number = F.when(F.col("le") == "+Inf", INFINITY).otherwise(parse_double(F.col("le")))
-    buckets = (
-        series_increases(scraped)
-        # The generator keeps the labels from being parsed per sample instead of per window.
-        .select("*", F.stack(F.lit(1), handler, bound).alias("handler", "le"))
-        .withColumn("le", number)
-        .dropna(subset=["handler", "le"])
-        .groupBy("handler", "window_start", "le")
-        .agg(F.sum("increase").alias("count"))
-    )
+    scraped = load(spark, data_dir, "scrape_samples")
+    buckets = handler_histograms(scraped.where(F.col("metric") == metric))
     return histogram_quantile(buckets, ["handler", "window_start"], 0.95, "p95_seconds")

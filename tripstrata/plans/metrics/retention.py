@@ -11,7 +11,7 @@ from tripstrata.functions.times import clock_time, date_of, window_start
 from tripstrata.plans.metrics.samples import clean_samples
 from tripstrata.schemas import SERIES
 from tripstrata.sources.datasets import load
-from tripstrata.sources.table import FILE, Table, files_of
+from tripstrata.sources.table import Table
 from tripstrata.sources.versions import Version
 from tripstrata.sources.warehouse import Warehouse
 
@@ -40,12 +40,12 @@ def downsample(store: Table, keep_raw_from: str) -> None:
     is_old = F.col("ts") < clock_time(keep_raw_from)
 
     def plan(base: Version):
-        old = store.scan(base).where(is_old)
-        due = old.where(F.col("resolution") == "raw").agg(F.collect_set("day")).first()[0]
-        if not due:
+        old_samples = store.rows_in(base).where(is_old & (F.col("resolution") == "raw"))
+        days = old_samples.agg(F.collect_set("day")).first()[0]
+        if not days:
             return None
-        files = files_of(old.where(F.col("day").isin(due)))
-        rows = store.scan(base, files).drop(FILE)
+        files = store.files_with(base, lambda rows: rows.where(is_old & F.col("day").isin(days)))
+        rows = store.rows_in(base, files)
         return files, rows.where(~is_old).unionByName(_summaries(rows.where(is_old)))
 
     store.change("downsample", plan)

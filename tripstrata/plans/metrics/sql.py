@@ -94,3 +94,15 @@ FROM {SAMPLES} JOIN baselines USING ({SERIES_KEY})
 WHERE ts >= '2024-03-15' AND NOT regexp_matches(metric, '_(total|bucket)$')
   AND spread > 0 AND abs(sample_value - baseline) > 6 * spread
 """
+
+METRIC_LABEL_CARDINALITY = f"""
+WITH labelled AS (
+    SELECT *, format('__job="{{}}",__endpoint="{{}}",{{}}', job, endpoint, label_set) AS pairs,
+           unnest(regexp_extract_all(pairs, '([^=,]+)="([^"]*)"', 1)) AS label_name,
+           unnest(regexp_extract_all(pairs, '([^=,]+)="([^"]*)"', 2)) AS label_value
+    FROM scrape_samples
+)
+SELECT metric, label_name, count(DISTINCT label_value) AS n_values,
+       count(DISTINCT ({SERIES_KEY})) AS n_series, count(*) AS n_rows
+FROM labelled GROUP BY ALL
+"""

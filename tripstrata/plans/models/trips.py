@@ -1,15 +1,14 @@
-"""Models of single trips: what they should cost, how long they should take, how unusual they are."""
+"""Models of single trips: their fare, their duration, and how unusual they are."""
 
 import logging
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.times import clock_time, seconds_between
-from tripstrata.operators.fitting import Ellipsoid, fit_ellipsoid, fit_linear, group_effects
-from tripstrata.operators.joins import broadcast_if_small, join_lookup
+from tripstrata.functions.evaluation import computed_once
+from tripstrata.functions.times import clock_time, seconds, seconds_between
+from tripstrata.operators.fitting import fit_ellipsoid, fit_linear, group_effects
+from tripstrata.operators.joins import join_lookup
 from tripstrata.schemas import DROPOFF, PICKUP
 from tripstrata.sources.datasets import load
 from tripstrata.sources.scratch import materialize
@@ -35,10 +34,9 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
     """The trips whose duration and distance are known and possible."""
-    return timed_trips(trips).where(
-        f"duration_seconds > 0 AND duration_seconds <= {MAX_SECONDS}"
-        f" AND trip_distance > 0 AND trip_distance <= {MAX_MILES}"
-    )
+    pickup, dropoff, miles = F.col(PICKUP), F.col(DROPOFF), F.col("trip_distance")
+    takes_time = (dropoff > pickup) & (dropoff <= pickup + seconds(MAX_SECONDS))
+    return timed_trips(trips.where(takes_time & (miles > 0) & (miles <= MAX_MILES)))
 
 
 def split_by_pickup(trips: DataFrame, train_until: str) -> tuple[DataFrame, DataFrame]:
@@ -76,8 +74,8 @@ def predict_durations(training: DataFrame, trips: DataFrame) -> DataFrame:
             .drop("effect")
             for rows in (training, predicted)
         )
-    seconds = F.greatest(F.lit(1.0), F.least(F.exp("log_seconds"), F.lit(float(MAX_SECONDS))))
-    return predicted.select(*trips.columns, seconds.alias("predicted_seconds"))
+    possible = f"greatest(1, least(exp(log_seconds), {MAX_SECONDS}))"
+    return predicted.selectExpr(*trips.columns, f"{possible} AS predicted_seconds")
 
 
 def median_errors(predicted: DataFrame, truth: str, **predictions: str) -> dict[str, float | None]:
@@ -89,37 +87,22 @@ def median_errors(predicted: DataFrame, truth: str, **predictions: str) -> dict[
     return predicted.agg(*errors).first().asDict()
 
 
-def score_against(rows: DataFrame, usual: Ellipsoid) -> DataFrame:
-    """Add `anomaly_score`, the Mahalanobis distance from the usual, and the `suspect` feature.
+def score_trips(trips: DataFrame, threshold: float) -> DataFrame:
+    """Learn how the traits of trips go together, and measure each trip's distance from that.
 
-    The suspect is the feature that fits the others worst. A row with missing features is measured
-    in those it has, so there is one precision matrix for each pattern of missing ones.
+    Traits are compared on a logarithmic scale that extends through zero, so refunds and reversed
+    times are scored too. A trip above `threshold` is an anomaly and names its most `suspect` trait.
     """
-    names, n = usual.features, len(usual.features)
-    precisions = np.zeros((2**n, n, n))
-    for pattern, precision in enumerate(precisions):
-        present = [i for i in range(n) if pattern >> i & 1]
-        precision[np.ix_(present, present)] = np.linalg.inv(usual.scatter[np.ix_(present, present)])
-    by_pattern = pa.table({"_pattern": range(2**n), "_p": precisions.tolist()})
-    lookup = broadcast_if_small(rows.sparkSession.createDataFrame(by_pattern), by_pattern.nbytes)
-
-    pattern = " + ".join(f"IF({name} IS NULL, 0, {2**i})" for i, name in enumerate(names))
-    offsets = [f"coalesce({offset}, 0) AS _x{i}" for i, offset in enumerate(usual.offsets)]
-    pulls = [
-        " + ".join(f"_p[{i}][{j}] * _x{j}" for j in range(n)) + f" AS _pull{i}" for i in range(n)
-    ]
-    squared = " + ".join(f"_x{i} * _pull{i}" for i in range(n))
-    misfits = [f"try_divide(abs(_pull{i}), sqrt(_p[{i}][{i}]))" for i in range(n)]
-    worst = " ".join(f"WHEN {misfit} THEN '{name}'" for misfit, name in zip(misfits, names))
-    return (
-        rows.selectExpr("*", f"{pattern} AS _pattern", *offsets)
-        .join(lookup, "_pattern")
-        .selectExpr("*", *pulls)
-        .selectExpr(
-            *rows.columns,
-            f"sqrt(greatest({squared}, 0)) AS anomaly_score",
-            f"CASE greatest({', '.join(misfits)}) {worst} END AS suspect",
-        )
+    scaled = {name: F.asinh(F.expr(value)) for name, value in TRIP_TRAITS.items()}
+    traits = timed_trips(trips).select("record_id", computed_once(**scaled))
+    ordinary = fit_ellipsoid(traits.dropna(), list(TRIP_TRAITS))
+    flagged = F.col("anomaly_score") > threshold
+    return ordinary.score(traits).select(
+        "record_id",
+        "anomaly_score",
+        flagged.alias("is_anomaly"),
+        F.when(flagged, F.col("suspect")).alias("suspect"),
+        sum(F.col(name).isNull().cast("int") for name in TRIP_TRAITS).alias("missing_traits"),
     )
 
 
@@ -129,9 +112,8 @@ def fare_model(spark: SparkSession, data_dir: str, train_until: str = TRAIN_UNTI
     training, later = split_by_pickup(usable, train_until)
     predicted = predict_fares(training, later)
     median_fare = training.agg(F.percentile_approx("fare_amount", 0.5)).first()[0] or 0
-    errors = median_errors(
-        predicted, "fare_amount", model="predicted_fare", baseline=f"{median_fare}D"
-    )
+    predictions = {"model": "predicted_fare", "baseline": f"{median_fare}D"}
+    errors = median_errors(predicted, "fare_amount", **predictions)
     log.info("median fare error: %(model)s, against %(baseline)s for the median fare", errors)
     return predicted.select("record_id", "fare_amount", "predicted_fare")
 
@@ -144,27 +126,12 @@ def trip_duration_model(
     training, later = split_by_pickup(usable, train_until)
     predicted = predict_durations(training, later)
     pace = training.agg(F.sum("duration_seconds") / F.sum("trip_distance")).first()[0] or 0
-    errors = median_errors(
-        predicted, "duration_seconds", model="predicted_seconds", baseline=f"{pace}D * trip_distance"
-    )
+    predictions = {"model": "predicted_seconds", "baseline": f"{pace}D * trip_distance"}
+    errors = median_errors(predicted, "duration_seconds", **predictions)
     log.info("median error in seconds: %(model)s, against %(baseline)s at a constant pace", errors)
     return predicted.select("record_id", "duration_seconds", "predicted_seconds")
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 12) -> DataFrame:
-    """Score every trip by how far its distance, duration, fare and total are from ordinary ones.
-
-    Traits are compared on a logarithmic scale that extends through zero, so refunds and reversed
-    times are scored too. Trips above `threshold` are flagged, and name the trait to look at first.
-    """
-    traits = (f"asinh({value}) AS {name}" for name, value in TRIP_TRAITS.items())
-    trips = timed_trips(load(spark, data_dir, "raw_trips")).selectExpr("record_id", *traits)
-    scored = score_against(trips, fit_ellipsoid(trips.dropna(), list(TRIP_TRAITS)))
-    flagged = F.col("anomaly_score") > threshold
-    return scored.select(
-        "record_id",
-        "anomaly_score",
-        flagged.alias("is_anomaly"),
-        F.when(flagged, F.col("suspect")).alias("suspect"),
-        sum(F.col(name).isNull().cast("int") for name in TRIP_TRAITS).alias("missing_traits"),
-    )
+def trip_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 12.0) -> DataFrame:
+    """Score every trip by how far its distance, duration, fare and total are from ordinary ones."""
+    return score_trips(load(spark, data_dir, "raw_trips"), threshold)

@@ -33,13 +33,12 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
     return counts.withColumn("status", status)
 
 
-def late_trip_arrivals(spark: SparkSession, data_dir: str, late_after_days: int = 2) -> DataFrame:
-    """Per day, the trips that the next daily fetch missed, and when its last rows landed."""
+def arrival_lags(trips: DataFrame, late_after_days: int) -> DataFrame:
+    """Per pickup date, when its trips landed and how many took `late_after_days` or more."""
     lag_days = F.datediff(date_of("landed_at"), "trip_date")
     late = lag_days >= late_after_days
     return (
-        load_trips(spark, data_dir)
-        .where(F.col(PICKUP).isNotNull())
+        trips.dropna(subset="trip_date")
         .groupBy("trip_date")
         .agg(
             total_trips(),
@@ -50,3 +49,8 @@ def late_trip_arrivals(spark: SparkSession, data_dir: str, late_after_days: int
             F.max(lag_days).alias("max_lag_days"),
         )
     )
+
+
+def late_trip_arrivals(spark: SparkSession, data_dir: str, late_after_days: int = 2) -> DataFrame:
+    """Per day, the trips that the next daily fetch missed, and when its last rows landed."""
+    return arrival_lags(load_trips(spark, data_dir), late_after_days)

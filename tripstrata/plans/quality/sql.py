@@ -1,5 +1,6 @@
 """The quality checks' results, stated in DuckDB SQL."""
 
+from tripstrata.plans.quality.drift import AMOUNTS, CODES
 from tripstrata.plans.silver.sql import TRIP_DATE
 from tripstrata.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 
@@ -66,3 +67,27 @@ SELECT trip_date, count(*) AS total_trips, count(*) FILTER (late) AS late_trips,
 FROM (SELECT *, {TRIP_DATE}, landed_at::DATE - trip_date >= 2 AS late FROM raw_trips)
 WHERE trip_date IS NOT NULL GROUP BY trip_date
 """
+
+_BINS = " UNION ALL ".join(
+    f"SELECT {PICKUP} AS pickup, '{name}' AS column_name, ({value})::BIGINT AS bin FROM raw_trips"
+    for name, value in (
+        *((name, name) for name in CODES),
+        *((name, f"sign({name}) * ceil(5 * ln(1 + abs({name})))") for name in AMOUNTS),
+    )
+)
+
+TRIP_DISTRIBUTION_DRIFT = f"""
+WITH shares AS (
+    SELECT *, sum(n) OVER (PARTITION BY month_start, column_name)::BIGINT AS total,
+           n / total AS share
+    FROM (SELECT date_trunc('month', pickup)::DATE AS month_start, column_name,
+                 coalesce(bin::VARCHAR, 'none') AS bin, count(*) AS n
+          FROM ({_BINS}) WHERE pickup IS NOT NULL GROUP BY ALL)
+)
+SELECT month_start, column_name, max(b.total) AS n_rows, max(a.total) AS n_rows_before,
+       sum((greatest(b.share, 1e-4) - greatest(a.share, 1e-4))
+           * ln(greatest(b.share, 1e-4) / greatest(a.share, 1e-4))) AS stability_index
+FROM (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM shares) a
+FULL JOIN shares b USING (month_start, column_name, bin)
+GROUP BY ALL HAVING n_rows > 0 AND n_rows_before > 0
+"""

@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.evaluation import computed_once
 from tripstrata.functions.parsing import csv_fields, has_unclosed_quote, parse
 from tripstrata.operators.joins import join_lookup
+from tripstrata.operators.parallel import spread
 from tripstrata.plans.silver.ingest import SILVER, enrich_trips
 from tripstrata.schemas import TRIP_FIELDS
 from tripstrata.sources.datasets import load
@@ -44,10 +46,10 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) ->
         .when(F.size("_fields") != F.col("_width"), "field_count")
     )
     outcome = F.when(skipped, "skipped").when(F.col("reason").isNull(), "loaded")
+    after_header = spread(lines, "file_id", "line_no").where(F.col("line_no") != 1)
     return (
-        join_lookup(lines.where(F.col("line_no") != 1), headers, ["file_id"], "left")
-        # The generator keeps Catalyst from splitting a line again for every later filter.
-        .withColumn("_fields", F.explode(F.array(csv_fields(text))))
+        join_lookup(after_header, headers, ["file_id"], "left")
+        .select("*", computed_once(_fields=csv_fields(text)))
         .withColumn("reason", reason)
         .withColumn("outcome", outcome.otherwise("quarantined"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.times import as_clock_time, as_utc_instant, date_of
 from tripstrata.schemas import DROPOFF, PICKUP
 from tripstrata.sources.datasets import dataset_path, load
-from tripstrata.sources.landing import UnreadableSource, read_raw
+from tripstrata.sources.landing import read_raw, reporting_unreadable_files
 from tripstrata.sources.warehouse import AnyWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,25 +49,17 @@ def preview(rows: DataFrame, n: int = 2) -> None:
 
 
 def ingest_parquet(
-    landing: str,
-    warehouse: AnyWarehouse,
-    partition_by: Sequence[str] = (),
-    skip_unreadable: bool = False,
-) -> DataFrame | None:
+    landing: str, warehouse: AnyWarehouse, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace silver with all Parquet files under `landing` and return what it then holds.
 
-    An unreadable source leaves silver as it was. It is raised, or with `skip_unreadable` only
-    logged, and the result is then None.
+    The namespace is created if it is absent. A source that cannot be read is reported by raising
+    `UnreadableSource`, and leaves silver as it was.
     """
-    try:
-        trips = enrich_trips(read_raw(warehouse.spark, landing))
-    except UnreadableSource as problem:
-        log.error("%s; %s stays as it is", problem, SILVER)
-        if skip_unreadable:
-            return None
-        raise
-    preview(trips)
-    silver = warehouse.replace(SILVER, trips, partition_by)
+    trips = enrich_trips(read_raw(warehouse.spark, landing))
+    with reporting_unreadable_files(landing):
+        preview(trips)
+        silver = warehouse.replace(SILVER, trips, partition_by)
     log.info("%s.%s holds %d rows", warehouse.namespace, SILVER, silver.count())
     return silver
 

@@ -1,11 +1,12 @@
 """How silver is laid out: monthly partitions, their backfill and compaction, and new columns."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import total_revenue, total_trips
 from tripstrata.functions.times import clock_time, date_of
-from tripstrata.operators.joins import join_lookup, side_by_side
+from tripstrata.operators.joins import side_by_side
+from tripstrata.operators.parallel import separate_days
 from tripstrata.plans.silver.cleaning import deduplicate_trips
 from tripstrata.plans.silver.csv_ingest import csv_records
 from tripstrata.plans.silver.edits import new_silver
@@ -16,8 +17,6 @@ from tripstrata.sources.datasets import load
 from tripstrata.sources.scratch import materialize
 from tripstrata.sources.table import Table
 
-ROWS_PER_LOAD_TASK = 250_000
-
 
 def backfill_month(silver: Table, raw_trips: DataFrame, year: int, month: int) -> None:
     """Rebuild one month's partition from bronze without repeats; no other file is touched."""
@@ -28,20 +27,6 @@ def backfill_month(silver: Table, raw_trips: DataFrame, year: int, month: int) -
     silver.replace_partitions(f"pickup_year = {year} AND pickup_month = {month}", trips)
 
 
-def by_landing_day(trips: DataFrame, rows_per_task: int = ROWS_PER_LOAD_TASK) -> DataFrame:
-    """Partition trips so that no written file mixes landing days. Large days get many tasks."""
-    dated = trips.withColumn("_day", date_of("landed_at"))
-    days = dated.groupBy("_day").agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
-    days = days.withColumn("_end", F.sum("_tasks").over(Window.orderBy("_day")))
-    days = materialize(days, tasks=F.coalesce(F.sum("_tasks"), F.lit(1)))
-    task = F.col("_end") - 1 - F.pmod(F.xxhash64("record_id"), "_tasks")
-    return (
-        join_lookup(dated, days, ["_day"])
-        .repartitionById(days.metrics["tasks"], task.cast("int"))
-        .select(*trips.columns)
-    )
-
-
 def silver_partition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver partitioned by pickup year and month, and summarize each partition."""
     silver = new_silver(load_trips(spark, data_dir), "partition", BY_MONTH)
@@ -69,7 +54,9 @@ def silver_backfill_month(
 
 def silver_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver as daily loads leave it, compact it, and report on each partition."""
-    silver = new_silver(by_landing_day(load_trips(spark, data_dir)), "compact", BY_MONTH)
+    raw_trips = load(spark, data_dir, "raw_trips")
+    daily_loads = separate_days(raw_trips, date_of("landed_at"), "record_id")
+    silver = new_silver(enrich_trips(daily_loads), "compact", BY_MONTH)
 
     def count_files(name: str) -> DataFrame:
         return silver.files().groupBy(*BY_MONTH).agg(F.count("*").alias(name))

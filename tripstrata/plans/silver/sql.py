@@ -22,7 +22,8 @@ CSV_RECORDS = rf"""
 WITH split AS (
     SELECT *, list_transform(
                regexp_extract_all(',' || line_text, ',((?:"[^"]*"|[^,"])*)', 1),
-               lambda field: trim(regexp_replace(trim(field, ' '), '^"(.*)"$', '\1'), ' ')) AS fields
+               lambda field: trim(regexp_replace(trim(field, ' '), '^"(.*)"$', '\1'), ' ')
+           ) AS fields
     FROM trip_csv_lines WHERE regexp_full_match(line_text, '[^"]*("[^"]*"[^"]*)*')
 ), cells AS (
     SELECT line.file_id, line.line_no, lower(unnest(header.fields)) AS name,
@@ -88,6 +89,15 @@ SILVER_MERGE_CHANGES = f"""
 SELECT record_id, {TRIP}, {TRIP_DATE}, {PICKUP_MONTH}, {PICKUP_YEAR} FROM ({CORRECTED_TRIPS})
 """
 
+SILVER_RECORD_HISTORY = f"""
+SELECT record_id, change_id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY record_id ORDER BY changed_at NULLS FIRST, change_id)
+           AS valid_to,
+       {TRIP}
+FROM (FROM raw_trips UNION BY NAME FROM trip_changes)
+QUALIFY change_type IS DISTINCT FROM 'delete'
+"""
+
 SILVER_CONCURRENT_COMMITS = f"""
 SELECT record_id, {TRIP}, {TRIP_DATE}
 FROM (SELECT {_CLEARED} FROM ({CORRECTED_TRIPS})) WHERE {_NO_REFUND}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.documents import DOCUMENT, with_document
+from tripstrata.functions.documents import whole_document, with_members
 from tripstrata.sources.datasets import load
 from tripstrata.sources.scratch import materialize
 
@@ -26,13 +26,13 @@ def field_census(events: DataFrame) -> DataFrame:
     """
     payloads = events.dropna(subset="payload").select("event_id", "event_ts", "dataset", "payload")
     layouts = (
-        with_document(payloads.distinct(), "payload")
-        .groupBy("dataset", F.schema_of_variant(DOCUMENT).alias("layout"))
+        with_members(payloads.distinct(), "payload", document=whole_document())
+        .groupBy("dataset", F.schema_of_variant("document").alias("layout"))
         .agg(
             F.count("*").alias("n_events"),
             F.min("event_ts").alias("first_seen"),
             F.max("event_ts").alias("last_seen"),
-            F.any_value(DOCUMENT).alias("member"),
+            F.any_value("document").alias("member"),
         )
     )
     json_type = F.when(F.col("layout").startswith("OBJECT"), "object").otherwise("invalid")

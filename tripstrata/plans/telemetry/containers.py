@@ -4,47 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.documents import integer_at, number_at
-from tripstrata.functions.times import window_start
+from tripstrata.functions.times import seconds_between, window_start
 from tripstrata.operators.counters import counter_increases
-from tripstrata.operators.runs import with_runs
+from tripstrata.operators.runs import Runs
 from tripstrata.operators.temporal import join_latest
 from tripstrata.plans.telemetry.events import (
     CPU,
     EVENT_ORDER,
     cpu_readings,
-    documents_of,
+    each_once,
     error_logs,
     health_checks,
     of_containers,
+    read_payloads,
 )
 from tripstrata.schemas import CONTAINER
 from tripstrata.sources.datasets import load
 
 MEMORY = "docker.memory"
-# The byte counters by payload path, with the dataset that reports each.
-IO_COUNTERS = {
-    "inbound.bytes": "docker.network",
-    "outbound.bytes": "docker.network",
-    "read.bytes": "docker.diskio",
-    "write.bytes": "docker.diskio",
+# The directions in which bytes are counted, with the dataset that reports each.
+IO_DIRECTIONS = {
+    "inbound": "docker.network",
+    "outbound": "docker.network",
+    "read": "docker.diskio",
+    "write": "docker.diskio",
 }
 
 
-def container_resource_rollup(
-    spark: SparkSession, data_dir: str, window_seconds: int = 300
-) -> DataFrame:
+def resource_windows(events: DataFrame, window_seconds: int) -> DataFrame:
     """Count, mean and maximum of the CPU and memory readings per container and window."""
-    dataset = F.col("dataset")
-    readings = documents_of(of_containers(load(spark, data_dir, "beat_events")), CPU, MEMORY).select(
-        *CONTAINER,
-        "event_id",
-        window_start("event_ts", window_seconds).alias("window_start"),
-        F.when(dataset == CPU, number_at("total.pct")).alias("cpu"),
-        F.when(dataset == MEMORY, number_at("usage.total")).alias("memory"),
-    )
+    readings = read_payloads(
+        of_containers(events),
+        CPU,
+        MEMORY,
+        cpu=F.when(F.col("dataset") == CPU, number_at("total.pct")),
+        memory=F.when(F.col("dataset") == MEMORY, number_at("usage.total")),
+    ).dropna(how="all", subset=["cpu", "memory"])
     return (
-        readings.distinct()
-        .groupBy(*CONTAINER, "window_start")
+        each_once(readings, *CONTAINER, "cpu", "memory")
+        .groupBy(*CONTAINER, window_start("event_ts", window_seconds).alias("window_start"))
         .agg(
             F.count("cpu").alias("cpu_readings"),
             F.avg("cpu").alias("avg_cpu"),
@@ -53,61 +51,109 @@ def container_resource_rollup(
             F.avg("memory").alias("avg_memory_bytes"),
             F.max("memory").alias("max_memory_bytes"),
         )
-        .where("cpu_readings + memory_readings > 0")
     )
 
 
-def container_io_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes moved over the network and to disk per container and hour, allowing for restarts."""
-    events = of_containers(load(spark, data_dir, "beat_events"))
-    counters = (
-        F.struct(
-            F.lit(path).alias("counter_name"),
-            F.when(F.col("dataset") == dataset, integer_at(path)).alias("bytes"),
+def memory_outlook(events: DataFrame, window_seconds: int) -> DataFrame:
+    """Per container and window: its last memory reading, the trend, and the time left at that rate.
+
+    `bytes_per_second` is the slope of a least-squares line through the window's readings.
+    `seconds_to_limit` is null unless memory grows by a byte per second or more.
+    """
+    readings = read_payloads(
+        of_containers(events), MEMORY, used=number_at("usage.total"), allowed=number_at("limit")
+    ).where("used IS NOT NULL AND allowed > 0")
+    latest, slope = F.struct(*EVENT_ORDER), F.col("bytes_per_second")
+    headroom = F.greatest(F.col("limit_bytes") - F.col("used_bytes"), F.lit(0))
+    return (
+        each_once(readings, *CONTAINER, "used", "allowed")
+        .withColumn("window_start", window_start("event_ts", window_seconds))
+        .withColumn("elapsed", seconds_between("window_start", "event_ts"))
+        .groupBy(*CONTAINER, "window_start")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.max_by("used", latest).alias("used_bytes"),
+            F.max_by("allowed", latest).alias("limit_bytes"),
+            F.max(F.col("used") / F.col("allowed")).alias("peak_share"),
+            F.regr_slope("used", "elapsed").alias("bytes_per_second"),
         )
-        for path, dataset in IO_COUNTERS.items()
+        .withColumn("seconds_to_limit", F.when(slope >= 1, headroom / slope))
     )
+
+
+def hourly_io(events: DataFrame) -> DataFrame:
+    """The increases and restarts of each container's byte counters per clock hour."""
+    counters = {
+        direction: F.when(F.col("dataset") == dataset, integer_at(f"{direction}.bytes"))
+        for direction, dataset in IO_DIRECTIONS.items()
+    }
+    series = [*CONTAINER, "counter_name"]
     readings = (
-        documents_of(events, *IO_COUNTERS.values())
-        .select(*CONTAINER, *EVENT_ORDER, F.inline(F.array(*counters)))
+        read_payloads(of_containers(events), *IO_DIRECTIONS.values(), **counters)
+        .unpivot([*CONTAINER, *EVENT_ORDER], list(counters), "direction", "bytes")
         .dropna(subset="bytes")
-        .distinct()
+        .withColumn("counter_name", F.concat("direction", F.lit(".bytes")))
     )
-    series = [*CONTAINER, "counter_name"]
     return (
-        counter_increases(readings, series, EVENT_ORDER, ["bytes"])
-        .withColumn("hour_start", window_start("window_start", 3600))
-        .groupBy(*series, "hour_start")
-        .agg(F.sum("bytes.increase").alias("bytes_moved"), F.sum("bytes.restarts").alias("restarts"))
+        counter_increases(each_once(readings, *series, "bytes"), series, EVENT_ORDER, ["bytes"])
+        .groupBy(*series, window_start("window_start", 3600).alias("hour_start"))
+        .agg(
+            F.sum("bytes.increase").alias("bytes_moved"), F.sum("bytes.restarts").alias("restarts")
+        )
     )
 
 
-def container_health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of failed health checks of a container, and the check that ended it."""
-    checks = with_runs(
-        health_checks(load(spark, data_dir, "beat_events")),
-        CONTAINER,
-        EVENT_ORDER,
-        lambda previous, current: previous["status"] == current["status"],
+def health_episodes(events: DataFrame) -> DataFrame:
+    """Each unbroken run of a container's 'unhealthy' checks; gaps in time don't end one."""
+    same_status = Runs(
+        CONTAINER, EVENT_ORDER, lambda previous, current: previous["status"] == current["status"]
     )
     return (
-        checks.where(F.col("status") == "unhealthy")
-        .groupBy(*CONTAINER, "run_id")
-        .agg(
-            F.min_by("event_id", "run_position").alias("first_event_id"),
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("last_failed_at"),
-            F.count("*").alias("failed_checks"),
-            F.max_by("next_time", "run_position").alias("ended_at"),
+        same_status.find(health_checks(events))
+        .where("first.status = 'unhealthy'")
+        .selectExpr(
+            *CONTAINER,
+            "first.event_id AS first_event_id",
+            "first.event_ts AS started_at",
+            "last.event_ts AS last_failed_at",
+            "length AS failed_checks",
+            "next_time AS ended_at",
         )
-        .drop("run_id")
     )
 
 
-def error_logs_with_cpu(spark: SparkSession, data_dir: str, max_age_seconds: int = 60) -> DataFrame:
-    """Every error log line with its container's latest CPU reading, if that is recent enough."""
-    events = load(spark, data_dir, "beat_events")
+def errors_with_load(events: DataFrame, max_age_seconds: int) -> DataFrame:
+    """Error log lines with the latest CPU reading that is at most `max_age_seconds` older."""
     readings = cpu_readings(events).withColumnsRenamed({"event_ts": "cpu_ts", "event_id": "cpu_id"})
     return join_latest(
         error_logs(events), readings, CONTAINER, "event_ts", ["cpu_ts", "cpu_id"], max_age_seconds
     ).select("event_id", *CONTAINER, "event_ts", "cpu_ts", "cpu_pct")
+
+
+def container_resource_rollup(
+    spark: SparkSession, data_dir: str, window_seconds: int = 300
+) -> DataFrame:
+    """CPU and memory use per container and five-minute window."""
+    return resource_windows(load(spark, data_dir, "beat_events"), window_seconds)
+
+
+def container_memory_outlook(
+    spark: SparkSession, data_dir: str, window_seconds: int = 900
+) -> DataFrame:
+    """How close each container is to its memory limit, and how soon it would reach it."""
+    return memory_outlook(load(spark, data_dir, "beat_events"), window_seconds)
+
+
+def container_io_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes moved over the network and to disk per container and hour, allowing for restarts."""
+    return hourly_io(load(spark, data_dir, "beat_events"))
+
+
+def container_health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell in which a container failed its health checks, and when it ended."""
+    return health_episodes(load(spark, data_dir, "beat_events"))
+
+
+def error_logs_with_cpu(spark: SparkSession, data_dir: str, max_age_seconds: int = 60) -> DataFrame:
+    """Every error log line with its container's CPU use at the time."""
+    return errors_with_load(load(spark, data_dir, "beat_events"), max_age_seconds)

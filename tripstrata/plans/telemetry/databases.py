@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripstrata.functions.documents import integer_at, number_at, text_at
 from tripstrata.functions.text import statement_shape
 from tripstrata.operators.counters import counter_increases
-from tripstrata.plans.telemetry.events import EVENT_ORDER, documents_of
+from tripstrata.plans.telemetry.events import EVENT_ORDER, each_once, read_payloads
 from tripstrata.sources.datasets import load
 
+DATABASE = ("host_name", "database_name")
 # The load counters, with the payload path of each.
 LOAD_COUNTERS = {
     "commits": "transactions.commit",
@@ -18,44 +19,42 @@ LOAD_COUNTERS = {
 }
 
 
-def database_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commits, rollbacks and cache hit ratio per database and five-minute window."""
-    readings = (
-        documents_of(load(spark, data_dir, "beat_events"), "postgresql.database")
-        .select(
-            "host_name",
-            text_at("name").alias("database_name"),
-            *EVENT_ORDER,
-            *(integer_at(path).alias(name) for name, path in LOAD_COUNTERS.items()),
-        )
-        .dropna()
-        .distinct()
+def load_windows(events: DataFrame) -> DataFrame:
+    """The increases of the load counters, from the reports that have all of them."""
+    counters = {name: integer_at(path) for name, path in LOAD_COUNTERS.items()}
+    reports = read_payloads(
+        events, "postgresql.database", database_name=text_at("name"), **counters
     )
-    database = ["host_name", "database_name"]
-    increases = (f"{name}.increase AS {name}" for name in LOAD_COUNTERS)
+    readings = each_once(reports, *DATABASE, *counters).dropna()
     return (
-        counter_increases(readings, database, EVENT_ORDER, list(LOAD_COUNTERS))
-        .selectExpr(*database, "window_start", *increases)
+        counter_increases(readings, DATABASE, EVENT_ORDER, list(counters))
+        .selectExpr(*DATABASE, "window_start", *(f"{name}.increase AS {name}" for name in counters))
         .withColumn("hit_ratio", F.expr("try_divide(blocks_hit, blocks_hit + blocks_read)"))
     )
 
 
-def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active statements grouped by their shape without literals: how frequent and how slow."""
-    sightings = (
-        documents_of(load(spark, data_dir, "beat_events"), "postgresql.activity")
-        .where((text_at("state") == "active") & text_at("query").isNotNull())
-        .select(
-            "event_id",
-            "host_name",
-            statement_shape(text_at("query")).alias("shape"),
-            number_at("elapsed_ms").alias("elapsed_ms"),
-        )
-        .distinct()
+def digest_statements(events: DataFrame) -> DataFrame:
+    """Sightings, hosts and elapsed time of the active statements, by shape."""
+    activity = read_payloads(
+        events,
+        "postgresql.activity",
+        shape=F.when(text_at("state") == "active", statement_shape(text_at("query"))),
+        elapsed_ms=number_at("elapsed_ms"),
     )
+    sightings = each_once(activity.dropna(subset="shape"), "shape", "host_name", "elapsed_ms")
     return sightings.groupBy("shape").agg(
         F.count("*").alias("sightings"),
         F.count_distinct("host_name").alias("n_hosts"),
         F.avg("elapsed_ms").alias("avg_elapsed_ms"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
+
+
+def database_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits, rollbacks and cache hit ratio per database and five-minute window."""
+    return load_windows(load(spark, data_dir, "beat_events"))
+
+
+def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements grouped by their shape without literals, to find the frequent and slow ones."""
+    return digest_statements(load(spark, data_dir, "beat_events"))

@@ -1,21 +1,18 @@
-"""Typed views of the agents' events.
-
-Events are delivered at least once. The views drop the copies last, when the rows are narrow.
-"""
+"""Typed views of the agents' events."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.documents import number_at, text_at, with_document
+from tripstrata.functions.documents import number_at, text_at, with_members
 from tripstrata.schemas import CONTAINER
 
 EVENT_ORDER = ("event_ts", "event_id")
 CPU, HEALTH, LOGS = "docker.cpu", "docker.healthcheck", "container.log"
 
 
-def documents_of(events: DataFrame, *datasets: str) -> DataFrame:
-    """The events of some datasets, with their payload parsed."""
-    return with_document(events.where(F.col("dataset").isin(*datasets)), "payload")
+def read_payloads(events: DataFrame, *datasets: str, **members: Column) -> DataFrame:
+    """The events of some datasets, with members of their payload as further columns."""
+    return with_members(events.where(F.col("dataset").isin(*datasets)), "payload", **members)
 
 
 def of_containers(events: DataFrame) -> DataFrame:
@@ -24,14 +21,15 @@ def of_containers(events: DataFrame) -> DataFrame:
     return events.where(name.isNotNull()).withColumn("container_name", name)
 
 
+def each_once(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns` with each event's time and id, without the copies of at-least-once delivery."""
+    return events.select(*columns, *EVENT_ORDER).distinct()
+
+
 def container_values(events: DataFrame, dataset: str, name: str, value: Column) -> DataFrame:
     """One row per container event of `dataset` whose payload has the `value`."""
-    return (
-        documents_of(of_containers(events), dataset)
-        .select(*CONTAINER, *EVENT_ORDER, value.alias(name))
-        .dropna(subset=name)
-        .distinct()
-    )
+    values = read_payloads(of_containers(events), dataset, **{name: value})
+    return each_once(values.dropna(subset=name), *CONTAINER, name)
 
 
 def cpu_readings(events: DataFrame) -> DataFrame:

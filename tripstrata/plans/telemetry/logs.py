@@ -1,13 +1,13 @@
-"""What the container logs say: batch job runs, floods of one message, and message templates."""
+"""What the container logs say: their volume, batch job runs, floods and message templates."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.documents import text_at
-from tripstrata.functions.times import seconds_between
+from tripstrata.functions.times import seconds_between, window_start
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.templates import learn_templates, mask_values
-from tripstrata.plans.telemetry.events import EVENT_ORDER, LOGS, container_values, documents_of
+from tripstrata.plans.telemetry.events import EVENT_ORDER, LOGS, each_once, read_payloads
 from tripstrata.schemas import CONTAINER
 from tripstrata.sources.datasets import load
 from tripstrata.sources.scratch import materialize
@@ -17,18 +17,34 @@ OUTCOMES = {"start": "open", "finish": "succeeded", "fail": "failed"}
 TRACKED_MESSAGES = 3000
 
 
-def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch job run, rebuilt from its log lines, with attempts, outcome and duration."""
-    lines = (
-        documents_of(load(spark, data_dir, "beat_events"), LOGS)
-        .select(*EVENT_ORDER, *(text_at(f"run.{key}").alias(key) for key in ("id", "job", "phase")))
-        .where(F.col("id").isNotNull() & F.col("phase").isin(*OUTCOMES))
-        .distinct()
+def log_volume(events: DataFrame, window_seconds: int) -> DataFrame:
+    """Log lines and payload bytes per container, window and lower-case level.
+
+    Lines without a readable level count as 'unknown', those of unnamed containers under null.
+    """
+    lines = each_once(
+        read_payloads(events, LOGS, level=F.coalesce(F.lower(text_at("level")), F.lit("unknown"))),
+        "host_name",
+        F.col("container.name").alias("container_name"),
+        "level",
+        F.zeroifnull(F.octet_length("payload")).alias("n_bytes"),
     )
+    window = window_start("event_ts", window_seconds).alias("window_start")
+    return lines.groupBy(*CONTAINER, window, "level").agg(
+        F.count("*").alias("n_logs"), F.sum("n_bytes").alias("n_bytes")
+    )
+
+
+def job_runs(events: DataFrame) -> DataFrame:
+    """One row per `run.id` in the logs, across hosts. The last line decides the outcome."""
+    lines = read_payloads(
+        events, LOGS, run_id=text_at("run.id"), job=text_at("run.job"), phase=text_at("run.phase")
+    ).where(F.col("run_id").isNotNull() & F.col("phase").isin(*OUTCOMES))
     position, is_start = F.struct(*EVENT_ORDER), F.col("phase") == "start"
     last_phase = F.max_by("phase", position)
     return (
-        lines.groupBy(F.col("id").alias("run_id"))
+        each_once(lines, "run_id", "job", "phase")
+        .groupBy("run_id")
         .agg(
             F.min_by("job", position).alias("job_name"),
             F.count_if(is_start).alias("attempts"),
@@ -41,33 +57,32 @@ def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_log_messages(
-    spark: SparkSession, data_dir: str, min_share: float = 0.0075
-) -> DataFrame:
-    """The messages that make up about `min_share` or more of all log lines, copies included.
+def frequent_messages(events: DataFrame, min_share: float) -> DataFrame:
+    """The messages estimated to make up `min_share` or more of the log lines, copies included.
 
-    One pass with a frequent-items sketch of fixed size, whose counts are off by less than 0.1% of
-    the lines. With the default, no message of 1% is missed and none below 0.5% is reported.
+    It takes one pass with a frequent-items sketch of fixed size, whose counts are off by less than
+    0.1% of the lines however many distinct messages there are.
     """
-    logs = documents_of(load(spark, data_dir, "beat_events"), LOGS)
     top = F.expr(f"approx_top_k(message, {TRACKED_MESSAGES}, {TRACKED_MESSAGES})")
     return (
-        logs.select(text_at("message").alias("message"))
-        .dropna()
+        read_payloads(events, LOGS, message=text_at("message"))
+        .dropna(subset="message")
         .agg(top.alias("top"), F.count("*").alias("n_logs"))
         .select(F.inline("top").alias("message", "estimated_count"), "n_logs")
         .where(F.col("estimated_count") >= min_share * F.col("n_logs"))
     )
 
 
-def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the templates behind the log messages and count each one per container.
+def template_counts(events: DataFrame) -> DataFrame:
+    """The log lines of each container by template, in which `<*>` stands for a variable part.
 
-    `<*>` stands for a variable part. `template_id` depends on the template's text alone.
+    Templates are learned across all containers, and `template_id` depends on the text alone.
+    Lines of unnamed containers count under a null name.
     """
-    events = load(spark, data_dir, "beat_events")
+    lines = read_payloads(events, LOGS, pattern=mask_values(text_at("message")))
+    container_name = F.col("container.name").alias("container_name")
     patterns = materialize(
-        container_values(events, LOGS, "pattern", mask_values(text_at("message")))
+        each_once(lines.dropna(subset="pattern"), "host_name", container_name, "pattern")
         .groupBy(*CONTAINER, "pattern")
         .agg(
             F.count("*").alias("n_logs"),
@@ -84,3 +99,25 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
+
+
+def log_volume_by_level(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
+    """The histogram of a log dashboard: how much each container logs per minute at each level."""
+    return log_volume(load(spark, data_dir, "beat_events"), window_seconds)
+
+
+def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch job run, rebuilt from its log lines, with attempts, outcome and duration."""
+    return job_runs(load(spark, data_dir, "beat_events"))
+
+
+def approx_frequent_log_messages(
+    spark: SparkSession, data_dir: str, min_share: float = 0.0075
+) -> DataFrame:
+    """The messages that flood the logs: by default all from 1% of the lines, none below 0.5%."""
+    return frequent_messages(load(spark, data_dir, "beat_events"), min_share)
+
+
+def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the templates behind the log messages and count each one per container."""
+    return template_counts(load(spark, data_dir, "beat_events"))

@@ -174,3 +174,40 @@ LEFT JOIN {CPU_READINGS} r
    AND r.event_ts BETWEEN e.event_ts - INTERVAL 60 SECOND AND e.event_ts
 QUALIFY row_number() OVER (PARTITION BY e.event_id ORDER BY r.event_ts DESC, r.event_id DESC) = 1
 """
+
+LOG_VOLUME_BY_LEVEL = f"""
+SELECT host_name, container_name, date_trunc('minute', event_ts) AS window_start,
+       coalesce(lower({_text("level")}), 'unknown') AS level, count(*) AS n_logs,
+       coalesce(sum(strlen(payload)), 0)::BIGINT AS n_bytes
+FROM {EVENTS} WHERE dataset = 'container.log' GROUP BY ALL
+"""
+
+CONTAINER_MEMORY_OUTLOOK = f"""
+WITH windows AS (
+    SELECT host_name, container_name, window_start, count(*) AS n_readings,
+           last(used ORDER BY event_ts, event_id) AS used_bytes,
+           last(allowed ORDER BY event_ts, event_id) AS limit_bytes,
+           max(used / allowed) AS peak_share,
+           nullif(regr_slope(used, epoch(event_ts - window_start)), 'NaN') AS bytes_per_second
+    FROM (SELECT *, time_bucket(INTERVAL 15 MINUTE, event_ts) AS window_start,
+                 {_number("usage.total")} AS used, {_number("limit")} AS allowed
+          FROM {EVENTS} WHERE dataset = 'docker.memory' AND container_name IS NOT NULL)
+    WHERE used IS NOT NULL AND allowed > 0 GROUP BY ALL
+)
+SELECT *, IF(bytes_per_second >= 1, greatest(limit_bytes - used_bytes, 0) / bytes_per_second, NULL)
+          AS seconds_to_limit
+FROM windows
+"""
+
+TELEMETRY_DELIVERY_HEALTH = f"""
+SELECT host_name, {INDEX_NAME}, count(*) FILTER (is_first) AS n_events,
+       count(*) FILTER (NOT is_first) AS n_redelivered,
+       count(*) FILTER (is_first AND delay > 60) AS n_late,
+       count(*) FILTER (is_first AND delay < 0) AS n_from_fast_clock,
+       avg(delay) FILTER (is_first) AS avg_lag_seconds, max(delay) AS max_lag_seconds,
+       max(received_at) AS last_received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id) = 1 AS is_first,
+             epoch(received_at - event_ts) AS delay
+      FROM beat_events)
+GROUP BY ALL
+"""

@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 DATABASE_CONF_PREFIX = "spark.tripstrata.database."
 
 
+class SettingsError(Exception):
+    """The settings are unreadable, or lack something that a job needs."""
+
+
 @dataclass(frozen=True)
 class ObjectStoreSettings:
     """An S3-compatible store, reached through `s3a://` paths."""
@@ -80,14 +84,17 @@ class Settings:
     @classmethod
     def from_file(cls, path: str | Path) -> "Settings":
         """Read a TOML file. `${NAME}` in a value stands for an environment variable."""
-        values = _with_environment(tomllib.loads(Path(path).read_text(encoding="utf-8")))
         sections = {
             "object_store": ObjectStoreSettings,
             "catalog": CatalogSettings,
             "database": DatabaseSettings,
         }
-        parsed = {name: kind(**values[name]) for name, kind in sections.items() if name in values}
-        return cls(**values | parsed)
+        try:
+            values = _with_environment(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+            parsed = {name: sections[name](**values[name]) for name in sections.keys() & values}
+            return cls(**values | parsed)
+        except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"cannot use {path}: {error}") from error
 
     def spark_conf(self) -> dict[str, str]:
         sections = filter(None, (self.object_store, self.catalog, self.database))
@@ -109,5 +116,5 @@ def _with_environment(value):
 def _environment_value(placeholder: re.Match) -> str:
     name = placeholder[1]
     if name not in os.environ:
-        raise ValueError(f"the settings need the environment variable {name}, which is not set")
+        raise SettingsError(f"the environment variable {name} is not set")
     return os.environ[name]

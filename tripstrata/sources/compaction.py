@@ -6,11 +6,11 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.joins import join_sized
 from tripstrata.sources.table import FILE, Table
 from tripstrata.sources.versions import Version
 
-TARGET_FILE_BYTES = 256 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
@@ -31,9 +31,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
             return None
         pack_of = {file: number for number, pack in enumerate(packs) for file in pack}
         listing = pa.table({FILE: list(pack_of), "_pack": pa.array(pack_of.values(), pa.int32())})
-        assignment = broadcast_if_small(table.spark.createDataFrame(listing), listing.nbytes)
-        rows = table.scan(base, list(pack_of)).join(assignment, FILE)
-        return list(pack_of), rows.repartitionById(len(packs), "_pack").drop(FILE, "_pack")
+        rows = table.rows_in(base, list(pack_of)).withColumn(FILE, F.col("_metadata.file_path"))
+        packed = join_sized(rows, table.spark.createDataFrame(listing), listing.nbytes, [FILE])
+        return list(pack_of), packed.drop(FILE).repartitionById(len(packs), "_pack").drop("_pack")
 
     return table.change("compact", plan)
 

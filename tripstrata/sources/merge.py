@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.session import broadcast_limit
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.table import FILE, Table, files_of
+from tripstrata.sources.table import Table, Transform
 from tripstrata.sources.versions import Mark, Version
 
 RANGED_TYPES = ("int", "bigint", "timestamp_ntz")
+SMALL_TABLE_BYTES = 4 * 1024**2
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -25,10 +27,12 @@ class Incoming:
     null.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], target: Version):
         self._keys = list(keys)
-        self._types = dict(rows.dtypes)
-        self._listed = [key for key in keys if key in partition_by or self._types[key] == "date"]
+        self._types = {key: target.column_types[key.lower()] for key in keys}
+        self._listed = [
+            key for key in keys if key in target.partition_by or self._types[key] == "date"
+        ]
         self._ranged = [
             key for key in keys if key not in self._listed and self._types[key] in RANGED_TYPES
         ]
@@ -38,7 +42,9 @@ class Incoming:
             key: F.expr(f"struct({span} AS span, bool_or({key} IS NULL) AS has_null)")
             for key, span in spans.items()
         }
-        self._staged = materialize(rows, **metrics)
+        as_stored = {key: F.col(key).cast(data_type) for key, data_type in self._types.items()}
+        self._staged = materialize(rows.withColumns(as_stored), **metrics)
+        self._key_bytes = self._staged.size_of(keys)
         self.rows = self._staged.rows
 
     def __enter__(self) -> "Incoming":
@@ -49,15 +55,20 @@ class Incoming:
 
     def matching(self, stored: DataFrame) -> DataFrame:
         """The stored rows whose key comes in."""
-        within_span = reduce(DataFrame.where, map(self._span, self._listed + self._ranged), stored)
-        return self._filtered(within_span, self.rows, "left_semi")
+        return self._filtered(self._within_span(stored), self.rows, "left_semi")
 
     def not_matching(self, stored: DataFrame) -> DataFrame:
         return self._filtered(stored, self.rows, "left_anti")
 
     def absent_from(self, stored: DataFrame) -> DataFrame:
         """The incoming rows whose key is not among the stored ones, which must be unique."""
-        return self._filtered(self.rows, self.matching(stored), "left_anti")
+        # The matching rows are no more than the incoming ones, so they fit a broadcast if those do.
+        is_small = self._key_bytes <= broadcast_limit(stored.sparkSession)
+        known = self.matching(stored) if is_small else self._within_span(stored)
+        return self._filtered(self.rows, known, "left_anti")
+
+    def _within_span(self, stored: DataFrame) -> DataFrame:
+        return reduce(DataFrame.where, map(self._span, self._listed + self._ranged), stored)
 
     def _span(self, key: str) -> Column:
         measured = self._staged.metrics[key]
@@ -66,21 +77,19 @@ class Incoming:
         inside = column.isin(*values) if key in self._listed else column.between(*values)
         return inside | column.isNull() if measured["has_null"] else inside
 
-    def _filtered(self, rows: DataFrame, incoming_keys: DataFrame, how: str) -> DataFrame:
-        others = incoming_keys.selectExpr(*(f"{key} AS _other_{key}" for key in self._keys))
-        same = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in self._keys))
-        return rows.join(broadcast_if_small(others, self._staged.size_bytes), same, how)
-
-
-def take_incoming(_stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return incoming
+    def _filtered(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        # Structs compare nulls as equal, and the hash in front lets a sort skip most comparisons.
+        parts = ", ".join(self._keys)
+        keys = others.selectExpr(f"xxhash64({parts}) AS _hash", f"struct({parts}) AS _key")
+        same = F.expr(f"xxhash64({parts}) = _hash AND struct({parts}) = _key")
+        return rows.join(broadcast_if_small(keys, self._key_bytes), same, how)
 
 
 def merge(
     table: Table,
     rows: DataFrame,
     keys: Sequence[str],
-    resolve: Resolve = take_incoming,
+    resolve: Resolve = lambda stored, incoming: incoming,
     mark: Mark | None = None,
 ) -> Version:
     """Upsert `rows` in one commit, rewriting only the files that hold one of their keys.
@@ -93,9 +102,9 @@ def merge(
         def plan(base: Version):
             if not base.number:
                 return [], resolve(rows.limit(0), rows)
-            incoming = staged.enter_context(Incoming(rows, keys, base.partition_by))
-            files = files_of(incoming.matching(table.scan(base)))
-            stored = table.scan(base, files).drop(FILE)
+            incoming = staged.enter_context(Incoming(rows, keys, base))
+            files = table.files_with(base, incoming.matching)
+            stored = table.rows_in(base, files)
             resolved = resolve(incoming.matching(stored), incoming.rows)
             untouched = incoming.not_matching(stored)
             return files, untouched.unionByName(resolved, allowMissingColumns=True)
@@ -103,11 +112,29 @@ def merge(
         return table.change("merge", plan, mark)
 
 
+def fold(
+    table: Table, rows: DataFrame, keys: Sequence[str], combine: Transform, mark: Mark | None = None
+) -> Version:
+    """Merge by aggregating: `combine` reduces each key's stored and incoming rows together.
+
+    It must leave a key's stored rows as they are if nothing comes in for it. A small table can
+    then be combined whole, which is quicker than searching it.
+    """
+
+    def plan(base: Version):
+        stored = table.rows_in(base)
+        return stored.inputFiles(), combine(stored.unionByName(rows))
+
+    if table.exists() and table.is_within(table.version(), SMALL_TABLE_BYTES):
+        return table.change("merge", plan, mark)
+    return merge(table, rows, keys, lambda stored, new: combine(stored.unionByName(new)), mark)
+
+
 @contextmanager
 def unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Those of `rows` whose key the table lacks now. They can be read until the block ends."""
     if not table.exists():
         yield rows
         return
-    with Incoming(rows, keys, table.version().partition_by) as incoming:
+    with Incoming(rows, keys, table.version()) as incoming:
         yield incoming.absent_from(table.read())

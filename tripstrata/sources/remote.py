@@ -64,21 +64,16 @@ class LiveHosts:
         """Each `url` with its `http_status`, which is null if no host answered."""
         return _map_rows(
             urls.repartition(self.parallel_requests, "url"),
-            lambda row: {"url": row["url"], "http_status": self._status(row["url"])},
+            lambda row: {"url": row["url"], "http_status": self.status(row["url"])},
             STATUSES,
         )
 
     def download(self, wanted: DataFrame, folder: ObjectFolder) -> DataFrame:
         """Stream each `url` to its `object_key`, with the outcome in `status`."""
         requests = wanted.repartition(self.parallel_requests, "url")
-        return _store(requests, folder, lambda row: self._body(row["url"]))
+        return _store(requests, folder, lambda row: self.body(row["url"]))
 
-    def _open(self, url: str):
-        if url.partition(":")[0].lower() not in self.schemes:
-            raise ValueError(f"scheme not allowed: {url}")
-        return urllib.request.urlopen(url, timeout=self.timeout_seconds)
-
-    def _status(self, url: str) -> int | None:
+    def status(self, url: str) -> int | None:
         try:
             with self._open(url) as response:
                 return response.status or http.client.OK.value
@@ -87,7 +82,7 @@ class LiveHosts:
         except TRANSFER_ERRORS:
             return None
 
-    def _body(self, url: str) -> Iterator[bytes]:
+    def body(self, url: str) -> Iterator[bytes]:
         received = 0
         try:
             with self._open(url) as response:
@@ -100,6 +95,11 @@ class LiveHosts:
         if received != announced:
             raise BrokenDownload(url)
 
+    def _open(self, url: str):
+        if url.partition(":")[0].lower() not in self.schemes:
+            raise ValueError(f"scheme not allowed: {url}")
+        return urllib.request.urlopen(url, timeout=self.timeout_seconds)
+
 
 Hosts = RecordedHosts | LiveHosts
 

@@ -5,6 +5,7 @@ measured size that later joins can rely on.
 """
 
 import tempfile
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstrata.session import is_single_process
+from tripstrata.settings import SettingsError
 from tripstrata.sources.folder import OwnFolder
 
 WORD_BYTES = 8
@@ -25,7 +27,7 @@ def shared_location(spark: SparkSession) -> str:
     if location:
         return location
     if not is_single_process(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripstrata-"))
     return context.getCheckpointDir()
 
@@ -35,12 +37,25 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 @dataclass(frozen=True)
-class Materialized:
-    """A computed result, with what was measured while it was written."""
+class Measured:
+    """Rows with their count and uncompressed size, which the size of their files understates."""
 
     rows: DataFrame
     row_count: int
-    size_bytes: int
+    column_bytes: dict[str, int]
+
+    @property
+    def size_bytes(self) -> int:
+        return self.size_of(self.column_bytes)
+
+    def size_of(self, columns: Iterable[str]) -> int:
+        return WORD_BYTES * self.row_count + sum(self.column_bytes[name] for name in columns)
+
+
+@dataclass(frozen=True)
+class Materialized(Measured):
+    """A result that has been written out, with the `metrics` taken meanwhile."""
+
     metrics: dict[str, Any]
     folder: OwnFolder
 
@@ -55,33 +70,36 @@ class Materialized:
         self.discard()
 
 
+def measure(rows: DataFrame) -> Measured:
+    """Measure rows that are stored already, and so are cheap to read again."""
+    row_count, *sizes = rows.agg(_sizes(rows.schema)).first()[0]
+    return Measured(rows, row_count, dict(zip(rows.columns, sizes)))
+
+
 def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     """Write `rows` to the shared folder, evaluating the aggregates `metrics` in the same pass."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    observation = Observation()
-    rows.observe(
-        observation,
-        F.expr("count(*) AS row_count"),
-        F.expr(f"coalesce(sum({_size_sql(rows.schema)}), 0) AS size_bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(folder.location)
-    measured = dict(observation.get)
-    stored = spark.read.schema(rows.schema).parquet(folder.location)
-    row_count, size_bytes = measured.pop("row_count"), measured.pop("size_bytes")
-    return Materialized(stored, row_count, size_bytes, measured, folder)
-
-
-def _size_sql(schema: T.StructType, parent: str = "") -> str:
-    """An expression for the uncompressed size of a row, which file sizes understate."""
-    terms = [str(WORD_BYTES * (len(schema) + 1))]
-    for field in schema:
-        value = f"{parent}`{field.name}`"
-        if isinstance(field.dataType, T.StructType):
-            terms.append(_size_sql(field.dataType, f"{value}."))
-        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length({value}), 0)")
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType)):
-            slots = f"{WORD_BYTES} * size({value})"
-            terms.append(f"coalesce({slots} + octet_length(string({value})), 0)")
+    folder, observation = scratch_folder(rows.sparkSession, "step"), Observation()
+    wanted = {"_sizes": _sizes(rows.schema), **metrics}
+    observed = rows.observe(observation, *(metric.alias(name) for name, metric in wanted.items()))
+    observed.write.parquet(folder.location)
+    taken = dict(observation.get)
+    row_count, *sizes = taken.pop("_sizes")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+    return Materialized(stored, row_count, dict(zip(rows.columns, sizes)), taken, folder)
+
+
+def _sizes(schema: T.StructType) -> Column:
+    """An aggregate: the row count, followed by the bytes of each column."""
+    totals = (f"coalesce(sum({_size_sql(f'`{c.name}`', c.dataType)}), 0)" for c in schema)
+    return F.expr(f"array(count(*), {', '.join(totals)})")
+
+
+def _size_sql(value: str, data_type: T.DataType) -> str:
+    terms = [str(WORD_BYTES)]
+    if isinstance(data_type, T.StructType):
+        terms += [_size_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type]
+    elif isinstance(data_type, (T.StringType, T.BinaryType)):
+        terms.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(data_type, (T.ArrayType, T.MapType)):
+        terms.append(f"coalesce({WORD_BYTES} * size({value}) + octet_length(string({value})), 0)")
     return " + ".join(terms)

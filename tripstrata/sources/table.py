@@ -6,7 +6,9 @@ leaves the table as it was, and earlier versions stay readable.
 """
 
 import dataclasses
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.sources.folder import Folder, OwnFolder
-from tripstrata.sources.versions import Mark, Version, VersionLog
+from tripstrata.sources.versions import Mark, NotStored, Version, VersionLog
 
 FILE = "_file"
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,29 +52,40 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of `version`, by default the current one. Later commits don't affect them."""
-        return self.scan(self.version(version)).drop(FILE)
+        return self.rows_in(self.version(version))
 
-    def scan(self, version: Version, files: Sequence[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its files, each with its file in column `_file`."""
+    def rows_in(self, version: Version, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a version, or of some of its files."""
         paths = version.paths if files is None else self._condensed(files)
-        columns = [f"`{name}`" for name in version.schema.names]
-        rows = self._load("parquet", version.schema, paths)
-        return rows.selectExpr(*columns, f"_metadata.file_path AS {FILE}")
+        columns = (f"`{name}`" for name in version.schema.names)
+        return self._load("parquet", version.schema, paths).selectExpr(*columns)
+
+    def files_with(self, version: Version, wanted: Transform) -> list[str]:
+        """The files of a version that hold any of the rows which the filter `wanted` keeps."""
+        rows = self._load("parquet", version.schema, version.paths)
+        return _file_names(wanted(rows.withColumn(FILE, F.col("_metadata.file_path"))))
 
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file: its partition values, `_file` and `size_bytes`."""
         chosen = self.version(version)
         partitions = [chosen.schema[name] for name in chosen.partition_by]
         schema = StructType([*StructType.fromDDL(FILE_LISTING), *partitions])
-        return self._load("binaryFile", schema, chosen.paths).selectExpr(
+        listing = self._load("binaryFile", schema, chosen.paths)
+        # Without a file there are no partition folders, and the reader would reject their columns.
+        return listing.where(F.lit(bool(listing.inputFiles()))).selectExpr(
             *chosen.partition_by, f"_metadata.file_path AS {FILE}", "length AS size_bytes"
         )
 
+    def is_within(self, version: Version, size_bytes: int) -> bool:
+        """Whether the files of a version take up no more than `size_bytes`."""
+        running_totals = accumulate(map(self._data.size_bytes, version.paths))
+        return all(total <= size_bytes for total in running_totals)
+
     def register(self, name: str) -> None:
         """Create an external catalog table that shows the current version to SQL."""
         current = self.version()
-        paths = ",".join(current.paths)
-        location = self._data.path(paths if len(current.paths) == 1 else f"{{{paths}}}")
+        any_of = ",".join(re.sub("[,}]", r"\\\g<0>", path) for path in current.paths)
+        location = self._data.path(current.paths[0] if len(current.paths) == 1 else f"{{{any_of}}}")
         self.spark.catalog.createTable(name, location, "parquet", current.schema, **self._layout())
 
     def replace(self, rows: DataFrame) -> Version:
@@ -92,6 +105,7 @@ class Table:
 
     def update(self, where: str, assignments: Mapping[str, str]) -> Version:
         """Set columns to SQL expressions in the rows for which the predicate `where` is true."""
+        self._require_columns(assignments, self.version())
         values = {
             name: F.when(F.expr(where), F.expr(value)).otherwise(F.col(name))
             for name, value in assignments.items()
@@ -103,11 +117,11 @@ class Table:
         return self.rewrite("delete", where, lambda rows: rows.where(f"({where}) IS NOT TRUE"))
 
     def rewrite(self, operation: str, where: str, revise: Transform) -> Version:
-        """Rewrite just the files with a row matching `where`, passing all their rows to `revise`."""
+        """Rewrite the files with a row matching `where`, passing all their rows to `revise`."""
 
         def plan(base: Version):
-            files = files_of(self.scan(self._existing(base)).where(where))
-            return (files, revise(self.scan(base, files).drop(FILE))) if files else None
+            files = self.files_with(self._existing(base), lambda rows: rows.where(where))
+            return (files, revise(self.rows_in(base, files))) if files else None
 
         return self.change(operation, plan)
 
@@ -115,7 +129,7 @@ class Table:
         """Swap the partitions selected by `where` for those of `rows` that belong in them."""
 
         def plan(base: Version):
-            return files_of(self.files(base.number).where(where)), rows.where(where)
+            return _file_names(self.files(base.number).where(where)), rows.where(where)
 
         return self.change("replace partitions", plan)
 
@@ -179,7 +193,7 @@ class Table:
 
     def _existing(self, version: Version) -> Version:
         if not version.number:
-            raise LookupError(f"no table at {self.location}")
+            raise NotStored(f"no table at {self.location}")
         return version
 
     def _commit(self, successor: Callable[[Version], Version]) -> Version:
@@ -199,13 +213,19 @@ class Table:
     def _shaped_like(self, rows: DataFrame) -> Version:
         return Version(columns=rows.schema.jsonValue()["fields"], partition_by=self._partition_by)
 
-    def _write(self, rows: DataFrame, shape: Version) -> OwnFolder:
-        schema = shape.schema
-        if unknown := set(map(str.lower, rows.columns)) - set(map(str.lower, schema.names)):
+    def _require_columns(self, names: Iterable[str], shape: Version) -> None:
+        if unknown := set(map(str.lower, names)) - set(map(str.lower, shape.schema.names)):
             raise ValueError(f"{self.location} has no columns {sorted(unknown)}")
+
+    def _write(self, rows: DataFrame, shape: Version) -> OwnFolder:
+        self._require_columns(rows.columns, shape)
         folder = OwnFolder(self.spark, self._data.location, "write")
+        # Instants hardly ever repeat, and attempting a dictionary for them slows the write down.
+        instants = (name for name, kind in shape.column_types.items() if kind == "timestamp")
+        options = {f"parquet.enable.dictionary#{name}": "false" for name in instants}
+        writer = rows.to(shape.schema).write.options(**options).partitionBy(*shape.partition_by)
         try:
-            rows.to(schema).write.partitionBy(*shape.partition_by).parquet(folder.location)
+            writer.parquet(folder.location)
         except Exception:
             folder.discard()
             raise
@@ -240,9 +260,8 @@ class Table:
         return [path for path in (*paths, *self._list_files(broken_up)) if path not in gone]
 
 
-def files_of(scanned: DataFrame) -> list[str]:
-    """The names of the files that the rows of a scan come from."""
-    return [row[FILE] for row in scanned.select(FILE).distinct().collect()]
+def _file_names(rows: DataFrame) -> list[str]:
+    return [row[FILE] for row in rows.select(FILE).distinct().collect()]
 
 
 def _relative(file_uri: str) -> str:

@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.settings import Settings
+from tripstrata.settings import Settings, SettingsError
 from tripstrata.sources.scratch import scratch_folder
 from tripstrata.sources.table import Table
+from tripstrata.sources.versions import NotStored
 
 
 class Warehouse:
@@ -38,7 +39,7 @@ class Warehouse:
         """Point the table's catalog entry at its current version and read it by that name."""
         table, entry = self.table(name), f"{self.namespace}.{name}"
         if not table.exists():
-            raise LookupError(f"no table {name} in {self.location}")
+            raise NotStored(f"no table {name} in {self.location}")
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.location)}"
         )
@@ -106,8 +107,15 @@ def open_warehouse(spark: SparkSession, settings: Settings) -> AnyWarehouse:
     """The configured catalog plug-in if there is one, else the configured warehouse folder."""
     if settings.catalog:
         return CatalogWarehouse(spark, f"{settings.catalog.name}.{settings.namespace}")
+    return open_versioned_warehouse(spark, settings)
+
+
+def open_versioned_warehouse(spark: SparkSession, settings: Settings) -> Warehouse:
+    """The configured warehouse folder, for jobs that rely on this library's table versions."""
+    if settings.catalog:
+        raise SettingsError("this needs a warehouse folder; a catalog has its own tools for it")
     if not settings.warehouse:
-        raise ValueError("the settings name neither a warehouse folder nor a catalog")
+        raise SettingsError("the settings name no warehouse folder")
     return Warehouse(spark, f"{settings.warehouse}/{settings.namespace}", settings.namespace)
 
 

@@ -1,6 +1,6 @@
 """Continuous jobs.
 
-Each takes a streaming DataFrame and its tables and returns a writer, to be started with the
+Each takes a streaming DataFrame and a warehouse and returns a writer, to be started with the
 caller's checkpoint and trigger. Trips land weeks late and agents' clocks run fast, so no job uses a
 watermark: it would drop rows. Instead, whatever a job has to remember and that grows with the data
 is kept in a table, where it costs storage rather than executor memory.

@@ -4,75 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstrata.functions.times import date_of, epoch_micros
+from tripstrata.functions.times import date_of
 from tripstrata.plans.metrics.samples import SCRAPE_SECONDS, latest_per, sample_metrics
 from tripstrata.plans.telemetry.routing import tag_events, with_index_name
 from tripstrata.schemas import SERIES
-from tripstrata.sources.datasets import load
-from tripstrata.sources.merge import merge
-from tripstrata.sources.table import Table
+from tripstrata.sources.merge import fold
 from tripstrata.sources.versions import Mark
 from tripstrata.sources.warehouse import Warehouse
-from tripstrata.streaming.delivery import StreamingJob, each_batch, replay, tee
+from tripstrata.streaming.delivery import each_batch, replay, tee
 
 IMAGE_NAME = "container.image.name"
+INDICES = "indexed_events"
+DEBUG_OUTPUT = "debug_events"
+METRIC_SAMPLES = "metric_samples"
 
 
 def tag_and_route(
     events: DataFrame,
-    indices: Table,
-    debug_output: Table,
+    warehouse: Warehouse,
     image_pattern: str = "postgres",
     tag: str = "postgres_logs",
 ) -> DataStreamWriter:
-    """Tag the events of database containers, file each under its index, and echo it as JSON.
-
-    `indices` should be partitioned by `index_name`.
-    """
+    """Tag the events of database containers, file each under its index, and echo it as JSON."""
+    indices, debug_output = warehouse.table(INDICES, ["index_name"]), warehouse.table(DEBUG_OUTPUT)
 
     def echo(batch: DataFrame, mark: Mark) -> None:
         exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        debug_output.append(batch.select(F.to_json(F.struct("*"), exact_times).alias("event")), mark)
+        as_json = F.to_json(F.struct("*"), exact_times)
+        debug_output.append(batch.select(as_json.alias("event")), mark)
 
     routed = with_index_name(tag_events(events, IMAGE_NAME, image_pattern, tag))
     return tee(routed, [indices.append, echo])
 
 
 def keep_sampled(
-    scraped: DataFrame, samples: Table, period_seconds: int = SCRAPE_SECONDS
+    scraped: DataFrame, warehouse: Warehouse, period_seconds: int = SCRAPE_SECONDS
 ) -> DataStreamWriter:
-    """Keep each series' latest value per period in `samples`, best partitioned by `day`."""
-    slot = ["period_start", "day"]
-
-    def keep_later(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_per(stored.unionByName(incoming), *slot)
+    """Keep each series' latest value per period; a late sample wins if it is the later one."""
+    samples, slot = warehouse.table(METRIC_SAMPLES, ["day"]), ["period_start", "day"]
 
     def upsert(batch: DataFrame, mark: Mark) -> None:
         sampled = sample_metrics(batch, period_seconds).withColumn("day", date_of("period_start"))
-        merge(samples, sampled, [*SERIES, *slot], keep_later, mark)
+        fold(samples, sampled, [*SERIES, *slot], lambda rows: latest_per(rows, *slot), mark)
 
     return each_batch(scraped, upsert)
 
 
-def replay_events(data_dir: str, job: StreamingJob, warehouse: Warehouse) -> None:
-    """Run a job over the stored events in the order in which they were received."""
-    events = load(warehouse.spark, data_dir, "beat_events")
-    replay(events, epoch_micros("received_at"), job, warehouse)
-
-
 def stream_telemetry_tag_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag and route the stream of events, and return what the indices finally hold."""
-    warehouse = Warehouse.for_run(spark, "stream_route")
-    indices, debug = warehouse.table("indices", ["index_name"]), warehouse.table("debug_events")
-    replay_events(data_dir, lambda events: tag_and_route(events, indices, debug), warehouse)
+    indices = replay(spark, data_dir, "beat_events", tag_and_route).table(INDICES)
     image_name = F.col(IMAGE_NAME).alias("image_name")
     return indices.read().select("event_id", "event_ts", "index_name", image_name, "tags")
 
 
 def stream_metric_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one value per series and scrape period from the stream, and return the final table."""
-    warehouse = Warehouse.for_run(spark, "stream_sampling")
-    samples = warehouse.table("metric_samples", ["day"])
-    scraped = load(spark, data_dir, "scrape_samples")
-    replay(scraped, epoch_micros("ts"), lambda stream: keep_sampled(stream, samples), warehouse)
+    samples = replay(spark, data_dir, "scrape_samples", keep_sampled).table(METRIC_SAMPLES)
     return samples.read().select(*SERIES, "period_start", "sample_ts", "sample_value")
