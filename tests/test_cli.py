@@ -72,6 +72,7 @@ def test_cluster_session_never_falls_back_to_a_local_folder(spark, monkeypatch):
 def test_ingest_and_mart(spark, command, settings_file, tiny_dir):
     command("ingest", dataset_path(tiny_dir, "raw_trips"))
     assert command("mart").splitlines()[3].split("|")[1].strip() == "NULL"
+    assert "updated_at" in command("mart", "--keyed")
     served = Database(spark, Settings.from_file(settings_file).database).read("daily_trip_stats")
     assert_matches_sql(served, DAILY_TRIP_STATS, tiny_dir)
 
@@ -137,3 +138,7 @@ def test_mistakes_are_explained(command, tiny_dir, tmp_path):
     command("ingest", tmp_path / "absent", "--skip-unreadable")
     assert "no table" in command("mart", status=1)
     assert "it has ['top']" in command("run", "top_routes_by_month", tiny_dir, "k=2", status=1)
+    landing = dataset_path(tiny_dir, "raw_trips")
+    command("ingest", landing)
+    assert "`totl`" in command("delete", "silver_trips", "totl < 0", status=1)
+    assert "not partitioned by month" in command("backfill", landing, 2024, 2, status=1)

@@ -16,7 +16,12 @@ from tripstrata.plans.silver.ingest import BY_MONTH, SILVER, enrich_trips, inges
 from tripstrata.plans.silver.sql import SILVER_VALIDATE_QUARANTINE
 from tripstrata.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 from tripstrata.sources.datasets import load
-from tripstrata.sources.landing import UnreadableSource, read_lines
+from tripstrata.sources.landing import (
+    UnreadableSource,
+    read_lines,
+    read_raw,
+    reporting_unreadable_files,
+)
 
 
 def land(folder, name: str, pickups: list, **columns) -> None:
@@ -136,6 +141,13 @@ def test_csv_is_read_by_header_and_broken_lines_set_aside(spark, warehouse, tmp_
     assert "2 loaded, 2 skipped, 2 set aside" in caplog.text
 
 
+def test_csv_with_another_header_is_not_read_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("tip,fare\n1,20\n")
+    swapped = read_raw(spark, str(tmp_path), "csv", {"fare": "double", "tip": "double"})
+    with pytest.raises(UnreadableSource), reporting_unreadable_files(str(tmp_path)):
+        swapped.collect()
+
+
 def test_batches_have_headers_and_land_only_once(spark, awkward_dir, tmp_path):
     trips = load(spark, awkward_dir, "raw_trips")
     names = land_daily_batches(trips, str(tmp_path))

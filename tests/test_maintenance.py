@@ -1,9 +1,11 @@
 """Jobs that maintain stored tables: what they leave alone, and that they can be repeated."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from tests.awkward import write_datasets
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tripstrata.plans.catalog.assets import upsert_crawls
 from tripstrata.plans.catalog.inventory import asset_inventory, crawl_tables
@@ -12,6 +14,7 @@ from tripstrata.plans.metrics import retention
 from tripstrata.plans.metrics.sql import METRIC_DOWNSAMPLE_RETENTION
 from tripstrata.plans.silver.changes import merge_changes
 from tripstrata.plans.silver.edits import new_silver
+from tripstrata.plans.silver.history import silver_time_travel
 from tripstrata.plans.silver.ingest import BY_MONTH, load_trips
 from tripstrata.plans.silver.layout import backfill_month, silver_compact_files
 from tripstrata.plans.silver.sql import PICKUP_MONTH, PICKUP_YEAR
@@ -30,6 +33,12 @@ def test_merging_the_feed_again_changes_nothing_and_keeps_each_records_origin(sp
     assert known.select(origin).exceptAll(trips.select(origin)).isEmpty()
 
 
+def test_time_travel_has_four_versions_even_without_refunds(spark, tmp_path):
+    trip = {"record_id": 1, "landed_at": datetime(2024, 1, 1), "total_amount": 2.0}
+    versions = silver_time_travel(spark, write_datasets(tmp_path, {"raw_trips": [trip]}))
+    assert_rows(versions, [(number, None, 1, 2.0) for number in (1, 2, 3, 4)])
+
+
 def test_backfill_touches_only_its_month(spark, awkward_dir):
     silver = new_silver(load_trips(spark, awkward_dir), "test", BY_MONTH)
     backfill_month(silver, load(spark, awkward_dir, "raw_trips"), 2023, 12)

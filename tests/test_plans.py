@@ -16,12 +16,12 @@ BUDGETS = {
     "manifest_urls": (1, 0),
     "trip_total_check": (1, 0),
     "telemetry_select_range": (1, 0),
-    "approx_fare_quantiles": (1, 1),
-    "approx_frequent_log_messages": (1, 1),
     "hour_of_week_demand": (1, 1),
     "late_trip_arrivals": (1, 1),
     "payment_tip_stats": (1, 1),
     "trip_key_violations": (1, 1),
+    "approx_fare_quantiles": (1, 2),
+    "approx_frequent_log_messages": (1, 2),
     "calendar_rollup": (1, 2),
     "container_resource_rollup": (1, 2),
     "daily_revenue_trend": (1, 2),

@@ -55,8 +55,9 @@ def test_delete_rewrites_only_the_files_with_a_match(table):
     assert len(before & set(table.read().inputFiles())) == 2
 
 
-def test_change_without_a_match_commits_nothing(table):
-    assert table.delete("amount > 99").number == 1
+def test_change_without_a_match_is_a_version_with_the_same_files(table):
+    assert table.delete("amount > 99").number == 2
+    assert set(table.read().inputFiles()) == set(table.read(1).inputFiles())
 
 
 def test_failed_change_leaves_the_table_and_no_files(table):

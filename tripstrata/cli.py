@@ -7,14 +7,25 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
+
 from tripstrata.commands import Commands, UsageError
 from tripstrata.jobs import JOBS_BY_SUBJECT
 from tripstrata.session import create_session
 from tripstrata.settings import Settings, SettingsError
 from tripstrata.sources.landing import UnreadableSource
-from tripstrata.sources.versions import NotStored
+from tripstrata.sources.versions import NotStored, ShapeMismatch
 
 COMMANDS = {name: method for name, method in vars(Commands).items() if not name.startswith("_")}
+# Errors in what the user asked for, which need a message but no traceback.
+MISTAKES = (
+    AnalysisException,
+    NotStored,
+    SettingsError,
+    ShapeMismatch,
+    UnreadableSource,
+    UsageError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -32,8 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         call = inspect.signature(COMMANDS[name]).bind_partial(Commands(spark, settings))
         call.arguments.update({p.name: options[p.name] for p in _parameters(COMMANDS[name])})
         COMMANDS[name](*call.args, **call.kwargs)
-    except (NotStored, SettingsError, UnreadableSource, UsageError) as problem:
-        print(f"tripstrata {name}: {problem}", file=sys.stderr)
+    except MISTAKES as problem:
+        print(f"tripstrata {name}: {str(problem).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
 

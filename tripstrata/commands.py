@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.jobs import JOBS
 from tripstrata.plans.bronze.fetch import fetch_urls, listed_urls
-from tripstrata.plans.gold.daily import daily_stats, first_days, publish_daily_stats, publish_keyed
+from tripstrata.plans.gold import daily
 from tripstrata.plans.gold.refresh import refresh_all_layers
 from tripstrata.plans.silver.changes import merge_changes
 from tripstrata.plans.silver.csv_ingest import ingest_csv
@@ -87,23 +87,23 @@ class Commands:
                 raise
             log.warning("%s; silver stays as it is", problem)
 
-    def mart(self, *, keyed: bool = False) -> None:
+    def mart(self, *, keyed: bool = False, table: str = "") -> None:
         """Publish silver's daily figures to the serving database."""
         if not self._settings.database:
             raise SettingsError("the settings have no [database] section")
         database = Database(self._spark, self._settings.database)
-        silver = open_warehouse(self._spark, self._settings).read(SILVER)
+        days = daily.daily_stats(open_warehouse(self._spark, self._settings).read(SILVER))
         if keyed:
-            first_days(publish_keyed(daily_stats(silver), database)).show()
+            daily.first_days(daily.publish_keyed(days, database, table or daily.KEYED_GOLD)).show()
         else:
-            publish_daily_stats(silver, database)
+            daily.publish_daily_stats(days, database, table or daily.GOLD)
 
     def refresh(self, url_lists: str, bronze: str, *, allow_files: bool = False) -> None:
         """Fetch the listed files into BRONZE, then replace silver and gold from them."""
         warehouse = open_warehouse(self._spark, self._settings)
         folder = object_folder(self._spark, bronze)
         gold = refresh_all_layers(self._urls(url_lists), _hosts(allow_files), folder, warehouse)
-        first_days(gold).show()
+        daily.first_days(gold).show()
 
     def stream(
         self,

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tripstrata.session import shuffle_partitions
 
+MAX_SLICES = 4096
+
 
 def with_even_slices(
     rows: DataFrame, value: Column, name: str, slices: int | None = None
@@ -21,10 +23,10 @@ def with_even_slices(
 
     It takes a pass over `rows`, and serves orders that have no natural unit such as the hour.
     """
-    slices = slices or 4 * shuffle_partitions(rows.sparkSession)
+    slices = slices or min(4 * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     valued = rows.withColumn("_slice_value", value.cast("double"))
     fractions = [number / slices for number in range(1, slices)]
-    bounds = valued.approxQuantile("_slice_value", fractions, 0.1 / slices) if fractions else []
+    bounds = valued.approxQuantile("_slice_value", fractions, 0.1 / slices)
     if not bounds:
         return rows.withColumn(name, F.lit(0))
     splits = sorted({float("-inf"), *bounds, float("inf")})

@@ -7,6 +7,7 @@ from tripstrata.operators.joins import join_lookup
 from tripstrata.session import shuffle_partitions
 from tripstrata.sources.scratch import materialize
 
+BUNDLES = 256
 MIN_TASK_ROWS = 10_000
 
 
@@ -19,6 +20,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
 
 
+def with_bundle(rows: DataFrame) -> DataFrame:
+    """Add a `bundle` that several of the input's tasks share, for merging sketches in two levels.
+
+    In one level, one task would receive the sketch of every task that saw a key.
+    """
+    return rows.withColumn("bundle", F.pmod(F.spark_partition_id(), F.lit(BUNDLES)))
+
+
 def separate_days(rows: DataFrame, day: Column, row_id: str, *per_day: Column) -> DataFrame:
     """Give each day tasks of its own, as many as its share of the rows calls for.
 

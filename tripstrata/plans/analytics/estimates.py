@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.measures import total_trips
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.ordered import with_rank
+from tripstrata.operators.parallel import with_bundle
 from tripstrata.operators.periods import PERIOD, with_periods
 from tripstrata.plans.silver.ingest import load_trips
 from tripstrata.schemas import PICKUP, ROUTE
@@ -14,19 +15,25 @@ from tripstrata.sources.scratch import materialize
 from tripstrata.sources.warehouse import Warehouse
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-RANK_ACCURACY = 1000
-SKETCH_BITS = 14
+KLL_SIZE = 2000
+HLL_BITS = 14
 COARSE_LOT_BITS, FINE_LOT_BITS = 8, 20
 
 
 def fare_quantiles(trips: DataFrame) -> DataFrame:
-    """Quantiles of the total per day and month, off by at most 0.1% of the period's trips."""
-    estimates = F.percentile_approx("total_amount", list(FARE_QUANTILES.values()), RANK_ACCURACY)
+    """Quantiles of the total per day and month from KLL sketches, off by about 0.1% in rank."""
+    days = (
+        with_bundle(trips.dropna(subset=[PICKUP, "total_amount"]))
+        .groupBy("trip_date", "bundle")
+        .agg(total_trips(), F.kll_sketch_agg_double("total_amount", KLL_SIZE).alias("totals"))
+    )
+    ranks = F.lit(list(FARE_QUANTILES.values()))
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("totals", KLL_SIZE), ranks)
     return (
-        with_periods(trips.dropna(subset="total_amount"), "trip_date", ["day", "month"])
+        with_periods(days, "trip_date", ["day", "month"])
         .groupBy(*PERIOD)
         .agg(
-            F.count("*").alias("n_amounts"),
+            F.sum("total_trips").alias("n_amounts"),
             *(estimates[position].alias(name) for position, name in enumerate(FARE_QUANTILES)),
         )
     )
@@ -34,7 +41,7 @@ def fare_quantiles(trips: DataFrame) -> DataFrame:
 
 def route_summaries(trips: DataFrame) -> DataFrame:
     """Per day, the trips with a route and a HyperLogLog sketch of the routes (error about 1%)."""
-    routes = F.hll_sketch_agg(F.xxhash64(*ROUTE), SKETCH_BITS).alias("routes")
+    routes = F.hll_sketch_agg(F.xxhash64(*ROUTE), HLL_BITS).alias("routes")
     return trips.dropna(subset=[PICKUP, *ROUTE]).groupBy("trip_date").agg(total_trips(), routes)
 
 

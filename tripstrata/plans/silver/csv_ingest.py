@@ -29,7 +29,7 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) ->
     once per file, so the lines of one file can be parsed by any number of tasks.
     """
     text = F.col("line_text")
-    header = F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+    header = F.btrim(text, F.lit(BYTE_ORDER_MARK))
     names = F.transform(csv_fields(header), lambda name: F.lower(F.trim(name)))
     positions = (F.array_position("_names", name).cast("int").alias(name) for name in fields)
     headers = (

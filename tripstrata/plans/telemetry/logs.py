@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.documents import text_at
 from tripstrata.functions.times import seconds_between, window_start
 from tripstrata.operators.joins import join_lookup
+from tripstrata.operators.parallel import with_bundle
 from tripstrata.operators.templates import learn_templates, mask_values
 from tripstrata.plans.telemetry.events import EVENT_ORDER, LOGS, each_once, read_payloads
 from tripstrata.schemas import CONTAINER
@@ -14,7 +15,8 @@ from tripstrata.sources.scratch import materialize
 
 # What a run's last logged phase says about it.
 OUTCOMES = {"start": "open", "finish": "succeeded", "fail": "failed"}
-TRACKED_MESSAGES = 3000
+# How many messages a frequent-items sketch keeps count of.
+TRACKED = 3000
 
 
 def log_volume(events: DataFrame, window_seconds: int) -> DataFrame:
@@ -63,11 +65,15 @@ def frequent_messages(events: DataFrame, min_share: float) -> DataFrame:
     It takes one pass with a frequent-items sketch of fixed size, whose counts are off by less than
     0.1% of the lines however many distinct messages there are.
     """
-    top = F.expr(f"approx_top_k(message, {TRACKED_MESSAGES}, {TRACKED_MESSAGES})")
+    lines = read_payloads(events, LOGS, message=text_at("message")).dropna(subset="message")
+    sketch = f"approx_top_k_accumulate(message, {TRACKED})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED}), {TRACKED})"
     return (
-        read_payloads(events, LOGS, message=text_at("message"))
-        .dropna(subset="message")
-        .agg(top.alias("top"), F.count("*").alias("n_logs"))
+        with_bundle(lines)
+        .groupBy("dataset", "bundle")
+        .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("n_logs"))
+        .groupBy("dataset")
+        .agg(F.expr(top).alias("top"), F.sum("n_logs").alias("n_logs"))
         .select(F.inline("top").alias("message", "estimated_count"), "n_logs")
         .where(F.col("estimated_count") >= min_share * F.col("n_logs"))
     )

@@ -28,6 +28,7 @@ class Incoming:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], target: Version):
+        target.require_columns(keys)
         self._keys = list(keys)
         self._types = {key: target.column_types[key.lower()] for key in keys}
         self._listed = [

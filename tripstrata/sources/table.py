@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.sources.folder import Folder, OwnFolder
-from tripstrata.sources.versions import Mark, NotStored, Version, VersionLog
+from tripstrata.sources.versions import Mark, NotStored, ShapeMismatch, Version, VersionLog
 
 FILE = "_file"
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -105,7 +105,7 @@ class Table:
 
     def update(self, where: str, assignments: Mapping[str, str]) -> Version:
         """Set columns to SQL expressions in the rows for which the predicate `where` is true."""
-        self._require_columns(assignments, self.version())
+        self.version().require_columns(assignments)
         values = {
             name: F.when(F.expr(where), F.expr(value)).otherwise(F.col(name))
             for name, value in assignments.items()
@@ -121,7 +121,7 @@ class Table:
 
         def plan(base: Version):
             files = self.files_with(self._existing(base), lambda rows: rows.where(where))
-            return (files, revise(self.rows_in(base, files))) if files else None
+            return files, revise(self.rows_in(base, files))
 
         return self.change(operation, plan)
 
@@ -139,7 +139,7 @@ class Table:
 
         def widened(head: Version) -> Version:
             if name.lower() in map(str.lower, self._existing(head).schema.names):
-                raise ValueError(f"{self.location} already has a column {name}")
+                raise ShapeMismatch(f"the table already has a column {name}")
             return head.followed_by("add column", columns=[*head.columns, column])
 
         return self._commit(widened)
@@ -213,12 +213,8 @@ class Table:
     def _shaped_like(self, rows: DataFrame) -> Version:
         return Version(columns=rows.schema.jsonValue()["fields"], partition_by=self._partition_by)
 
-    def _require_columns(self, names: Iterable[str], shape: Version) -> None:
-        if unknown := set(map(str.lower, names)) - set(map(str.lower, shape.schema.names)):
-            raise ValueError(f"{self.location} has no columns {sorted(unknown)}")
-
     def _write(self, rows: DataFrame, shape: Version) -> OwnFolder:
-        self._require_columns(rows.columns, shape)
+        shape.require_columns(rows.columns)
         folder = OwnFolder(self.spark, self._data.location, "write")
         # Instants hardly ever repeat, and attempting a dictionary for them slows the write down.
         instants = (name for name, kind in shape.column_types.items() if kind == "timestamp")
