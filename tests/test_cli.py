@@ -1,5 +1,6 @@
-"""The command line and its settings. All hosts and credentials are made up for the tests."""
+"""The command line and its settings. Credentials and documents are made up for the tests."""
 
+import json
 import uuid
 from pathlib import Path
 
@@ -75,6 +76,9 @@ def test_ingest_and_mart(spark, command, settings_file, tiny_dir):
     assert "updated_at" in command("mart", "--keyed")
     served = Database(spark, Settings.from_file(settings_file).database).read("daily_trip_stats")
     assert_matches_sql(served, DAILY_TRIP_STATS, tiny_dir)
+    command("delete", "silver_trips", "trip_date = '2024-01-05'")
+    report = command("reconcile", dataset_path(tiny_dir, "raw_trips"))
+    assert "2024-01-05" in report and report.endswith("\n1 days behind\n")
 
 
 def test_catalog_plug_in_stores_the_tables(command, settings_file, tiny_dir):
@@ -88,6 +92,8 @@ def test_catalog_plug_in_stores_the_tables(command, settings_file, tiny_dir):
     for action in ("ingest", "ingest", "append"):
         command(action, dataset_path(tiny_dir, "raw_trips"))
     assert command("show", "silver_trips").endswith("4800 rows\n")
+    # Spark's JDBC catalog, the only plug-in that ships with it, has no row-level changes.
+    assert "not support DELETE" in command("delete", "silver_trips", "file_id > 0", status=1)
     assert "its own tools" in command("compact", "silver_trips", status=1)
 
 
@@ -116,15 +122,23 @@ def test_fetch_and_refresh(command, tiny_dir, tmp_path):
     assert command("show", "silver_trips").endswith("\n2400 rows\n")
 
 
-def test_stream_of_json_events(command, tmp_path):
+def test_streams_of_the_agents_own_documents(command, tmp_path):
+    document = {
+        "@metadata": {"beat": "metricbeat", "version": "8"},
+        "container": {"name": "db", "image": {"name": "postgres:15"}},
+        "event": {"dataset": "docker.cpu"},
+        "docker": {"cpu": {"total": {"pct": 0.95}}},
+    }
+    times = [f"2024-03-10T03:30:{second}+01:00" for second in (10, 20, 20, 30)]
+    lines = [json.dumps(document | {"@timestamp": time}) for time in times]
     (tmp_path / "events").mkdir()
-    (tmp_path / "events/1.json").write_text(
-        '{"metadata": {"beat": "b", "version": "8"}, "container": {"image": {"name": "postgres"}}}'
-    )
-    places = (tmp_path / "events", tmp_path / "checkpoint")
-    command("stream", "route-events", *places, "--file-format", "json")
-    shown = command("show", "indexed_events")
-    assert "[postgres_logs]" in shown and "|b-8" in shown
+    (tmp_path / "events/1.json").write_text("\n".join([*lines, "", "{cut off"]))
+    for name in ("route-events", "cpu-alerts"):
+        command("stream", name, tmp_path / "events", tmp_path / name, "--file-format", "json")
+    indexed = command("show", "indexed_events")
+    assert indexed.count("[postgres_logs]") == indexed.count("|metricbeat-8") == 4
+    assert "{cut off" in indexed and indexed.endswith("\n5 rows\n")
+    assert "|2024-03-10 02:30:10|2024-03-10 02:30:30|" in command("show", "cpu_alerts")
 
 
 def test_job_with_parameters(spark, command, tiny_dir, tmp_path):

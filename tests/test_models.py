@@ -158,6 +158,7 @@ def test_log_templates_generalize_values_but_keep_kinds_of_message_apart(spark,
     messages = [
         *(f"team {team} moved to {town}" for team in teams for town in towns),
         *(f"served request {number:x}1  in {number} ms" for number in range(9)),
+        "served request beef in 4 ms",
         *("failed\n" + "\tat unit.step(line:7)\n" * depth + "giving up" for depth in (1, 5000)),
         *("nightly load has started", "nightly load has finished", *teams),
     ]
@@ -177,7 +178,7 @@ def test_log_templates_generalize_values_but_keep_kinds_of_message_apart(spark,
         counts.select("template", "n_logs"),
         [
             ("team <*> moved to <*>", 25),
-            ("served request <*> in <*> ms", 9),
+            ("served request <*> in <*> ms", 10),
             ("failed at <*> giving up", 2),
             ("nightly load has started", 1),
             ("nightly load has finished", 1),

@@ -10,6 +10,7 @@ from tripstrata.jobs import JOBS
 from tripstrata.plans.bronze.fetch import fetch_urls, listed_urls
 from tripstrata.plans.gold import daily
 from tripstrata.plans.gold.refresh import refresh_all_layers
+from tripstrata.plans.quality.layers import reconcile_layers
 from tripstrata.plans.silver.changes import merge_changes
 from tripstrata.plans.silver.csv_ingest import ingest_csv
 from tripstrata.plans.silver.ingest import BY_MONTH, SILVER, enrich_trips, ingest_parquet
@@ -17,10 +18,12 @@ from tripstrata.plans.silver.layout import backfill_month
 from tripstrata.schemas import DATASETS, TRIP_FIELDS
 from tripstrata.settings import Settings, SettingsError
 from tripstrata.sources import compaction
+from tripstrata.sources.agents import parse_agent_lines
 from tripstrata.sources.database import Database
 from tripstrata.sources.landing import UnreadableSource, read_lines, read_raw, stream_raw
 from tripstrata.sources.objects import object_folder
 from tripstrata.sources.remote import LiveHosts
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.table import Table
 from tripstrata.sources.versions import NotStored
 from tripstrata.sources.warehouse import open_versioned_warehouse, open_warehouse
@@ -89,15 +92,22 @@ class Commands:
 
     def mart(self, *, keyed: bool = False, table: str = "") -> None:
         """Publish silver's daily figures to the serving database."""
-        if not self._settings.database:
-            raise SettingsError("the settings have no [database] section")
-        database = Database(self._spark, self._settings.database)
+        database = self._database()
         days = daily.daily_stats(open_warehouse(self._spark, self._settings).read(SILVER))
         if keyed:
             daily.first_days(daily.publish_keyed(days, database, table or daily.KEYED_GOLD)).show()
         else:
             daily.publish_daily_stats(days, database, table or daily.GOLD)
 
+    def reconcile(self, landing: str, *, table: str = daily.GOLD) -> None:
+        """Count each day in LANDING, silver and the serving table; show where gold is behind."""
+        silver = open_warehouse(self._spark, self._settings).read(SILVER)
+        gold = self._database().read(table)
+        days = reconcile_layers(read_raw(self._spark, landing), silver, gold)
+        with materialize(days.where("status != 'current'")) as behind:
+            daily.first_days(behind.rows).show()
+            print(behind.row_count, "days behind")
+
     def refresh(self, url_lists: str, bronze: str, *, allow_files: bool = False) -> None:
         """Fetch the listed files into BRONZE, then replace silver and gold from them."""
         warehouse = open_warehouse(self._spark, self._settings)
@@ -116,11 +126,8 @@ class Commands:
     ) -> None:
         """Process the new files under LANDING once, or with --every '1 minute' until stopped."""
         dataset, job = STREAMS[name]
-        if file_format == "csv" and dataset != "raw_trips":
-            raise UsageError("only trips can be streamed from CSV")
-        fields = TRIP_FIELDS if file_format == "csv" else DATASETS[dataset]
         warehouse = open_versioned_warehouse(self._spark, self._settings)
-        writer = job(stream_raw(self._spark, landing, fields, file_format), warehouse)
+        writer = job(self._stream_of(dataset, landing, file_format), warehouse)
         if every:
             run_every(writer, checkpoint, every)
         else:
@@ -184,10 +191,26 @@ class Commands:
         else:
             result.show(truncate=40)
 
+    def _database(self) -> Database:
+        if not self._settings.database:
+            raise SettingsError("the settings have no [database] section")
+        return Database(self._spark, self._settings.database)
+
     def _urls(self, url_lists: str) -> DataFrame:
         lists = read_raw(self._spark, url_lists, "text")
         return listed_urls(lists.selectExpr("_metadata.file_path manifest_id", "value url_list"))
 
+    def _stream_of(self, dataset: str, landing: str, file_format: str) -> DataFrame:
+        match dataset, file_format:
+            case "beat_events", "json":
+                lines = stream_raw(self._spark, landing, {"value": "string"}, "text")
+                return parse_agent_lines(lines)
+            case "beat_events", "csv":
+                raise UsageError("events are nested and cannot be read from CSV")
+            case "raw_trips", "csv":
+                return stream_raw(self._spark, landing, TRIP_FIELDS, file_format)
+        return stream_raw(self._spark, landing, DATASETS[dataset], file_format)
+
     def _versioned(self, name: str) -> Table:
         table = open_versioned_warehouse(self._spark, self._settings).table(name)
         if not table.exists():

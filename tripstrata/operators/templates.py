@@ -1,7 +1,7 @@
 """Learning the templates behind log messages from the messages themselves.
 
 Words with a digit are values by rule. Any other word is taken for a value where enough messages
-differ in that word alone.
+differ in that word alone, or where another message has a value in its place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,12 +33,16 @@ def learn_templates(patterns: DataFrame, min_variants: int = MIN_VARIANTS) -> Ma
     mapping = materialize(distinct.withColumn("template", F.col("pattern")))
     while True:
         slots = _slots(mapping.rows.select("template").distinct())
-        variants = slots.groupBy("context").count().where(F.col("count") >= min_variants)
+        variants = (
+            slots.groupBy("context")
+            .agg(F.count_if("is_fixed").alias("count"), F.bool_and("is_fixed").alias("all_fixed"))
+            .where(F.col("count") >= F.when(F.col("all_fixed"), min_variants).otherwise(1))
+        )
         with materialize(variants) as variable:
             if not variable.row_count:
                 return mapping
             chosen = (
-                join_lookup(slots, variable, ["context"])
+                join_lookup(slots.where("is_fixed"), variable, ["context"])
                 .groupBy("template_key")
                 .agg(F.max_by("slot", F.struct("count", "slot")).alias("slot"))
             )
@@ -55,12 +59,13 @@ def learn_templates(patterns: DataFrame, min_variants: int = MIN_VARIANTS) -> Ma
 
 
 def _slots(templates: DataFrame) -> DataFrame:
-    """One row per fixed word, with a hash of everything else in its template as `context`.
+    """One row per word, with a hash of everything else in its template as `context`.
 
     The context is the template's hash with the word's own taken out again, so a template of n
-    words costs n steps rather than n squared.
+    words costs n steps rather than n squared. A template's last few fixed words are left out.
     """
     words = F.col("words")
+    n_fixed = F.size(F.array_remove(words, WILDCARD))
     whole = F.aggregate(
         F.transform(words, lambda word, slot: F.xxhash64(slot, word)),
         F.xxhash64(F.size(words)),
@@ -68,9 +73,9 @@ def _slots(templates: DataFrame) -> DataFrame:
     )
     return (
         templates.withColumn("words", F.split("template", " "))
-        .where(F.size(F.array_remove(words, WILDCARD)) > MIN_FIXED_WORDS)
-        .select(F.xxhash64("template").alias("template_key"), whole.alias("whole"), words)
-        .select("template_key", "whole", F.posexplode(words).alias("slot", "word"))
-        .where(F.col("word") != WILDCARD)
-        .selectExpr("template_key", "slot", "whole ^ xxhash64(slot, word) AS context")
+        .withColumns({"template_key": F.xxhash64("template"), "whole": whole, "n_fixed": n_fixed})
+        .select("template_key", "whole", "n_fixed", F.posexplode(words).alias("slot", "word"))
+        .withColumn("is_fixed", F.col("word") != WILDCARD)
+        .where(f"NOT is_fixed OR n_fixed > {MIN_FIXED_WORDS}")
+        .selectExpr("template_key", "slot", "is_fixed", "whole ^ xxhash64(slot, word) AS context")
     )

@@ -18,9 +18,9 @@ def delivery_health(events: DataFrame, late_after_seconds: int) -> DataFrame:
     lag = F.col("lag")
     return (
         with_index_name(events)
+        .groupBy(*AGENT, "event_id", "event_ts")
+        .agg(F.count("*").alias("count"), F.min("received_at").alias("received_at"))
         .withColumn("lag", seconds_between("event_ts", "received_at"))
-        .groupBy(*AGENT, "event_id", "received_at", lag)
-        .count()
         .groupBy(*AGENT)
         .agg(
             F.count("*").alias("n_events"),

@@ -4,11 +4,14 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 measured size that later joins can rely on.
 """
 
+import atexit
+import contextlib
 import tempfile
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,8 @@ from tripstrata.sources.folder import OwnFolder
 
 WORD_BYTES = 8
 
+_undiscarded: set[OwnFolder] = set()
+
 
 def shared_location(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may do without one."""
@@ -62,6 +67,7 @@ class Materialized(Measured):
     def discard(self) -> None:
         """Free the files once nothing reads `rows` any more."""
         self.folder.discard()
+        _undiscarded.discard(self.folder)
 
     def __enter__(self) -> "Materialized":
         return self
@@ -81,6 +87,7 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     folder, observation = scratch_folder(rows.sparkSession, "step"), Observation()
     wanted = {"_sizes": _sizes(rows.schema), **metrics}
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in wanted.items()))
+    _undiscarded.add(folder)
     observed.write.parquet(folder.location)
     taken = dict(observation.get)
     row_count, *sizes = taken.pop("_sizes")
@@ -88,6 +95,14 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     return Materialized(stored, row_count, dict(zip(rows.columns, sizes)), taken, folder)
 
 
+@atexit.register
+def _discard_leftovers() -> None:
+    """Lazy results may read a step at any time, but not after the application has ended."""
+    with contextlib.suppress(Py4JError, ConnectionError):
+        while _undiscarded:
+            _undiscarded.pop().discard()
+
+
 def _sizes(schema: T.StructType) -> Column:
     """An aggregate: the row count, followed by the bytes of each column."""
     totals = (f"coalesce(sum({_size_sql(f'`{c.name}`', c.dataType)}), 0)" for c in schema)
