@@ -93,7 +93,7 @@ def test_catalog_plug_in_stores_the_tables(command, settings_file, tiny_dir):
         command(action, dataset_path(tiny_dir, "raw_trips"))
     assert command("show", "silver_trips").endswith("4800 rows\n")
     # Spark's JDBC catalog, the only plug-in that ships with it, has no row-level changes.
-    assert "not support DELETE" in command("delete", "silver_trips", "file_id > 0", status=1)
+    assert "not support deletes" in command("delete", "silver_trips", "file_id > 0", status=1)
     assert "its own tools" in command("compact", "silver_trips", status=1)
 
 

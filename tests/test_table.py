@@ -121,8 +121,8 @@ def test_merge_matches_keys_of_a_narrower_type(spark, tmp_path, frame):
 
 
 def test_unseen_rows(table, frame):
-    with unseen(table, frame((2, "x", None), (2, "x", 1)), ["id", "amount"]) as rows:
-        assert_rows(rows, [(2, "x", 1)])
+    incoming = frame((2, "x", None), (2, "x", 1), (2, "y", 1)).select("id", "amount")
+    assert_rows(unseen(table, incoming), [(2, 1)])
 
 
 def test_exactly_one_writer_gets_each_version_number(spark, tmp_path):

@@ -45,7 +45,7 @@ def parse(text: Column, data_type: str) -> Column:
 
 def has_unclosed_quote(line: Column) -> Column:
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes.bitwiseAND(1) == 1
+    return line.contains('"') & (quotes.bitwiseAND(1) == 1)
 
 
 def csv_fields(line: Column) -> Column:

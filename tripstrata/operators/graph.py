@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import grid_join, join_sized
-from tripstrata.session import broadcast_limit
+from tripstrata.session import fits_broadcast
 from tripstrata.sources.scratch import Materialized, materialize
 
 # Longer than any path without repeats. Shortcuts around a cycle stop growing here.
@@ -38,7 +38,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
         stride = distance if n_farthest <= n_edges else 1
         farthest = known.rows.where(hops == distance).selectExpr("src", "dst AS via")
         onward = known.rows.where(hops <= stride).selectExpr("src AS via", "dst", "hops")
-        if known.size_bytes <= broadcast_limit(edges.sparkSession):
+        if fits_broadcast(edges.sparkSession, known.size_bytes):
             paths = farthest.join(F.broadcast(onward), "via")
         else:
             paths = grid_join(farthest, onward, ["via"])

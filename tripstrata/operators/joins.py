@@ -10,19 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.session import broadcast_limit, shuffle_partitions
+from tripstrata.session import fits_broadcast, shuffle_partitions
 from tripstrata.sources.scratch import Measured, materialize
 
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a join side of known size for broadcast if the session's limit allows, else shuffle."""
-    fits = size_bytes <= broadcast_limit(rows.sparkSession)
-    return rows.hint("broadcast" if fits else "merge")
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -36,7 +30,7 @@ def join_sized(
     rows: DataFrame, lookup: DataFrame, size_bytes: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a lookup of at most `size_bytes`: by broadcast if that fits, else with salting."""
-    if size_bytes <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(rows.sparkSession, size_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 

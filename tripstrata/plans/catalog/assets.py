@@ -30,8 +30,7 @@ def upsert_crawls(catalog: Table, crawl_log: Table, crawls: DataFrame) -> None:
     Deleted assets keep their row, so that an older crawl cannot bring them back. The counts come
     from the log of distinct crawls, which makes the whole call safe to repeat.
     """
-    with unseen(crawl_log, crawls.select(*CRAWL).distinct(), CRAWL) as new_crawls:
-        crawl_log.append(new_crawls)
+    crawl_log.append(unseen(crawl_log, crawls.select(*CRAWL)))
 
     def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         tallies = (

@@ -18,6 +18,7 @@ from tripstrata.sources.warehouse import AnyWarehouse, Warehouse
 log = logging.getLogger(__name__)
 
 QUARANTINED_LINES = "quarantined_lines"
+BLANK = r"\A\s*+\z"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 OUTCOMES = ("loaded", "skipped", "quarantined")
 
@@ -38,18 +39,19 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) ->
         .withColumns({"_width": F.size("_names"), "_positions": F.struct(*positions)})
         .drop("_names")
     )
-    skipped = (F.btrim(text, F.lit(" \t\r")) == "") | (header == F.col("_header"))
+    repeats_header = text.isin(F.col("_header"), F.concat(F.lit(BYTE_ORDER_MARK), "_header"))
     reason = (
-        F.when(skipped, None)
+        F.when(F.col("_skipped"), None)
         .when(F.col("_header").isNull(), "no_header")
         .when(has_unclosed_quote(text), "unclosed_quote")
         .when(F.size("_fields") != F.col("_width"), "field_count")
     )
-    outcome = F.when(skipped, "skipped").when(F.col("reason").isNull(), "loaded")
+    outcome = F.when(F.col("_skipped"), "skipped").when(F.col("reason").isNull(), "loaded")
     after_header = spread(lines, "file_id", "line_no").where(F.col("line_no") != 1)
+    split = computed_once(_fields=csv_fields(text), _skipped=text.rlike(BLANK) | repeats_header)
     return (
         join_lookup(after_header, headers, ["file_id"], "left")
-        .select("*", computed_once(_fields=csv_fields(text)))
+        .select("*", split)
         .withColumn("reason", reason)
         .withColumn("outcome", outcome.otherwise("quarantined"))
     )
@@ -62,7 +64,8 @@ def typed_records(classified: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS
         "line_no",
         *(f"trim(get(_fields, _positions.{name} - 1)) AS {name}" for name in fields),
     )
-    return texts.withColumns({name: parse(F.col(name), kind) for name, kind in fields.items()})
+    values = {name: parse(F.col(name), data_type) for name, data_type in fields.items()}
+    return texts.select("file_id", "line_no", computed_once(**values))
 
 
 def csv_records(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) -> DataFrame:

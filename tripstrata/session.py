@@ -32,8 +32,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows in a broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether the session allows a join side of this uncompressed size to be broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return size_bytes <= int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

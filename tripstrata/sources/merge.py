@@ -1,89 +1,68 @@
 """Matching incoming rows against a stored table by key: upserts and insert-if-absent."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from functools import reduce
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.session import broadcast_limit
-from tripstrata.sources.scratch import materialize
+from tripstrata.session import fits_broadcast
+from tripstrata.sources.scratch import Measured, materialize, measure
 from tripstrata.sources.table import Table, Transform
 from tripstrata.sources.versions import Mark, Version
 
-RANGED_TYPES = ("int", "bigint", "timestamp_ntz")
+# Keys of these types are spanned by their extremes; dates and partition keys by their values.
+RANGED = ("int", "bigint", "timestamp_ntz")
 SMALL_TABLE_BYTES = 4 * 1024**2
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class Incoming:
-    """Rows that are about to meet a table, computed once, with the span of their keys.
+class Keys:
+    """Compares a table's rows with incoming ones by key, where null equals null.
 
-    The span lets a scan of the table skip partitions and row groups that can hold no match, so
-    the work follows the size of the delivery rather than that of the table. In keys, null equals
-    null.
+    The incoming rows are measured for the span of their keys. It lets a scan of the table skip
+    partitions and row groups that can hold no match, so the work follows the size of the delivery
+    rather than that of the table.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], target: Version):
-        target.require_columns(keys)
-        self._keys = list(keys)
-        self._types = {key: target.column_types[key.lower()] for key in keys}
-        self._listed = [
-            key for key in keys if key in target.partition_by or self._types[key] == "date"
-        ]
-        self._ranged = [
-            key for key in keys if key not in self._listed and self._types[key] in RANGED_TYPES
-        ]
-        spans = {key: f"collect_set(string({key}))" for key in self._listed}
-        spans |= {key: f"array(string(min({key})), string(max({key})))" for key in self._ranged}
-        metrics = {
-            key: F.expr(f"struct({span} AS span, bool_or({key} IS NULL) AS has_null)")
-            for key, span in spans.items()
+    def __init__(self, names: Sequence[str], table: Version):
+        table.require_columns(names)
+        self._types = {name: table.column_types[name.lower()] for name in names}
+        self._listed = [n for n in names if n in table.partition_by or self._types[n] == "date"]
+        self._ranged = [n for n in names if n not in self._listed and self._types[n] in RANGED]
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({n: F.col(n).cast(kind) for n, kind in self._types.items()})
+
+    def span_metrics(self) -> dict[str, Column]:
+        spans = {name: f"collect_set(string({name}))" for name in self._listed}
+        spans |= {name: f"array(string(min({name})), string(max({name})))" for name in self._ranged}
+        return {
+            name: F.expr(f"struct({span} AS span, bool_or({name} IS NULL) AS has_null)")
+            for name, span in spans.items()
         }
-        as_stored = {key: F.col(key).cast(data_type) for key, data_type in self._types.items()}
-        self._staged = materialize(rows.withColumns(as_stored), **metrics)
-        self._key_bytes = self._staged.size_of(keys)
-        self.rows = self._staged.rows
-
-    def __enter__(self) -> "Incoming":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._staged.discard()
-
-    def matching(self, stored: DataFrame) -> DataFrame:
-        """The stored rows whose key comes in."""
-        return self._filtered(self._within_span(stored), self.rows, "left_semi")
-
-    def not_matching(self, stored: DataFrame) -> DataFrame:
-        return self._filtered(stored, self.rows, "left_anti")
-
-    def absent_from(self, stored: DataFrame) -> DataFrame:
-        """The incoming rows whose key is not among the stored ones, which must be unique."""
-        # The matching rows are no more than the incoming ones, so they fit a broadcast if those do.
-        is_small = self._key_bytes <= broadcast_limit(stored.sparkSession)
-        known = self.matching(stored) if is_small else self._within_span(stored)
-        return self._filtered(self.rows, known, "left_anti")
-
-    def _within_span(self, stored: DataFrame) -> DataFrame:
-        return reduce(DataFrame.where, map(self._span, self._listed + self._ranged), stored)
-
-    def _span(self, key: str) -> Column:
-        measured = self._staged.metrics[key]
-        values = [F.lit(text).cast(self._types[key]) for text in measured["span"]]
-        column = F.col(key)
-        inside = column.isin(*values) if key in self._listed else column.between(*values)
-        return inside | column.isNull() if measured["has_null"] else inside
-
-    def _filtered(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+
+    def within_span(self, stored: DataFrame, incoming: Measured) -> DataFrame:
+        for name, (span, has_null) in incoming.metrics.items():
+            column, values = F.col(name), [F.lit(text).cast(self._types[name]) for text in span]
+            inside = column.isin(*values) if name in self._listed else column.between(*values)
+            stored = stored.where(inside | column.isNull() if has_null else inside)
+        return stored
+
+    def matching(self, stored: DataFrame, incoming: Measured) -> DataFrame:
+        return self._filtered(self.within_span(stored, incoming), incoming, "left_semi")
+
+    def not_matching(self, stored: DataFrame, incoming: Measured) -> DataFrame:
+        return self._filtered(stored, incoming, "left_anti")
+
+    def _filtered(self, stored: DataFrame, incoming: Measured, how: str) -> DataFrame:
         # Structs compare nulls as equal, and the hash in front lets a sort skip most comparisons.
-        parts = ", ".join(self._keys)
-        keys = others.selectExpr(f"xxhash64({parts}) AS _hash", f"struct({parts}) AS _key")
+        parts = ", ".join(self._types)
+        keys = incoming.rows.selectExpr(f"xxhash64({parts}) AS _hash", f"struct({parts}) AS _key")
         same = F.expr(f"xxhash64({parts}) = _hash AND struct({parts}) = _key")
-        return rows.join(broadcast_if_small(keys, self._key_bytes), same, how)
+        is_small = fits_broadcast(stored.sparkSession, incoming.size_of(self._types))
+        return stored.join(keys.hint("broadcast" if is_small else "merge"), same, how)
 
 
 def merge(
@@ -103,11 +82,12 @@ def merge(
         def plan(base: Version):
             if not base.number:
                 return [], resolve(rows.limit(0), rows)
-            incoming = staged.enter_context(Incoming(rows, keys, base))
-            files = table.files_with(base, incoming.matching)
-            stored = table.rows_in(base, files)
-            resolved = resolve(incoming.matching(stored), incoming.rows)
-            untouched = incoming.not_matching(stored)
+            key = Keys(keys, base)
+            incoming = staged.enter_context(materialize(key.as_stored(rows), **key.span_metrics()))
+            files = table.files_with(base, lambda stored: key.matching(stored, incoming))
+            rewritten = table.rows_in(base, files)
+            resolved = resolve(key.matching(rewritten, incoming), incoming.rows)
+            untouched = key.not_matching(rewritten, incoming)
             return files, untouched.unionByName(resolved, allowMissingColumns=True)
 
         return table.change("merge", plan, mark)
@@ -131,11 +111,21 @@ def fold(
     return merge(table, rows, keys, lambda stored, new: combine(stored.unionByName(new)), mark)
 
 
-@contextmanager
-def unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Those of `rows` whose key the table lacks now. They can be read until the block ends."""
+def unseen(table: Table, rows: DataFrame) -> DataFrame:
+    """The distinct ones of `rows` that no stored row equals in their columns.
+
+    `rows` is read more than once, so it should be a plain scan.
+    """
     if not table.exists():
-        yield rows
-        return
-    with Incoming(rows, keys, table.version()) as incoming:
-        yield incoming.absent_from(table.read())
+        return rows.distinct()
+    key = Keys(rows.columns, table.version())
+    incoming = measure(key.as_stored(rows), **key.span_metrics())
+    narrowed = key.matching if fits_broadcast(table.spark, incoming.size_bytes) else key.within_span
+    stored = narrowed(table.read(), incoming).select(*rows.columns, F.lit(True).alias("_is_stored"))
+    return (
+        stored.unionByName(incoming.rows.withColumn("_is_stored", F.lit(False)))
+        .groupBy(*rows.columns)
+        .agg(F.bool_or("_is_stored").alias("_is_stored"))
+        .where("NOT _is_stored")
+        .drop("_is_stored")
+    )

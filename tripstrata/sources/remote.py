@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripstrata.operators.joins import join_lookup
+from tripstrata.operators.parallel import spread
 from tripstrata.sources.objects import ObjectConflict, ObjectFolder, chunks_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,7 +49,8 @@ class RecordedHosts:
         return urls.join(self.responses.select("url", "http_status"), "url", "left")
 
     def download(self, wanted: DataFrame, folder: ObjectFolder) -> DataFrame:
-        bodies = join_lookup(self.responses.select("url", "body_bytes"), wanted, ["url"])
+        recorded = spread(self.responses.select("url", "body_bytes"), "url")
+        bodies = join_lookup(recorded, wanted, ["url"])
         return _store(bodies, folder, lambda row: [row["body_bytes"] or b""])
 
 

@@ -43,11 +43,12 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 @dataclass(frozen=True)
 class Measured:
-    """Rows with their count and uncompressed size, which the size of their files understates."""
+    """Rows with their count, their uncompressed size, and the values of further aggregates."""
 
     rows: DataFrame
     row_count: int
     column_bytes: dict[str, int]
+    metrics: dict[str, Any]
 
     @property
     def size_bytes(self) -> int:
@@ -59,9 +60,8 @@ class Measured:
 
 @dataclass(frozen=True)
 class Materialized(Measured):
-    """A result that has been written out, with the `metrics` taken meanwhile."""
+    """A result that has been written out. As a context manager, it is discarded on exit."""
 
-    metrics: dict[str, Any]
     folder: OwnFolder
 
     def discard(self) -> None:
@@ -76,23 +76,18 @@ class Materialized(Measured):
         self.discard()
 
 
-def measure(rows: DataFrame) -> Measured:
+def measure(rows: DataFrame, **metrics: Column) -> Measured:
     """Measure rows that are stored already, and so are cheap to read again."""
-    row_count, *sizes = rows.agg(_sizes(rows.schema)).first()[0]
-    return Measured(rows, row_count, dict(zip(rows.columns, sizes)))
+    return Measured(rows, *_readings(rows, rows.agg(*_gauges(rows, metrics)).first().asDict()))
 
 
 def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
-    """Write `rows` to the shared folder, evaluating the aggregates `metrics` in the same pass."""
+    """Write `rows` to the shared folder, and measure them in the same pass."""
     folder, observation = scratch_folder(rows.sparkSession, "step"), Observation()
-    wanted = {"_sizes": _sizes(rows.schema), **metrics}
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in wanted.items()))
     _undiscarded.add(folder)
-    observed.write.parquet(folder.location)
-    taken = dict(observation.get)
-    row_count, *sizes = taken.pop("_sizes")
+    rows.observe(observation, *_gauges(rows, metrics)).write.parquet(folder.location)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
-    return Materialized(stored, row_count, dict(zip(rows.columns, sizes)), taken, folder)
+    return Materialized(stored, *_readings(rows, observation.get), folder)
 
 
 @atexit.register
@@ -103,10 +98,17 @@ def _discard_leftovers() -> None:
             _undiscarded.pop().discard()
 
 
-def _sizes(schema: T.StructType) -> Column:
-    """An aggregate: the row count, followed by the bytes of each column."""
-    totals = (f"coalesce(sum({_size_sql(f'`{c.name}`', c.dataType)}), 0)" for c in schema)
-    return F.expr(f"array(count(*), {', '.join(totals)})")
+def _gauges(rows: DataFrame, metrics: dict[str, Column]) -> list[Column]:
+    """The aggregates to evaluate: the row count with the bytes of each column, and the metrics."""
+    totals = (f"coalesce(sum({_size_sql(f'`{c.name}`', c.dataType)}), 0)" for c in rows.schema)
+    sizes = F.expr(f"array(count(*), {', '.join(totals)}) AS _sizes")
+    return [sizes, *(metric.alias(name) for name, metric in metrics.items())]
+
+
+def _readings(rows: DataFrame, values: dict[str, Any]) -> tuple[int, dict[str, int], dict]:
+    row_count, *sizes = values["_sizes"]
+    metrics = {name: value for name, value in values.items() if name != "_sizes"}
+    return row_count, dict(zip(rows.columns, sizes)), metrics
 
 
 def _size_sql(value: str, data_type: T.DataType) -> str:

@@ -26,7 +26,6 @@ def maintain_sessions(
     count once.
     """
     counted, sessions = warehouse.table("counted_reports", BY_DAY), warehouse.table(SESSIONS)
-    report_key = [*BY_DAY, *EVENT_ORDER]
 
     def unite(pieces: DataFrame) -> DataFrame:
         return merge_intervals(
@@ -34,13 +33,12 @@ def maintain_sessions(
         )
 
     def update(batch: DataFrame, mark: Mark) -> None:
-        with unseen(counted, with_day(batch.distinct()), report_key) as reports:
-            # In this order, a batch that runs again still finds its reports unseen.
-            fold(sessions, _session_pieces(reports, gap_seconds), CONTAINER, unite, mark)
-            counted.append(reports.select(report_key), mark)
+        # In this order, a batch that runs again still finds its reports unseen.
+        fold(sessions, _session_pieces(unseen(counted, batch), gap_seconds), CONTAINER, unite, mark)
+        counted.append(batch, mark)
 
     reports = of_containers(events.where(F.col("dataset") == "docker.container"))
-    return each_batch(reports.select(*CONTAINER, *EVENT_ORDER), update)
+    return each_batch(with_day(reports.select(*CONTAINER, *EVENT_ORDER)), update)
 
 
 def stream_container_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
