@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tripstrata import cli
+from tripstrata.jobs import JOBS
 from tripstrata.plans.gold.sql import DAILY_TRIP_STATS
 from tripstrata.settings import Settings, SettingsError
 from tripstrata.sources import scratch
@@ -147,6 +148,12 @@ def test_job_with_parameters(spark, command, tiny_dir, tmp_path):
     assert "top_routes_by_month" in command("jobs")
 
 
+def test_job_guide_describes_every_job():
+    guide = (EXAMPLE.parent / "JOBS.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
+        assert f"**`{name}`**" in guide and job.__doc__.splitlines()[0] in guide
+
+
 def test_mistakes_are_explained(command, tiny_dir, tmp_path):
     assert "cannot read" in command("ingest", tmp_path / "absent", status=1)
     command("ingest", tmp_path / "absent", "--skip-unreadable")

@@ -16,6 +16,7 @@ JSON_TYPES = {
     "VOID": "null",
 }
 TALLY = ("dataset", "layout", "n_events", "first_seen", "last_seen")
+MAX_LEVELS_PER_PASS = 8
 
 
 def field_census(events: DataFrame) -> DataFrame:
@@ -61,16 +62,16 @@ def telemetry_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(load(spark, data_dir, "beat_events"))
 
 
-def _leaves(members: DataFrame) -> DataFrame:
-    """Open nested objects level by level until none is left."""
-    is_object, leaves = F.col("json_type") == "object", None
-    while True:
-        level = materialize(_opened(_opened(members)), objects=F.count_if(is_object))
-        found = level.rows.where(~is_object).select(*TALLY, "field_path", "json_type")
-        leaves = found if leaves is None else leaves.union(found)
-        if not level.metrics["objects"]:
-            return leaves
-        members = level.rows.where(is_object)
+def _leaves(members: DataFrame, levels: int = 2) -> DataFrame:
+    """Open nested objects until none is left, taking more levels at once the deeper they go."""
+    is_object = F.col("json_type") == "object"
+    for _ in range(levels):
+        members = _opened(members)
+    opened = materialize(members, objects=F.count_if(is_object))
+    leaves = opened.rows.where(~is_object).select(*TALLY, "field_path", "json_type")
+    if not opened.metrics["objects"]:
+        return leaves
+    return leaves.union(_leaves(opened.rows.where(is_object), min(2 * levels, MAX_LEVELS_PER_PASS)))
 
 
 def _opened(members: DataFrame) -> DataFrame:

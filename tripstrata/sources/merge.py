@@ -102,13 +102,16 @@ def fold(
     then be combined whole, which is quicker than searching it.
     """
 
+    def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return combine(stored.unionByName(incoming, allowMissingColumns=True))
+
     def plan(base: Version):
         stored = table.rows_in(base)
-        return stored.inputFiles(), combine(stored.unionByName(rows))
+        return stored.inputFiles(), resolve(stored, rows)
 
     if table.exists() and table.is_within(table.version(), SMALL_TABLE_BYTES):
         return table.change("merge", plan, mark)
-    return merge(table, rows, keys, lambda stored, new: combine(stored.unionByName(new)), mark)
+    return merge(table, rows, keys, resolve, mark)
 
 
 def unseen(table: Table, rows: DataFrame) -> DataFrame:
