@@ -1,6 +1,7 @@
 """Fetching files and decoding them. All hosts and damaged files are made up for the tests."""
 
 import io
+import random
 import urllib.error
 from datetime import date, datetime
 from decimal import Decimal
@@ -19,7 +20,7 @@ from tripstrata.plans.silver.drifting_ingest import QUARANTINED_FILES, ingest_dr
 from tripstrata.schemas import TRIP_FIELDS
 from tripstrata.sources.datasets import load
 from tripstrata.sources.drifting import decode_bodies, decode_objects
-from tripstrata.sources.objects import ObjectFolder, object_folder
+from tripstrata.sources.objects import ObjectFolder, StorageFailure, StoredObject, object_folder
 from tripstrata.sources.remote import BrokenDownload, LiveHosts, RecordedHosts
 
 NOON = datetime(2024, 3, 10, 12, 0, 0, 123456)
@@ -143,6 +144,27 @@ def test_large_object_is_decoded_in_parts_and_late_damage_voids_all_of_it(spark,
     assert_rows(result.unreadable.select("url"), [("damaged",)])
 
 
+def test_failing_store_is_not_mistaken_for_a_damaged_file():
+    class Unreachable(io.BytesIO):
+        def read(self, size):
+            raise OSError("connection reset")
+
+    with pytest.raises(StorageFailure):
+        pq.ParquetFile(StoredObject(Unreachable(parquet_bytes({"n": [1]}))))
+
+
+def test_randomly_damaged_files_never_affect_a_sound_one(spark):
+    body = parquet_bytes({"n": range(50), "t": [str(NIGHT)] * 50}, compression="none")
+    draw, bodies = random.Random(0), {"sound": body}
+    for number in range(2000):
+        damaged = bytearray(body)
+        damaged[draw.randrange(len(body))] = draw.randrange(256)
+        bodies[f"damaged {number}"] = bytes(damaged)
+    records, unreadable = decoded(spark, bodies, n="bigint", t="timestamp_ntz")
+    assert_rows(records.where("url = 'sound'"), [("sound", n + 1, n, NIGHT) for n in range(50)])
+    assert unreadable.count() > 100 and records.join(unreadable, "url").isEmpty()
+
+
 def test_live_fetch_stores_bodies_once_and_never_replaces_them(spark, tmp_path):
     for name, body in {"a/one.gz": b"first", "b/one.gz": b"mirror", "a/two": b""}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import grid_join, join_sized
+from tripstrata.operators.parallel import spread
 from tripstrata.session import fits_broadcast
 from tripstrata.sources.scratch import Materialized, materialize
 
@@ -39,7 +40,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
         farthest = known.rows.where(hops == distance).selectExpr("src", "dst AS via")
         onward = known.rows.where(hops <= stride).selectExpr("src AS via", "dst", "hops")
         if fits_broadcast(edges.sparkSession, known.size_bytes):
-            paths = farthest.join(F.broadcast(onward), "via")
+            paths = spread(farthest, "src", "via").join(F.broadcast(onward), "via")
         else:
             paths = grid_join(farthest, onward, ["via"])
         found = paths.where("src != dst").select("src", "dst", hops + distance)

@@ -51,6 +51,9 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     left, right = _salted(left, right, keys, hot_left, "_left_salt")
     right, left = _salted(right, left, keys, hot_right, "_right_salt")
     salts = ["_left_salt", "_right_salt"]
+    # The output can dwarf the input, by whose size Spark would otherwise choose the task count.
+    tasks = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
     return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
 
 

@@ -6,7 +6,7 @@ damaged file or skips it silently. Here every file is decoded on its own, with A
 
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +20,7 @@ from tripstrata.functions.parsing import parse_clock_time
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.parallel import spread
 from tripstrata.session import shuffle_partitions
-from tripstrata.sources.objects import ObjectFolder
+from tripstrata.sources.objects import ObjectFolder, StorageFailure
 from tripstrata.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,7 +58,7 @@ def decode_objects(
 
 
 def _decode(
-    parts: DataFrame, fields: Mapping[str, str], open_file: Callable[[dict], pa.NativeFile]
+    parts: DataFrame, fields: Mapping[str, str], open_file: Callable[[dict], BinaryIO]
 ) -> Decoded:
     times = [name for name, data_type in fields.items() if data_type == "timestamp_ntz"]
     schema = pa.schema(
@@ -73,9 +73,10 @@ def _decode(
                 try:
                     for columns in _read_part(file, part["part"], part["parts"], fields):
                         yield _record_batch(part["url"], columns, schema)
+                except (StorageFailure, MemoryError):
+                    # Not the file's fault: the task fails, and Spark runs it again.
+                    raise
                 except (pa.ArrowException, OSError, ValueError) as error:
-                    if isinstance(error, MemoryError) or getattr(error, "errno", None):
-                        raise
                     yield _record_batch(part["url"], {"reason": pa.array([str(error)])}, schema)
 
     decoded = materialize(
@@ -91,7 +92,7 @@ def _decode(
 
 
 def _read_part(
-    file: pa.NativeFile, part: int, parts: int, fields: Mapping[str, str]
+    file: BinaryIO, part: int, parts: int, fields: Mapping[str, str]
 ) -> Iterator[dict[str, pa.Array]]:
     parquet = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
     wanted = [name for name in parquet.schema_arrow.names if name.lower() in fields]

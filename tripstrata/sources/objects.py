@@ -1,6 +1,7 @@
 """Whole objects in a shared folder, written and opened from inside tasks."""
 
 import hashlib
+import io
 import posixpath
 import sys
 import uuid
@@ -42,6 +43,27 @@ class ObjectConflict(Exception):
         self.stored = stored
 
 
+class StorageFailure(Exception):
+    """The store could not deliver bytes, which says nothing about the object itself."""
+
+
+class StoredObject(io.RawIOBase):
+    """An open object. Decoders raise OSError for damage, so its own errors get another type."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.seek, self.tell, self.close = file.seek, file.tell, file.close
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+
+
 @dataclass(frozen=True)
 class ObjectFolder:
     """A folder of objects that never change once they are stored."""
@@ -49,9 +71,9 @@ class ObjectFolder:
     location: str
     s3_options: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def open(self, key: str) -> pa.NativeFile:
+    def open(self, key: str) -> StoredObject:
         files, root = self._storage
-        return files.open_input_file(f"{root}/{key}")
+        return StoredObject(files.open_input_file(f"{root}/{key}"))
 
     def put(self, key: str, chunks: Iterable[bytes]) -> Fingerprint:
         """Store an object whole or not at all. Storing the same bytes again changes nothing."""
