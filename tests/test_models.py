@@ -137,8 +137,9 @@ def test_planted_faults_are_flagged_and_blamed_rightly(spark, sample_dir, tmp_pa
              AS faults(record_id, trip_distance, length, fare_amount, total_amount)
     """
     scores = trip_anomaly_scores(spark, with_trips(planted, sample_dir, tmp_path))
+    faults = scores.where("record_id < 0")
     assert_rows(
-        scores.where("record_id < 0").drop("anomaly_score"),
+        faults.select("record_id", "is_anomaly", "suspect", "missing_traits"),
         [
             (-1, False, None, 0),
             (-2, True, "distance", 0),
@@ -150,7 +151,7 @@ def test_planted_faults_are_flagged_and_blamed_rightly(spark, sample_dir, tmp_pa
     )
     scored = scores.toPandas().merge(frame("FROM raw_trips", sample_dir), how="right")
     assert np.isfinite(scored.anomaly_score).all() and scored.is_anomaly.mean() < 0.04
-    assert scored.is_anomaly[scored.total_amount < 0].all()
+    assert scored.suspect[scored.total_amount < 0].isin(["fare", "total"]).all()
 
 
 def test_log_templates_generalize_values_but_keep_kinds_of_message_apart(spark, tmp_path):

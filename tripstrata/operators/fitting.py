@@ -48,24 +48,25 @@ class Ellipsoid:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `anomaly_score`, the Mahalanobis distance from the centre, and a `suspect`.
 
-        The suspect is the feature that fits the others worst. A row with missing features is
-        measured in those it has.
+        The suspect is the feature that adds most to the squared distance. A row with missing
+        features is measured in those it has.
         """
         indices = range(len(self.features))
         pattern = " + ".join(f"IF({self.features[i]} IS NULL, 0, {2**i})" for i in indices)
         matrices = f"from_json('{self._precisions().tolist()}', 'array<array<array<double>>>')"
         offsets = (f"coalesce({self.offsets[i]}, 0) AS _x{i}" for i in indices)
-        pulls = (" + ".join(f"_p[{i}][{j}] * _x{j}" for j in indices) for i in indices)
-        squared = " + ".join(f"_x{i} * _pull{i}" for i in indices)
-        misfits = [f"try_divide(abs(_pull{i}), sqrt(_p[{i}][{i}]))" for i in indices]
-        blame = " ".join(f"WHEN {misfits[i]} THEN '{self.features[i]}'" for i in indices)
+        shares = {
+            f"_share{i}": " + ".join(f"_x{i} * _p[{i}][{j}] * _x{j}" for j in indices)
+            for i in indices
+        }
+        blame = " ".join(f"WHEN _share{i} THEN '{self.features[i]}'" for i in indices)
         return (
             rows.selectExpr("*", f"{matrices}[{pattern}] AS _p", *offsets)
-            .selectExpr("*", *(f"{pull} AS _pull{i}" for i, pull in enumerate(pulls)))
+            .selectExpr("*", *(f"{share} AS {name}" for name, share in shares.items()))
             .selectExpr(
                 *rows.columns,
-                f"sqrt(greatest({squared}, 0)) AS anomaly_score",
-                f"CASE greatest({', '.join(misfits)}) {blame} END AS suspect",
+                f"sqrt(greatest({' + '.join(shares)}, 0)) AS anomaly_score",
+                f"CASE greatest({', '.join(shares)}) {blame} END AS suspect",
             )
         )
 

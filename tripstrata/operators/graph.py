@@ -126,7 +126,8 @@ def _propagate(
     """
     links = simple_edges(edges).selectExpr("dst AS node", "src AS parent", "1L AS hops")
     distances = seeds.selectExpr("node", "0L AS hops", "node AS origin")
-    state = materialize(links.unionByName(distances, True), progress=F.count("parent"))
+    start = links.unionByName(distances, allowMissingColumns=True)
+    state = materialize(start, progress=F.count("parent"))
     while state.metrics["progress"]:
         with state:
             state = materialize(combine(_offers(state)), progress=F.count_if("progress"))

@@ -4,7 +4,7 @@ These are aggregations rather than windows, so copies collapse before the shuffl
 millions of them costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,13 @@ def key_violations(rows: DataFrame, keys: Sequence[str], *measures: Column) -> D
     )
 
 
-def _one_per_key(rows, keys, order_by, measures, pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    measures: Sequence[Column],
+    pick: Callable[[Column, Column], Column],
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(
         pick(F.struct(*others), F.struct(*order_by)).alias("_row"), *measures

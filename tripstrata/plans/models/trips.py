@@ -94,11 +94,12 @@ def score_trips(trips: DataFrame, threshold: float) -> DataFrame:
     times are scored too. A trip above `threshold` is an anomaly and names its most `suspect` trait.
     """
     scaled = {name: F.asinh(F.expr(value)) for name, value in TRIP_TRAITS.items()}
-    traits = timed_trips(trips).select("record_id", computed_once(**scaled))
+    shown = ("record_id", "trip_distance", "duration_seconds", "fare_amount", "total_amount")
+    traits = timed_trips(trips).select(*shown, computed_once(**scaled))
     ordinary = fit_ellipsoid(traits.dropna(), list(TRIP_TRAITS))
     flagged = F.col("anomaly_score") > threshold
     return ordinary.score(traits).select(
-        "record_id",
+        *shown,
         "anomaly_score",
         flagged.alias("is_anomaly"),
         F.when(flagged, F.col("suspect")).alias("suspect"),

@@ -30,12 +30,11 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
 
     cells = rows.select(F.inline(F.array(*(cell(*entry) for entry in enumerate(columns)))))
-    every_column = rows.sparkSession.range(len(columns), numPartitions=1)
-    frequencies = (
-        cells.groupBy("number", "whole", "real")
-        .count()
-        .unionByName(every_column.selectExpr("int(id) AS number", "0L AS count"), True)
+    # Zero nulls for each column, so that even an empty table has all its profile rows.
+    no_nulls = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr(
+        "int(id)", "NULL", "NULL", "0L"
     )
+    frequencies = cells.groupBy("number", "whole", "real").count().union(no_nulls)
     unit = F.when(F.col("number").isin(times), MICROS_PER_SECOND).otherwise(1)
     value, count = F.coalesce(F.col("whole") / unit, "real"), F.col("count")
     return (

@@ -34,8 +34,9 @@ def days_by_version(silver: Table) -> DataFrame:
 def maintain_concurrently(silver: Table, landed: DataFrame, changes: DataFrame) -> None:
     """Run the load, the merge of corrections and both clean-ups of silver at the same time.
 
-    Each is one commit, and any order of the four ends in the same table: the load leaves corrected
-    records to the merge, and both bring in only rows that the clean-ups would leave alone.
+    Each is one commit, which readers see whole or not at all; a writer that is overtaken starts
+    over. Any order of the four ends in the same table: the load leaves corrected records to the
+    merge, and both bring in only rows that the clean-ups would leave alone.
     """
     is_refund = F.expr(f"({edits.IS_REFUND}) IS TRUE")
     dropoff = F.when(F.expr(edits.HAS_REVERSED_TIMES), None).otherwise(F.col(DROPOFF))

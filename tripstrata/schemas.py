@@ -8,6 +8,7 @@ ROUTE = ("pulocationid", "dolocationid")
 CONTAINER = ("host_name", "container_name")
 SERIES = ("job", "endpoint", "metric", "label_set")
 
+# The columns of a trip record as the fleets send it, in order. Distances are in miles.
 TRIP_FIELDS = {
     PICKUP: "timestamp_ntz",
     DROPOFF: "timestamp_ntz",
@@ -24,13 +25,16 @@ TRIP_FIELDS = {
 TRIP_COLUMNS = tuple(TRIP_FIELDS)
 
 DATASETS = {
+    # A record of a landed Parquet file. A trip that was sent twice has two record ids.
     "raw_trips": {
         "record_id": "bigint",
         "file_id": "bigint",
         "landed_at": "timestamp_ntz",
         **TRIP_FIELDS,
     },
+    # A line of a landed CSV file; line 1 is the header.
     "trip_csv_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
+    # An insert, update or delete of a record, with its whole new row. Copies share their id.
     "trip_changes": {
         "change_id": "bigint",
         "record_id": "bigint",
@@ -38,6 +42,7 @@ DATASETS = {
         "changed_at": "timestamp_ntz",
         **TRIP_FIELDS,
     },
+    # An entry of the bronze bucket's listing; the etag is a digest of the content.
     "landed_files": {
         "file_id": "bigint",
         "object_key": "string",
@@ -46,8 +51,11 @@ DATASETS = {
         "etag": "string",
     },
     "taxi_zones": {"location_id": "bigint", "borough": "string", "zone_name": "string"},
+    # A list of files to download, one URL per line.
     "url_manifests": {"manifest_id": "bigint", "issued_at": "timestamp_ntz", "url_list": "string"},
+    # The recorded answer of a remote host.
     "remote_objects": {"url": "string", "http_status": "int", "body_bytes": "binary"},
+    # A document from a monitoring agent, with a JSON payload. Copies share their id.
     "beat_events": {
         "event_id": "bigint",
         "event_ts": "timestamp_ntz",
@@ -59,6 +67,7 @@ DATASETS = {
         "dataset": "string",
         "payload": "string",
     },
+    # A scraped value. Metrics ending in _total or _bucket are counters, the others gauges.
     "scrape_samples": {
         "ts": "timestamp_ntz",
         "job": "string",
@@ -67,6 +76,7 @@ DATASETS = {
         "label_set": "string",
         "sample_value": "double",
     },
+    # The state in which a crawl found a data asset.
     "catalog_crawls": {
         "asset_id": "bigint",
         "crawled_at": "timestamp_ntz",
@@ -78,6 +88,7 @@ DATASETS = {
         "schema_fields": "array<struct<name: string, data_type: string>>",
         "is_deleted": "boolean",
     },
+    # A sighting of a job that read one asset and wrote another.
     "lineage_edges": {
         "from_asset_id": "bigint",
         "to_asset_id": "bigint",
