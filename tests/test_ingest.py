@@ -110,7 +110,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     for name, length in (("long.csv", 3000), ("short.csv", 3)):
         (tmp_path / name).write_text("".join(f"{n}\r\n" for n in range(1, length + 1)))
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    lines = read_lines(spark, str(tmp_path)).collect()
+    numbered = read_lines(spark, str(tmp_path))
+    # Spark sizes its splits by the cores at hand, so they can change when an executor is lost.
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    lines = numbered.collect()
     assert len(lines) == 3003
     assert all(line.line_text == str(line.line_no) for line in lines)
 

@@ -23,6 +23,10 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 OUTCOMES = ("loaded", "skipped", "quarantined")
 
 
+def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "trip_csv_lines"), "file_id", "line_no")
+
+
 def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) -> DataFrame:
     """Give each line after a header its `outcome`, and a `reason` if that is 'quarantined'.
 
@@ -47,7 +51,7 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) ->
         .when(F.size("_fields") != F.col("_width"), "field_count")
     )
     outcome = F.when(F.col("_skipped"), "skipped").when(F.col("reason").isNull(), "loaded")
-    after_header = spread(lines, "file_id", "line_no").where(F.col("line_no") != 1)
+    after_header = lines.where(F.col("line_no") != 1)
     split = computed_once(_fields=csv_fields(text), _skipped=text.rlike(BLANK) | repeats_header)
     return (
         join_lookup(after_header, headers, ["file_id"], "left")
@@ -89,5 +93,4 @@ def ingest_csv(
 
 def ingest_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV files into the typed silver table and return it."""
-    lines = load(spark, data_dir, "trip_csv_lines")
-    return ingest_csv(lines, Warehouse.for_run(spark, "ingest_csv"))
+    return ingest_csv(load_lines(spark, data_dir), Warehouse.for_run(spark, "ingest_csv"))

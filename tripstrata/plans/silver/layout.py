@@ -8,7 +8,7 @@ from tripstrata.functions.times import clock_time, date_of
 from tripstrata.operators.joins import side_by_side
 from tripstrata.operators.parallel import separate_days
 from tripstrata.plans.silver.cleaning import deduplicate_trips
-from tripstrata.plans.silver.csv_ingest import csv_records
+from tripstrata.plans.silver.csv_ingest import csv_records, load_lines
 from tripstrata.plans.silver.edits import new_silver
 from tripstrata.plans.silver.ingest import BY_MONTH, enrich_trips, load_trips
 from tripstrata.schemas import PICKUP, TRIP_COLUMNS, TRIP_FIELDS
@@ -76,8 +76,7 @@ def silver_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen stored silver by `service_fee`, append the CSV trips, and sum the fees per day."""
     silver = new_silver(load_trips(spark, data_dir), "add_column")
     silver.add_column("service_fee", "double")
-    lines = load(spark, data_dir, "trip_csv_lines")
-    records = csv_records(lines, TRIP_FIELDS | {"service_fee": "double"})
+    records = csv_records(load_lines(spark, data_dir), TRIP_FIELDS | {"service_fee": "double"})
     silver.append(enrich_trips(records.drop("line_no")))
     return (
         silver.read()
