@@ -1,6 +1,7 @@
 """Expressions over names, labels, words and statements."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ STATEMENT_REWRITES = (
 )
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z only, sparing each executor the seconds that `lower` takes to load ICU."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def matches_wildcard(name: Column, pattern: str) -> Column:
     """Whether the whole name matches `pattern`, in which only `*` is special.
 

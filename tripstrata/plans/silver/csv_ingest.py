@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.evaluation import computed_once
 from tripstrata.functions.parsing import csv_fields, has_unclosed_quote, parse
+from tripstrata.functions.text import ascii_lower
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.parallel import spread
 from tripstrata.plans.silver.ingest import SILVER, enrich_trips
@@ -35,7 +36,7 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) ->
     """
     text = F.col("line_text")
     header = F.btrim(text, F.lit(BYTE_ORDER_MARK))
-    names = F.transform(csv_fields(header), lambda name: F.lower(F.trim(name)))
+    names = F.transform(csv_fields(header), lambda name: ascii_lower(F.trim(name)))
     positions = (F.array_position("_names", name).cast("int").alias(name) for name in fields)
     headers = (
         lines.where((F.col("line_no") == 1) & ~has_unclosed_quote(text))
