@@ -7,6 +7,7 @@ passages that set toxic documents apart, and has the ordinary one as its base.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.arrays import Ragged, ranges
+from tripstrata.llm.arrays import Ragged, bounds_of, ranges
 from tripstrata.llm.words import shingle_sets, text_slices, utf8_bytes
 from tripstrata.sources.scratch import materialize
 
@@ -23,7 +24,10 @@ MIN_MATCH = 6
 WINDOW_BYTES = 256
 # Zstandard begins no match in the last eight bytes, so windows overlap by as much.
 OVERLAP = 8
-MAX_GAIN = 8
+THRESHOLDS = (1, 2, 3, 4, 6)
+PEAK_WINDOWS = 4
+MEASURES = ("hits", "gain", "peak")
+PROFILE = f"n_windows bigint, {', '.join(f'{name} array<bigint>' for name in MEASURES)}"
 # This strategy stores unmatched bytes as they are, so that every match shows in the length.
 COMPRESSION = {
     "strategy": zstandard.STRATEGY_FAST,
@@ -61,22 +65,24 @@ class Dictionaries:
     ordinary: bytes
 
     def gain_profile(self, text: Column) -> Column:
-        """An array whose element `g` counts the windows that gain `g` bytes or more; 0 counts all.
+        """A text's `n_windows`, and for each of the `THRESHOLDS` its `hits`, `gain` and `peak`.
 
-        The gain is how much shorter the toxic dictionary makes a window than the ordinary one.
-        The windows cover the whole text, in lower case and without ASCII punctuation.
+        The windows cover the whole text, in lower case and without ASCII punctuation. A hit is one
+        that the toxic dictionary makes at least that many bytes shorter than the ordinary one. The
+        gain is what all hits save, the peak what those of a few adjacent windows save at most.
         """
 
-        @F.arrow_udf("array<bigint>")
+        @F.arrow_udf(PROFILE)
         def profile(texts: pa.Array) -> pa.Array:
             size = max(len(self.toxic), len(self.ordinary), 2**15)
-            toxic, ordinary = (_compressor(part, size) for part in (self.toxic, self.ordinary))
-            counts = np.zeros((len(texts), MAX_GAIN + 1), np.int64)
-            for rows in text_slices(texts):
-                for row, text in zip(counts[rows], _normalized(texts[rows])):
-                    for window in _windows(text):
-                        row[min(max(len(ordinary(window)) - len(toxic(window)), 0), MAX_GAIN)] += 1
-            return Ragged.from_matrix(np.cumsum(counts[:, ::-1], axis=1)[:, ::-1]).to_lists()
+            toxic, ordinary = (_length_under(part, size) for part in (self.toxic, self.ordinary))
+            gains = [
+                [ordinary(window) - toxic(window) for window in _windows(text)]
+                for rows in text_slices(texts)
+                for text in _normalized(texts[rows])
+            ]
+            bounds = bounds_of(np.fromiter(map(len, gains), np.int64))
+            return _profiles(Ragged(np.fromiter(chain.from_iterable(gains), np.int64), bounds))
 
         return profile(F.make_valid_utf8(text))
 
@@ -187,13 +193,31 @@ def _train(samples: list[bytes], size: int) -> bytes:
         return whole[:size]
 
 
-def _compressor(content: bytes, size: int) -> Callable[[bytes], bytes]:
+def _length_under(content: bytes, size: int) -> Callable[[bytes], int]:
     """Dictionaries are padded to one size, so that what they share is coded alike in both."""
     parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
     padded = bytes(OVERLAP) + content.rjust(size, b"\0") + bytes(OVERLAP)
     dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+
+    def compressed_length(window: bytes) -> int:
+        # Told how short the input is, Zstandard would shrink its tables and overlook many matches.
+        stream = compressor.compressobj()
+        return len(stream.compress(window) + stream.flush())
+
+    return compressed_length
+
+
+def _profiles(gains: Ragged) -> pa.Array:
+    spaced, by_threshold = gains.padded(0, PEAK_WINDOWS), []
+    for threshold in THRESHOLDS:
+        saved = np.where(spaced.values >= threshold, spaced.values, 0)
+        nearby = np.convolve(saved, np.ones(PEAK_WINDOWS, np.int64))
+        measures = zip((np.add, np.add, np.maximum), (np.sign(saved), saved, nearby))
+        by_threshold.append([how.reduceat(values, spaced.bounds[:-1]) for how, values in measures])
+    lists = (Ragged.from_matrix(matrix).to_lists() for matrix in np.stack(by_threshold, axis=2))
+    return pa.StructArray.from_arrays([gains.lengths, *lists], ["n_windows", *MEASURES])
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:

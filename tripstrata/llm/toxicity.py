@@ -11,25 +11,27 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.dictionaries import MAX_GAIN, DictionarySettings, train_dictionaries
+from tripstrata.llm.dictionaries import MEASURES, THRESHOLDS, DictionarySettings, train_dictionaries
 from tripstrata.llm.frames import ids_and_texts
 from tripstrata.sources.scratch import materialize
 
 RIDGE = 0.05
+# A large constant feature, whose weight the ridge therefore hardly holds back.
+INTERCEPT = 10.0
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """A window is a hit from `threshold` bytes of gain; `weights` are those of `_features`."""
+    """The `choice` among the thresholds of a gain profile, and the `weights` of its features."""
 
-    threshold: int
+    choice: int
     weights: tuple[float, ...]
 
     def score(self, profile: Column) -> Column:
         """The probability that a text is toxic. For an empty one it is 0."""
-        features = _features(profile, F.lit(self.threshold))
+        features = _features(profile, F.lit(self.choice))
         log_odds = sum(weight * feature for weight, feature in zip(self.weights, features))
-        return F.when(profile[0] == 0, 0.0).otherwise(1 / (1 + F.exp(-log_odds)))
+        return F.when(profile["n_windows"] == 0, 0.0).otherwise(1 / (1 + F.exp(-log_odds)))
 
 
 def score_toxicity(
@@ -53,8 +55,8 @@ def score_toxicity(
     return profiles.select(
         "doc_id",
         "text_hash",
-        F.col("profile")[0].alias("n_windows"),
-        F.col("profile")[calibration.threshold].alias("n_hits"),
+        "profile.n_windows",
+        F.col("profile.hits")[calibration.choice].alias("n_hits"),
         calibration.score(F.col("profile")).alias("score"),
     )
 
@@ -79,31 +81,31 @@ def calibrate(labelled: DataFrame) -> Calibration:
     The features are logarithms with one decimal, so the distinct rows of them, which are collected
     with their counts, stay few however many documents there are.
     """
-    features = _features(F.col("profile"), F.col("threshold"))
+    features, choices = _features(F.col("profile"), F.col("choice")), list(range(len(THRESHOLDS)))
     cases = (
-        labelled.withColumn("threshold", F.explode(F.sequence(F.lit(1), F.lit(MAX_GAIN))))
-        .groupBy("threshold", "toxic", *(value.alias(f"x{n}") for n, value in enumerate(features)))
+        labelled.withColumn("choice", F.explode(F.lit(choices)))
+        .groupBy("choice", "toxic", *(value.alias(f"x{n}") for n, value in enumerate(features)))
         .count()
         .toArrow()
     )
     cases = cases.sort_by([(name, "ascending") for name in cases.column_names])
-    thresholds, toxic, *columns, counts = (column.to_numpy() for column in cases.columns)
+    chosen, toxic, *columns, counts = (column.to_numpy() for column in cases.columns)
     if not toxic.any():
-        return Calibration(MAX_GAIN, (-np.inf,))
+        return Calibration(0, (-np.inf,))
     fits = []
-    for threshold in range(1, MAX_GAIN + 1):
-        rows = thresholds == threshold
+    for choice in choices:
+        rows = chosen == choice
         loss, weights = _logistic_fit(np.column_stack(columns)[rows], toxic[rows], counts[rows])
-        fits.append((loss, threshold, tuple(weights.tolist())))
+        fits.append((loss, choice, tuple(weights.tolist())))
     return Calibration(*min(fits)[1:])
 
 
-def _features(profile: Column, threshold: Column) -> list[Column]:
-    """A constant, and the logarithms of the windows, the hits and their gain over the threshold."""
-    gains = range(MAX_GAIN + 1)
-    beyond = sum(F.when(threshold < gain, profile[gain]).otherwise(0) for gain in gains)
-    amounts = (profile[0], F.get(profile, threshold), beyond)
-    return [F.lit(1.0), *(F.rint(10 * F.log1p(amount)) / 10 for amount in amounts)]
+def _features(profile: Column, choice: Column) -> list[Column]:
+    """Length matters only if there are hits: the longer a text, the more it has by chance."""
+    amounts = [F.get(profile[name], choice) for name in MEASURES]
+    has_hits = F.signum(amounts[0])
+    amounts.append(has_hits * profile["n_windows"])
+    return [F.lit(INTERCEPT), has_hits, *(F.rint(10 * F.log1p(amount)) / 10 for amount in amounts)]
 
 
 def _logistic_fit(
