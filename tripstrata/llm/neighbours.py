@@ -182,7 +182,8 @@ def _reach_to_true_neighbours(
 
 def _visits(queries: DataFrame, index: _Index, reach: int) -> DataFrame:
     """Each query once for every `curve` and `range` in its windows."""
-    homes = materialize(queries.withColumn("homes", index.ranges_column("embedding"))).rows
+    placed = queries.distinct().withColumn("homes", index.ranges_column("embedding"))
+    homes = materialize(placed).rows
     window = f"sequence(greatest(home - {reach}, 0), least(home + {reach}, {index.cuts.shape[1]}))"
     on_curves = homes.selectExpr("vec_id", "embedding", "posexplode(homes) AS (curve, home)")
     return on_curves.withColumn("range", F.explode(F.expr(window)))
