@@ -26,11 +26,13 @@ def evaluate(spark):
 def test_whole_numbers(evaluate):
     expected = {"2": 2, "-2.00": -2, "+2e1": 20, "9007199254740993.0": 2**53 + 1}
     expected |= dict.fromkeys(["1.5", "", "1,000", "2L", "9223372036854775808", "1e999", "٢"])
+    expected |= {"1500e-2": 15, "-.0e" + "9" * 30: 0, "0." + "0" * 50 + "7e00051": 7}
+    expected |= dict.fromkeys(["1e-30", "2.0000000000000000001", "1e" + "9" * 30, "9.3e18"])
     assert evaluate(parsing.parse_bigint, expected) == expected
 
 
 def test_doubles(evaluate):
-    expected = {"1.5": 1.5, ".5": 0.5, "5.": 5.0, "-1E-2": -0.01}
+    expected = {"1.5": 1.5, ".5": 0.5, "5.": 5.0, "-1E-2": -0.01, "1e00001": 10.0}
     expected |= dict.fromkeys(["NaN", "Infinity", "1e999", "1.5d", "0x1p3", "1\n", ".", "-"])
     assert evaluate(parsing.parse_double, expected) == expected
 
@@ -54,7 +56,8 @@ def test_csv_fields_undo_a_csv_writer(evaluate, quoting):
     assert not any(evaluate(parsing.has_unclosed_quote, expected).values())
 
 
-def test_members_need_their_json_type_and_a_whole_document(spark):
+def test_members_need_their_json_type_and_a_whole_document(spark, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", False)
     nothing = (None, None, None)
     expected = {
         ' {"a": {"b": 7}}\n': (None, 7, 7.0),
@@ -69,6 +72,8 @@ def test_members_need_their_json_type_and_a_whole_document(spark):
         '{"a": {"b": 7}} more': nothing,
         '{"a": {"b": 7}}]': nothing,
         '{"a": {"b": 7}}, null': nothing,
+        '{"a": {"b": 7}},{"end_of_text":0}': nothing,
+        '{"a": {"b": 7}, "c": 1, "c": 2}': (None, 7, 7.0),
         "{'a': {'b': 7}}": nothing,
     }
     getters = (documents.text_at, documents.integer_at, documents.number_at)

@@ -1,22 +1,27 @@
 """Typed access to JSON documents without a fixed schema, through Spark's variant type."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.evaluation import computed_once
 
 # Spark's parser stops after the first value and ignores the rest. So a text is parsed as the first
-# element of an array, whose second is this mark only if nothing followed the value.
-END_MARK = '{"end_of_text":0}'
-IS_WHOLE = "try_variant_get(_parsed, '$[1].end_of_text') IS NOT NULL"
+# element of an array, whose second is this mark only if nothing followed the value. The mark is
+# drawn anew for each run, so no stored text can imitate it.
+END_MARK = uuid.uuid4().int % 2**62
+IS_WHOLE = f"try_variant_get(_parsed, '$[1]', 'bigint') <=> {END_MARK}"
 
 
 def with_members(rows: DataFrame, text_column: str, **members: Column) -> DataFrame:
     """Parse a column of JSON text once and add `members`, built from this module's getters.
 
     A getter gives null unless the text is exactly one JSON value and the member has the JSON type
-    asked for, so the text "12" is no number.
+    asked for, so the text "12" is no number. Of a repeated key the last value counts; Spark has
+    only a session option for that, which is switched on here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(f",{END_MARK}]")))
     return rows.withColumn("_parsed", parsed).select(*rows.columns, computed_once(**members))
 

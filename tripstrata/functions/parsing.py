@@ -7,8 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CLOCK_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d\z"
-NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
+NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 PLAIN_WHOLE_NUMBER = r"\A[+-]?\d++(?:\.0*+)?\z"
+BIGINT_DIGITS = 19
 # A field with its comma: group 1 is the inside of a quoted field, group 2 any other field.
 CSV_FIELD = r'\G(?: *+"((?:[^"]++|"")*+)" *+|((?:"[^"]*+"|[^,"]++)*+)),'
 
@@ -31,11 +32,21 @@ def parse_double(text: Column) -> Column:
 
 def parse_bigint(text: Column) -> Column:
     """A whole number in any notation: '2', '2.0' and '2e0' are 2, '1.5' is null."""
-    exact = text.try_cast("decimal(38, 18)")
-    is_whole = text.rlike(NUMBER) & (exact == F.floor(exact))
-    digits = F.substring_index(text, ".", 1)
-    plain = F.when(text.rlike(PLAIN_WHOLE_NUMBER), digits.try_cast("bigint"))
-    return plain.when(is_whole, exact.try_cast("bigint"))
+    plain = F.substring_index(text, ".", 1)
+    written_out = F.when(text.rlike(PLAIN_WHOLE_NUMBER), plain)
+    return written_out.when(text.rlike(NUMBER), _as_plain_integer(text)).try_cast("bigint")
+
+
+def _as_plain_integer(number: Column) -> Column:
+    """Move the point by the exponent in the text itself, so that no digit is ever rounded away."""
+    mantissa = F.regexp_extract(number, r"[\d.]+", 0)
+    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    exponent = F.coalesce(F.regexp_substr(number, F.lit("(?<=[eE]).+")), F.lit("0"))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent.try_cast("double")
+    zeros = point - F.length(digits)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    shifted = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    return F.when(digits == "", "0").when(zeros.between(0, BIGINT_DIGITS), shifted)
 
 
 def parse(text: Column, data_type: str) -> Column:
