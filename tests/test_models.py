@@ -1,6 +1,7 @@
 """The models, by their accuracy on rows that they were not trained on."""
 
 import json
+import logging
 
 import numpy as np
 import pandas as pd
@@ -42,20 +43,29 @@ def held_out(predicted, usable: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFram
     return training, later.merge(predictions)
 
 
-def test_fares_beat_the_median_fare_by_far(spark, realistic_dir):
+def assert_reported(caplog, model: float, baseline: float) -> None:
+    [report] = (record.args for record in caplog.records if record.msg.startswith("median"))
+    assert report == pytest.approx({"model": model, "baseline": baseline}, rel=0.02)
+
+
+def test_fares_beat_the_median_fare_by_far(spark, realistic_dir, caplog):
+    caplog.set_level(logging.INFO, "tripstrata")
     usable = frame(f"{USABLE} AND fare_amount > 0", realistic_dir)
     training, later = held_out(fare_model(spark, realistic_dir), usable)
     baseline = (later.fare_amount - training.fare_amount.median()).abs().median()
     assert (later.fare_amount - later.predicted_fare).abs().median() < 0.1 * baseline
+    assert_reported(caplog, (later.fare_amount - later.predicted_fare).abs().median(), baseline)
 
 
-def test_durations_beat_a_constant_pace(spark, realistic_dir):
+def test_durations_beat_a_constant_pace(spark, realistic_dir, caplog):
+    caplog.set_level(logging.INFO, "tripstrata")
     usable = frame(USABLE, realistic_dir)
     training, later = held_out(trip_duration_model(spark, realistic_dir), usable)
     pace = training.seconds.sum() / training.trip_distance.sum()
     baseline = (later.seconds - pace * later.trip_distance).abs().median()
     assert (later.seconds - later.predicted_seconds).abs().median() < 0.6 * baseline
     assert (later.seconds == later.duration_seconds).all()
+    assert_reported(caplog, (later.seconds - later.predicted_seconds).abs().median(), baseline)
 
 
 def test_awkward_trips_all_get_a_prediction(spark, awkward_dir):

@@ -1,26 +1,28 @@
 """k-means over array columns."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_POINTS = 2000
-RESTARTS = 50
+# Distances below this are errors of rounding.
+SAME_PLACE = 1e-12
 
 
 def kmeans(points: DataFrame, id_column: str, vector: str, k: int) -> DataFrame:
     """Add `cluster_no`, from 1 in the order of each cluster's smallest id, and `centre_distance`.
 
-    The starting centres are the best of many restarts on at most `SEED_POINTS` points. Lloyd's
-    iterations over all points then run on the cluster until the centres stand still. With fewer
-    than `k` distinct points there are fewer clusters.
+    Spark's k-means|| gives the first centres, from all points. Lloyd's iterations then go on until
+    the centres stand still, and give a cluster that has no point the one farthest from its centre.
+    With fewer than `k` distinct points there are fewer clusters.
     """
-    seeds = points.select(vector).distinct().orderBy(F.xxhash64(vector)).limit(SEED_POINTS)
-    sample = np.array([row[vector] for row in seeds.collect()])
-    if not len(sample):
+    if points.isEmpty():
         return points.withColumns({"cluster_no": F.lit(1), "centre_distance": F.lit(0.0)})
-    centres = _best_start(sample, min(k, len(sample)))
-    mean = F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(sample.shape[1]))})")
+    features = points.select(array_to_vector(F.col(vector)).alias("features"))
+    centres = np.array(KMeans(k=max(k, 2), seed=0).fit(features).clusterCenters()[:k])
+    mean = F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(centres.shape[1]))})")
+    farthest = F.max(F.struct("centre_distance", vector))
     while True:
         distances = points.withColumn("_distances", _distances(F.col(vector), centres))
         nearest = F.array_min("_distances")
@@ -30,9 +32,11 @@ def kmeans(points: DataFrame, id_column: str, vector: str, k: int) -> DataFrame:
                 "centre_distance": nearest,
             }
         ).drop("_distances")
-        clusters = assigned.groupBy("cluster_no").agg(F.min(id_column), mean).drop("cluster_no")
-        means = np.array([centre for _, centre in sorted(clusters.collect())])
-        if means.shape == centres.shape and np.allclose(means, centres, rtol=1e-10, atol=1e-12):
+        clusters = assigned.groupBy("cluster_no").agg(F.min(id_column), mean, farthest)
+        _, means, outliers = zip(*sorted(clusters.drop("cluster_no").collect()))
+        distance, outlier = max(outliers)
+        means = np.array([*means, outlier][:k] if distance > SAME_PLACE else means)
+        if means.shape == centres.shape and np.allclose(means, centres, 1e-10, SAME_PLACE):
             return assigned
         centres = means
 
@@ -43,31 +47,3 @@ def _distances(vector: Column, centres: np.ndarray) -> Column:
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
     return F.transform(F.from_json(F.lit(str(centres.tolist())), "array<array<double>>"), distance)
-
-
-def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    tries = (_settle(sample, _far_apart(sample, k, random)) for _ in range(RESTARTS))
-    return min(tries, key=lambda centres: _squared(sample, centres).min(axis=1).sum())
-
-
-def _far_apart(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: each further centre is drawn in proportion to its squared distance."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k:
-        gaps = _squared(sample, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    return centres
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    while True:
-        nearest = _squared(sample, centres).argmin(axis=1)
-        means = np.array([sample[nearest == number].mean(axis=0) for number in np.unique(nearest)])
-        if np.array_equal(means, centres):
-            return centres
-        centres = means
-
-
-def _squared(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None] - centres[None]) ** 2).sum(axis=2)

@@ -4,6 +4,7 @@ Only a matrix of the size of the model leaves the cluster, so the training data
 Features and targets are SQL expressions and must not be null in training rows.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -12,7 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PASSES = 20
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 200
 TAIL_DEGREES = 4
 
 
@@ -82,31 +85,50 @@ class Ellipsoid:
 
 
 def fit_linear(
-    rows: DataFrame, features: Sequence[str], target: str, usual_error: float
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    usual_error: float,
+    max_passes: int = MAX_PASSES,
 ) -> LinearModel:
-    """Huber regression: errors beyond `usual_error` pull no harder than one of that size."""
+    """Huber regression: errors beyond `usual_error` pull no harder than one of that size.
+
+    It ends when a pass moves the predictions by less than a tenth of that, or warns that none did.
+    """
     weight, model = "1", None
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         moments = _moments(rows, ["1", *features, target], weight)
         gram, right_side = moments[:-1, :-1], moments[:-1, -1]
         previous, model = model, LinearModel(features, np.linalg.lstsq(gram, right_side)[0])
         if previous:
             shift = model.coefficients - previous.coefficients
             if shift @ gram @ shift <= (usual_error / 10) ** 2:
-                break
+                return model
         weight = f"1 / greatest(abs({target} - {model.sql}), {usual_error}D)"
+    log.warning("the regression of %s has not converged in %d passes", target, max_passes)
     return model
 
 
-def fit_ellipsoid(rows: DataFrame, features: Sequence[str], passes: int = 5) -> Ellipsoid:
-    """Centre and scatter of a Student's t distribution, which outliers hardly move."""
-    weight = "1"
-    for _ in range(passes):
+def fit_ellipsoid(
+    rows: DataFrame, features: Sequence[str], tolerance: float = 0.02, max_passes: int = MAX_PASSES
+) -> Ellipsoid:
+    """Centre and scatter of a Student's t distribution, which outliers hardly move.
+
+    It ends when a pass changes the spread in no direction by more than the share `tolerance`, or
+    warns that none did.
+    """
+    weight, model = "1", None
+    for _ in range(max_passes):
         moments = _moments(rows, ["1", *features], weight)
         centre = moments[0, 1:]
         scatter = moments[1:, 1:] - np.outer(centre, centre) + 1e-6 * np.eye(len(features))
-        model = Ellipsoid(features, centre, scatter)
+        previous, model = model, Ellipsoid(features, centre, scatter)
+        if previous:
+            ratios = np.abs(np.linalg.eigvals(np.linalg.solve(previous.scatter, scatter)))
+            if np.abs(np.sqrt(ratios) - 1).max() <= tolerance:
+                return model
         weight = f"1 / ({TAIL_DEGREES} + {model.squared_distance_sql})"
+    log.warning("the fit of %s has not converged in %d passes", list(features), max_passes)
     return model
 
 

@@ -2,50 +2,29 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import join_lookup
 from tripstrata.sources.scratch import materialize
 
-MAX_DIRECT_NODES = 1000
-
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_direct_nodes: int = MAX_DIRECT_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """The `score` of each `node`, given one `weight` per pair of `src` and `dst`.
 
     Edges to or from other ids are ignored, and a node without outgoing edges passes its score to
-    all nodes evenly. Up to `max_direct_nodes` nodes are one small linear system, which is solved
-    exactly; larger graphs are iterated on the cluster to within `tolerance`.
+    all nodes evenly. The errors of all scores add up to less than `tolerance`.
     """
     for end in ("src", "dst"):
         edges = edges.join(nodes.select(F.col("node").alias(end)), end, "left_semi")
-    ids = nodes.limit(max_direct_nodes + 1).toArrow()["node"].to_numpy()
-    if len(ids) <= max_direct_nodes:
-        return nodes.join(_solve(np.sort(ids), edges, damping), "node")
-    return _iterate(nodes, edges, damping, tolerance)
-
-
-def _solve(ids: np.ndarray, edges: DataFrame, damping: float) -> DataFrame:
-    n, listed = len(ids), edges.toArrow()
-    weights = np.zeros((n, n))
-    weights[ids.searchsorted(listed["src"]), ids.searchsorted(listed["dst"])] = listed["weight"]
-    weights[weights.sum(axis=1) == 0] = 1
-    shares = weights / weights.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(n) - damping * shares.T, np.full(n, 1 - damping) / n)
-    return edges.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
+    with materialize(edges) as known:
+        return _iterate(nodes, known.rows, damping, tolerance)
 
 
 def _iterate(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    n = nodes.count()
+    n = max(nodes.count(), 1)
     outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = join_lookup(edges, outflows, ["src"]).selectExpr(
         "src AS node", "dst", "weight / outflow AS share"
@@ -71,7 +50,7 @@ def _iterate(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
                 )
             )
             with state:
-                change = F.expr("sum(abs(score - previous))")
+                change = F.expr("coalesce(sum(abs(score - previous)), 0)")
                 state = materialize(scores, stranded=dead_end_score, change=change)
             if state.metrics["change"] * damping / (1 - damping) < tolerance:
                 break
