@@ -1,6 +1,7 @@
 """The operators against their plain, single-task counterparts."""
 
 import random
+from datetime import datetime
 from fractions import Fraction
 
 import numpy as np
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tripstrata.operators import graph, joins
 from tripstrata.operators.clustering import kmeans
-from tripstrata.operators.fitting import fit_linear
+from tripstrata.operators.fitting import fit_ellipsoid, fit_linear
 from tripstrata.operators.ordered import with_even_slices, with_previous, with_rank
 from tripstrata.operators.pagerank import pagerank
 from tripstrata.operators.parallel import separate_days
 from tripstrata.operators.quantiles import exact_quantiles
+from tripstrata.operators.spans import BLOCK_MICROS, join_span_blocks
+from tripstrata.operators.temporal import join_preceding
 from tripstrata.sources.scratch import materialize
 
 
@@ -149,14 +152,60 @@ class TestLongChain:
         assert_rows(components, [(-1, -1), *((node, min(ids)) for node in ids)])
 
 
-def test_iterated_pagerank_equals_the_solved_one(spark):
+def test_pagerank_equals_the_solution_of_its_equations(spark):
     nodes = spark.range(1, 6).toDF("node")
-    links = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (3, 3, 2), (3, 4, 2), (9, 1, 50), (2, 9, 50)]
-    edges = spark.createDataFrame(links, ["src", "dst", "weight"])
-    solved = dict(pagerank(nodes, edges).collect())
-    iterated = dict(pagerank(nodes, edges, tolerance=1e-2, max_direct_nodes=4).collect())
-    assert iterated == pytest.approx(solved, abs=1e-3)
-    assert sum(iterated.values()) == pytest.approx(1)
+    links = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (3, 3, 2), (3, 4, 2), (9, 1, 50), (2, 9, 50)]
+    moves = [[0, 0.75, 0.25, 0, 0], [0, 0, 1, 0, 0], [0, 0, 0.5, 0.5, 0], *[[0.2] * 5] * 2]
+    solved = np.linalg.solve(np.eye(5) - 0.85 * np.transpose(moves), np.full(5, 0.03))
+    scores = pagerank(nodes, spark.createDataFrame(links, ["src", "dst", "weight"]))
+    assert_rows(scores, enumerate(solved, 1))
+
+
+def test_graph_steps_write_no_finished_row_again(spark, monkeypatch):
+    written = []
+
+    def counting(rows, **metrics):
+        written.append(materialize(rows, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    links = [*((n, n + 1) for n in range(16)), *((100, leaf) for leaf in range(101, 1100))]
+    edges = spark.createDataFrame(links, ["src", "dst"])
+    assert graph.reachable_pairs(edges).count() == sum(step.row_count for step in written)
+    assert graph.longest_paths(edges, spark.range(1100).toDF("node")).count() == 1100
+    assert written[-1].row_count < 50
+
+
+def test_span_blocks_hold_exactly_the_points_in_each_span(spark):
+    draw = random.Random(0)
+    times = [draw.randrange(-40, 40) * draw.choice(BLOCK_MICROS[:-1]) for _ in range(300)]
+    times += [time + draw.choice([-1, 1]) for time in times]
+    spans = [(n, *sorted(draw.choices(times, k=2))) for n in range(200)]
+    blocks = join_span_blocks(
+        spark.createDataFrame(spans, ["id", "start", "end"]),
+        spark.createDataFrame(zip(times), ["time"]),
+        [],
+        F.count("*").alias("points"),
+    )
+    expected = [(n, sum(start <= time <= end for time in times)) for n, start, end in spans]
+    assert_rows(blocks.groupBy("id").sum("points"), expected)
+
+
+def test_burst_inside_one_time_cell_is_spread_over_the_tasks(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", 16)
+    burst = [(0, number, datetime(2024, 3, 15, 12)) for number in range(2000)]
+    checks = spark.createDataFrame(burst[:2], "key int, check_id int, checked timestamp_ntz")
+    errors = spark.createDataFrame(burst, "key int, error_id int, logged timestamp_ntz")
+    pairs = join_preceding(checks, errors, ["key"], "checked", "logged", 30)
+    assert pairs.count() == 4000 and largest_task_share(pairs) < 1 / 4
+
+
+def test_fits_that_run_out_of_passes_say_so(skewed, caplog):
+    fit_linear(skewed, ["value"], "id", usual_error=1, max_passes=1)
+    fit_ellipsoid(skewed, ["value", "id"], max_passes=1)
+    assert caplog.text.count("has not converged") == 2
+    fit_ellipsoid(skewed, ["value", "id"])
+    assert caplog.text.count("has not converged") == 2
 
 
 def test_regression_is_not_led_astray_by_absurd_targets(skewed):
@@ -165,8 +214,7 @@ def test_regression_is_not_led_astray_by_absurd_targets(skewed):
     assert model.coefficients == pytest.approx([3, 2], abs=0.1)
 
 
-def test_kmeans_settles_on_all_points_from_a_small_seed(spark, monkeypatch):
-    monkeypatch.setattr("tripstrata.operators.clustering.SEED_POINTS", 12)
+def test_kmeans_settles_on_all_points(spark):
     noise = np.random.default_rng(0).normal(size=(90, 2))
     vectors = noise + np.tile([[20, 0], [0, 0], [0, 20]], (30, 1))
     points = spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vector"])

@@ -6,6 +6,7 @@ the edges of a hub over many tasks.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,27 +30,27 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
 
     The pairs at the greatest known distance are extended by all known pairs, which doubles that
     distance. Where they outnumber the edges, doubling would find each new pair very many times,
-    and they are extended by single edges instead.
+    and they are extended by single edges instead. Each step writes only the pairs that are new.
     """
     hops = F.col("hops")
-    known = materialize(simple_edges(edges).withColumn("hops", F.lit(1)))
-    n_edges = n_farthest = known.row_count
+    steps = [materialize(simple_edges(edges).withColumn("hops", F.lit(1)))]
+    known = steps[0].rows
+    n_edges = n_farthest = steps[0].row_count
     distance = 1
     while n_farthest:
-        stride = distance if n_farthest <= n_edges else 1
-        farthest = known.rows.where(hops == distance).selectExpr("src", "dst AS via")
-        onward = known.rows.where(hops <= stride).selectExpr("src AS via", "dst", "hops")
-        if fits_broadcast(edges.sparkSession, known.size_bytes):
+        stride, onward_steps = (distance, steps) if n_farthest <= n_edges else (1, steps[:1])
+        farthest = steps[-1].rows.where(hops == distance).selectExpr("src", "dst AS via")
+        onward = _united(onward_steps).selectExpr("src AS via", "dst", "hops")
+        if fits_broadcast(edges.sparkSession, sum(step.size_bytes for step in onward_steps)):
             paths = spread(farthest, "src", "via").join(F.broadcast(onward), "via")
         else:
             paths = grid_join(farthest, onward, ["via"])
-        found = paths.where("src != dst").select("src", "dst", hops + distance)
+        found = paths.where("src != dst").groupBy("src", "dst").agg(F.min(hops).alias("hops"))
+        new = found.join(known, ["src", "dst"], "left_anti").withColumn("hops", hops + distance)
         distance += stride
-        with known:
-            shortest = known.rows.union(found).groupBy("src", "dst").agg(F.min(hops).alias("hops"))
-            known = materialize(shortest, farthest=F.count_if(hops == distance))
-        n_farthest = known.metrics["farthest"]
-    return known.rows
+        steps.append(materialize(new, farthest=F.count_if(hops == distance)))
+        known, n_farthest = _united(steps), steps[-1].metrics["farthest"]
+    return known
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         nearest = F.min(F.struct("hops", "origin", F.col("passed_on").alias("progress")))
         return (
             offers.where("NOT node <=> parent")
-            .groupBy("node", "parent")
+            .groupBy("node", "parent", "done")
             .agg(nearest.alias("nearest"))
-            .select("node", "parent", "nearest.*")
+            .select("node", "parent", "done", "nearest.*")
         )
 
     state = _propagate(edges, sources, keep_nearest)
@@ -75,7 +76,7 @@ def longest_paths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The `depth` of each `node`: the most edges on any path to it, or null behind a cycle."""
 
     def keep_longest(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("node", "parent").agg(
+        return offers.groupBy("node", "parent", "done").agg(
             F.max("hops").alias("hops"),
             F.max("origin").alias("origin"),
             F.bool_or("final").alias("progress"),
@@ -122,16 +123,26 @@ def _propagate(
     """Pass distances from the seeds along the edges until `combine` reports no `progress`.
 
     A row with a `parent` says that `node` lies `hops` beyond it. A row without one is the node's
-    best distance so far, measured from `origin`.
+    best distance so far, measured from `origin`. Once no link names a node any more, that row is
+    `done`, and later steps neither shuffle nor write it.
     """
     links = simple_edges(edges).selectExpr("dst AS node", "src AS parent", "1L AS hops")
-    distances = seeds.selectExpr("node", "0L AS hops", "node AS origin")
-    start = links.unionByName(distances, allowMissingColumns=True)
-    state = materialize(start, progress=F.count("parent"))
+    distances = seeds.selectExpr("node", "0L AS hops", "node AS origin").distinct()
+    start = links.unionByName(distances, allowMissingColumns=True).withColumn("done", F.lit(False))
+    state, with_done = materialize(start, progress=F.count("parent"), done=F.count_if("done")), []
     while state.metrics["progress"]:
-        with state:
-            state = materialize(combine(_offers(state)), progress=F.count_if("progress"))
-    return state.rows
+        offers = combine(_offers(state))
+        earlier = state
+        state = materialize(offers, progress=F.count_if("progress"), done=F.count_if("done"))
+        if earlier.metrics["done"]:
+            with_done.append(earlier.rows.where("done"))
+        else:
+            earlier.discard()
+    return reduce(DataFrame.union, with_done, state.rows)
+
+
+def _united(steps: list[Materialized]) -> DataFrame:
+    return reduce(DataFrame.union, (step.rows for step in steps))
 
 
 def _offers(state: Materialized) -> DataFrame:
@@ -140,8 +151,9 @@ def _offers(state: Materialized) -> DataFrame:
     A link from a parent without inputs has delivered its `final` value and ends. A link from a
     parent with one input skips that parent, which halves every chain.
     """
+    active = state.rows.where("NOT done")
     parents = (
-        state.rows.groupBy("node")
+        active.groupBy("node")
         .agg(
             F.expr("count(parent) AS inputs"),
             F.expr("max(parent) AS grandparent"),
@@ -151,7 +163,7 @@ def _offers(state: Materialized) -> DataFrame:
         )
         .withColumnRenamed("node", "parent")
     )
-    links = state.rows.where("parent IS NOT NULL").select("node", "parent", "hops")
+    links = active.where("parent IS NOT NULL").select("node", "parent", "hops")
     offers = join_sized(links, parents, 2 * state.size_bytes, ["parent"], "left").selectExpr(
         "node",
         f"""stack(2,
@@ -161,8 +173,10 @@ def _offers(state: Materialized) -> DataFrame:
                  WHEN inputs > 1 THEN hops END,
             NULL, false, false
         ) AS (parent, hops, origin, passed_on, final)""",
+        "false AS done",
     )
-    distances = state.rows.where("parent IS NULL").selectExpr(
-        "node", "parent", "hops", "origin", "false", "false"
-    )
+    named = links.selectExpr("explode(array(node, parent)) AS node", "true AS is_named").distinct()
+    distances = join_sized(
+        active.where("parent IS NULL"), named, 2 * state.size_bytes, ["node"], "left"
+    ).selectExpr("node", "parent", "hops", "origin", "false", "false", "is_named IS NULL")
     return offers.where("hops IS NOT NULL").union(distances)

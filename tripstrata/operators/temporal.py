@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import seconds, window_start
+from tripstrata.operators.joins import grid_join
 
 
 def join_latest(
@@ -60,11 +61,14 @@ def join_preceding(
     earlier_time: str,
     tolerance_seconds: int,
 ) -> DataFrame:
-    """Pair each row with its key's `earlier` rows from 0 to `tolerance_seconds` before it."""
+    """Pair each row with its key's `earlier` rows from 0 to `tolerance_seconds` before it.
+
+    A burst inside one cell is spread over many tasks. Both sides are read several times.
+    """
     asking = rows.withColumn("_cell", window_start(time, tolerance_seconds))
     offered = _in_own_and_next_cell(earlier, earlier_time, tolerance_seconds)
     near = _lies_before(F.col(earlier_time), F.col(time), tolerance_seconds)
-    return asking.join(offered, [*keys, "_cell"]).where(near).drop("_cell")
+    return grid_join(asking, offered, [*keys, "_cell"]).where(near).drop("_cell")
 
 
 def _in_own_and_next_cell(rows: DataFrame, time: str, cell_seconds: int) -> DataFrame:
