@@ -1,6 +1,6 @@
 """Increases of counters that start again from zero after a restart."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ def counter_increases(
     `order_by` starts with the time and orders a series without ties. A step belongs to the window
     of its later reading. Its increase is the difference, or the later value where that is lower
     (a restart). Windows without a step are absent. The result has the keys, `window_start`, the
-    `seconds` that the steps span, and per counter a struct of `increase` and `restarts`.
+    `seconds` that the steps span, per counter a struct of `increase` and `restarts`, and the steps
+    at which `any_restarts`.
 
     Readings are sorted inside their window only. The step into a window is added afterwards from
     the windows' first and last readings, so no task ever holds a whole series.
@@ -38,13 +39,17 @@ def counter_increases(
         F.count("*").alias("_readings"),
         F.min(time).alias("_first_time"),
         F.max(time).alias("_last_time"),
+        F.sum(_any_restart(counters, lambda n: (F.col(f"_before_{n}"), F.col(n)))).alias("_any"),
         *(measure for name in counters for measure in _window_measures(name)),
     )
 
     series = Window.partitionBy(*keys).orderBy("window_start")
 
+    def step_in(name: str) -> tuple[Column, Column]:
+        return F.lag(f"_last_{name}").over(series), F.col(f"_first_{name}")
+
     def total(name: str) -> Column:
-        before, first = F.lag(f"_last_{name}").over(series), F.col(f"_first_{name}")
+        before, first = step_in(name)
         return F.struct(
             (F.col(f"_increase_{name}") + _increase(before, first)).alias("increase"),
             (F.col(f"_restarts_{name}") + _restarts(before, first)).alias("restarts"),
@@ -57,6 +62,7 @@ def counter_increases(
             "window_start",
             seconds_between(F.coalesce(time_before, "_first_time"), "_last_time").alias("seconds"),
             *map(total, counters),
+            (F.col("_any") + _any_restart(counters, step_in)).alias("any_restarts"),
             (time_before.isNotNull() | (F.col("_readings") > 1)).alias("_has_step"),
         )
         .where("_has_step")
@@ -80,3 +86,7 @@ def _increase(before: Column, value: Column) -> Column:
 
 def _restarts(before: Column, value: Column) -> Column:
     return F.when(value < before, 1).otherwise(0)
+
+
+def _any_restart(counters: Sequence[str], step: Callable[[str], tuple[Column, Column]]) -> Column:
+    return F.greatest(F.lit(0), *(_restarts(*step(name)) for name in counters))

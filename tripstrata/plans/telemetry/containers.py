@@ -1,6 +1,6 @@
 """How containers are doing: resources, traffic, health and the load behind their errors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.documents import integer_at, number_at
@@ -31,8 +31,8 @@ IO_DIRECTIONS = {
 }
 
 
-def resource_windows(events: DataFrame, window_seconds: int) -> DataFrame:
-    """Count, mean and maximum of the CPU and memory readings per container and window."""
+def resource_readings(events: DataFrame) -> DataFrame:
+    """Each container's readings, which have a value in either `cpu` or `memory`."""
     readings = read_payloads(
         of_containers(events),
         CPU,
@@ -40,8 +40,13 @@ def resource_windows(events: DataFrame, window_seconds: int) -> DataFrame:
         cpu=F.when(F.col("dataset") == CPU, number_at("total.pct")),
         memory=F.when(F.col("dataset") == MEMORY, number_at("usage.total")),
     ).dropna(how="all", subset=["cpu", "memory"])
+    return each_once(readings, *CONTAINER, "cpu", "memory")
+
+
+def resource_windows(events: DataFrame, window_seconds: int) -> DataFrame:
+    """Count, mean and maximum of the CPU and memory readings per container and window."""
     return (
-        each_once(readings, *CONTAINER, "cpu", "memory")
+        resource_readings(events)
         .groupBy(*CONTAINER, window_start("event_ts", window_seconds).alias("window_start"))
         .agg(
             F.count("cpu").alias("cpu_readings"),
@@ -81,6 +86,37 @@ def memory_outlook(events: DataFrame, window_seconds: int) -> DataFrame:
     )
 
 
+def count_windows(events: DataFrame, window_seconds: int) -> DataFrame:
+    """Each host's running and stopped containers per window, and how often the first count fell.
+
+    Readings are sorted inside their window only; the step into it comes from the window before.
+    """
+    counts = {name: integer_at(f"containers.{name}") for name in ("running", "stopped")}
+    readings = each_once(read_payloads(events, "docker.info", **counts), "host_name", *counts)
+    key, place = ("host_name", "window_start"), F.struct(*EVENT_ORDER)
+    running_before = F.lag("running").over(Window.partitionBy(*key).orderBy(*EVENT_ORDER))
+    window_before = F.lag("last_running").over(Window.partitionBy(key[0]).orderBy(key[1]))
+    opens_with_drop = F.when(F.col("first_running") < window_before, 1).otherwise(0)
+    return (
+        readings.dropna()
+        .withColumn("window_start", window_start("event_ts", window_seconds))
+        .withColumn("is_drop", F.col("running") < running_before)
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.min("running").alias("min_running"),
+            F.avg("running").alias("avg_running"),
+            F.max("stopped").alias("max_stopped"),
+            F.max_by("running", place).alias("last_running"),
+            F.max_by("stopped", place).alias("last_stopped"),
+            F.count_if("is_drop").alias("n_drops"),
+            F.min_by("running", place).alias("first_running"),
+        )
+        .withColumn("n_drops", F.col("n_drops") + opens_with_drop)
+        .drop("first_running")
+    )
+
+
 def hourly_io(events: DataFrame) -> DataFrame:
     """The increases and restarts of each container's byte counters per clock hour."""
     counters = {
@@ -144,6 +180,13 @@ def container_memory_outlook(
     return memory_outlook(load(spark, data_dir, "beat_events"), window_seconds)
 
 
+def host_container_counts(
+    spark: SparkSession, data_dir: str, window_seconds: int = 300
+) -> DataFrame:
+    """How many containers each host ran per five-minute window, and how often that count fell."""
+    return count_windows(load(spark, data_dir, "beat_events"), window_seconds)
+
+
 def container_io_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes moved over the network and to disk per container and hour, allowing for restarts."""
     return hourly_io(load(spark, data_dir, "beat_events"))

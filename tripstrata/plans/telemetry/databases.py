@@ -17,6 +17,7 @@ LOAD_COUNTERS = {
     "blocks_hit": "blocks.hit",
     "blocks_read": "blocks.read",
 }
+WRITER_COUNTERS = {"checkpoints": "checkpoints.scheduled", "buffers": "buffers.allocated"}
 
 
 def load_windows(events: DataFrame) -> DataFrame:
@@ -33,6 +34,21 @@ def load_windows(events: DataFrame) -> DataFrame:
     )
 
 
+def writer_windows(events: DataFrame) -> DataFrame:
+    """The increases of each server's writer counters, from the reports that have both."""
+    counters = {name: integer_at(path) for name, path in WRITER_COUNTERS.items()}
+    reports = read_payloads(events, "postgresql.bgwriter", **counters)
+    readings = each_once(reports, "host_name", *counters).dropna()
+    return counter_increases(readings, ["host_name"], EVENT_ORDER, list(counters)).selectExpr(
+        "host_name",
+        "window_start",
+        "checkpoints.increase AS checkpoints",
+        "buffers.increase AS buffers_allocated",
+        "try_divide(buffers.increase, seconds) AS buffers_per_second",
+        "any_restarts AS restarts",
+    )
+
+
 def digest_statements(events: DataFrame) -> DataFrame:
     """Sightings, hosts and elapsed time of the active statements, by shape."""
     activity = read_payloads(
@@ -55,6 +71,11 @@ def database_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_windows(load(spark, data_dir, "beat_events"))
 
 
+def database_writer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled checkpoints and allocated buffers per database server and five-minute window."""
+    return writer_windows(load(spark, data_dir, "beat_events"))
+
+
 def statement_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements grouped by their shape without literals, to find the frequent and slow ones."""
     return digest_statements(load(spark, data_dir, "beat_events"))

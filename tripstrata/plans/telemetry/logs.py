@@ -38,14 +38,18 @@ def log_volume(events: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def job_runs(events: DataFrame) -> DataFrame:
-    """One row per `run.id` in the logs, across hosts. The last line decides the outcome."""
+    """One row per `run.id` in the logs, across hosts, with the container of its first start.
+
+    The last line decides the outcome.
+    """
     lines = read_payloads(
         events, LOGS, run_id=text_at("run.id"), job=text_at("run.job"), phase=text_at("run.phase")
     ).where(F.col("run_id").isNotNull() & F.col("phase").isin(*OUTCOMES))
     position, is_start = F.struct(*EVENT_ORDER), F.col("phase") == "start"
     last_phase = F.max_by("phase", position)
+    container = F.struct("host_name", F.col("container.name").alias("container_name"))
     return (
-        each_once(lines, "run_id", "job", "phase")
+        each_once(lines, "run_id", "job", "phase", container.alias("container"))
         .groupBy("run_id")
         .agg(
             F.min_by("job", position).alias("job_name"),
@@ -53,6 +57,7 @@ def job_runs(events: DataFrame) -> DataFrame:
             F.min(F.when(is_start, F.col("event_ts"))).alias("started_at"),
             F.when(last_phase != "start", F.max("event_ts")).alias("ended_at"),
             last_phase.alias("outcome"),
+            F.min_by("container", F.when(is_start, position)).alias("container"),
         )
         .replace(OUTCOMES, subset="outcome")
         .withColumn("duration_seconds", seconds_between("started_at", "ended_at"))
@@ -114,7 +119,7 @@ def log_volume_by_level(spark: SparkSession, data_dir: str, window_seconds: int
 
 def etl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch job run, rebuilt from its log lines, with attempts, outcome and duration."""
-    return job_runs(load(spark, data_dir, "beat_events"))
+    return job_runs(load(spark, data_dir, "beat_events")).drop("container")
 
 
 def approx_frequent_log_messages(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.text import matches_wildcard
-from tripstrata.functions.times import clock_time
+from tripstrata.functions.times import clock_time, date_of
 from tripstrata.sources.datasets import load
 
 
@@ -25,8 +25,13 @@ def with_index_name(events: DataFrame) -> DataFrame:
 
 
 def select_events(indexed: DataFrame, pattern: str, start: str, end: str) -> DataFrame:
-    """The events of the indices matching a wildcard, from `start` up to but excluding `end`."""
+    """The events of the indices matching a wildcard, from `start` up to but excluding `end`.
+
+    Of a table that is partitioned by `day`, only the days of that range are read.
+    """
     in_range = (F.col("event_ts") >= clock_time(start)) & (F.col("event_ts") < clock_time(end))
+    if "day" in indexed.columns:
+        in_range &= F.col("day").between(date_of(clock_time(start)), date_of(clock_time(end)))
     return indexed.where(matches_wildcard(F.col("index_name"), pattern) & in_range)
 
 

@@ -115,6 +115,40 @@ SELECT host_name, database_name, window_start,
 FROM steps WHERE more_c IS NOT NULL GROUP BY host_name, database_name, window_start
 """
 
+DATABASE_WRITER_STATS = f"""
+WITH steps AS (
+    SELECT host_name, {_WINDOW}, {_increase("c")} AS more_c, {_increase("b")} AS more_b,
+           c < lag(c) OVER series OR b < lag(b) OVER series AS restarted,
+           epoch_us(event_ts) - epoch_us(lag(event_ts) OVER series) AS micros
+    FROM (SELECT *, {_integer("checkpoints.scheduled")} AS c, {_integer("buffers.allocated")} AS b
+          FROM {EVENTS} WHERE dataset = 'postgresql.bgwriter')
+    WHERE c IS NOT NULL AND b IS NOT NULL
+    WINDOW series AS (PARTITION BY host_name ORDER BY event_ts, event_id)
+)
+SELECT host_name, window_start, sum(more_c)::BIGINT AS checkpoints,
+       sum(more_b)::BIGINT AS buffers_allocated,
+       buffers_allocated / nullif(sum(micros) / 1e6, 0) AS buffers_per_second,
+       count(*) FILTER (restarted) AS restarts
+FROM steps WHERE more_c IS NOT NULL GROUP BY host_name, window_start
+"""
+
+HOST_CONTAINER_COUNTS = f"""
+WITH readings AS (
+    SELECT *, running < lag(running) OVER series AS is_drop
+    FROM (SELECT *, {_integer("containers.running")} AS running,
+                 {_integer("containers.stopped")} AS stopped
+          FROM {EVENTS} WHERE dataset = 'docker.info')
+    WHERE running IS NOT NULL AND stopped IS NOT NULL
+    WINDOW series AS (PARTITION BY host_name ORDER BY event_ts, event_id)
+)
+SELECT host_name, {_WINDOW}, count(*) AS n_readings, min(running) AS min_running,
+       avg(running) AS avg_running, max(stopped) AS max_stopped,
+       last(running ORDER BY event_ts, event_id) AS last_running,
+       last(stopped ORDER BY event_ts, event_id) AS last_stopped,
+       count(*) FILTER (is_drop) AS n_drops
+FROM readings GROUP BY ALL
+"""
+
 STATEMENT_DIGEST = rf"""
 WITH sightings AS (
     SELECT host_name, {_number("elapsed_ms")} AS elapsed_ms,
@@ -147,6 +181,32 @@ SELECT run_id, job_name, attempts, started_at, IF(last_phase = 'start', NULL, la
 FROM runs
 """
 
+ETL_RUN_RESOURCE_USAGE = f"""
+WITH first_starts AS (
+    SELECT {_text("run.id")} AS run_id, host_name, container_name FROM {EVENTS}
+    WHERE dataset = 'container.log' AND {_text("run.phase")} = 'start'
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY event_ts, event_id) = 1
+), ended AS (
+    SELECT run_id, job_name, outcome, host_name, container_name, started_at, ended_at
+    FROM ({ETL_RUN_OUTCOMES}) JOIN first_starts USING (run_id)
+    WHERE ended_at IS NOT NULL AND container_name IS NOT NULL
+), readings AS (
+    SELECT *, IF(dataset = 'docker.cpu', {_number("total.pct")}, NULL) AS cpu,
+           IF(dataset = 'docker.memory', {_number("usage.total")}, NULL) AS memory
+    FROM {EVENTS}
+)
+SELECT *, (SELECT count(*) - 1 FROM ended other
+           WHERE (other.host_name, other.container_name) = (run.host_name, run.container_name)
+             AND other.started_at <= run.ended_at AND run.started_at <= other.ended_at
+          ) AS overlapping_runs
+FROM (SELECT e.*, count(cpu) AS cpu_readings, avg(cpu) AS avg_cpu, max(cpu) AS max_cpu,
+             count(memory) AS memory_readings, max(memory) AS max_memory_bytes
+      FROM ended e LEFT JOIN readings r
+          ON r.host_name = e.host_name AND r.container_name = e.container_name
+         AND r.event_ts BETWEEN e.started_at AND e.ended_at
+      GROUP BY ALL) run
+"""
+
 TELEMETRY_FIELD_CENSUS = f"""
 WITH RECURSIVE members AS (
     SELECT event_id, event_ts, dataset, []::VARCHAR[] AS path,
