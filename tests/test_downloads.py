@@ -3,6 +3,8 @@
 import io
 import random
 import urllib.error
+from collections import Counter
+from contextlib import nullcontext
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -13,7 +15,7 @@ import pytest
 
 from tests.awkward import parquet_bytes
 from tests.compare import assert_rows, rows_of, run_sql
-from tripstrata.plans.bronze.fetch import fetch_urls, manifest_urls
+from tripstrata.plans.bronze.fetch import fetch_new_objects, fetch_urls, manifest_urls
 from tripstrata.plans.bronze.sql import MANIFEST_FETCH_TO_BRONZE
 from tripstrata.plans.gold.refresh import fetch_to_mart_end_to_end, refresh_all_layers
 from tripstrata.plans.silver.drifting_ingest import QUARANTINED_FILES, ingest_drifting_files
@@ -22,6 +24,7 @@ from tripstrata.sources.datasets import load
 from tripstrata.sources.drifting import decode_bodies, decode_objects
 from tripstrata.sources.objects import ObjectFolder, StorageFailure, StoredObject, object_folder
 from tripstrata.sources.remote import BrokenDownload, LiveHosts, RecordedHosts
+from tripstrata.sources.table import Table
 
 NOON = datetime(2024, 3, 10, 12, 0, 0, 123456)
 NIGHT = datetime(2024, 3, 10, 2, 30)
@@ -188,14 +191,56 @@ def test_live_fetch_stores_bodies_once_and_never_replaces_them(spark, tmp_path):
 
 def test_download_that_ends_early_leaves_no_object(tmp_path, monkeypatch):
     class ShortResponse(io.BytesIO):
-        headers = {"Content-Length": "100"}
+        status, headers = 200, {"Content-Length": "100"}
 
     monkeypatch.setattr("urllib.request.urlopen", lambda url, timeout: ShortResponse(b"only this"))
-    with pytest.raises(BrokenDownload):
-        ObjectFolder(f"file:{tmp_path}").put("key", LiveHosts().body("https://files.example/key"))
+    with pytest.raises(BrokenDownload), LiveHosts().request("https://files.example/key") as answer:
+        ObjectFolder(f"file:{tmp_path}").put("key", answer[1])
     assert list(tmp_path.iterdir()) == []
 
 
+class FlakyHosts:
+    """Notes each request in a file. The transfers of host N break off N times before they work."""
+
+    def __init__(self, journal):
+        self.journal = journal
+        journal.touch()
+
+    def statuses(self, urls):
+        return urls.selectExpr("url", "200 AS http_status")
+
+    def prepare(self, requests):
+        journal = self.journal
+
+        def body(url: str):
+            journal.write_text(f"{journal.read_text()}{url}\n")
+            yield b"content"
+            if journal.read_text().count(url) <= int(url[0]):
+                raise BrokenDownload
+
+        return requests.repartition(1), lambda row: nullcontext((200, body(row["url"])))
+
+
+def test_broken_transfers_are_tried_again_and_then_left_to_the_next_mirror(spark, tmp_path):
+    urls = spark.createDataFrame([("1/a",), ("9/a",), ("9/c",)], ["url"])
+    hosts, bronze = FlakyHosts(tmp_path / "requests"), object_folder(spark, str(tmp_path))
+    listed = spark.createDataFrame([(1, "9/b"), (2, "0/b"), (2, "1/b")], ["run_date", "url"])
+    assert_rows(
+        fetch_urls(urls, hosts, bronze).select("url", "status"),
+        [("1/a", "landed"), ("9/a", "duplicate"), ("9/c", "failed")],
+    )
+    log = Table(spark, str(tmp_path / "log"))
+    outcomes = fetch_new_objects(listed, hosts, bronze, log).select("url", "status")
+    assert_rows(outcomes, [("9/b", "failed"), ("0/b", "landed"), ("1/b", "skipped")])
+
+    requests = hosts.journal.read_text()
+    assert Counter(requests.split()) == {"1/a": 2, "9/c": 3, "9/b": 3, "0/b": 1}
+    assert {row.status for row in fetch_new_objects(listed, hosts, bronze, log).collect()} == {
+        "skipped"
+    }
+    assert hosts.journal.read_text() == requests and log.read().count() == 6
+
+
 @pytest.mark.parametrize(
     ("error", "status"),
     [(urllib.error.HTTPError("", 403, "Forbidden", None, None), 403), (TimeoutError(), None)],

@@ -7,6 +7,7 @@ from tripstrata.functions.times import compact_stamp, date_of
 from tripstrata.operators.parallel import separate_days
 from tripstrata.schemas import TRIP_COLUMNS, TRIP_FIELDS
 from tripstrata.sources.datasets import load
+from tripstrata.sources.folder import Folder
 from tripstrata.sources.landing import read_csv_batches, write_csv_batches
 from tripstrata.sources.warehouse import Warehouse
 
@@ -14,10 +15,17 @@ from tripstrata.sources.warehouse import Warehouse
 def land_daily_batches(trips: DataFrame, landing: str) -> list[str]:
     """Land one batch per `landed_at` date, named after its last arrival; return the new names.
 
-    Pass whole days: a day that has grown since it was landed gets a new name and lands again.
+    Of a day that has batches already, only the trips that arrived in a later second than the last
+    of them land, as a further batch.
     """
+    landed = (name.split("_") for name in Folder(trips.sparkSession, landing).names())
+    last_stamps = {parts[1]: f"{parts[1]}_{parts[2]}" for parts in landed if len(parts) == 3}
+    stamp = compact_stamp("landed_at")
+    by_day = F.str_to_map(F.lit(",".join(map(":".join, last_stamps.items()))))
+    last_stamp = F.try_element_at(by_day, F.substring_index(stamp, "_", 1))
+    fresh = trips.where(stamp > F.coalesce(last_stamp, F.lit(""))) if last_stamps else trips
     name = F.concat(F.lit("trips_"), compact_stamp(F.max("landed_at"))).alias("batch_name")
-    batches = separate_days(trips, date_of("landed_at"), "record_id", name)
+    batches = separate_days(fresh, date_of("landed_at"), "record_id", name)
     return write_csv_batches(batches.select("batch_name", *TRIP_COLUMNS), "batch_name", landing)
 
 

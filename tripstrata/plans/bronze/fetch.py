@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.times import date_of
 from tripstrata.operators.joins import join_lookup
 from tripstrata.sources.datasets import load
 from tripstrata.sources.objects import ObjectFolder, object_folder
-from tripstrata.sources.remote import Hosts, RecordedHosts
+from tripstrata.sources.remote import Hosts, RecordedHosts, download_first, missing_objects
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.warehouse import Warehouse
+from tripstrata.sources.warehouse import AnyTable, Warehouse
 
 KEY_PREFIX = "trips/"
-MAX_NAME_BYTES = 255
+FETCH_LOG = "fetch_log"
 
 
-def listed_urls(manifests: DataFrame) -> DataFrame:
+def listed_urls(manifests: DataFrame, list_id: str = "manifest_id") -> DataFrame:
     """One row per non-blank line of each `url_list`, trimmed, with its `line_no` from 1."""
-    lines = manifests.select("manifest_id", F.posexplode(F.split("url_list", "\n")))
+    lines = manifests.select(list_id, F.posexplode(F.split("url_list", "\n")))
     return lines.select(
-        "manifest_id",
+        list_id,
         (F.col("pos") + 1).alias("line_no"),
         F.btrim("col", F.lit(" \t\r")).alias("url"),
     ).where(F.col("url") != "")
@@ -30,37 +31,66 @@ def fetch_urls(
     """Download each distinct `url` now, under its file name, and return one outcome per URL.
 
     Of the working URLs that share a file name, the smallest is 'landed' and the rest are
-    'duplicate'. A URL is 'failed' if its host refuses it or its name cannot be an object's. Bronze
-    never changes: if other content is already stored under the name, the status is 'conflict'.
-    `n_bytes` and `sha256` describe the stored object, in the row of the URL chosen for it.
+    'duplicate'. A URL is 'failed' if it names no file, its host refuses it, or its transfer keeps
+    breaking off; the next one then takes its place. Bronze never changes: if other content is
+    already stored under the name, the status is 'conflict'. `n_bytes` and `sha256` describe the
+    stored object, in the row of the URL chosen for it.
     """
-    name = F.substring_index(F.substring_index("url", "?", 1), "/", -1)
-    storable = (
-        ~name.isin("", ".", "..") & ~name.contains("\0") & (F.octet_length(name) <= MAX_NAME_BYTES)
-    )
-    answers = hosts.statuses(urls.select("url").distinct()).withColumns(
-        {
-            "object_key": F.concat(F.lit(key_prefix), name),
-            "works": F.coalesce(F.col("http_status").between(200, 299) & storable, F.lit(False)),
-        }
-    )
-    answers = materialize(answers).rows
-    wanted = answers.where("works").groupBy("object_key").agg(F.min("url").alias("url"))
-    downloads = materialize(hosts.download(wanted, bronze).withColumnRenamed("url", "chosen_url"))
-
-    chosen = F.col("url") == F.col("chosen_url")
-    status = (
-        F.when(chosen, F.col("status"))
-        .when(F.col("works") & (F.col("status") != "failed"), "duplicate")
-        .otherwise("failed")
+    works = F.expr("names_file AND http_status BETWEEN 200 AND 299")
+    answered = _with_object_key(hosts.statuses(urls.select("url").distinct()), key_prefix)
+    answers = materialize(answered).rows
+    tries = download_first(answers.where(works).select("url", "object_key"), hosts, bronze, "url")
+    outcomes = join_lookup(answers, tries.drop("object_key", "http_status"), ["url"], "left")
+    status = F.coalesce("status", F.when(works, "duplicate"), F.lit("failed")).alias("status")
+    return outcomes.select("url", "object_key", "http_status", status, "n_bytes", "sha256")
+
+
+def fetch_new_objects(
+    listed: DataFrame,
+    hosts: Hosts,
+    bronze: ObjectFolder,
+    log: AnyTable,
+    key_prefix: str = KEY_PREFIX,
+) -> DataFrame:
+    """Carry out daily runs, given as rows of `run_date` and `url`; log and return their outcomes.
+
+    A run tries the URLs of each missing object in byte order until one has 'landed'. Those before
+    it have 'failed'; those after it and those of stored objects are 'skipped', and those that name
+    no file 'invalid', all without a request.
+
+    Objects don't affect each other, so a backlog of runs takes one pass: each object's URLs are
+    tried in the order in which the runs reach them, and none is asked twice in that pass.
+    """
+    distinct = listed.select("run_date", "url").distinct()
+    runs = materialize(_with_object_key(distinct, key_prefix)).rows
+    # Stored first, so that a task which runs again does not take its own objects for old ones.
+    missing = materialize(missing_objects(runs.where("names_file"), bronze))
+    first_asked = runs.groupBy("url", "object_key").agg(F.min("run_date").alias("asked_on"))
+    queue = join_lookup(first_asked, missing, ["object_key"], "left_semi")
+    tried = download_first(queue, hosts, bronze, "asked_on", "url")
+    tries = materialize(tried.join(first_asked.drop("object_key"), "url"))
+    stored = tries.rows.where("status != 'failed'").select(
+        "object_key", F.struct(F.col("asked_on").alias("run_date"), "url").alias("stored_at")
     )
-    return join_lookup(answers, downloads, ["object_key"], "left").select(
+    answered = join_lookup(runs, tries, ["url", "object_key"], "left")
+    was_tried = F.expr("status IS NOT NULL AND (struct(run_date, url) > stored_at) IS NOT TRUE")
+    status = F.when(was_tried, F.col("status")).when(F.col("names_file"), "skipped")
+    details = ("http_status", "n_bytes", "sha256")
+    outcomes = join_lookup(answered, stored, ["object_key"], "left").select(
+        "run_date",
         "url",
         "object_key",
-        "http_status",
-        status.alias("status"),
-        F.when(chosen, F.col("n_bytes")).alias("n_bytes"),
-        F.when(chosen, F.col("sha256")).alias("sha256"),
+        status.otherwise("invalid").alias("status"),
+        *(F.when(was_tried, F.col(name)).alias(name) for name in details),
+    )
+    log.append(outcomes)
+    return outcomes
+
+
+def _with_object_key(urls: DataFrame, key_prefix: str) -> DataFrame:
+    name = F.substring_index(F.substring_index("url", "?", 1), "/", -1)
+    return urls.withColumns(
+        {"object_key": F.concat(F.lit(key_prefix), name), "names_file": ~name.isin("", ".", "..")}
     )
 
 
@@ -74,3 +104,13 @@ def manifest_fetch_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = object_folder(spark, Warehouse.for_run(spark, "fetch").path("bronze"))
     hosts = RecordedHosts(load(spark, data_dir, "remote_objects"))
     return fetch_urls(manifest_urls(spark, data_dir), hosts, bronze)
+
+
+def daily_fetch_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each day's URL lists in turn, fetching only what bronze lacks, and return the log."""
+    warehouse = Warehouse.for_run(spark, "daily_fetch")
+    bronze, log = object_folder(spark, warehouse.path("bronze")), warehouse.table(FETCH_LOG)
+    lists = load(spark, data_dir, "url_manifests").withColumn("run_date", date_of("issued_at"))
+    hosts = RecordedHosts(load(spark, data_dir, "remote_objects"))
+    fetch_new_objects(listed_urls(lists, "run_date"), hosts, bronze, log)
+    return log.read()

@@ -25,6 +25,28 @@ SELECT url, 'trips/' || name AS object_key, http_status, status,
 FROM judged
 """
 
+DAILY_FETCH_NEW_OBJECTS = f"""
+WITH runs AS (
+    SELECT DISTINCT issued_at::DATE AS run_date, url
+    FROM ({MANIFEST_URLS}) JOIN url_manifests USING (manifest_id)
+), answers AS (
+    SELECT *, coalesce(body_bytes, ''::BLOB) AS body, http_status BETWEEN 200 AND 299 AS works,
+           string_split(split_part(url, '?', 1), '/')[-1] AS name
+    FROM runs LEFT JOIN remote_objects USING (url)
+), judged AS (
+    SELECT *, CASE WHEN name IN ('', '.', '..') THEN 'invalid'
+                   WHEN bool_or(works) OVER earlier THEN 'skipped'
+                   WHEN works THEN 'landed' ELSE 'failed' END AS status
+    FROM answers WINDOW earlier AS (PARTITION BY name ORDER BY run_date, url
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT run_date, url, 'trips/' || name AS object_key, status,
+       CASE WHEN status IN ('landed', 'failed') THEN http_status END AS http_status,
+       CASE WHEN status = 'landed' THEN octet_length(body) END AS n_bytes,
+       CASE WHEN status = 'landed' THEN sha256(body) END AS sha256
+FROM judged
+"""
+
 LAND_CSV_BATCHES = """
 SELECT 'trips_' || strftime(max(landed_at) OVER (PARTITION BY landed_at::DATE), '%Y%m%d_%H%M%S')
            AS batch_name,

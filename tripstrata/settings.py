@@ -23,10 +23,14 @@ class ObjectStoreSettings:
     access_key: str | None = field(default=None, repr=False)
     secret_key: str | None = field(default=None, repr=False)
     path_style: bool = True
+    region: str | None = None
+    timeout_seconds: float = 30
 
     def spark_conf(self) -> dict[str, str]:
         options = {
             "endpoint": self.endpoint,
+            "endpoint.region": self.region,
+            "connection.timeout": round(1000 * self.timeout_seconds),
             "access.key": self.access_key,
             "secret.key": self.secret_key,
             "path.style.access": str(self.path_style).lower(),

@@ -22,6 +22,8 @@ from tripstrata.sources.folder import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 4 * 1024**2
+FILE_NAME_BYTES = 255
+TIMEOUT_OPTION = "fs.s3a.connection.timeout"
 S3_OPTIONS = {
     "endpoint_override": "fs.s3a.endpoint",
     "region": "fs.s3a.endpoint.region",
@@ -69,16 +71,20 @@ class ObjectFolder:
     """A folder of objects that never change once they are stored."""
 
     location: str
-    s3_options: dict[str, str] = field(default_factory=dict, repr=False)
+    s3_options: dict[str, str | float] = field(default_factory=dict, repr=False)
+
+    def exists(self, key: str) -> bool:
+        files, root = self._storage
+        return files.get_file_info(f"{root}/{_path_of(key)}").is_file
 
     def open(self, key: str) -> StoredObject:
         files, root = self._storage
-        return StoredObject(files.open_input_file(f"{root}/{key}"))
+        return StoredObject(files.open_input_file(f"{root}/{_path_of(key)}"))
 
     def put(self, key: str, chunks: Iterable[bytes]) -> Fingerprint:
         """Store an object whole or not at all. Storing the same bytes again changes nothing."""
         files, root = self._storage
-        target = f"{root}/{key}"
+        target = f"{root}/{_path_of(key)}"
         draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
         files.create_dir(posixpath.dirname(target))
         try:
@@ -110,6 +116,10 @@ def object_folder(spark: SparkSession, location: str) -> ObjectFolder:
     """The folder that Spark itself would use for `location`, with the same credentials."""
     conf = spark._jsc.hadoopConfiguration()
     options = {option: conf.get(key) for option, key in S3_OPTIONS.items() if conf.get(key)}
+    if conf.get(TIMEOUT_OPTION):
+        unit = spark._jvm.java.util.concurrent.TimeUnit.MILLISECONDS
+        seconds = conf.getTimeDuration(TIMEOUT_OPTION, 0, unit) / 1000
+        options |= {"connect_timeout": seconds, "request_timeout": seconds}
     return ObjectFolder(Folder(spark, location).location, options)
 
 
@@ -118,6 +128,15 @@ def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
         yield chunk
 
 
+def _path_of(key: str) -> str:
+    """Where an object lies. A name that no file system can hold gives way to its digest and end."""
+    folder, name = posixpath.split(key)
+    if len(name.encode()) <= FILE_NAME_BYTES and "\0" not in name:
+        return key
+    digest, end = hashlib.sha256(name.encode()).hexdigest(), name[-40:].replace("\0", "")
+    return posixpath.join(folder, f"{digest}~{end}")
+
+
 def _fingerprint(chunks: Iterable[bytes], copy_to: BinaryIO | None = None) -> Fingerprint:
     digest, n_bytes = hashlib.sha256(), 0
     for chunk in chunks:

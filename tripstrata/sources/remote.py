@@ -1,23 +1,25 @@
 """Remote hosts that files are downloaded from, live or as a table of recorded answers.
 
-Both kinds work in two steps, `statuses` and `download`, so that of several mirrors only one is
-transferred. Bodies go from the host to the object folder inside tasks.
+Both kinds give the `statuses` of URLs, and `prepare` rows with a `url` for a `Transport` that
+tasks call to get a body. Bodies go from the host to the object folder inside tasks.
 """
 
 import http.client
 import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripstrata.operators.joins import join_lookup
-from tripstrata.operators.parallel import spread
+from tripstrata.session import shuffle_partitions
 from tripstrata.sources.objects import ObjectConflict, ObjectFolder, chunks_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,11 +30,19 @@ DOWNLOADS = pa.schema(
         "url": pa.string(),
         "object_key": pa.string(),
         "status": pa.string(),
+        "http_status": pa.int32(),
         "n_bytes": pa.int64(),
         "sha256": pa.string(),
     }
 )
 TRANSFER_ERRORS = (OSError, ValueError, http.client.HTTPException)
+ATTEMPTS = 3
+RETRY_SECONDS = 1
+ROWS_PER_BATCH = 1000
+
+# The status and the body that a host answers with; without an answer the status is None.
+Answer = tuple[int | None, Iterable[bytes]]
+Transport = Callable[[dict], AbstractContextManager[Answer]]
 
 
 class BrokenDownload(Exception):
@@ -48,10 +58,12 @@ class RecordedHosts:
     def statuses(self, urls: DataFrame) -> DataFrame:
         return urls.join(self.responses.select("url", "http_status"), "url", "left")
 
-    def download(self, wanted: DataFrame, folder: ObjectFolder) -> DataFrame:
-        recorded = spread(self.responses.select("url", "body_bytes"), "url")
-        bodies = join_lookup(recorded, wanted, ["url"])
-        return _store(bodies, folder, lambda row: [row["body_bytes"] or b""])
+    def prepare(self, requests: DataFrame) -> tuple[DataFrame, Transport]:
+        answered = requests.join(self.responses, "url", "left")
+        return (
+            answered.repartition(shuffle_partitions(requests.sparkSession), "object_key"),
+            lambda row: nullcontext((row["http_status"], [row["body_bytes"] or b""])),
+        )
 
 
 @dataclass(frozen=True)
@@ -64,69 +76,115 @@ class LiveHosts:
 
     def statuses(self, urls: DataFrame) -> DataFrame:
         """Each `url` with its `http_status`, which is null if no host answered."""
-        return _map_rows(
-            urls.repartition(self.parallel_requests, "url"),
-            lambda row: {"url": row["url"], "http_status": self.status(row["url"])},
-            STATUSES,
-        )
 
-    def download(self, wanted: DataFrame, folder: ObjectFolder) -> DataFrame:
-        """Stream each `url` to its `object_key`, with the outcome in `status`."""
-        requests = wanted.repartition(self.parallel_requests, "url")
-        return _store(requests, folder, lambda row: self.body(row["url"]))
+        def ask(rows: Iterator[dict]) -> Iterator[dict]:
+            return (row | {"http_status": self.status(row["url"])} for row in rows)
+
+        return _map_rows(urls.repartition(self.parallel_requests, "url"), ask, STATUSES)
+
+    def prepare(self, requests: DataFrame) -> tuple[DataFrame, Transport]:
+        by_object = requests.repartition(self.parallel_requests, "object_key")
+        return by_object, lambda row: self.request(row["url"])
 
     def status(self, url: str) -> int | None:
+        """Ask without a body. Some hosts refuse only that, so a refusal is checked with a GET."""
+        for method in ("HEAD", "GET"):
+            with self.request(url, method) as (status, _):
+                if status is None or is_success(status):
+                    break
+        return status
+
+    @contextmanager
+    def request(self, url: str, method: str = "GET") -> Iterator[Answer]:
         try:
-            with self._open(url) as response:
-                return response.status or http.client.OK.value
+            if url.partition(":")[0].lower() not in self.schemes:
+                raise ValueError(f"scheme not allowed: {url}")
+            asked = urllib.request.Request(url, method=method)
+            response = urllib.request.urlopen(asked, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as refusal:
-            return refusal.code
+            yield refusal.code, []
         except TRANSFER_ERRORS:
-            return None
-
-    def body(self, url: str) -> Iterator[bytes]:
-        received = 0
-        try:
-            with self._open(url) as response:
-                for chunk in chunks_of(response):
-                    received += len(chunk)
-                    yield chunk
-                announced = int(response.headers.get("Content-Length", received))
-        except TRANSFER_ERRORS as error:
-            raise BrokenDownload(url) from error
-        if received != announced:
-            raise BrokenDownload(url)
-
-    def _open(self, url: str):
-        if url.partition(":")[0].lower() not in self.schemes:
-            raise ValueError(f"scheme not allowed: {url}")
-        return urllib.request.urlopen(url, timeout=self.timeout_seconds)
+            yield None, []
+        else:
+            with response:
+                yield response.status or http.client.OK.value, _whole_body(response)
 
 
 Hosts = RecordedHosts | LiveHosts
 
 
-def _store(
-    wanted: DataFrame, folder: ObjectFolder, body_of: Callable[[dict], Iterable[bytes]]
-) -> DataFrame:
-    """Errors of the folder itself are not caught: they fail the task, and Spark runs it again."""
-
-    def store(row: dict) -> dict:
-        outcome = {"url": row["url"], "object_key": row["object_key"]}
-        try:
-            fingerprint = folder.put(row["object_key"], body_of(row))
-        except BrokenDownload:
-            return outcome | {"status": "failed"}
-        except ObjectConflict as conflict:
-            return outcome | {"status": "conflict"} | conflict.stored._asdict()
-        return outcome | {"status": "landed"} | fingerprint._asdict()
+def is_success(status: int | None) -> bool:
+    return status is not None and 200 <= status <= 299
 
-    return _map_rows(wanted, store, DOWNLOADS)
 
-
-def _map_rows(rows: DataFrame, function: Callable[[dict], dict], schema: pa.Schema) -> DataFrame:
+def download_first(
+    mirrors: DataFrame, hosts: Hosts, folder: ObjectFolder, *order: str
+) -> DataFrame:
+    """Try the `url`s of each `object_key` in `order` until one delivers; return a row per try.
+
+    Its `status` is 'landed', 'failed', or 'conflict' if other content is stored under the key.
+    Errors of the folder itself are not caught: they fail the task, and Spark runs it again.
+    """
+    requests, transport = hosts.prepare(mirrors)
+
+    def try_in_order(rows: Iterator[dict]) -> Iterator[dict]:
+        stored_key = None
+        for row in rows:
+            if row["object_key"] != stored_key:
+                outcome = _download(row, transport, folder)
+                stored_key = None if outcome["status"] == "failed" else row["object_key"]
+                yield {"url": row["url"], "object_key": row["object_key"]} | outcome
+
+    return _map_rows(requests.sortWithinPartitions("object_key", *order), try_in_order, DOWNLOADS)
+
+
+def missing_objects(keys: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """The distinct values of `object_key` under which the folder holds nothing."""
+
+    def look_up(rows: Iterator[dict]) -> Iterator[dict]:
+        return (row for row in rows if not folder.exists(row["object_key"]))
+
+    tasks = shuffle_partitions(keys.sparkSession)
+    distinct = keys.select("object_key").distinct().repartition(tasks, "object_key")
+    return _map_rows(distinct, look_up, pa.schema({"object_key": pa.string()}))
+
+
+def _download(row: dict, transport: Transport, folder: ObjectFolder) -> dict:
+    """A transfer that breaks off is begun again; a refusal is final."""
+    for attempt in range(ATTEMPTS):
+        time.sleep(attempt * RETRY_SECONDS)
+        with transport(row) as (status, body):
+            answer = {"http_status": status}
+            if not is_success(status):
+                break
+            try:
+                return answer | {"status": "landed"} | folder.put(row["object_key"], body)._asdict()
+            except ObjectConflict as conflict:
+                return answer | {"status": "conflict"} | conflict.stored._asdict()
+            except BrokenDownload:
+                continue
+    return answer | {"status": "failed"}
+
+
+def _whole_body(response) -> Iterator[bytes]:
+    received = 0
+    try:
+        for chunk in chunks_of(response):
+            received += len(chunk)
+            yield chunk
+        announced = int(response.headers.get("Content-Length", received))
+    except TRANSFER_ERRORS as error:
+        raise BrokenDownload(f"broke off after {received} bytes") from error
+    if received != announced:
+        raise BrokenDownload(f"got {received} of {announced} bytes")
+
+
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(function, batch.to_pylist())), schema)
+        results = function(row for batch in batches for row in batch.to_pylist())
+        for some in batched(results, ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
 
     return rows.mapInArrow(apply, from_arrow_schema(schema))
