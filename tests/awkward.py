@@ -186,6 +186,7 @@ class Awkward(random.Random):
             ("https://a.example/moved.parquet", 300, body),
             ("https://a.example/folder/", 200, body),
             ("https://a.example/..", 200, body),
+            ("https://a.example/" + "é" * 200 + ".parquet", 200, body),
             ("https://a.example/unlisted.parquet", 200, body),
         ]
         return [dict(zip(DATASETS["remote_objects"], answer)) for answer in answers]
@@ -193,8 +194,9 @@ class Awkward(random.Random):
     def url_manifests(self) -> list[dict]:
         urls = [answer["url"] for answer in self.remote_objects()[:-1]]
         lists = [None, "", "\n \t\r\n", "\n".join(urls), " \r\n\t".join([*urls, "# a remark", "?"])]
+        lists += ["\n".join(self.sample(urls, 4)) for _ in range(8)]
         return [
-            {"manifest_id": number, "issued_at": MIDNIGHT, "url_list": text}
+            {"manifest_id": number, "issued_at": self.choice(LANDINGS), "url_list": text}
             for number, text in enumerate(lists)
         ]
 
@@ -228,6 +230,11 @@ class Awkward(random.Random):
                 "transactions": {"commit": counter(), "rollback": 0},
                 "blocks": {"hit": self.choice([0, 0, counter()]), "read": 0},
             },
+            "postgresql.bgwriter": {
+                "checkpoints": {"scheduled": counter()},
+                "buffers": {"allocated": counter()},
+            },
+            "docker.info": {"containers": {"running": counter(), "stopped": counter()}},
             "postgresql.activity": {
                 "state": self.choice(["active", "active", "idle"]),
                 "query": self.choice(statements),
@@ -244,13 +251,14 @@ class Awkward(random.Random):
         datasets = [
             *["docker.cpu", "docker.healthcheck", "container.log"] * 2,
             *("docker.memory", "docker.network", "docker.diskio", "docker.container", None),
-            *("postgresql.database", "postgresql.activity"),
+            *("postgresql.database", "postgresql.activity", "postgresql.bgwriter", "docker.info"),
         ]
         events = []
         for event_id in self.sample(range(10**6), 2500):
             dataset = self.choice(datasets)
             text = json.dumps(self.payload(dataset))
             broken = [None, "", text[:-1], text + " x", text * 2, text + "]", "[1]", "null", "{}"]
+            broken += [text + ",0", text + ',{"end_of_text":0}']
             time = MIDNIGHT + timedelta(seconds=10 * self.randrange(-70, 70))
             time += self.choice([timedelta(0)] * 12 + [MICROSECOND, -timedelta(hours=1)])
             image = {"name": self.maybe(self.choice(["postgres:15", "x/postgres-y", "Postgres"]))}

@@ -117,7 +117,6 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch) -> None:
-    """Makes small inputs take the paths of large ones: salted joins and merges by file."""
+    """Makes small inputs take the plans of large ones: salted joins without broadcasts."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr("tripstrata.operators.joins.ROWS_PER_SALT", 5)
-    monkeypatch.setattr("tripstrata.sources.merge.SMALL_TABLE_BYTES", 0)

@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 from tripstrata import cli
 from tripstrata.jobs import JOBS
+from tripstrata.plans.gold.daily import KEYED_GOLD
 from tripstrata.plans.gold.sql import DAILY_TRIP_STATS
 from tripstrata.settings import Settings, SettingsError
 from tripstrata.sources import scratch
 from tripstrata.sources.database import Database
 from tripstrata.sources.datasets import dataset_path
+from tripstrata.streaming.sql import STREAM_TRIP_DEDUP, STREAM_TRIPS_TO_SERVING
 
 EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
 SECRETS = ["OBJECT_STORE_ACCESS_KEY", "OBJECT_STORE_SECRET_KEY", "DATABASE_PASSWORD"]
@@ -60,6 +62,8 @@ def test_example_settings_take_secrets_from_the_environment(monkeypatch):
     conf = settings.spark_conf()
     assert conf["spark.hadoop.fs.s3a.secret.key"] == "made-up OBJECT_STORE_SECRET_KEY"
     assert conf["spark.tripstrata.database.user"] == "loader"
+    assert conf["spark.hadoop.fs.s3a.endpoint.region"] == "us-east-1"
+    assert conf["spark.hadoop.fs.s3a.connection.timeout"] == "30000"
     assert "made-up" not in repr(settings)
 
 
@@ -119,10 +123,34 @@ def test_fetch_and_refresh(command, tiny_dir, tmp_path):
     (tmp_path / "urls.txt").write_text(f"{url}\n\n{url}.absent\n")
     arguments = (tmp_path / "urls.txt", tmp_path / "bronze", "--allow-files")
     assert f"{url}.absent" in command("fetch", *arguments)
-    command("refresh", *arguments)
+    assert "|skipped|" in command("fetch", *arguments, "--new-only")
+    command("refresh", *arguments, "--publish")
+    assert command("reconcile", tmp_path / "bronze").endswith("\n0 days behind\n")
     assert command("show", "silver_trips").endswith("\n2400 rows\n")
 
 
+def test_serving_and_crawling(spark, command, settings_file, tiny_dir, tmp_path):
+    trips, changes = (dataset_path(str(tmp_path / "in"), n) for n in ("raw_trips", "trip_changes"))
+    for folder in (trips, changes):
+        spark.read.parquet(f"{tiny_dir}/{Path(folder).name}").write.parquet(folder)
+    command("serve", trips, changes, tmp_path / "checkpoint")
+    served = Database(spark, Settings.from_file(settings_file).database).read(KEYED_GOLD)
+    assert_matches_sql(served.drop("updated_at"), STREAM_TRIPS_TO_SERVING, tiny_dir)
+    command("delete", "silver_trips", "record_id % 2 = 0")
+    namespace = Settings.from_file(settings_file).namespace
+    assert spark.table(f"{namespace}.silver_trips").where("record_id % 2 = 0").isEmpty()
+    crawled = command("crawl", tmp_path / "in")
+    assert all(f"|{name}" in crawled for name in ("trip_changes", "silver_trips", KEYED_GOLD))
+
+
+def test_cleaning_path(command, tiny_dir):
+    trips, zones = (dataset_path(tiny_dir, name) for name in ("raw_trips", "taxi_zones"))
+    assert "|repeats_removed|" in command("clean", trips, zones)
+    command("ingest", trips, "--deduplicate")
+    distinct = len(run_sql(STREAM_TRIP_DEDUP, tiny_dir))
+    assert command("show", "silver_trips").endswith(f"\n{distinct} rows\n")
+
+
 def test_streams_of_the_agents_own_documents(command, tmp_path):
     document = {
         "@metadata": {"beat": "metricbeat", "version": "8"},

@@ -14,7 +14,7 @@ from tripstrata.plans.silver.cleaning import publish_valid_trips
 from tripstrata.plans.silver.csv_ingest import QUARANTINED_LINES, ingest_csv
 from tripstrata.plans.silver.ingest import BY_MONTH, SILVER, enrich_trips, ingest_parquet
 from tripstrata.plans.silver.sql import SILVER_VALIDATE_QUARANTINE
-from tripstrata.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
+from tripstrata.schemas import DATASETS, DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_FIELDS, ddl
 from tripstrata.sources.datasets import load
 from tripstrata.sources.landing import (
     UnreadableSource,
@@ -77,6 +77,22 @@ def test_ingest_reads_subfolders_and_replaces_rows_and_schema(spark, warehouse,
     assert "|-- trip_date: date" in capsys.readouterr().out
 
 
+def test_ingest_keeps_the_columns_of_every_file_and_reports_its_rows(warehouse, tmp_path, caplog):
+    new_year = datetime(2024, 1, 1)
+    land(tmp_path / "in", "a.parquet", [new_year], passenger_count=[1])
+    land(tmp_path / "in", "b.parquet", [new_year] * 2, passenger_count=[2] * 2, tip=[9.5] * 2)
+    with caplog.at_level(logging.INFO, "tripstrata"):
+        silver = ingest_parquet(str(tmp_path / "in"), warehouse, deduplicate=True)
+    assert_rows(silver.select("passenger_count", "tip"), [(1, None), (2, 9.5)])
+    assert "holds 2 rows" in caplog.text
+
+    land(tmp_path / "in", "été [2]/c.parquet", ["2024-03-10 02:30:00"], Passenger_Count=[0.5])
+    assert_rows(
+        ingest_parquet(str(tmp_path / "in"), warehouse).select("pickup_time", "passenger_count"),
+        [(new_year, 1.0), *[(new_year, 2.0)] * 2, (datetime(2024, 3, 10, 2, 30), 0.5)],
+    )
+
+
 @pytest.mark.parametrize("source", ["missing", "empty", "junk", "partly junk"])
 def test_unreadable_source_is_reported_and_leaves_silver(warehouse, tmp_path, source):
     land(tmp_path / "partly junk", "a.parquet", [datetime(2024, 1, 1)])
@@ -90,12 +106,17 @@ def test_unreadable_source_is_reported_and_leaves_silver(warehouse, tmp_path, so
     assert warehouse.read(SILVER).count() == 1
 
 
-def test_catalog_name_follows_row_level_changes(spark, warehouse):
+def test_catalog_name_follows_row_level_changes(spark, warehouse, monkeypatch):
     rows = spark.range(6).withColumn("half", F.expr("IF(id < 3, 'a,{b}', 'c')"))
     warehouse.replace("numbers", rows, ["half"])
     warehouse.table("numbers").delete("id = 5")
     warehouse.table("numbers").append(rows.where("id = 0"))
-    assert sorted(row.id for row in warehouse.read("numbers").collect()) == [0, 0, 1, 2, 3, 4]
+    by_name = spark.table(f"{warehouse.namespace}.numbers")
+    assert sorted(row.id for row in by_name.collect()) == [0, 0, 1, 2, 3, 4]
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda sql: statements.append(sql) or run(sql))
+    warehouse.read("numbers")
+    assert [statement.split()[0] for statement in statements] == ["DESCRIBE"]
 
 
 def test_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
@@ -162,6 +183,16 @@ def test_batches_have_headers_and_land_only_once(spark, awkward_dir, tmp_path):
     assert sorted(tmp_path.rglob("*.csv")) == files
 
 
+def test_day_that_has_grown_lands_only_its_new_trips(spark, tmp_path):
+    trips = spark.createDataFrame(
+        [{"record_id": hour, "landed_at": datetime(2024, 1, 1, hour)} for hour in (6, 7, 20)],
+        ddl(DATASETS["raw_trips"]),
+    )
+    assert land_daily_batches(trips.limit(2), str(tmp_path)) == ["trips_20240101_070000"]
+    assert land_daily_batches(trips, str(tmp_path)) == ["trips_20240101_200000"]
+    assert read_raw(spark, str(tmp_path), "csv", TRIP_FIELDS).count() == 3
+
+
 def test_rejected_trips_are_kept_whole_and_counted(spark, awkward_dir, warehouse):
     trips, zones = load(spark, awkward_dir, "raw_trips"), load(spark, awkward_dir, "taxi_zones")
     quarantine = warehouse.table("quarantine")

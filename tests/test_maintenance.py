@@ -67,7 +67,17 @@ def test_late_samples_join_their_summary_and_a_second_run_changes_nothing(
         retention.downsample(store, "2024-03-15")
     retention.downsample(store, "2024-03-15")
     assert store.version().number == 4
-    contents = store.read().drop("day", "last_ts")
+    contents = store.read().drop("day", "sample_times")
+    assert_matches_sql(contents, METRIC_DOWNSAMPLE_RETENTION, awkward_dir)
+
+
+def test_samples_count_once_when_a_grown_input_is_stored_again(spark, awkward_dir, warehouse):
+    scraped = load(spark, awkward_dir, "scrape_samples")
+    store = warehouse.table("store", retention.STORE_LAYOUT)
+    for delivery in ("second(ts) >= 30", "true", "true"):
+        retention.store_samples(store, scraped.where(delivery))
+        retention.downsample(store, "2024-03-15")
+    contents = store.read().drop("day", "sample_times")
     assert_matches_sql(contents, METRIC_DOWNSAMPLE_RETENTION, awkward_dir)
 
 

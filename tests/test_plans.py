@@ -32,6 +32,8 @@ BUDGETS = {
     "container_io_totals": (1, 3),
     "counter_rates": (1, 3),
     "database_load_stats": (1, 3),
+    "database_writer_stats": (1, 3),
+    "host_container_counts": (1, 3),
     "statement_digest": (1, 3),
     "error_logs_with_cpu": (2, 3),
     "peak_concurrent_trips": (1, 4),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tripstrata.sources.compaction import compact
-from tripstrata.sources.merge import merge, unseen
+from tripstrata.sources.merge import fold, merge, unseen
 from tripstrata.sources.table import Table
 from tripstrata.sources.versions import Mark, NotStored, Version, VersionLog
 
@@ -133,16 +133,27 @@ def test_exactly_one_writer_gets_each_version_number(spark, tmp_path):
             assert sum(pool.map(VersionLog.publish, logs, rivals)) == 1
 
 
-def test_rewrite_starts_over_after_a_rival_rewrite_but_not_after_an_append(spark, table, frame):
+def test_rewrite_starts_over_after_any_rival_commit(spark, table, frame):
     rival = Table(spark, table.location)
     interruptions = [lambda: rival.append(frame((9, "a", 9))), lambda: rival.delete("id = 2")]
 
     def doubled(rows):
-        interruptions.pop()()
+        if interruptions:
+            interruptions.pop()()
         return rows.withColumn("amount", F.col("amount") * 2)
 
     table.rewrite("double", "part = 'a'", doubled)
-    assert_rows(table.read(), [(1, "a", 20), *ROWS[2:], (9, "a", 9)])
+    assert_rows(table.read(), [(1, "a", 20), *ROWS[2:], (9, "a", 18)])
+
+
+def test_fold_leaves_the_files_of_other_keys_however_small_the_table(table, frame):
+    def added(rows):
+        return rows.groupBy("id", "part").agg(F.sum("amount").alias("amount"))
+
+    before = set(table.read().inputFiles())
+    fold(table, frame((1, "a", 5)), ["id", "part"], added)
+    assert_rows(table.read(), [(1, "a", 15), *ROWS[1:]])
+    assert len(before & set(table.read().inputFiles())) == 2
 
 
 def test_readers_see_whole_commits_and_no_update_is_lost(spark, tmp_path):

@@ -2,16 +2,21 @@
 
 import inspect
 import logging
+from datetime import UTC, datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tripstrata.jobs import JOBS
-from tripstrata.plans.bronze.fetch import fetch_urls, listed_urls
+from tripstrata.plans.bronze.fetch import FETCH_LOG, fetch_new_objects, fetch_urls, listed_urls
+from tripstrata.plans.catalog.crawl import ASSET_COLUMNS, crawl_stores
 from tripstrata.plans.gold import daily
+from tripstrata.plans.gold.clean import clean_and_publish
 from tripstrata.plans.gold.refresh import refresh_all_layers
 from tripstrata.plans.quality.layers import reconcile_layers
-from tripstrata.plans.silver.changes import merge_changes
+from tripstrata.plans.silver.changes import row_changes
 from tripstrata.plans.silver.csv_ingest import ingest_csv
 from tripstrata.plans.silver.ingest import BY_MONTH, SILVER, enrich_trips, ingest_parquet
 from tripstrata.plans.silver.layout import backfill_month
@@ -20,15 +25,22 @@ from tripstrata.settings import Settings, SettingsError
 from tripstrata.sources import compaction
 from tripstrata.sources.agents import parse_agent_lines
 from tripstrata.sources.database import Database
-from tripstrata.sources.landing import UnreadableSource, read_lines, read_raw, stream_raw
+from tripstrata.sources.landing import (
+    DELIVERY_BYTES,
+    UnreadableSource,
+    read_lines,
+    read_raw,
+    stream_raw,
+)
 from tripstrata.sources.objects import object_folder
 from tripstrata.sources.remote import LiveHosts
 from tripstrata.sources.scratch import materialize
 from tripstrata.sources.table import Table
 from tripstrata.sources.versions import NotStored
-from tripstrata.sources.warehouse import open_versioned_warehouse, open_warehouse
+from tripstrata.sources.warehouse import AnyTable, open_versioned_warehouse, open_warehouse
 from tripstrata.streaming import alerts, correlation, sessions, telemetry, trips
 from tripstrata.streaming.delivery import run_available, run_every
+from tripstrata.streaming.serving import serve_continuously
 
 log = logging.getLogger(__name__)
 
@@ -62,10 +74,20 @@ class Commands:
         self._spark = spark
         self._settings = settings
 
-    def fetch(self, url_lists: str, bronze: str, *, allow_files: bool = False) -> None:
-        """Download the URLs in the text files under URL_LISTS into the folder BRONZE."""
-        folder = object_folder(self._spark, bronze)
-        outcomes = fetch_urls(self._urls(url_lists), _hosts(allow_files), folder)
+    def fetch(
+        self, url_lists: str, bronze: str, *, new_only: bool = False, allow_files: bool = False
+    ) -> None:
+        """Download the URLs in the text files under URL_LISTS into the folder BRONZE.
+
+        With --new-only, no request is sent for a stored object, and the outcomes are logged.
+        """
+        urls, folder = self._urls(url_lists), object_folder(self._spark, bronze)
+        if new_only:
+            today = urls.selectExpr(f"DATE '{datetime.now(UTC).date()}' AS run_date", "url")
+            fetch_log = open_warehouse(self._spark, self._settings).table(FETCH_LOG)
+            outcomes = fetch_new_objects(today, _hosts(allow_files), folder, fetch_log)
+        else:
+            outcomes = fetch_urls(urls, _hosts(allow_files), folder)
         outcomes.groupBy("status").count().orderBy("status").show()
         outcomes.where("status IN ('failed', 'conflict')").drop("sha256").show(truncate=False)
 
@@ -75,16 +97,19 @@ class Commands:
         *,
         file_format: FileFormat = "parquet",
         by_month: bool = False,
+        deduplicate: bool = False,
         skip_unreadable: bool = False,
     ) -> None:
         """Replace silver with the trips in all files under LANDING."""
         warehouse = open_warehouse(self._spark, self._settings)
         partition_by = BY_MONTH if by_month else ()
+        if deduplicate and file_format == "csv":
+            raise UsageError("CSV files are deduplicated by 'stream distinct-trips'")
         try:
             if file_format == "csv":
                 ingest_csv(read_lines(self._spark, landing), warehouse, partition_by)
             else:
-                ingest_parquet(landing, warehouse, partition_by)
+                ingest_parquet(landing, warehouse, partition_by, deduplicate)
         except UnreadableSource as problem:
             if not skip_unreadable:
                 raise
@@ -99,6 +124,18 @@ class Commands:
         else:
             daily.publish_daily_stats(days, database, table or daily.GOLD)
 
+    def clean(self, landing: str, zones: str) -> None:
+        """Validate and deduplicate LANDING into silver, by the lookup ZONES, and serve its days."""
+        warehouse = open_warehouse(self._spark, self._settings)
+        raw_trips, lookup = (read_raw(self._spark, location) for location in (landing, zones))
+        daily.first_days(clean_and_publish(raw_trips, lookup, warehouse, self._database())).show()
+
+    def crawl(self, landing: str) -> None:
+        """Catalog the columns of all assets in LANDING, the warehouse and the database."""
+        warehouse = open_warehouse(self._spark, self._settings)
+        found = crawl_stores(landing, warehouse, self._database(), warehouse.table(ASSET_COLUMNS))
+        found.groupBy("service", "asset_name", "n_rows").count().show(1000, truncate=False)
+
     def reconcile(self, landing: str, *, table: str = daily.GOLD) -> None:
         """Count each day in LANDING, silver and the serving table; show where gold is behind."""
         silver = open_warehouse(self._spark, self._settings).read(SILVER)
@@ -108,12 +145,17 @@ class Commands:
             daily.first_days(behind.rows).show()
             print(behind.row_count, "days behind")
 
-    def refresh(self, url_lists: str, bronze: str, *, allow_files: bool = False) -> None:
+    def refresh(
+        self, url_lists: str, bronze: str, *, publish: bool = False, allow_files: bool = False
+    ) -> None:
         """Fetch the listed files into BRONZE, then replace silver and gold from them."""
         warehouse = open_warehouse(self._spark, self._settings)
         folder = object_folder(self._spark, bronze)
         gold = refresh_all_layers(self._urls(url_lists), _hosts(allow_files), folder, warehouse)
-        daily.first_days(gold).show()
+        if publish:
+            daily.publish_daily_stats(gold, self._database())
+        else:
+            daily.first_days(gold).show()
 
     def stream(
         self,
@@ -123,46 +165,72 @@ class Commands:
         *,
         file_format: Literal["parquet", "json", "csv"] = "parquet",
         every: str = "",
+        delivery_mb: int = DELIVERY_BYTES >> 20,
+        publish: bool = False,
     ) -> None:
-        """Process the new files under LANDING once, or with --every '1 minute' until stopped."""
+        """Process the new files under LANDING once, or with --every '1 minute' until stopped.
+
+        With --publish, daily-stats also keeps the keyed serving table current.
+        """
+        if publish and name != "daily-stats":
+            raise UsageError("only daily-stats can publish")
         dataset, job = STREAMS[name]
-        warehouse = open_versioned_warehouse(self._spark, self._settings)
-        writer = job(self._stream_of(dataset, landing, file_format), warehouse)
-        if every:
-            run_every(writer, checkpoint, every)
-        else:
-            run_available(writer, checkpoint)
+        opener = open_warehouse if name == "corrections" else open_versioned_warehouse
+        stream = self._stream_of(dataset, landing, file_format, delivery_mb)
+        serving = {"database": self._database()} if publish else {}
+        _run(job(stream, opener(self._spark, self._settings), **serving), checkpoint, every)
+
+    def serve(
+        self,
+        landing: str,
+        changes: str,
+        checkpoint: str,
+        *,
+        every: str = "",
+        delivery_mb: int = DELIVERY_BYTES >> 20,
+    ) -> None:
+        """Stream the trips under LANDING and the corrections under CHANGES to the serving table."""
+        writer = serve_continuously(
+            self._stream_of("raw_trips", landing, "parquet", delivery_mb),
+            self._stream_of("trip_changes", changes, "parquet", delivery_mb),
+            open_warehouse(self._spark, self._settings),
+            self._database(),
+        )
+        _run(writer, checkpoint, every)
 
     def append(self, landing: str) -> None:
         """Add the trips in the Parquet files under LANDING to silver."""
-        silver = open_warehouse(self._spark, self._settings).table(SILVER)
+        silver = open_warehouse(self._spark, self._settings).overlay(SILVER)
         silver.append(enrich_trips(read_raw(self._spark, landing)))
 
     def correct(self, changes: str) -> None:
-        """Merge the corrections in the Parquet files under CHANGES into silver."""
-        merge_changes(self._versioned(SILVER), read_raw(self._spark, changes))
+        """Merge the corrections under CHANGES into silver, unless it has had newer ones."""
+        silver = open_warehouse(self._spark, self._settings).overlay(SILVER)
+        silver.record(row_changes(read_raw(self._spark, changes)))
+        silver.fold()
 
     def backfill(self, landing: str, year: int, month: int) -> None:
         """Rebuild one month of a silver table that is partitioned by month, without repeats."""
-        backfill_month(self._versioned(SILVER), read_raw(self._spark, landing), year, month)
+        backfill_month(self._folded(SILVER), read_raw(self._spark, landing), year, month)
 
     def update(self, table: str, where: str, *assignments: str) -> None:
         """Apply ASSIGNMENTS, each COLUMN=EXPRESSION, to the rows that match a SQL predicate."""
         if not assignments:
             raise UsageError("nothing to assign")
-        open_warehouse(self._spark, self._settings).table(table).update(where, _pairs(assignments))
+        self._folded(table).update(where, _pairs(assignments))
 
     def delete(self, table: str, where: str) -> None:
         """Delete the rows that match a SQL predicate."""
-        open_warehouse(self._spark, self._settings).table(table).delete(where)
+        self._folded(table).delete(where)
 
     def compact(self, table: str, *, target_mb: int = compaction.TARGET_FILE_BYTES >> 20) -> None:
-        """Pack a table's small files into large ones."""
+        """Fold a table's pending corrections into it, and pack its small files into large ones."""
+        self._folded(table)
         compaction.compact(self._versioned(table), target_mb << 20)
 
     def rollback(self, table: str, version: int) -> None:
-        """Make an earlier version of a table current again."""
-        self._versioned(table).rollback(version)
+        """Make an earlier version of a table current again, without the later corrections."""
+        open_versioned_warehouse(self._spark, self._settings).overlay(table).rollback(version)
 
     def history(self, table: str) -> None:
         """List a table's versions."""
@@ -200,16 +268,22 @@ class Commands:
         lists = read_raw(self._spark, url_lists, "text")
         return listed_urls(lists.selectExpr("_metadata.file_path manifest_id", "value url_list"))
 
-    def _stream_of(self, dataset: str, landing: str, file_format: str) -> DataFrame:
+    def _stream_of(self, dataset: str, landing: str, file_format: str, megabytes: int) -> DataFrame:
+        read = partial(stream_raw, self._spark, landing, delivery_bytes=megabytes << 20)
         match dataset, file_format:
             case "beat_events", "json":
-                lines = stream_raw(self._spark, landing, {"value": "string"}, "text")
-                return parse_agent_lines(lines)
+                return parse_agent_lines(read({"value": "string"}, "text"))
             case "beat_events", "csv":
                 raise UsageError("events are nested and cannot be read from CSV")
             case "raw_trips", "csv":
-                return stream_raw(self._spark, landing, TRIP_FIELDS, file_format)
-        return stream_raw(self._spark, landing, DATASETS[dataset], file_format)
+                return read(TRIP_FIELDS, file_format)
+        return read(DATASETS[dataset], file_format)
+
+    def _folded(self, name: str) -> AnyTable:
+        """A table whose files hold all its corrections, so that a change to them sees those."""
+        overlay = open_warehouse(self._spark, self._settings).overlay(name)
+        overlay.fold()
+        return overlay.stored
 
     def _versioned(self, name: str) -> Table:
         table = open_versioned_warehouse(self._spark, self._settings).table(name)
@@ -218,6 +292,13 @@ class Commands:
         return table
 
 
+def _run(writer: DataStreamWriter, checkpoint: str, every: str) -> None:
+    if every:
+        run_every(writer, checkpoint, every)
+    else:
+        run_available(writer, checkpoint)
+
+
 def _hosts(allow_files: bool) -> LiveHosts:
     return LiveHosts(schemes=("http", "https", "file")) if allow_files else LiveHosts()
 

@@ -4,6 +4,9 @@ Spark's `date_trunc`, `date_format`, `unix_timestamp` and the cast to `timestamp
 session's zone, where some clock times don't exist. These expressions never do.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +57,12 @@ def date_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def is_on_days(day: Column | str, days: Collection[date | None]) -> Column:
+    """A filter that scans can prune by. None among the days stands for the null date."""
+    listed = _column(day).isin([F.lit(str(one)).cast("date") for one in days if one])
+    return listed | _column(day).isNull() if None in days else listed
+
+
 def month_start(time: Column | str) -> Column:
     return F.trunc(date_of(time), "month")
 

@@ -19,11 +19,16 @@ from tripstrata.plans.analytics.zones import (
 )
 from tripstrata.plans.bronze.audit import bronze_file_audit
 from tripstrata.plans.bronze.batches import land_csv_batches
-from tripstrata.plans.bronze.fetch import manifest_fetch_to_bronze, manifest_urls
+from tripstrata.plans.bronze.fetch import (
+    daily_fetch_new_objects,
+    manifest_fetch_to_bronze,
+    manifest_urls,
+)
 from tripstrata.plans.catalog.assets import catalog_current_assets, catalog_schema_changes
 from tripstrata.plans.catalog.governance import catalog_governance_coverage
 from tripstrata.plans.catalog.inventory import asset_inventory
 from tripstrata.plans.catalog.search import catalog_keyword_search
+from tripstrata.plans.gold.clean import clean_ingest_to_mart
 from tripstrata.plans.gold.daily import (
     daily_trip_stats,
     mart_publish_keyed,
@@ -83,8 +88,13 @@ from tripstrata.plans.telemetry.containers import (
     container_memory_outlook,
     container_resource_rollup,
     error_logs_with_cpu,
+    host_container_counts,
+)
+from tripstrata.plans.telemetry.databases import (
+    database_load_stats,
+    database_writer_stats,
+    statement_digest,
 )
-from tripstrata.plans.telemetry.databases import database_load_stats, statement_digest
 from tripstrata.plans.telemetry.logs import (
     approx_frequent_log_messages,
     etl_run_outcomes,
@@ -92,8 +102,10 @@ from tripstrata.plans.telemetry.logs import (
     log_volume_by_level,
 )
 from tripstrata.plans.telemetry.routing import telemetry_select_range
+from tripstrata.plans.telemetry.sizing import etl_run_resource_usage
 from tripstrata.streaming.alerts import stream_cpu_alerts
 from tripstrata.streaming.correlation import stream_errors_near_unhealthy
+from tripstrata.streaming.serving import stream_trips_to_serving
 from tripstrata.streaming.sessions import stream_container_sessions
 from tripstrata.streaming.telemetry import stream_metric_sampling, stream_telemetry_tag_route
 from tripstrata.streaming.trips import (
@@ -110,6 +122,7 @@ JOBS_BY_SUBJECT = {
         land_csv_batches,
         manifest_urls,
         manifest_fetch_to_bronze,
+        daily_fetch_new_objects,
     ),
     "silver": (
         silver_record_history,
@@ -134,6 +147,7 @@ JOBS_BY_SUBJECT = {
         daily_trip_stats,
         mart_publish_keyed,
         mixed_format_daily_stats,
+        clean_ingest_to_mart,
         mart_incremental_upsert,
         mart_restate_corrections,
         fetch_to_mart_end_to_end,
@@ -167,12 +181,15 @@ JOBS_BY_SUBJECT = {
         container_resource_rollup,
         container_memory_outlook,
         container_io_totals,
+        host_container_counts,
         container_health_episodes,
         error_logs_with_cpu,
         database_load_stats,
+        database_writer_stats,
         statement_digest,
         log_volume_by_level,
         etl_run_outcomes,
+        etl_run_resource_usage,
         approx_frequent_log_messages,
         log_template_mining,
         telemetry_select_range,
@@ -218,6 +235,7 @@ JOBS_BY_SUBJECT = {
         stream_daily_trip_stats,
         stream_zone_demand_windows,
         stream_apply_changes,
+        stream_trips_to_serving,
     ),
 }
 JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}

@@ -117,11 +117,16 @@ class Runs:
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, weight: str, gap_seconds: float
+    intervals: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    gap_seconds: float,
+    *measures: Column,
 ) -> DataFrame:
     """Unite each group's intervals that overlap or lie at most `gap_seconds` apart.
 
-    The `weight` of united intervals is summed.
+    The `measures` are aggregates over the united intervals.
     """
     group = Window.partitionBy(*keys).orderBy(start, end)
     reach = F.max(end).over(group.rowsBetween(Window.unboundedPreceding, -1))
@@ -130,5 +135,5 @@ def merge_intervals(
         intervals.withColumn("_own_start", F.when(stands_apart, F.col(start)))
         .withColumn(start, F.max("_own_start").over(group))
         .groupBy(*keys, start)
-        .agg(F.max(end).alias(end), F.sum(weight).alias(weight))
+        .agg(F.max(end).alias(end), *measures)
     )

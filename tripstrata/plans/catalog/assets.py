@@ -35,6 +35,7 @@ def upsert_crawls(catalog: Table, crawl_log: Table, crawls: DataFrame) -> None:
     def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         tallies = (
             crawl_log.read()
+            .join(incoming, "asset_id", "left_semi")
             .groupBy("asset_id")
             .agg(F.count("*").alias("n_crawls"), F.min("crawled_at").alias("first_seen"))
         )

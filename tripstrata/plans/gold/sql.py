@@ -1,6 +1,12 @@
 """The gold jobs' results, stated in DuckDB SQL."""
 
-from tripstrata.plans.silver.sql import CORRECTED_TRIPS, CSV_RECORDS, TRIP, TRIP_DATE
+from tripstrata.plans.silver.sql import (
+    CORRECTED_TRIPS,
+    CSV_RECORDS,
+    SILVER_VALIDATE_QUARANTINE,
+    TRIP,
+    TRIP_DATE,
+)
 
 GOLD_MEASURES = """
     count(*) AS total_trips, avg(total_amount) AS avg_fare, max(total_amount) AS max_fare,
@@ -32,3 +38,14 @@ FROM (SELECT {TRIP}, count(*) AS copies
       GROUP BY ALL)
 GROUP BY ALL
 """
+
+CLEAN_INGEST_TO_MART = f"""
+SELECT {TRIP_DATE}, count(*) AS bronze_rows, count(reason) AS quarantined_rows,
+       count(*) FILTER (reason IS NULL AND NOT kept) AS repeats_removed,
+       count(*) FILTER (kept) AS total_trips, avg(total_amount) FILTER (kept) AS avg_fare,
+       max(total_amount) FILTER (kept) AS max_fare, sum(total_amount) FILTER (kept) AS total_revenue
+FROM (SELECT *, reason IS NULL AND row_number() OVER copies = 1 AS kept
+      FROM raw_trips JOIN ({SILVER_VALIDATE_QUARANTINE}) USING (record_id)
+      WINDOW copies AS (PARTITION BY {TRIP}, destination ORDER BY landed_at, record_id))
+GROUP BY ALL
+"""

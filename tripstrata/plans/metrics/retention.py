@@ -7,10 +7,13 @@ are written first, and the samples they replace leave the table in the moment th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.times import clock_time, date_of, window_start
+from tripstrata.functions.times import clock_time, date_of, is_on_days, window_start
+from tripstrata.operators.keys import last_per_key
 from tripstrata.plans.metrics.samples import clean_samples
 from tripstrata.schemas import SERIES
 from tripstrata.sources.datasets import load
+from tripstrata.sources.merge import fold
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.table import Table
 from tripstrata.sources.versions import Version
 from tripstrata.sources.warehouse import Warehouse
@@ -21,18 +24,30 @@ SUMMARY_SECONDS = 300
 
 
 def store_samples(store: Table, scraped: DataFrame) -> None:
-    """Add clean samples to the store, each as a summary of itself."""
-    store.append(
-        clean_samples(scraped).select(
-            *SERIES,
-            "ts",
-            F.lit("raw").alias("resolution"),
-            date_of("ts").alias("day"),
-            F.lit(1).cast("bigint").alias("n_samples"),
-            *(F.col("sample_value").alias(name) for name in VALUES),
-            F.col("ts").alias("last_ts"),
-        )
+    """Add clean samples to the store, each as a summary of itself.
+
+    Summaries remember their samples' times, so one that comes again counts once. While it is
+    still raw, the greater value wins.
+    """
+    samples = clean_samples(scraped).select(
+        *SERIES,
+        "ts",
+        F.lit("raw").alias("resolution"),
+        date_of("ts").alias("day"),
+        F.lit(1).cast("bigint").alias("n_samples"),
+        *(F.col("sample_value").alias(name) for name in VALUES),
+        F.array("ts").alias("sample_times"),
     )
+    if not store.exists():
+        store.append(samples)
+        return
+    key = [*SERIES, "ts", *STORE_LAYOUT]
+    with materialize(samples, days=F.collect_set("day")) as delivered:
+        on_its_days = is_on_days("day", delivered.metrics["days"])
+        summaries = store.read().where(on_its_days & (F.col("resolution") != "raw"))
+        summarized = summaries.select(*SERIES, F.explode("sample_times").alias("ts"))
+        fresh = delivered.rows.join(summarized, [*SERIES, "ts"], "left_anti")
+        fold(store, fresh, key, lambda rows: last_per_key(rows, key, ["max_value"]))
 
 
 def downsample(store: Table, keep_raw_from: str) -> None:
@@ -71,7 +86,7 @@ def _summaries(rows: DataFrame) -> DataFrame:
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
             F.expr("sum(avg_value * n_samples) / sum(n_samples)").alias("avg_value"),
-            F.max_by("last_value", "last_ts").alias("last_value"),
-            F.max("last_ts").alias("last_ts"),
+            F.max_by("last_value", F.array_max("sample_times")).alias("last_value"),
+            F.sort_array(F.flatten(F.collect_list("sample_times"))).alias("sample_times"),
         )
     )

@@ -12,7 +12,7 @@ from tripstrata.functions.measures import total_revenue, total_trips
 from tripstrata.plans.silver import edits
 from tripstrata.plans.silver.changes import merge_changes
 from tripstrata.plans.silver.ingest import enrich_trips, load_trips
-from tripstrata.schemas import DROPOFF, TRIP_COLUMNS
+from tripstrata.schemas import TRIP_COLUMNS
 from tripstrata.sources.datasets import load
 from tripstrata.sources.table import Table
 
@@ -35,25 +35,23 @@ def maintain_concurrently(silver: Table, landed: DataFrame, changes: DataFrame)
     """Run the load, the merge of corrections and both clean-ups of silver at the same time.
 
     Each is one commit, which readers see whole or not at all; a writer that is overtaken starts
-    over. Any order of the four ends in the same table: the load leaves corrected records to the
-    merge, and both bring in only rows that the clean-ups would leave alone.
+    over. A correction beats the landed row, so the load leaves corrected records to the merge.
+    The clean-ups run once more at the end, for the rows that were committed after them.
     """
-    is_refund = F.expr(f"({edits.IS_REFUND}) IS TRUE")
-    dropoff = F.when(F.expr(edits.HAS_REVERSED_TIMES), None).otherwise(F.col(DROPOFF))
     uncorrected = landed.join(changes.select("record_id").distinct(), "record_id", "left_anti")
-    clean_load = enrich_trips(uncorrected.where(~is_refund).withColumn(DROPOFF, dropoff))
-    change_type = F.when(is_refund, "delete").otherwise(F.col("change_type"))
-    clean_changes = changes.withColumns({DROPOFF: dropoff, "change_type": change_type})
-    writers = [
-        lambda: silver.append(clean_load),
-        lambda: merge_changes(silver, clean_changes),
+    loads = [
+        lambda: silver.append(enrich_trips(uncorrected)),
+        lambda: merge_changes(silver, changes),
+    ]
+    clean_ups = [
         lambda: edits.clear_reversed_dropoffs(silver),
         lambda: edits.delete_refunds(silver),
     ]
     in_callers_job_group = inheritable_thread_target(silver.spark)
-    with ThreadPoolExecutor(len(writers)) as pool:
-        for running in [pool.submit(in_callers_job_group(writer)) for writer in writers]:
-            running.result()
+    for writers in (loads + clean_ups, clean_ups):
+        with ThreadPoolExecutor(len(writers)) as pool:
+            for running in [pool.submit(in_callers_job_group(writer)) for writer in writers]:
+                running.result()
     log.info("commit order: %s", [version.operation for version in silver.history()])
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import as_clock_time, as_utc_instant, date_of
-from tripstrata.schemas import DROPOFF, PICKUP
+from tripstrata.operators.keys import first_per_key
+from tripstrata.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 from tripstrata.sources.datasets import dataset_path, load
 from tripstrata.sources.landing import read_raw, reporting_unreadable_files
 from tripstrata.sources.warehouse import AnyWarehouse, Warehouse
@@ -49,14 +50,23 @@ def preview(rows: DataFrame, n: int = 2) -> None:
 
 
 def ingest_parquet(
-    landing: str, warehouse: AnyWarehouse, partition_by: Sequence[str] = ()
+    landing: str,
+    warehouse: AnyWarehouse,
+    partition_by: Sequence[str] = (),
+    deduplicate: bool = False,
 ) -> DataFrame:
     """Replace silver with all Parquet files under `landing` and return what it then holds.
 
     The namespace is created if it is absent. A source that cannot be read is reported by raising
-    `UnreadableSource`, and leaves silver as it was.
+    `UnreadableSource`, and leaves silver as it was. With `deduplicate`, one row stays of those that
+    are equal in all trip columns.
     """
-    trips = enrich_trips(read_raw(warehouse.spark, landing))
+    raw = read_raw(warehouse.spark, landing)
+    if deduplicate:
+        trip = [name for name in raw.columns if name.lower() in TRIP_COLUMNS]
+        arrival = [name for name in ("landed_at", "record_id") if name in raw.columns]
+        raw = first_per_key(raw, trip, arrival) if arrival else raw.dropDuplicates(trip)
+    trips = enrich_trips(raw)
     with reporting_unreadable_files(landing):
         preview(trips)
         silver = warehouse.replace(SILVER, trips, partition_by)

@@ -17,11 +17,12 @@ from tripstrata.sources.datasets import load
 from tripstrata.sources.scratch import materialize
 from tripstrata.sources.table import Table
 from tripstrata.sources.versions import ShapeMismatch
+from tripstrata.sources.warehouse import AnyTable
 
 
-def backfill_month(silver: Table, raw_trips: DataFrame, year: int, month: int) -> None:
+def backfill_month(silver: AnyTable, raw_trips: DataFrame, year: int, month: int) -> None:
     """Rebuild one month's partition from bronze without repeats; no other file is touched."""
-    if tuple(silver.version().partition_by) != BY_MONTH:
+    if isinstance(silver, Table) and tuple(silver.version().partition_by) != BY_MONTH:
         raise ShapeMismatch("the table is not partitioned by month")
     start = clock_time(f"{year:04d}-{month:02d}-01")
     # A range on the raw pickup, unlike its year and month, is pushed down to the Parquet scan.

@@ -1,49 +1,52 @@
 """Packing a table's small files into large ones."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
-import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import join_sized
-from tripstrata.sources.table import FILE, Table
+from tripstrata.operators.joins import join_lookup
+from tripstrata.sources.scratch import materialize
+from tripstrata.sources.table import FILE, Table, file_names
 from tripstrata.sources.versions import Version
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Merge each partition's small files into files of up to `target_bytes`, in one commit.
+    """Merge each partition's small files into files of about `target_bytes`, in one commit.
 
-    Large files and files with nothing to be merged with stay as they are. Every new file is
-    written by a task of its own, so the size of a partition doesn't matter.
+    Large files and files with nothing to be merged with stay as they are. Every new file of a
+    partition is written by another task, so the size of a partition doesn't matter.
     """
-
-    def plan(base: Version):
-        partitions = defaultdict(list)
-        small_files = table.files(base.number).where(F.col("size_bytes") <= target_bytes // 2)
-        for *partition, file, size_bytes in small_files.collect():
-            partitions[tuple(partition)].append((file, size_bytes))
-        packs = [pack for files in partitions.values() for pack in _pack(files, target_bytes)]
-        packs = [pack for pack in packs if len(pack) > 1]
-        if not packs:
-            return None
-        pack_of = {file: number for number, pack in enumerate(packs) for file in pack}
-        listing = pa.table({FILE: list(pack_of), "_pack": pa.array(pack_of.values(), pa.int32())})
-        rows = table.rows_in(base, list(pack_of)).withColumn(FILE, F.col("_metadata.file_path"))
-        packed = join_sized(rows, table.spark.createDataFrame(listing), listing.nbytes, [FILE])
-        return list(pack_of), packed.drop(FILE).repartitionById(len(packs), "_pack").drop("_pack")
-
-    return table.change("compact", plan)
-
-
-def _pack(files: Iterable[tuple[str, int]], target_bytes: int) -> Iterator[list[str]]:
-    pack, room = [], target_bytes
-    for file, size_bytes in sorted(files):
-        if size_bytes > room:
-            yield pack
-            pack, room = [], target_bytes
-        pack.append(file)
-        room -= size_bytes
-    yield pack
+    with ExitStack() as staged:
+
+        def plan(base: Version):
+            packed = _packs(table.files(base.number), base.partition_by, target_bytes)
+            measures = {"packs": F.count_if("_opens_pack"), "last": F.max("_pack")}
+            packs = staged.enter_context(materialize(packed, **measures))
+            if not (files := file_names(packs.rows)):
+                return None
+            tasks = max(packs.metrics["packs"], packs.metrics["last"] + 1)
+            task = F.pmod(F.col("_first_task") + F.col("_pack"), F.lit(tasks)).cast("int")
+            rows = table.rows_in(base, files).withColumn(FILE, F.col("_metadata.file_path"))
+            placed = join_lookup(rows, packs, [FILE]).repartitionById(tasks, task)
+            return files, placed.drop(*packs.rows.columns)
+
+        return table.change("compact", plan)
+
+
+def _packs(files: DataFrame, partition_by: list[str], target_bytes: int) -> DataFrame:
+    """Number each partition's packs by a running sum of sizes, leaving out those of one file."""
+    size = F.col("size_bytes")
+    bytes_before = F.sum(size).over(Window.partitionBy("_partition").orderBy(FILE)) - size
+    pack = Window.partitionBy("_partition", "_pack")
+    return (
+        files.where(size <= target_bytes // 2)
+        .withColumn("_partition", F.xxhash64(F.to_json(F.struct(F.lit(0), *partition_by))))
+        .withColumn("_pack", F.floor(bytes_before / target_bytes))
+        .withColumn("_opens_pack", F.col(FILE) == F.min(FILE).over(pack))
+        .withColumn("_files", F.count("*").over(pack))
+        .where("_files > 1")
+        .select(FILE, "_pack", "_opens_pack", F.hash("_partition").alias("_first_task"))
+    )

@@ -1,6 +1,5 @@
 """Small metadata operations on any file system that Spark can reach."""
 
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,10 +21,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 
-    def size_bytes(self, name: str) -> int:
-        """The size of a file, or of everything in a folder."""
-        return self._files.getContentSummary(self._resolve(name)).getLength()
-
     def names(self) -> list[str]:
         """The direct children, without markers and hidden entries."""
         if not self.exists():
@@ -66,12 +61,6 @@ class OwnFolder(Folder):
         """Rename a child (or, with an empty name, the folder itself) to the path `target`."""
         return self._files.rename(self._resolve(name), self._new_path(target))
 
-    def date_in_name_order(self) -> None:
-        """Set the files' times so that a file stream, which goes by age, takes them by name."""
-        names, now_millis = self.names(), int(time.time() * 1000)
-        for age_seconds, name in enumerate(reversed(names)):
-            self._files.setTimes(self._resolve(name), now_millis - 1000 * age_seconds, -1)
-
     def discard(self, name: str = "") -> None:
         """Delete a child or, by default, the whole folder."""
         self._files.delete(self._resolve(name), True)

@@ -13,7 +13,6 @@ from tripstrata.sources.versions import Mark, Version
 
 # Keys of these types are spanned by their extremes; dates and partition keys by their values.
 RANGED = ("int", "bigint", "timestamp_ntz")
-SMALL_TABLE_BYTES = 4 * 1024**2
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -77,41 +76,46 @@ def merge(
     `resolve` gets the stored rows with those keys and the incoming rows, and returns what the
     table should hold for these keys; a key that it leaves out is deleted.
     """
-    with ExitStack() as staged:
 
-        def plan(base: Version):
-            if not base.number:
-                return [], resolve(rows.limit(0), rows)
-            key = Keys(keys, base)
-            incoming = staged.enter_context(materialize(key.as_stored(rows), **key.span_metrics()))
-            files = table.files_with(base, lambda stored: key.matching(stored, incoming))
-            rewritten = table.rows_in(base, files)
-            resolved = resolve(key.matching(rewritten, incoming), incoming.rows)
-            untouched = key.not_matching(rewritten, incoming)
-            return files, untouched.unionByName(resolved, allowMissingColumns=True)
+    def revise(stored: DataFrame, incoming: Measured, key: Keys) -> DataFrame:
+        resolved = resolve(key.matching(stored, incoming), incoming.rows)
+        return key.not_matching(stored, incoming).unionByName(resolved, allowMissingColumns=True)
 
-        return table.change("merge", plan, mark)
+    return _revise_files(table, rows, keys, resolve, revise, mark)
 
 
-def fold(
-    table: Table, rows: DataFrame, keys: Sequence[str], combine: Transform, mark: Mark | None = None
+def merge_files(
+    table: Table, rows: DataFrame, keys: Sequence[str], resolve: Resolve, mark: Mark | None = None
 ) -> Version:
-    """Merge by aggregating: `combine` reduces each key's stored and incoming rows together.
+    """Like `merge`, but `resolve` gets all rows of the files to rewrite, and so reads them once.
 
-    It must leave a key's stored rows as they are if nothing comes in for it. A small table can
-    then be combined whole, which is quicker than searching it.
+    It must pass on the stored rows for whose key nothing comes in.
     """
+    return _revise_files(
+        table, rows, keys, resolve, lambda stored, incoming, _: resolve(stored, incoming.rows), mark
+    )
+
+
+def fold(
+    table: Table, rows: DataFrame, keys: Sequence[str], combine: Transform, mark: Mark | None = None
+) -> Version:
+    """Merge by aggregating: `combine` reduces each key's stored and incoming rows together."""
 
     def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return combine(stored.unionByName(incoming, allowMissingColumns=True))
 
-    def plan(base: Version):
-        stored = table.rows_in(base)
-        return stored.inputFiles(), resolve(stored, rows)
+    return merge_files(table, rows, keys, resolve, mark)
 
-    if table.exists() and table.is_within(table.version(), SMALL_TABLE_BYTES):
-        return table.change("merge", plan, mark)
-    return merge(table, rows, keys, resolve, mark)
+
+def exchange(
+    table: Table, outdated: DataFrame, rows: DataFrame, mark: Mark | None = None
+) -> Version:
+    """Upsert `rows`, and delete the other keys of `outdated`, whose columns are the key."""
+    staying = rows.withColumn("_stays", F.lit(True))
+    incoming = staying.unionByName(outdated, allowMissingColumns=True)
+    return merge(
+        table, incoming, outdated.columns, lambda _, new: new.where("_stays").drop("_stays"), mark
+    )
 
 
 def unseen(table: Table, rows: DataFrame) -> DataFrame:
@@ -132,3 +136,24 @@ def unseen(table: Table, rows: DataFrame) -> DataFrame:
         .where("NOT _is_stored")
         .drop("_is_stored")
     )
+
+
+def _revise_files(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    create: Resolve,
+    revise: Callable[[DataFrame, Measured, Keys], DataFrame],
+    mark: Mark | None,
+) -> Version:
+    with ExitStack() as staged:
+
+        def plan(base: Version):
+            if not base.number:
+                return [], create(rows.limit(0), rows)
+            key = Keys(keys, base)
+            incoming = staged.enter_context(materialize(key.as_stored(rows), **key.span_metrics()))
+            files = table.files_with(base, lambda stored: key.matching(stored, incoming))
+            return files, revise(table.rows_in(base, files), incoming, key)
+
+        return table.change("merge", plan, mark)

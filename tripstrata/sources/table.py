@@ -8,7 +8,6 @@ leaves the table as it was, and earlier versions stay readable.
 import dataclasses
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +27,17 @@ Plan = Callable[[Version], tuple[Sequence[str], DataFrame] | None]
 class Table:
     """A versioned table at `location`; `partition_by` applies when it is created or replaced."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: Sequence[str] = (),
+        after_commit: Callable[[], None] = lambda: None,
+    ):
         self.spark = spark
         self.location = location
         self._partition_by = list(partition_by)
+        self._after_commit = after_commit
         self._data = Folder(spark, f"{location}/data")
         self._log = VersionLog(spark, f"{location}/versions")
         self._own_writes: list[OwnFolder] = []
@@ -63,7 +69,7 @@ class Table:
     def files_with(self, version: Version, wanted: Transform) -> list[str]:
         """The files of a version that hold any of the rows which the filter `wanted` keeps."""
         rows = self._load("parquet", version.schema, version.paths)
-        return _file_names(wanted(rows.withColumn(FILE, F.col("_metadata.file_path"))))
+        return file_names(wanted(rows.withColumn(FILE, F.col("_metadata.file_path"))))
 
     def files(self, version: int | None = None) -> DataFrame:
         """One row per data file: its partition values, `_file` and `size_bytes`."""
@@ -76,25 +82,22 @@ class Table:
             *chosen.partition_by, f"_metadata.file_path AS {FILE}", "length AS size_bytes"
         )
 
-    def is_within(self, version: Version, size_bytes: int) -> bool:
-        """Whether the files of a version take up no more than `size_bytes`."""
-        running_totals = accumulate(map(self._data.size_bytes, version.paths))
-        return all(total <= size_bytes for total in running_totals)
+    def pattern(self, version: Version) -> str:
+        """One path pattern for all files of a version, to be read with `reader_options`."""
+        any_of = ",".join(re.sub("[,}]", r"\\\g<0>", path) for path in version.paths)
+        return self._data.path(version.paths[0] if len(version.paths) == 1 else f"{{{any_of}}}")
 
-    def register(self, name: str) -> None:
-        """Create an external catalog table that shows the current version to SQL."""
-        current = self.version()
-        any_of = ",".join(re.sub("[,}]", r"\\\g<0>", path) for path in current.paths)
-        location = self._data.path(current.paths[0] if len(current.paths) == 1 else f"{{{any_of}}}")
-        self.spark.catalog.createTable(name, location, "parquet", current.schema, **self._layout())
+    def reader_options(self) -> dict[str, str]:
+        """Options that find the partition folders below the folder of each write."""
+        return {"basePath": self._data.location, "ignoreInvalidPartitionPaths": "true"}
 
     def replace(self, rows: DataFrame) -> Version:
-        """Make `rows` the table's only contents, with their schema."""
+        """Make `rows` the table's only contents, with their schema. All marks are forgotten."""
         shape = self._shaped_like(rows)
         written = self._write(rows, shape)
         layout = {"columns": shape.columns, "partition_by": shape.partition_by}
         version = self._commit(
-            lambda head: head.followed_by("replace", paths=[written.name], **layout)
+            lambda head: head.followed_by("replace", paths=[written.name], marks={}, **layout)
         )
         self._own_writes.append(written)
         return version
@@ -129,7 +132,7 @@ class Table:
         """Swap the partitions selected by `where` for those of `rows` that belong in them."""
 
         def plan(base: Version):
-            return _file_names(self.files(base.number).where(where)), rows.where(where)
+            return file_names(self.files(base.number).where(where)), rows.where(where)
 
         return self.change("replace partitions", plan)
 
@@ -154,7 +157,7 @@ class Table:
     def change(self, operation: str, plan: Plan, mark: Mark | None = None) -> Version:
         """Commit what `plan` derives from the current version: files to retire and rows to add.
 
-        If a conflicting commit gets in first, the plan is made again on top of it. Nothing is
+        If another commit gets in first, the plan is made again on top of it. Nothing is
         committed if the plan returns None or the table already includes `mark`.
         """
         while not (base := self._log.head()).includes(mark) and (planned := plan(base)):
@@ -162,13 +165,14 @@ class Table:
             shape = base if base.number else self._shaped_like(rows)
             layout = {"columns": shape.columns, "partition_by": shape.partition_by}
             written = self._write(rows, shape)
-            while not self._conflicts(operation, base, head := self._log.head(), mark):
-                paths = [*self._without(head.paths, retired), written.name]
-                version = head.followed_by(operation, mark, paths=paths, **layout)
-                if self._log.publish(version):
-                    self._own_writes.append(written)
-                    return version
+            paths = [*self._without(base.paths, retired), written.name]
+            version = base.followed_by(operation, mark, paths=paths, **layout)
+            if self._log.publish(version):
+                self._own_writes.append(written)
+                base = version
+                break
             written.discard()
+        self._after_commit()
         return base
 
     def retired_files(self) -> list[str]:
@@ -200,16 +204,9 @@ class Table:
         while True:
             version = successor(self._log.head())
             if self._log.publish(version):
+                self._after_commit()
                 return version
 
-    def _conflicts(self, operation: str, base: Version, head: Version, mark: Mark | None) -> bool:
-        """Appends read nothing, so they can be ordered before or after any other change."""
-        reshaped = (head.columns, head.partition_by) != (base.columns, base.partition_by)
-        if reshaped or head.includes(mark):
-            return True
-        meanwhile = map(self._log.get, range(base.number + 1, head.number + 1))
-        return operation != "append" and any(other.operation != "append" for other in meanwhile)
-
     def _shaped_like(self, rows: DataFrame) -> Version:
         return Version(columns=rows.schema.jsonValue()["fields"], partition_by=self._partition_by)
 
@@ -227,13 +224,9 @@ class Table:
             raise
         return folder
 
-    def _layout(self) -> dict[str, str]:
-        """Reader options that find the partition folders below the folder of each write."""
-        return {"basePath": self._data.location, "ignoreInvalidPartitionPaths": "true"}
-
     def _load(self, source: str, schema: StructType, paths: Sequence[str]) -> DataFrame:
         locations = [self._data.path(path) for path in paths]
-        return self.spark.read.load(locations, source, schema, **self._layout())
+        return self.spark.read.load(locations, source, schema, **self.reader_options())
 
     def _list_files(self, writes: Iterable[str]) -> list[str]:
         locations = [self._data.path(write) for write in writes]
@@ -256,7 +249,7 @@ class Table:
         return [path for path in (*paths, *self._list_files(broken_up)) if path not in gone]
 
 
-def _file_names(rows: DataFrame) -> list[str]:
+def file_names(rows: DataFrame) -> list[str]:
     return [row[FILE] for row in rows.select(FILE).distinct().collect()]
 
 

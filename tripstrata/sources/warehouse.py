@@ -1,17 +1,24 @@
 """Tables by name: a namespace in Spark's catalog and the folder that holds its tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.settings import Settings, SettingsError
+from tripstrata.sources.catalog import REPOINTING, CatalogName, listed_names, quoted
+from tripstrata.sources.folder import Folder
+from tripstrata.sources.overlay import Overlay
+from tripstrata.sources.plugin import CatalogTable, CatalogWarehouse
 from tripstrata.sources.scratch import scratch_folder
 from tripstrata.sources.table import Table
 from tripstrata.sources.versions import NotStored
 
 
 class Warehouse:
-    """Versioned Parquet tables under `location`, named `namespace.table` in the session catalog."""
+    """Versioned Parquet tables under `location`, named `namespace.table` in the session catalog.
+
+    A table gets its name when it is first read by it, and the name then follows every commit.
+    """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str):
         self.spark = spark
@@ -27,76 +34,59 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def names(self) -> list[str]:
+        """The tables and views of the namespace, without those that only serve another."""
+        for name in Folder(self.spark, self.location).names():
+            if self.table(name).exists():
+                self._publish(name)
+        return listed_names(self.spark, self.namespace)
+
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), partition_by)
+        """A table's files, without any changes that are still pending in its `overlay`."""
+        return Table(self.spark, self.path(name), partition_by, lambda: self._follow(name))
+
+    def overlay(self, name: str, partition_by: Sequence[str] = ()) -> Overlay:
+        log = Table(self.spark, self.path(f"{name}/changes"), (), lambda: self._follow(name))
+        return Overlay(self.table(name, partition_by), log)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table, schema included, and return what it then holds."""
+        """Create or replace a table, schema included, and return what it then holds.
+
+        Changes that were logged for the table apply to the new rows too.
+        """
         self.table(name, partition_by).replace(rows)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        """Point the table's catalog entry at its current version and read it by that name."""
-        table, entry = self.table(name), f"{self.namespace}.{name}"
-        if not table.exists():
+        """A table's current rows, pending changes included, by its catalog name."""
+        table, entry = self.table(name), self._entry(name)
+        if table.exists():
+            self._publish(name)
+            # The catalog lists partition columns last.
+            return self.spark.table(entry.name).to(table.version().schema)
+        if not entry.exists():
             raise NotStored(f"no table {name} in {self.location}")
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.location)}"
-        )
-        if self.spark.catalog.tableExists(entry):
-            # Dropping an external table removes its entry only; any other kind would lose data.
-            if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
-                raise ValueError(f"the catalog name {entry} is taken by another table")
-            self.spark.sql(f"DROP TABLE {entry}")
-        table.register(entry)
-        return self.spark.table(entry)
-
-
-class CatalogTable:
-    """A table of a catalog plug-in, which carries out the changes in its own transactions."""
-
-    def __init__(self, spark: SparkSession, name: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.name = name
-        self._partition_by = list(partition_by)
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.table(entry.name)
 
-    def replace(self, rows: DataFrame) -> None:
-        writer = rows.writeTo(self.name)
-        if self._partition_by:
-            writer = writer.partitionedBy(*self._partition_by)
-        writer.createOrReplace()
+    def _entry(self, name: str) -> CatalogName:
+        return CatalogName(self.spark, f"{self.namespace}.{name}")
 
-    def append(self, rows: DataFrame) -> None:
-        rows.writeTo(self.name).append()
+    def _follow(self, name: str) -> None:
+        if self._entry(name).exists():
+            self._publish(name)
 
-    def update(self, where: str, assignments: Mapping[str, str]) -> None:
-        values = ", ".join(f"{name} = {value}" for name, value in assignments.items())
-        self.spark.sql(f"UPDATE {self.name} SET {values} WHERE {where}")
-
-    def delete(self, where: str) -> None:
-        self.spark.sql(f"DELETE FROM {self.name} WHERE {where}")
-
-
-class CatalogWarehouse:
-    """The tables of `namespace`, given as `catalog.name`, in a catalog plug-in."""
-
-    def __init__(self, spark: SparkSession, namespace: str):
-        self.spark = spark
-        self.namespace = namespace
-
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> CatalogTable:
-        return CatalogTable(self.spark, f"{self.namespace}.{name}", partition_by)
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        self.table(name, partition_by).replace(rows)
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def _publish(self, name: str) -> None:
+        overlay = self.overlay(name)
+        with REPOINTING:
+            if not self.spark.catalog.databaseExists(self.namespace):
+                self.spark.sql(f"CREATE SCHEMA {self.namespace} LOCATION {quoted(self.location)}")
+            if overlay.pending_deliveries():
+                stored, log = self._entry(f"_{name}_stored"), self._entry(f"_{name}_changes")
+                stored.show_table(overlay.stored)
+                log.show_table(overlay.log)
+                self._entry(name).show_query(overlay.sql(stored.name, log.name))
+            else:
+                self._entry(name).show_table(overlay.stored)
 
 
 AnyWarehouse = Warehouse | CatalogWarehouse
@@ -117,7 +107,3 @@ def open_versioned_warehouse(spark: SparkSession, settings: Settings) -> Warehou
     if not settings.warehouse:
         raise SettingsError("the settings name no warehouse folder")
     return Warehouse(spark, f"{settings.warehouse}/{settings.namespace}", settings.namespace)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripstrata.functions.times import seconds
-from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.runs import Runs
 from tripstrata.plans.telemetry.events import CPU, EVENT_ORDER, cpu_readings, of_containers
 from tripstrata.schemas import CONTAINER
+from tripstrata.sources.merge import exchange
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.table import Table
-from tripstrata.sources.versions import Mark, Version
+from tripstrata.sources.versions import Mark
 from tripstrata.sources.warehouse import Warehouse
 from tripstrata.streaming.delivery import each_batch, replay
-from tripstrata.streaming.memory import BY_DAY, recall, with_day, with_span
+from tripstrata.streaming.memory import (
+    BY_DAY,
+    PERIOD_DAYS,
+    daily_stretches,
+    events_in,
+    indexed_by_day,
+    overlapping,
+    periods_in,
+    with_day,
+    with_period_days,
+)
 
 CPU_ALERTS = "cpu_alerts"
+SPAN = ("started_at", "last_high_at")
 
 
 @dataclass(frozen=True)
@@ -46,7 +58,6 @@ class CpuRule:
             "last.event_ts AS last_high_at",
             "length AS n_readings",
             "peak_cpu",
-            "last.event_id AS last_event_id",
         )
 
     def _continues(self, previous: Column, current: Column) -> Column:
@@ -62,14 +73,14 @@ def maintain_cpu_alerts(
     events: DataFrame, warehouse: Warehouse, rule: CpuRule = DEFAULT_RULE
 ) -> DataStreamWriter:
     """Keep the stored alerts current. A late reading can lengthen, join or split spells."""
-    readings, alerts = warehouse.table("cpu_readings", BY_DAY), warehouse.table(CPU_ALERTS)
+    readings, alerts = (warehouse.table(name, BY_DAY) for name in ("cpu_readings", CPU_ALERTS))
 
     def update(batch: DataFrame, mark: Mark) -> None:
         readings.append(with_day(cpu_readings(batch)), mark)
         if alerts.exists():
-            _revise(alerts, readings, _touched_stretches(batch, rule), rule, mark)
+            _revise(alerts, readings, of_containers(batch), rule, mark)
         else:
-            alerts.append(rule.alerts(readings.read()), mark)
+            alerts.append(with_period_days(rule.alerts(readings.read()), *SPAN), mark)
 
     return each_batch(events.where(F.col("dataset") == CPU), update)
 
@@ -77,52 +88,22 @@ def maintain_cpu_alerts(
 def stream_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a container's CPU stays high, and return the final alerts."""
     alerts = replay(spark, data_dir, "beat_events", maintain_cpu_alerts).table(CPU_ALERTS)
-    return alerts.read().drop("last_event_id")
+    return alerts.read().drop(*PERIOD_DAYS)
 
 
-def _touched_stretches(events: DataFrame, rule: CpuRule) -> DataFrame:
-    """Per container, the `first` and `last` place in its events that new ones can bear on.
+def _revise(alerts: Table, readings: Table, events: DataFrame, rule: CpuRule, mark: Mark) -> None:
+    """Derive anew the alerts within the rule's gap of the stretches in which the events lie.
 
-    A spell that was too short to be stored lies wholly within the margin of a reading that
-    extends it.
+    Such a spell consists of readings in a stretch, of stored alerts next to it, and of spells that
+    were too short to be stored, which lie within a margin. Whatever else those readings show may
+    be cut off at their edges, and is ignored.
     """
-    margin = seconds(rule.n_readings * rule.gap_seconds)
-    return (
-        of_containers(events)
-        .groupBy(*CONTAINER)
-        .agg(
-            _place(F.min("event_ts") - margin, F.min("event_id")).alias("first"),
-            _place(F.max("event_ts") + margin, F.max("event_id")).alias("last"),
-        )
-    )
-
-
-def _revise(alerts: Table, readings: Table, touched: DataFrame, rule: CpuRule, mark: Mark) -> None:
-    """Derive the alerts anew in the touched stretches, widened by the alerts that overlap them."""
-    first, last = F.col("first"), F.col("last")
-    begins, ends = _place("started_at", "first_event_id"), _place("last_high_at", "last_event_id")
-    overlaps = first.isNotNull() & (begins <= last) & (first <= ends)
-    outdated = alerts.read().join(touched, list(CONTAINER)).where(overlaps)
-    widened = (
-        touched.union(outdated.select(*CONTAINER, begins, ends))
-        .groupBy(*CONTAINER)
-        .agg(F.min(first).alias("first"), F.max(last).alias("last"))
-    )
-    with with_span(widened, "first.event_ts", "last.event_ts") as stretches:
-
-        def with_stretch(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, stretches, CONTAINER, "left")
-
-        def plan(base: Version):
-            files = alerts.files_with(base, lambda stored: with_stretch(stored).where(overlaps))
-            kept = with_stretch(alerts.rows_in(base, files)).where(~overlaps).drop("first", "last")
-            inside = _place(*EVENT_ORDER).between(first, last)
-            derived = rule.alerts(with_stretch(recall(readings, stretches)).where(inside))
-            return files, kept.unionByName(derived)
-
-        alerts.change("merge", plan, mark)
-
-
-def _place(time: Column | str, event_id: Column | str) -> Column:
-    """A place in the order of a container's events."""
-    return F.named_struct(F.lit("event_ts"), time, F.lit("event_id"), event_id)
+    gap, times = rule.gap_seconds, ("event_ts", "event_ts")
+    with (
+        indexed_by_day(daily_stretches(events, *times, gap)) as near,
+        materialize(periods_in(alerts, near, *SPAN)) as outdated,
+    ):
+        with_margin = daily_stretches(events, *times, rule.n_readings * gap)
+        with indexed_by_day(with_margin.union(daily_stretches(outdated.rows, *SPAN, gap))) as read:
+            derived = overlapping(rule.alerts(events_in(readings, read)), near, *SPAN)
+            exchange(alerts, outdated.rows.select("first_event_id", "day"), derived, mark)

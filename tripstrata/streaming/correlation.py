@@ -1,5 +1,7 @@
 """Failed health checks, each with the errors that its container logged just before."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,10 +17,11 @@ from tripstrata.plans.telemetry.events import (
     read_payloads,
 )
 from tripstrata.schemas import CONTAINER
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.versions import Mark
 from tripstrata.sources.warehouse import Warehouse
 from tripstrata.streaming.delivery import each_batch, replay
-from tripstrata.streaming.memory import BY_DAY, recall, with_day, with_span
+from tripstrata.streaming.memory import BY_DAY, daily_stretches, events_in, indexed_by_day, with_day
 
 PAIRS = "errors_near_unhealthy"
 
@@ -30,14 +33,17 @@ def match_errors_to_checks(
     remembered, pairs = warehouse.table("failure_signals", BY_DAY), warehouse.table(PAIRS)
 
     def update(batch: DataFrame, mark: Mark) -> None:
-        with with_span(batch, "event_ts", "event_ts") as arrived:
+        with ExitStack() as staged:
+            arrived = staged.enter_context(materialize(batch))
             nearby = arrived.rows.withColumn("is_new", F.lit(True))
             if remembered.exists():
-                known = recall(remembered, arrived, max_lead_seconds)
-                nearby = nearby.unionByName(known.withColumn("is_new", F.lit(False)))
-            signals = nearby.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+                around = daily_stretches(arrived.rows, "event_ts", "event_ts", max_lead_seconds)
+                known = events_in(remembered, staged.enter_context(indexed_by_day(around)))
+                nearby = nearby.union(known.select(*batch.columns, F.lit(False)))
+            distinct = nearby.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+            signals = staged.enter_context(materialize(distinct))
             # In this order, a batch that runs again still finds its signals new.
-            pairs.append(_new_pairs(signals, max_lead_seconds), mark)
+            pairs.append(_new_pairs(signals.rows, max_lead_seconds), mark)
             remembered.append(arrived.rows, mark)
 
     return each_batch(with_day(_failure_signals(events)), update)

@@ -1,27 +1,74 @@
-"""Events that a job remembers in a table partitioned by day, and reads back by time."""
+"""What a job remembers in tables partitioned by day, and reads back around a delivery's events.
+
+Only the days and containers that a delivery touches are read, so one very late event costs no more
+than one on time.
+"""
+
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.times import clock_time, date_of, seconds
+from tripstrata.functions.times import date_of, is_on_days, seconds
+from tripstrata.operators.joins import join_lookup
+from tripstrata.schemas import CONTAINER
 from tripstrata.sources.scratch import Materialized, materialize
 from tripstrata.sources.table import Table
 
 BY_DAY = ("day",)
+PERIOD_DAYS = ("day", "last_day")
+
+
+def with_day(rows: DataFrame, time: str = "event_ts") -> DataFrame:
+    return rows.withColumn("day", date_of(time))
+
+
+def with_period_days(periods: DataFrame, start: str, end: str) -> DataFrame:
+    return periods.withColumns(dict(zip(PERIOD_DAYS, (date_of(start), date_of(end)))))
+
+
+def daily_stretches(rows: DataFrame, first: str, last: str, margin_seconds: int) -> DataFrame:
+    """Per container and day, the time `since` and `until` which its rows have a bearing."""
+    margin = seconds(margin_seconds)
+    bounds = (F.min(first) - margin).alias("since"), (F.max(last) + margin).alias("until")
+    return with_day(rows, first).groupBy(*CONTAINER, "day").agg(*bounds).drop("day")
+
+
+def indexed_by_day(stretches: DataFrame) -> Materialized:
+    """The stretches, each once for every `day` that it reaches into."""
+    return materialize(_on_each_day(stretches, "since", "until"), days=F.collect_set("day"))
+
+
+def events_in(table: Table, stretches: Materialized) -> DataFrame:
+    """The stored events, each with every stretch of its container that it lies in."""
+    on_their_days = table.read().where(is_on_days("day", stretches.metrics["days"]))
+    joined = join_lookup(on_their_days, stretches, [*CONTAINER, "day"])
+    return joined.where("event_ts BETWEEN since AND until")
+
 
+def periods_in(table: Table, stretches: Materialized, start: str, end: str) -> DataFrame:
+    """The stored periods that overlap a stretch of their container.
 
-def with_day(events: DataFrame) -> DataFrame:
-    return events.withColumn("day", date_of("event_ts"))
+    They are filed under the `day` of their start. Files of earlier days are skipped by the
+    statistics of `last_day`, unless a period in them lasts into a day of the stretches.
+    """
+    stored = table.read()
+    near = stored.limit(0)
+    numbered = enumerate(sorted(stretches.metrics["days"]))
+    for _, unbroken in groupby(numbered, lambda entry: entry[1].toordinal() - entry[0]):
+        days = [day for _, day in unbroken]
+        reaches_into = f"day <= DATE '{days[-1]}' AND last_day >= DATE '{days[0]}'"
+        near = near.union(stored.where(reaches_into))
+    return overlapping(near.drop(*PERIOD_DAYS), stretches, start, end)
 
 
-def with_span(rows: DataFrame, start: str, end: str) -> Materialized:
-    """`rows`, computed along with the span from their earliest `start` to their latest `end`."""
-    return materialize(rows, start=F.min(start).cast("string"), end=F.max(end).cast("string"))
+def overlapping(periods: DataFrame, stretches: Materialized, start: str, end: str) -> DataFrame:
+    """Those of the periods that overlap a stretch of their container, with their days."""
+    joined = join_lookup(_on_each_day(periods, start, end), stretches, [*CONTAINER, "day"])
+    found = joined.where(f"{start} <= until AND since <= {end}").select(periods.columns)
+    return with_period_days(found.distinct(), start, end)
 
 
-def recall(table: Table, spanned: Materialized, margin_seconds: int = 0) -> DataFrame:
-    """The stored events in and around a span, read from the partitions of its days only."""
-    start = clock_time(spanned.metrics["start"]) - seconds(margin_seconds)
-    end = clock_time(spanned.metrics["end"]) + seconds(margin_seconds)
-    on_its_days = F.col("day").between(date_of(start), date_of(end))
-    return table.read().where(on_its_days & F.col("event_ts").between(start, end))
+def _on_each_day(rows: DataFrame, first: str, last: str) -> DataFrame:
+    days = F.sequence(F.unix_date(date_of(first)), F.unix_date(date_of(last)))
+    return rows.withColumn("day", F.explode(F.transform(days, F.date_from_unix_date)))

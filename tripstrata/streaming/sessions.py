@@ -8,13 +8,24 @@ from tripstrata.functions.times import window_start
 from tripstrata.operators.runs import SLICE_SECONDS, merge_intervals
 from tripstrata.plans.telemetry.events import EVENT_ORDER, of_containers
 from tripstrata.schemas import CONTAINER
-from tripstrata.sources.merge import fold, unseen
+from tripstrata.sources.merge import exchange, unseen
+from tripstrata.sources.scratch import materialize
+from tripstrata.sources.table import Table
 from tripstrata.sources.versions import Mark
 from tripstrata.sources.warehouse import Warehouse
 from tripstrata.streaming.delivery import each_batch, replay
-from tripstrata.streaming.memory import BY_DAY, with_day
+from tripstrata.streaming.memory import (
+    BY_DAY,
+    PERIOD_DAYS,
+    daily_stretches,
+    indexed_by_day,
+    periods_in,
+    with_day,
+    with_period_days,
+)
 
 SESSIONS = "container_sessions"
+SPAN = ("started_at", "last_seen_at")
 
 
 def maintain_sessions(
@@ -25,16 +36,12 @@ def maintain_sessions(
     A late report can join two sessions. The reports already counted are remembered, so that copies
     count once.
     """
-    counted, sessions = warehouse.table("counted_reports", BY_DAY), warehouse.table(SESSIONS)
-
-    def unite(pieces: DataFrame) -> DataFrame:
-        return merge_intervals(
-            pieces, CONTAINER, "started_at", "last_seen_at", "n_reports", gap_seconds
-        )
+    counted, sessions = (warehouse.table(name, BY_DAY) for name in ("counted_reports", SESSIONS))
 
     def update(batch: DataFrame, mark: Mark) -> None:
         # In this order, a batch that runs again still finds its reports unseen.
-        fold(sessions, _session_pieces(unseen(counted, batch), gap_seconds), CONTAINER, unite, mark)
+        with materialize(_session_pieces(unseen(counted, batch), gap_seconds)) as pieces:
+            _unite(sessions, pieces.rows, gap_seconds, mark)
         counted.append(batch, mark)
 
     reports = of_containers(events.where(F.col("dataset") == "docker.container"))
@@ -43,7 +50,19 @@ def maintain_sessions(
 
 def stream_container_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the containers' periods of uptime from their reports, and return the final ones."""
-    return replay(spark, data_dir, "beat_events", maintain_sessions).table(SESSIONS).read()
+    sessions = replay(spark, data_dir, "beat_events", maintain_sessions).table(SESSIONS)
+    return sessions.read().drop(*PERIOD_DAYS)
+
+
+def _unite(sessions: Table, pieces: DataFrame, gap_seconds: int, mark: Mark) -> None:
+    """Merge new pieces with the stored sessions near them; all others stay as they are."""
+    with indexed_by_day(daily_stretches(pieces, *SPAN, gap_seconds)) as stretches:
+        pieces = with_period_days(pieces, *SPAN)
+        near = periods_in(sessions, stretches, *SPAN) if sessions.exists() else pieces.limit(0)
+        reports = F.sum("n_reports").alias("n_reports")
+        united = merge_intervals(near.unionByName(pieces), CONTAINER, *SPAN, gap_seconds, reports)
+        outdated = near.select(*CONTAINER, "started_at", "day")
+        exchange(sessions, outdated, with_period_days(united, *SPAN), mark)
 
 
 def _session_pieces(reports: DataFrame, gap_seconds: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the streaming jobs' tables finally hold, stated in DuckDB SQL over the whole input."""
 
+from tripstrata.plans.gold.sql import GOLD_MEASURES
 from tripstrata.plans.metrics.sql import SAMPLES, SERIES_KEY
 from tripstrata.plans.silver.sql import CORRECTED_TRIPS, TRIP, TRIP_DATE
 from tripstrata.plans.telemetry.sql import (
@@ -18,6 +19,12 @@ STREAM_APPLY_CHANGES = f"""
 SELECT record_id, {TRIP}, {TRIP_DATE}, last_change_id FROM ({CORRECTED_TRIPS})
 """
 
+STREAM_TRIPS_TO_SERVING = f"""
+SELECT * REPLACE (total_trips::INT AS total_trips)
+FROM (SELECT {TRIP_DATE}, {GOLD_MEASURES} FROM ({CORRECTED_TRIPS}) GROUP BY ALL)
+WHERE trip_date IS NOT NULL
+"""
+
 STREAM_ZONE_DEMAND_WINDOWS = f"""
 SELECT pulocationid, time_bucket(INTERVAL 15 MINUTE, {PICKUP}) - to_minutes(back) AS window_start,
        count(*) AS total_trips, sum(total_amount) AS total_revenue

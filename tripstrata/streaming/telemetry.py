@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstrata.functions.times import date_of
 from tripstrata.plans.metrics.samples import SCRAPE_SECONDS, latest_per, sample_metrics
 from tripstrata.plans.telemetry.routing import tag_events, with_index_name
 from tripstrata.schemas import SERIES
@@ -12,6 +11,7 @@ from tripstrata.sources.merge import fold
 from tripstrata.sources.versions import Mark
 from tripstrata.sources.warehouse import Warehouse
 from tripstrata.streaming.delivery import each_batch, replay, tee
+from tripstrata.streaming.memory import BY_DAY, with_day
 
 IMAGE_NAME = "container.image.name"
 INDICES = "indexed_events"
@@ -26,25 +26,26 @@ def tag_and_route(
     tag: str = "postgres_logs",
 ) -> DataStreamWriter:
     """Tag the events of database containers, file each under its index, and echo it as JSON."""
-    indices, debug_output = warehouse.table(INDICES, ["index_name"]), warehouse.table(DEBUG_OUTPUT)
+    indices = warehouse.table(INDICES, ["index_name", *BY_DAY])
+    debug_output = warehouse.table(DEBUG_OUTPUT, BY_DAY)
 
     def echo(batch: DataFrame, mark: Mark) -> None:
         exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
         as_json = F.to_json(F.struct("*"), exact_times)
-        debug_output.append(batch.select(as_json.alias("event")), mark)
+        debug_output.append(batch.select(as_json.alias("event"), *BY_DAY), mark)
 
     routed = with_index_name(tag_events(events, IMAGE_NAME, image_pattern, tag))
-    return tee(routed, [indices.append, echo])
+    return tee(with_day(routed), [indices.append, echo])
 
 
 def keep_sampled(
     scraped: DataFrame, warehouse: Warehouse, period_seconds: int = SCRAPE_SECONDS
 ) -> DataStreamWriter:
     """Keep each series' latest value per period; a late sample wins if it is the later one."""
-    samples, slot = warehouse.table(METRIC_SAMPLES, ["day"]), ["period_start", "day"]
+    samples, slot = warehouse.table(METRIC_SAMPLES, BY_DAY), ["period_start", "day"]
 
     def upsert(batch: DataFrame, mark: Mark) -> None:
-        sampled = sample_metrics(batch, period_seconds).withColumn("day", date_of("period_start"))
+        sampled = with_day(sample_metrics(batch, period_seconds), "period_start")
         fold(samples, sampled, [*SERIES, *slot], lambda rows: latest_per(rows, *slot), mark)
 
     return each_batch(scraped, upsert)
