@@ -67,9 +67,9 @@ class Dictionaries:
     def gain_profile(self, text: Column) -> Column:
         """A text's `n_windows`, and for each of the `THRESHOLDS` its `hits`, `gain` and `peak`.
 
-        The windows cover the whole text, in lower case and without ASCII punctuation. A hit is one
-        that the toxic dictionary makes at least that many bytes shorter than the ordinary one. The
-        gain is what all hits save, the peak what those of a few adjacent windows save at most.
+        The windows cover all distinct lines, in lower case and without ASCII punctuation. A hit is
+        one that the toxic dictionary makes at least that many bytes shorter than the ordinary one.
+        The gain is what all hits save, the peak what those of a few adjacent windows save at most.
         """
 
         @F.arrow_udf(PROFILE)
@@ -221,7 +221,9 @@ def _profiles(gains: Ragged) -> pa.Array:
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:
-    return [text.translate(PUNCTUATION_TO_SPACE) for text in utf8_bytes(pc.utf8_lower(texts))]
+    """A repeated line counts once, or one chance match in it would look like dense abuse."""
+    distinct_lines = (dict.fromkeys(text.split(b"\n")) for text in utf8_bytes(pc.utf8_lower(texts)))
+    return [b" ".join(lines).translate(PUNCTUATION_TO_SPACE) for lines in distinct_lines]
 
 
 def _windows(text: bytes) -> list[bytes]:
