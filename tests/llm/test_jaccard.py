@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, Prose, documents_of, shingles_of, stored_rows
 from tripstrata.llm.arrays import Ragged, bounds_of
-from tripstrata.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_components
+from tripstrata.llm.jaccard import (
+    JoinSettings,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_components,
+)
 from tripstrata.llm.jobs import near_copy_components
 from tripstrata.llm.partenum import PartEnum
 
@@ -84,6 +89,22 @@ def test_large_borderline_groups_in_tiny_blocks_lose_no_link(spark, width, thres
     assert 150 < max(Counter(component for *_, component in expected).values()) < 340
 
 
+def test_pairs_of_representatives_are_all_the_links(spark):
+    prose = Prose(0)
+    original = prose.text(100)
+    texts = [original, original.upper().replace("É", "é").replace("Ü", "ü"), None]
+    texts += [prose.edited(original, 2) for _ in range(40)]
+    links = similar_pairs(documents_of(spark, enumerate(texts)), JoinSettings(block_documents=8))
+    sets = [shingles_of(text, 5) for text in texts]
+    members = [(n, len(shingles), sets.index(shingles)) for n, shingles in enumerate(sets)]
+    similarities = (
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted({representative for *_, representative in members}), 2)
+    )
+    assert_rows(links.members, members)
+    assert_rows(links.pairs, [pair for pair in similarities if pair[2] >= 0.8])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     twins = [(60, "a b c d e f"), (60, "u v w x y z"), (59, "A B C D E F"), (61, "u v w x y z")]
     documents = documents_of(spark, [*ODD_ROWS, *twins, (None, "one")])

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, which returns groups of linked documents.
+"""An exact Jaccard self-join on word shingles, for groups of linked documents or their pairs.
 
 Documents with equal sets are represented by one of them. PartEnum signatures put the others into
 cells, each of which is verified with the whole sets. A task reports only which of its documents
@@ -11,6 +11,7 @@ are compared with all blocks, so no link is lost.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,11 @@ from tripstrata.llm.partenum import PartEnum
 from tripstrata.llm.words import shingle_sets, text_slices
 from tripstrata.operators.graph import connected_components
 from tripstrata.operators.joins import join_lookup
-from tripstrata.sources.scratch import materialize
+from tripstrata.schemas import ddl
+from tripstrata.sources.scratch import Materialized, materialize
 
-VERIFIED = "cell bigint, doc_id bigint, root bigint, n_links bigint"
+CONNECTED = {"cell": "bigint", "doc_id": "bigint", "root": "bigint", "n_links": "bigint"}
+PAIRS = {"doc_id": "bigint", "other_id": "bigint", "similarity": "double"}
 FEATURES_AT_ONCE = 2048
 
 
@@ -57,6 +60,13 @@ class JoinSettings:
         return F.ceil(F.greatest(by_documents, F.sum(n_shingles) / self.block_shingles))
 
 
+class Links(NamedTuple):
+    """The `pairs` of linked representatives, and each document's `representative` in `members`."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def similarity_components(
     documents: DataFrame, settings: JoinSettings = JoinSettings()
 ) -> DataFrame:
@@ -67,16 +77,13 @@ def similarity_components(
     links. Every row gives one row: rows with the same id are in one component, and a row without
     an id is in none (null). Other columns are ignored, and no rows give no rows.
     """
-    texts = ids_and_texts(documents)
-    with materialize(sign(texts, settings.width, PartEnum(settings.exact_threshold))) as signed:
-        sets = materialize(_with_representatives(signed.rows)).rows
-        following = materialize(followers(signed.rows, signed.column_bytes["signatures"] // 8))
-    with following:
-        distinct_sets = sets.where("doc_id = representative").groupBy("doc_id")
-        sizes = distinct_sets.agg(F.sum("n_shingles").alias("n_shingles"))
-        members = materialize(cells(following.rows).join(sizes, "doc_id"))
-    with members:
-        similar = _verify(members.rows, texts, settings).selectExpr("doc_id AS src", "root AS dst")
+    sets, blocks = _candidates(documents, settings)
+    with blocks:
+        connected = _connect(blocks.rows, settings, "block")
+        if blocks.metrics["split"]:
+            split = blocks.rows.where("blocks > 1")
+            connected = connected.union(_across_blocks(split, connected, settings))
+    similar = connected.selectExpr("doc_id AS src", "root AS dst")
     links = similar.union(sets.select("doc_id", "representative")).where("src != dst")
     components = connected_components(links, links.selectExpr("src AS node"))
     labelled = join_lookup(sets, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
@@ -105,6 +112,45 @@ def drop_near_duplicates(
     )
 
 
+def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> Links:
+    """Every link between different sets, by the rules of `similarity_components`.
+
+    Copies are not expanded. Near copies can still make quadratically many pairs, so use that
+    function where the groups are all that is needed.
+    """
+    sets, blocks = _candidates(documents, settings)
+    width, threshold = settings.width, settings.exact_threshold
+
+    def pair_up(group: pa.Table) -> pa.Table:
+        overlaps, sizes = _overlaps(group["text"], width)
+        doc_ids = group["doc_id"].to_numpy()
+        one, other = np.nonzero(_linked(overlaps, sizes, threshold) & (doc_ids[:, None] < doc_ids))
+        shared = overlaps[one, other]
+        similarity = shared / (sizes[one] + sizes[other] - shared)
+        return pa.table([doc_ids[one], doc_ids[other], similarity], list(PAIRS))
+
+    all_met = _meeting(blocks.rows, F.lit(0), F.col("blocks") - 1).groupBy("cell", "low", "high")
+    return Links(all_met.applyInArrow(pair_up, ddl(PAIRS)).distinct(), sets)
+
+
+def _candidates(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, Materialized]:
+    """All documents' representatives, and the texts of those in each `block` of each `cell`."""
+    texts = ids_and_texts(documents)
+    with materialize(sign(texts, settings.width, PartEnum(settings.exact_threshold))) as signed:
+        sets = materialize(_with_representatives(signed.rows)).rows
+        following = materialize(followers(signed.rows, signed.column_bytes["signatures"] // 8))
+    distinct_sets = sets.where("doc_id = representative").groupBy("doc_id")
+    set_sizes = distinct_sets.agg(F.sum("n_shingles").alias("n_shingles"))
+    with following, materialize(cells(following.rows).join(set_sizes, "doc_id")) as members:
+        cell_sizes = members.rows.groupBy("cell").agg(
+            F.count("*").alias("count"), settings.n_blocks(F.col("n_shingles")).alias("blocks")
+        )
+        crowded = join_lookup(members.rows, cell_sizes.where("count > 1").drop("count"), ["cell"])
+        block = F.pmod(F.xxhash64("doc_id"), "blocks")
+        in_blocks = crowded.join(texts, "doc_id").withColumn("block", block)
+        return sets, materialize(in_blocks, split=F.count_if(F.col("blocks") > 1))
+
+
 def _with_representatives(signed: DataFrame) -> DataFrame:
     """Add the smallest id among the documents with the same set."""
     sets = signed.select("doc_id", "n_shingles", "digest")
@@ -120,21 +166,6 @@ def _with_representatives(signed: DataFrame) -> DataFrame:
     )
 
 
-def _verify(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows that connect each `doc_id` with a `root`, and so all similar members of any cell."""
-    sizes = members.groupBy("cell").agg(
-        F.count("*").alias("count"), settings.n_blocks(F.col("n_shingles")).alias("blocks")
-    )
-    crowded = join_lookup(members, sizes.where("count > 1").drop("count"), ["cell"])
-    block = F.pmod(F.xxhash64("doc_id"), "blocks")
-    in_blocks = crowded.join(texts, "doc_id").withColumn("block", block)
-    with materialize(in_blocks, split=F.count_if(F.col("blocks") > 1)) as blocks:
-        links = _connect(blocks.rows, settings, "block")
-        if blocks.metrics["split"]:
-            links = links.union(_across_blocks(blocks.rows.where("blocks > 1"), links, settings))
-    return links
-
-
 def _across_blocks(members: DataFrame, in_blocks: DataFrame, settings: JoinSettings) -> DataFrame:
     hub = F.max_by("doc_id", F.struct("n_links", "doc_id")).alias("hub")
     split_cells = members.select("cell").distinct()
@@ -153,15 +184,19 @@ def _across_blocks(members: DataFrame, in_blocks: DataFrame, settings: JoinSetti
         # Loose documents get blocks of their own, numbered below 0, and meet all blocks.
         loose_block = -1 - F.pmod(F.xxhash64("doc_id"), "loose_blocks")
         last_met = F.when(is_loose, F.col("blocks") - 1).otherwise(-1)
-        meeting = (
-            join_lookup(marked.rows, open_cells, ["cell"])
-            .withColumn("block", F.when(is_loose, loose_block).otherwise(F.col("block")))
-            .withColumn("met", F.explode(F.sequence(-F.col("loose_blocks"), last_met)))
-            .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        )
+        block = F.when(is_loose, loose_block).otherwise(F.col("block"))
+        regrouped = join_lookup(marked.rows, open_cells, ["cell"]).withColumn("block", block)
+        meeting = _meeting(regrouped, -F.col("loose_blocks"), last_met)
         return through_hubs.union(_connect(meeting, settings, "low", "high"))
 
 
+def _meeting(members: DataFrame, first_met: Column, last_met: Column) -> DataFrame:
+    """Each member once for every block that it meets; `low` and `high` name the two blocks."""
+    return members.withColumn("met", F.explode(F.sequence(first_met, last_met))).withColumns(
+        {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    )
+
+
 def _connect(
     members: DataFrame, settings: JoinSettings, *keys: str, first: Column | None = None
 ) -> DataFrame:
@@ -173,21 +208,20 @@ def _connect(
 
     def connect(group: pa.Table) -> pa.Table:
         order = np.lexsort((group["doc_id"].to_numpy(), ~group["first"].to_numpy()))
-        texts, doc_ids = group["text"].take(order), group["doc_id"].to_numpy()[order]
-        sets = (shingle_sets(texts[rows], width) for rows in text_slices(texts))
-        linked = _similar(Ragged.concat(sets, np.uint64), threshold)
-        n_links = linked.sum(axis=1)
+        linked = _linked(*_overlaps(group["text"].take(order), width), threshold)
+        doc_ids, n_links = group["doc_id"].to_numpy()[order], linked.sum(axis=1)
         columns = group["cell"].to_numpy(), doc_ids, doc_ids[_roots(linked)], n_links
-        names = ["cell", "doc_id", "root", "n_links"]
-        return pa.table([column[n_links > 0] for column in columns], names)
+        return pa.table([column[n_links > 0] for column in columns], list(CONNECTED))
 
     is_first = (F.lit(False) if first is None else first).alias("first")
     groups = members.select("cell", *keys, "doc_id", "text", is_first).groupBy("cell", *keys)
-    return materialize(groups.applyInArrow(connect, VERIFIED)).rows
+    return materialize(groups.applyInArrow(connect, ddl(CONNECTED))).rows
 
 
-def _similar(sets: Ragged, threshold: Fraction) -> np.ndarray:
-    """Which sets link with which others. Only features that occur twice can add to an overlap."""
+def _overlaps(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each text shares with each other one, and how many it has."""
+    parts = (shingle_sets(texts[rows], width) for rows in text_slices(texts))
+    sets = Ragged.concat(parts, np.uint64)
     order = np.argsort(sets.values)
     is_new = run_starts(sets.values[order])
     is_shared = ~(is_new & np.append(is_new[1:], True))
@@ -199,8 +233,12 @@ def _similar(sets: Ragged, threshold: Fraction) -> np.ndarray:
         held[rows, columns] = 1
         overlaps += (held @ held.T).astype(np.int32)
     np.fill_diagonal(overlaps, 0)
-    (least, whole), sizes = threshold.as_integer_ratio(), sets.lengths
-    # Overlap / (size + size - overlap) >= least / whole, in integers.
+    return overlaps, sets.lengths
+
+
+def _linked(overlaps: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether overlap / (size + size - overlap) reaches the threshold, worked out in integers."""
+    least, whole = threshold.as_integer_ratio()
     needed = (np.maximum(-(-least * (size + sizes) // (least + whole)), 1) for size in sizes)
     return np.array([row >= least_overlaps for row, least_overlaps in zip(overlaps, needed)])
 
