@@ -38,7 +38,8 @@ class JoinSettings:
     """Documents link if their sets of `width`-word shingles reach a similarity of `threshold`.
 
     A block, of which a task holds two at most, has about `block_documents` documents or
-    `block_shingles` shingles, whichever is less. These two have no effect on the result.
+    `block_shingles` shingles, whichever is less, but two documents at least. The size of the
+    blocks has no effect on the result.
     """
 
     width: int = 5
@@ -56,8 +57,9 @@ class JoinSettings:
 
     def n_blocks(self, n_shingles: Column) -> Column:
         """An aggregate: the blocks that the rows need in which `n_shingles` is not null."""
-        by_documents = F.count(n_shingles) / self.block_documents
-        return F.ceil(F.greatest(by_documents, F.sum(n_shingles) / self.block_shingles))
+        n_documents = F.count(n_shingles)
+        by_shingles = F.least(F.sum(n_shingles) / self.block_shingles, n_documents / 2)
+        return F.ceil(F.greatest(n_documents / self.block_documents, by_shingles))
 
 
 class Links(NamedTuple):
@@ -180,10 +182,12 @@ def _across_blocks(members: DataFrame, in_blocks: DataFrame, settings: JoinSetti
     with materialize(members.join(settled, ["cell", "doc_id"], "left")) as marked:
         is_loose = F.col("is_settled").isNull()
         n_loose = settings.n_blocks(F.when(is_loose, F.col("n_shingles"))).alias("loose_blocks")
-        open_cells = marked.rows.groupBy("cell").agg(n_loose).where("loose_blocks > 0")
+        last_settled = F.max(F.when(is_loose, -1).otherwise(F.col("block"))).alias("last_settled")
+        by_cell = marked.rows.groupBy("cell").agg(n_loose, last_settled)
+        open_cells = by_cell.where("loose_blocks > 0")
         # Loose documents get blocks of their own, numbered below 0, and meet all blocks.
         loose_block = -1 - F.pmod(F.xxhash64("doc_id"), "loose_blocks")
-        last_met = F.when(is_loose, F.col("blocks") - 1).otherwise(-1)
+        last_met = F.when(is_loose, F.col("last_settled")).otherwise(-1)
         block = F.when(is_loose, loose_block).otherwise(F.col("block"))
         regrouped = join_lookup(marked.rows, open_cells, ["cell"]).withColumn("block", block)
         meeting = _meeting(regrouped, -F.col("loose_blocks"), last_met)
