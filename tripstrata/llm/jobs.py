@@ -120,3 +120,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr(
         "doc_id", "slot", "shard", "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        near_copy_components,
+        source_mix,
+        packed_documents,
+        stored_token_ids,
+        language_model_scores,
+        embedding_neighbours,
+        document_shards,
+    )
+}
