@@ -118,24 +118,24 @@ def exchange(
     )
 
 
-def unseen(table: Table, rows: DataFrame) -> DataFrame:
+def unseen(table: Table, rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """The distinct ones of `rows` that no stored row equals in their columns.
 
+    The columns named in `ignoring` are not compared, and get the least value among the copies.
     `rows` is read more than once, so it should be a plain scan.
     """
-    if not table.exists():
-        return rows.distinct()
-    key = Keys(rows.columns, table.version())
-    incoming = measure(key.as_stored(rows), **key.span_metrics())
-    narrowed = key.matching if fits_broadcast(table.spark, incoming.size_bytes) else key.within_span
-    stored = narrowed(table.read(), incoming).select(*rows.columns, F.lit(True).alias("_is_stored"))
-    return (
-        stored.unionByName(incoming.rows.withColumn("_is_stored", F.lit(False)))
-        .groupBy(*rows.columns)
-        .agg(F.bool_or("_is_stored").alias("_is_stored"))
-        .where("NOT _is_stored")
-        .drop("_is_stored")
-    )
+    compared = [name for name in rows.columns if name not in ignoring]
+    both = rows.withColumn("_is_stored", F.lit(False))
+    if table.exists():
+        key = Keys(compared, table.version())
+        incoming = measure(key.as_stored(both), **key.span_metrics())
+        is_small = fits_broadcast(table.spark, incoming.size_bytes)
+        stored = (key.matching if is_small else key.within_span)(table.read(), incoming)
+        known = stored.select(*compared, F.lit(True).alias("_is_stored"))
+        both = incoming.rows.unionByName(known, allowMissingColumns=True)
+    least = (F.min(name).alias(name) for name in ignoring)
+    copies = both.groupBy(*compared).agg(F.bool_or("_is_stored").alias("_is_stored"), *least)
+    return copies.where("NOT _is_stored").select(*rows.columns)
 
 
 def _revise_files(

@@ -60,7 +60,12 @@ class Overlay:
         self.stored.append(rows, mark)
 
     def pending_deliveries(self) -> int:
-        return self.log.version().number - self._folded() if self.log.exists() else 0
+        """How many have not been folded. None apply to a table that has lost their key."""
+        if not self.log.exists():
+            return 0
+        logged = self.log.version()
+        has_key = next(iter(logged.column_types)) in self.stored.version().column_types
+        return logged.number - self._folded() if has_key else 0
 
     def fold(self) -> None:
         """Write the pending changes into the table's files in one commit. No reader can tell."""
