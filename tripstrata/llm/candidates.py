@@ -19,6 +19,7 @@ from tripstrata.llm.words import shingle_sets, text_slices
 from tripstrata.session import shuffle_partitions
 
 SIGNED = "doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>, signatures binary"
+PARCELS = "route bigint, keys binary, values binary"
 BATCH_BYTES = 8 * 1024**2
 SIGNATURES_PER_TASK = 2**20
 
@@ -48,25 +49,40 @@ def sign(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
 def followers(signed: DataFrame, n_signatures: int) -> DataFrame:
     """Who follows which `leader`, either `in_batch` or as a leader among leaders.
 
-    Signatures travel in one parcel per batch and route, which is far cheaper than a row each.
+    Signatures travel in one parcel per batch and route, which is far cheaper than a row each. A
+    copy finds the same leader on the route of each of its signatures, so the findings travel once
+    more, by follower, and become rows only when their repeats are gone.
     """
     n_routes = max(shuffle_partitions(signed.sparkSession), n_signatures // SIGNATURES_PER_TASK)
 
-    def into_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["signatures"], BATCH_BYTES):
-                yield _parcels(batch[rows], n_routes)
+                led = Ragged.from_binary(batch["signatures"][rows], np.int64)
+                holders = np.repeat(batch["doc_id"][rows].to_numpy(), led.lengths)
+                yield _parcels(led.values, holders, n_routes)
+
+    def by_follower(parcels: pa.Table) -> pa.Table:
+        signatures, holders = _opened(parcels)
+        leaders = _leaders(signatures, holders)
+        follows = leaders != holders
+        return pa.table(_parcels(*_distinct_pairs(holders[follows], leaders[follows]), n_routes))
+
+    def each_once(parcels: pa.Table) -> pa.Table:
+        return pa.table(_distinct_pairs(*_opened(parcels)), ["doc_id", "leader"])
 
     across_batches = (
         signed.where("doc_id IS NOT NULL")
         .select("doc_id", "signatures")
-        .mapInArrow(into_parcels, "route bigint, signatures binary, holders binary")
+        .mapInArrow(by_signature, PARCELS)
+        .groupBy("route")
+        .applyInArrow(by_follower, PARCELS)
         .groupBy("route")
-        .applyInArrow(_open_parcels, "doc_id bigint, leader bigint")
+        .applyInArrow(each_once, "doc_id bigint, leader bigint")
     )
     in_batch = signed.select("doc_id", F.explode("leaders").alias("leader"))
     return in_batch.withColumn("in_batch", F.lit(True)).union(
-        across_batches.distinct().withColumn("in_batch", F.lit(False))
+        across_batches.withColumn("in_batch", F.lit(False))
     )
 
 
@@ -152,21 +168,16 @@ def _sign_batch(
     )
 
 
-def _parcels(batch: pa.RecordBatch, n_routes: int) -> pa.RecordBatch:
-    led = Ragged.from_binary(batch["signatures"], np.uint64)
-    routes = (led.values % n_routes).astype(np.min_scalar_type(n_routes))
+def _parcels(keys: np.ndarray, values: np.ndarray, n_routes: int) -> pa.RecordBatch:
+    """Pack pairs of 64-bit integers into one row per route; equal keys take the same route."""
+    routes = (mix(keys.view(np.uint64)) % n_routes).astype(np.min_scalar_type(n_routes))
     order, (used, counts) = np.argsort(routes, kind="stable"), np.unique(routes, return_counts=True)
-    signatures = Ragged(led.values[order], bounds_of(counts))
-    holders = signatures.with_values(np.repeat(batch["doc_id"].to_numpy(), led.lengths)[order])
-    columns = [used.astype(np.int64), signatures.to_binary(), holders.to_binary()]
-    return pa.record_batch(columns, ["route", "signatures", "holders"])
+    packed = (Ragged(column[order], bounds_of(counts)).to_binary() for column in (keys, values))
+    return pa.record_batch([used.astype(np.int64), *packed], ["route", "keys", "values"])
 
 
-def _open_parcels(parcels: pa.Table) -> pa.Table:
-    holders = Ragged.from_binary(parcels["holders"], np.int64).values
-    leaders = _leaders(Ragged.from_binary(parcels["signatures"], np.uint64).values, holders)
-    follows = leaders != holders
-    return pa.table(_distinct_pairs(holders[follows], leaders[follows]), ["doc_id", "leader"])
+def _opened(parcels: pa.Table) -> list[np.ndarray]:
+    return [Ragged.from_binary(parcels[name], np.int64).values for name in ("keys", "values")]
 
 
 def _leaders(signatures: np.ndarray, holders: np.ndarray) -> np.ndarray:
