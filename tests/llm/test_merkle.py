@@ -38,6 +38,24 @@ def test_differing_branches_locate_the_edits(spark, differences):
     assert len(before) > 20 and len(before - after) <= 4
 
 
+@pytest.mark.parametrize("sentence_end", [". ", "。"])
+def test_an_edit_inside_a_long_paragraph_is_narrowed_to_its_phrases(differences, sentence_end):
+    prose = Prose(3)
+    sentences = [prose.text(6) + sentence_end for _ in range(400)]
+    before, after = "".join(sentences[:150]), "".join(sentences[150:])
+    [(likeness, removed, added)] = differences((before + after, f"{before}ünë insertion {after}"))
+    for [(start, end)] in (removed, added):
+        assert len(before) - 100 < start <= len(before) < end < len(before) + 1000
+    assert 0.95 < likeness < 1
+
+
+def test_a_paragraph_without_punctuation_or_spaces_keeps_its_unedited_start(differences):
+    old = "".join(Prose(4).words(200))
+    [(likeness, [(start, end)], _)] = differences((old, old[:600] + old[600:][::-1]))
+    assert 500 < start <= 600 and end == len(old) + 1
+    assert likeness == pytest.approx(start / end)
+
+
 def test_likeness_of_edge_cases(differences):
     pairs = [(None, ""), ("a", "b"), ("", "a"), ("a\nb", "b\na"), ("a\na\na", "a")]
     assert [likeness for likeness, *_ in differences(*pairs)] == [1, 0, 0, 1, 0.5]

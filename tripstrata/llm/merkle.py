@@ -5,12 +5,20 @@ opened to find the edited paragraphs, and neither text is needed for that.
 
 A paragraph is what lies between line feeds. A section ends at a blank paragraph, or at one whose
 digest says so; since that depends on content alone, an edit does not shift the other sections.
+Below each paragraph hang short checksums of its phrases, which narrow an edit down to a few words.
+
 A null text counts as empty, and the empty text is one blank paragraph. Both functions are column
 expressions, so repeated rows, other columns and empty tables make no difference.
 """
 
+import re
+import struct
 from collections import Counter
+from collections.abc import Hashable, Iterable, Iterator
+from functools import partial
 from hashlib import blake2b
+from typing import Any
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,19 +31,32 @@ DIGEST_BYTES = 16
 MEAN_SECTION_PARAGRAPHS = 8
 TREES_AT_ONCE = 256
 
+PHRASE = re.compile(
+    r""".{1,12}                      # long enough not to recur by chance
+        [^.,;:!?。，！？]{0,24}      # up to a punctuation mark, if one is near
+        \S{0,32} \s?                 # the rest of that word
+        (?: .{1,11} \Z )?            # and what would be too short for another phrase""",
+    re.DOTALL | re.VERBOSE,
+)
+CHECKSUM_AND_LENGTH = "<IB"
+
+PARAGRAPH = pa.struct({"digest": pa.binary(), "length": pa.int32(), "phrases": pa.binary()})
 SECTION = pa.struct(
-    {"digest": pa.binary(), "paragraph_digests": pa.binary(), "lengths": pa.list_(pa.int32())}
+    {"digest": pa.binary(), "length": pa.int32(), "paragraphs": pa.list_(PARAGRAPH)}
 )
 TREE = pa.struct({"root": pa.string(), "sections": pa.list_(SECTION)})
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": SPANS, "added": SPANS})
 
+# What identifies a part of a text, where it starts and ends, and what lies below it in the tree.
+Node = tuple[Hashable, int, int, Any]
+
 
 def merkle_tree(text: Column) -> Column:
     """A text's tree: the `root` in hexadecimal, and its `sections`.
 
-    A section has its `digest`, the digests of its paragraphs end to end, and their `lengths` in
-    code points with the line feed.
+    Sections and their `paragraphs` have a `digest` and a `length` in code points, line feeds
+    included. A paragraph's `phrases` are five bytes each: a checksum and a length.
     """
 
     @F.arrow_udf(from_arrow_type(TREE))
@@ -49,10 +70,10 @@ def merkle_tree(text: Column) -> Column:
 def compare_trees(old: Column, new: Column) -> Column:
     """The `likeness` of two trees, and the spans `removed` from the old and `added` to the new.
 
-    Spans are half-open ranges of code points that cover whole paragraphs with their line feeds, as
-    if the last had one too. The likeness is the share of both texts that lies outside them: 1 for
-    equal texts and for reordered paragraphs, 0 if no paragraph is shared. A repeated paragraph
-    matches as often as the other text has it. If either tree is null, so is the result.
+    Spans are half-open ranges of code points that cover whole phrases, as if each text ended in one
+    more line feed. The likeness is the share of both texts that lies outside them: 1 for equal
+    texts and for reordered paragraphs, 0 if no phrase is shared. A repeated part matches as often
+    as the other text has it. If either tree is null, so is the result.
     """
 
     @F.arrow_udf(from_arrow_type(DIFFERENCE))
@@ -72,56 +93,72 @@ def _digest(level: bytes, data: bytes) -> bytes:
 
 
 def _tree(text: bytes) -> tuple:
-    paragraphs = text.split(b"\n")
-    sections, digests, lengths = [], [], []
-    for number, paragraph in enumerate(paragraphs, start=1):
-        digests.append(_digest(b"paragraph", paragraph))
-        lengths.append(len(paragraph.decode(errors="replace")) + 1)
-        is_cut = digests[-1][0] % MEAN_SECTION_PARAGRAPHS == 0
-        if is_cut or number == len(paragraphs) or not paragraph.strip():
-            children = b"".join(digests)
-            sections.append((_digest(b"section", children), children, lengths))
-            digests, lengths = [], []
+    lines = text.split(b"\n")
+    sections, paragraphs = [], []
+    for number, line in enumerate(lines, start=1):
+        digest, paragraph = _digest(b"paragraph", line), line.decode(errors="replace") + "\n"
+        paragraphs.append((digest, len(paragraph), _packed_phrases(paragraph)))
+        if digest[0] % MEAN_SECTION_PARAGRAPHS == 0 or number == len(lines) or not line.strip():
+            digests, lengths, _ = zip(*paragraphs)
+            sections.append((_digest(b"section", b"".join(digests)), sum(lengths), paragraphs))
+            paragraphs = []
     return _digest(b"root", b"".join(digest for digest, *_ in sections)).hex(), sections
 
 
+def _packed_phrases(paragraph: str) -> bytes:
+    phrases = PHRASE.findall(paragraph)
+    checksums = map(crc32, map(str.encode, phrases))
+    return b"".join(map(partial(struct.pack, CHECKSUM_AND_LENGTH), checksums, map(len, phrases)))
+
+
 def _difference(old: dict | None, new: dict | None) -> tuple | None:
+    """Go down both trees level by level, opening only the nodes that the other one lacks."""
     if old is None or new is None:
         return None
     if old["root"] == new["root"]:
         return 1.0, [], []
-    old_leaves, old_length = _leaves_of_differing_sections(old, new)
-    new_leaves, new_length = _leaves_of_differing_sections(new, old)
-    removed, added = _unmatched(old_leaves, new_leaves), _unmatched(new_leaves, old_leaves)
+    olds, news = ([(tree["root"], 0, _length(tree), tree["sections"])] for tree in (old, new))
+    for children in (_branches, _branches, _phrases):
+        olds, news = list(children(olds)), list(children(news))
+        olds, news = _unmatched(olds, news), _unmatched(news, olds)
+    removed, added = _spans(olds), _spans(news)
     edited = sum(end - start for start, end in removed + added)
-    return 1 - edited / (old_length + new_length), removed, added
-
-
-def _leaves_of_differing_sections(tree: dict, other: dict) -> tuple[list[tuple], int]:
-    """Digest, start and end of the paragraphs in sections that `other` lacks; and the length."""
-    shared = Counter(section["digest"] for section in other["sections"])
-    leaves, start = [], 0
-    for section in tree["sections"]:
-        if shared[section["digest"]]:
-            shared[section["digest"]] -= 1
-            start += sum(section["lengths"])
-            continue
-        digests = section["paragraph_digests"]
-        for place, length in zip(range(0, len(digests), DIGEST_BYTES), section["lengths"]):
-            leaves.append((digests[place : place + DIGEST_BYTES], start, start + length))
+    return 1 - edited / (_length(old) + _length(new)), removed, added
+
+
+def _length(tree: dict) -> int:
+    return sum(section["length"] for section in tree["sections"])
+
+
+def _branches(nodes: Iterable[Node]) -> Iterator[Node]:
+    """The sections of roots, or the paragraphs of sections."""
+    for _, start, _, branches in nodes:
+        for digest, length, below in map(dict.values, branches):
+            yield digest, start, start + length, below
             start += length
-    return leaves, start
 
 
-def _unmatched(leaves: list[tuple], others: list[tuple]) -> list[tuple[int, int]]:
-    """The spans of the leaves that have no counterpart, with adjacent ones joined."""
-    shared = Counter(digest for digest, _, _ in others)
-    spans = []
-    for digest, start, end in leaves:
-        if shared[digest]:
-            shared[digest] -= 1
-        elif spans and spans[-1][1] == start:
-            spans[-1] = (spans[-1][0], end)
+def _phrases(paragraphs: Iterable[Node]) -> Iterator[Node]:
+    for _, start, _, packed in paragraphs:
+        for checksum, length in struct.iter_unpack(CHECKSUM_AND_LENGTH, packed):
+            yield checksum, start, start + length, None
+            start += length
+
+
+def _unmatched(nodes: list[Node], others: list[Node]) -> Iterator[Node]:
+    shared = Counter(other[0] for other in others)
+    for node in nodes:
+        if shared.get(node[0]):
+            shared[node[0]] -= 1
         else:
-            spans.append((start, end))
+            yield node
+
+
+def _spans(nodes: Iterable[Node]) -> list[tuple[int, int]]:
+    """Where the nodes lie, with adjacent ones joined."""
+    spans = []
+    for _, start, end, _ in nodes:
+        if spans and spans[-1][1] == start:
+            start = spans.pop()[0]
+        spans.append((start, end))
     return spans
