@@ -2,10 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, Prose, documents_of, fold_of, stored_rows
-from tripstrata.llm.dictionaries import DictionarySettings
+from tripstrata.llm.dictionaries import Dictionaries, DictionarySettings
 from tripstrata.llm.jobs import toxicity_scores
 from tripstrata.llm.toxicity import drop_toxic, score_toxicity
 
@@ -49,6 +50,16 @@ def test_toxic_rows_go_wherever_the_insults_stand_and_all_others_stay(spark):
     assert_rows(kept, rows_of(documents_of(spark, clean)))
 
 
+def test_a_short_insult_is_a_hit_after_any_words_and_at_any_place_in_a_window(spark):
+    ordinary = b" over and over again \0"
+    dictionaries = Dictionaries(b" dolt \0" + ordinary, ordinary)
+    openings = [f"{'x' * (n % 7)} {'over and over again ' * (n // 7)}" for n in range(150)]
+    texts = [opening + ending for opening in openings for ending in ("dolt", "colt")]
+    profile = dictionaries.gain_profile(F.col("text"))
+    hits = documents_of(spark, enumerate(texts)).select("doc_id", profile["hits"][0])
+    assert_rows(hits, [(n, text.count("dolt")) for n, text in enumerate(texts)])
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_nothing_is_toxic_without_a_toxic_example(spark, odd_documents, labels):
     scores = score_toxicity(odd_documents, labels_of(spark, labels)).select("doc_id", "score")

@@ -22,8 +22,13 @@ from tripstrata.sources.scratch import materialize
 
 MIN_MATCH = 6
 WINDOW_BYTES = 256
-# Zstandard begins no match in the last eight bytes, so windows overlap by as much.
-OVERLAP = 8
+OVERLAP = MIN_MATCH - 1
+# Zstandard begins no match in the last eight bytes of a dictionary or a window.
+MARGIN = bytes(8)
+# It also stores a window as it is unless several bytes are saved, which this ending makes sure of.
+WINDOW_END = b"\x7f" * 40
+# Control characters, which no normalized text has.
+FENCES = np.arange(1, 32, dtype=np.uint8)
 THRESHOLDS = (1, 2, 3, 4, 6)
 PEAK_WINDOWS = 4
 MEASURES = ("hits", "gain", "peak")
@@ -196,7 +201,7 @@ def _train(samples: list[bytes], size: int) -> bytes:
 def _length_under(content: bytes, size: int) -> Callable[[bytes], int]:
     """Dictionaries are padded to one size, so that what they share is coded alike in both."""
     parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
-    padded = bytes(OVERLAP) + content.rjust(size, b"\0") + bytes(OVERLAP)
+    padded = MARGIN + content.rjust(size, b"\0") + MARGIN
     dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
@@ -227,6 +232,17 @@ def _normalized(texts: pa.Array) -> list[bytes]:
 
 
 def _windows(text: bytes) -> list[bytes]:
-    padded = b" " + text + b" " * (OVERLAP + 1)
-    starts = range(0, len(text), WINDOW_BYTES - OVERLAP)
-    return [padded[start : start + WINDOW_BYTES] for start in starts]
+    fenced = _fenced(text)
+    padded, starts = b" " + fenced + b" ", range(0, len(fenced), WINDOW_BYTES - OVERLAP)
+    return [padded[start : start + WINDOW_BYTES] + WINDOW_END for start in starts]
+
+
+def _fenced(text: bytes) -> bytes:
+    """The words with a changing byte between them, which ends every match.
+
+    Otherwise the match of one word could take the start of the next and hide a telling run there.
+    """
+    fenced = np.frombuffer(bytearray(b" \0 ".join(text.split())), np.uint8)
+    places = np.flatnonzero(fenced == 0)
+    fenced[places] = FENCES[np.arange(len(places)) % len(FENCES)]
+    return fenced.tobytes()

@@ -28,7 +28,7 @@ class Calibration:
     weights: tuple[float, ...]
 
     def score(self, profile: Column) -> Column:
-        """The probability that a text is toxic. For an empty one it is 0."""
+        """The probability that a text is toxic. For one without words it is 0."""
         features = _features(profile, F.lit(self.choice))
         log_odds = sum(weight * feature for weight, feature in zip(self.weights, features))
         return F.when(profile["n_windows"] == 0, 0.0).otherwise(1 / (1 + F.exp(-log_odds)))
@@ -40,8 +40,8 @@ def score_toxicity(
     """Learn from the `labels` (`doc_id`, `toxic` 0 or 1) and score every whole text.
 
     Returns per row `doc_id`, `text_hash`, `n_windows`, `n_hits` and the `score` from 0 to 1, which
-    depends on the text alone. A null or empty text scores 0. Repeated rows and rows without an id
-    are scored like any other, other columns are ignored, and no rows give no rows.
+    depends on the text alone. A null, empty or wordless text scores 0. Repeated rows and rows
+    without an id are scored like any other, other columns are ignored, and no rows give no rows.
 
     Labels with a null are ignored; of conflicting ones, toxic wins. If none marks a document as
     toxic, all scores are 0.
