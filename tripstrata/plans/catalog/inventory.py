@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.schemas import DATASETS
@@ -13,26 +13,28 @@ from tripstrata.sources.warehouse import Warehouse
 
 def crawl_tables(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
     """One row per named Parquet table. Only listings and footers are read, never a column."""
+    tables = [spark.read.parquet(location) for location in locations.values()]
 
-    def tallies(name: str, location: str) -> DataFrame:
-        table = spark.read.parquet(location)
-        files = spark.read.format("binaryFile").load(location)
-        counts = table.selectExpr("count(*) AS n_rows", "0L AS n_files", "0L AS size_bytes")
-        return counts.union(files.selectExpr("0L", "1L", "length")).withColumns(
-            {"table_name": F.lit(name), "columns": F.lit(table.columns)}
-        )
+    def tallies(number: int, location: str) -> DataFrame:
+        rows = tables[number].selectExpr("1L AS n_rows", "0L AS n_files", "0L AS size_bytes")
+        files = spark.read.format("binaryFile").load(location).selectExpr("0L", "1L", "length")
+        return rows.union(files).withColumn("number", F.lit(number))
+
+    def of_table(values: list) -> Column:
+        return F.lit(values)[F.col("number")]
 
     return (
-        reduce(DataFrame.union, (tallies(*entry) for entry in locations.items()))
-        .groupBy("table_name", "columns")
+        reduce(DataFrame.union, (tallies(*entry) for entry in enumerate(locations.values())))
+        .groupBy("number")
         .agg(
+            of_table(list(locations)).alias("table_name"),
             F.sum("n_rows").alias("n_rows"),
-            F.size("columns").alias("n_columns"),
-            F.array_join("columns", ",").alias("column_names"),
+            of_table([len(table.columns) for table in tables]).alias("n_columns"),
+            of_table([",".join(table.columns) for table in tables]).alias("column_names"),
             F.sum("n_files").alias("n_files"),
             F.sum("size_bytes").alias("size_bytes"),
         )
-        .drop("columns")
+        .drop("number")
     )
 
 
