@@ -4,7 +4,15 @@ import random
 import re
 from itertools import takewhile
 
-from tripstrata.llm.preferences import TURNS, ChatTemplate, format_preferences, gather_turns
+from tripstrata.llm.preferences import (
+    TURNS,
+    ChatTemplate,
+    format_parts,
+    format_preferences,
+    gather_parts,
+    gather_turns,
+)
+from tripstrata.sources.scratch import materialize
 
 PAIRS = f"id int, chosen {TURNS}, rejected {TURNS}, prompt string, turn string"
 
@@ -69,6 +77,37 @@ def test_turns_are_ordered_and_repeats_count_once(spark):
     ]
 
 
+def test_parts_of_long_conversations_add_up_to_the_whole_pair(spark):
+    def talk(conv_id: int, n_turns: int, changed: int | None = None) -> list[tuple]:
+        texts = ("changed" if n == changed else f"turn {n}" for n in range(n_turns))
+        return [(conv_id, 3 * n, ("user", "assistant")[n % 2], t) for n, t in enumerate(texts)]
+
+    odd = [(5, None, None, None), (5, 3, "assistant", "tied"), *talk(5, 6) * 2, (None, 0, "", "")]
+    sides = {
+        "chosen": [*talk(1, 40), *talk(2, 3), *talk(3, 8), *talk(4, 9), *odd],
+        "rejected": [*talk(1, 30, 13), *talk(2, 3, 1), *talk(3, 14), *talk(4, 9, 4), *odd],
+    }
+    columns = "conv_id int, turn int, role string, text string"
+    tables = {side: spark.createDataFrame(sides[side], columns).coalesce(1) for side in sides}
+
+    def paired(gather, *keys: str):
+        one, other = (gather(tables[side]).withColumnRenamed("turns", side) for side in sides)
+        return one.join(other, list(keys), "full")
+
+    in_fours = materialize(paired(lambda turns: gather_parts(turns, 4), "conv_id", "part")).rows
+    assert in_fours.selectExpr("max(greatest(size(chosen), size(rejected)))").first()[0] == 4
+    formatted = sorted(format_parts(in_fours).collect())
+    for whole in format_preferences(paired(gather_turns, "conv_id")).collect():
+        parts = [part for part in formatted if part.conv_id == whole.conv_id]
+        for text in ("prompt", *sides):
+            assert "".join(part[text] for part in parts) == whole[text]
+        for number in ("prompt_turns", "is_trainable"):
+            assert sum(part[number] for part in parts) == whole[number]
+        for side in sides:
+            trained = [part[side][a:b] for part in parts for a, b in part[f"{side}_mask"]]
+            assert trained == [whole[side][a:b] for a, b in whole[f"{side}_mask"]]
+
+
 def test_formatting_runs_no_python_and_copes_with_no_rows(spark, tmp_path):
     spark.createDataFrame([], PAIRS).write.parquet(str(tmp_path / "pairs"))
     formatted = format_preferences(spark.read.parquet(str(tmp_path / "pairs")))

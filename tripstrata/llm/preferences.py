@@ -3,6 +3,9 @@
 The turns that both conversations begin with are rendered once, as the prompt. What follows in each
 is its completion, with a mask that says which characters the loss is taken over. All of it is
 built-in column expressions, and formatting shuffles nothing.
+
+A table of turns may hold a conversation too long for one row or one task. `gather_parts` and
+`format_parts` give the same texts for it, in consecutive parts.
 """
 
 from dataclasses import dataclass
@@ -10,6 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.operators.joins import join_lookup
+from tripstrata.operators.ordered import with_rank
+from tripstrata.sources.scratch import materialize
+
+PART_TURNS = 1024
 TURNS = "array<struct<role: string, text: string>>"
 SPANS = "array<struct<start: int, end: int>>"
 SIDES = ("chosen", "rejected")
@@ -55,10 +63,27 @@ def gather_turns(turns: DataFrame) -> DataFrame:
     A repeated row counts once. Turns with the same number are ordered by role and text, and those
     without a number come last. Rows without a `conv_id` belong to no conversation and are left out.
     """
-    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    in_order = F.sort_array(F.collect_set(entry))
-    messages = F.transform(in_order, lambda turn: turn.dropFields("unnumbered", "turn"))
-    return turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(messages.alias("turns"))
+    return turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(_in_order())
+
+
+def gather_parts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """As `gather_turns`, but with a row for each `part` (from 0) of `part_turns` turns.
+
+    Only a conversation's last part has fewer. The turns of long conversations are numbered in
+    slices, so that many tasks share each of them. Other columns are ignored.
+    """
+    rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text")
+    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    short = join_lookup(rows, long_ones, ["conv_id"], "left_anti")
+    long = join_lookup(rows, long_ones, ["conv_id"], "left_semi")
+    stretch = F.struct(F.col("turn").isNull(), F.floor(F.col("turn") / part_turns))
+    ranked = with_rank(long.distinct(), ["conv_id"], stretch, ["turn", "role", "text"], "rank")
+    return (
+        ranked.selectExpr(*rows.columns, f"(rank - 1) DIV {part_turns} AS part")
+        .union(short.selectExpr(*rows.columns, "0L"))
+        .groupBy("conv_id", "part")
+        .agg(_in_order())
+    )
 
 
 def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -73,23 +98,57 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     empty and a null role is the template's `missing_role`. If one conversation is the start of the
     other, or equal to it, its completion is empty and the pair is not trainable.
     """
+    return _format(_tidied(pairs, template), template, has_parted=F.lit(False))
+
+
+def format_parts(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """As `format_preferences`, for rows of `conv_id`, `part`, `chosen` and `rejected`.
 
+    Both sides must be cut at the same turns, as `gather_parts` does it. In the order of the parts,
+    the prompts add up to the pair's prompt and the completions to its completions. A mask counts
+    from the start of its part, and only the part in which the sides diverge can be `is_trainable`.
+    Other columns are ignored.
+    """
+    parts = _tidied(pairs.select("conv_id", "part", *SIDES), template)
+    long_ones = parts.where("part > 0").select("conv_id").distinct()
+    differing = join_lookup(parts, long_ones, ["conv_id"], "left_semi").where("chosen != rejected")
+    forks = differing.groupBy("conv_id").agg(F.min("part").alias("fork"))
+    forked = join_lookup(parts, forks, ["conv_id"], "left")
+    return _format(forked, template, has_parted=F.expr("part > fork")).drop("fork")
+
+
+def _in_order() -> Column:
+    """An aggregate: the distinct `turns` of a group."""
+    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
+    in_order = F.sort_array(F.collect_set(entry))
+    return F.transform(in_order, lambda turn: turn.dropFields("unnumbered", "turn")).alias("turns")
+
+
+def _tidied(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
     def tidy(turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(template.missing_role))
         return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
 
+    return pairs.withColumns(
+        {side: F.coalesce(F.transform(side, tidy), F.array().cast(TURNS)) for side in SIDES}
+    )
+
+
+def _format(pairs: DataFrame, template: ChatTemplate, has_parted: Column) -> DataFrame:
+    """Where the sides have parted before, no turn belongs to the prompt, even if they agree."""
+
     def opens_with_answer(side: str) -> Column:
         return F.get(side, 0)["role"].eqNullSafe(template.trained_role)
 
-    shared = F.col("prompt_turns")
+    shared, is_open = F.col("prompt_turns"), ~has_parted.eqNullSafe(True)
     agree = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
-    tidied = {side: F.coalesce(F.transform(side, tidy), F.array().cast(TURNS)) for side in SIDES}
+    n_agreeing = (F.array_position(agree, False) - 1).cast("int")
+    both_answer = opens_with_answer("chosen") & opens_with_answer("rejected")
     return (
-        pairs.withColumns(tidied)
-        .withColumn("prompt_turns", (F.array_position(agree, False) - 1).cast("int"))
+        pairs.withColumn("prompt_turns", F.when(is_open, n_agreeing).otherwise(0))
         .withColumn("prompt", template.render(F.slice("chosen", 1, shared)))
         .withColumns({side: F.slice(side, shared + 1, F.size(side)) for side in SIDES})
         .withColumns({f"{side}_mask": template.loss_mask(F.col(side)) for side in SIDES})
-        .withColumn("is_trainable", opens_with_answer("chosen") & opens_with_answer("rejected"))
+        .withColumn("is_trainable", is_open & both_answer)
         .withColumns({side: template.render(F.col(side)) for side in SIDES})
     )
