@@ -12,11 +12,11 @@ expressions, so repeated rows, other columns and empty tables make no difference
 """
 
 import re
-import struct
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
-from functools import partial
 from hashlib import blake2b
+from itertools import accumulate, chain, islice
+from struct import pack, unpack
 from typing import Any
 from zlib import crc32
 
@@ -38,9 +38,9 @@ PHRASE = re.compile(
         (?: .{1,11} \Z )?            # and what would be too short for another phrase""",
     re.DOTALL | re.VERBOSE,
 )
-CHECKSUM_AND_LENGTH = "<IB"
 
-PARAGRAPH = pa.struct({"digest": pa.binary(), "length": pa.int32(), "phrases": pa.binary()})
+PHRASES = pa.struct({"checksums": pa.binary(), "lengths": pa.binary()})
+PARAGRAPH = pa.struct({"digest": pa.binary(), "length": pa.int32(), "phrases": PHRASES})
 SECTION = pa.struct(
     {"digest": pa.binary(), "length": pa.int32(), "paragraphs": pa.list_(PARAGRAPH)}
 )
@@ -56,7 +56,7 @@ def merkle_tree(text: Column) -> Column:
     """A text's tree: the `root` in hexadecimal, and its `sections`.
 
     Sections and their `paragraphs` have a `digest` and a `length` in code points, line feeds
-    included. A paragraph's `phrases` are five bytes each: a checksum and a length.
+    included. A paragraph's `phrases` have `checksums` of four bytes and `lengths` of one.
     """
 
     @F.arrow_udf(from_arrow_type(TREE))
@@ -81,7 +81,7 @@ def compare_trees(old: Column, new: Column) -> Column:
         differences = []
         for first in range(0, len(olds), TREES_AT_ONCE):
             rows = slice(first, first + TREES_AT_ONCE)
-            differences += map(_difference, olds[rows].to_pylist(), news[rows].to_pylist())
+            differences += map(_difference, _as_tuples(olds[rows]), _as_tuples(news[rows]))
         return pa.array(differences, DIFFERENCE)
 
     return compare(old, new)
@@ -105,44 +105,68 @@ def _tree(text: bytes) -> tuple:
     return _digest(b"root", b"".join(digest for digest, *_ in sections)).hex(), sections
 
 
-def _packed_phrases(paragraph: str) -> bytes:
+def _packed_phrases(paragraph: str) -> tuple[bytes, bytes]:
     phrases = PHRASE.findall(paragraph)
     checksums = map(crc32, map(str.encode, phrases))
-    return b"".join(map(partial(struct.pack, CHECKSUM_AND_LENGTH), checksums, map(len, phrases)))
+    return pack(f"<{len(phrases)}I", *checksums), bytes(map(len, phrases))
 
 
-def _difference(old: dict | None, new: dict | None) -> tuple | None:
+def _as_tuples(values: pa.Array) -> list:
+    """Nested values with tuples for structs. Going by columns is far cheaper than by rows."""
+    if pa.types.is_struct(values.type):
+        rows = zip(*map(_as_tuples, values.flatten()))
+        return [row if is_valid else None for row, is_valid in zip(rows, _flat(values.is_valid()))]
+    if pa.types.is_list(values.type):
+        items = iter(_as_tuples(values.flatten()))
+        return [list(islice(items, n)) for n in _flat(values.value_lengths().fill_null(0))]
+    return _flat(values)
+
+
+def _flat(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _difference(old: tuple | None, new: tuple | None) -> tuple | None:
     """Go down both trees level by level, opening only the nodes that the other one lacks."""
     if old is None or new is None:
         return None
-    if old["root"] == new["root"]:
+    (old_root, old_sections), (new_root, new_sections) = old, new
+    if old_root == new_root:
         return 1.0, [], []
-    olds, news = ([(tree["root"], 0, _length(tree), tree["sections"])] for tree in (old, new))
-    for children in (_branches, _branches, _phrases):
-        olds, news = list(children(olds)), list(children(news))
-        olds, news = _unmatched(olds, news), _unmatched(news, olds)
+    olds, news = _differing(_placed(old_sections, 0), _placed(new_sections, 0))
+    olds, news = _differing(_paragraphs(olds), _paragraphs(news))
+    olds, news = _differing(_phrases(olds, news), _phrases(news, olds))
     removed, added = _spans(olds), _spans(news)
     edited = sum(end - start for start, end in removed + added)
-    return 1 - edited / (_length(old) + _length(new)), removed, added
+    return 1 - edited / sum(length for _, length, _ in old_sections + new_sections), removed, added
+
+
+def _placed(branches: list[tuple], start: int) -> Iterator[Node]:
+    for digest, length, below in branches:
+        yield digest, start, start + length, below
+        start += length
 
 
-def _length(tree: dict) -> int:
-    return sum(section["length"] for section in tree["sections"])
+def _paragraphs(sections: list[Node]) -> Iterator[Node]:
+    for _, section_start, _, paragraphs in sections:
+        for digest, start, end, (checksums, lengths) in _placed(paragraphs, section_start):
+            yield digest, start, end, (unpack(f"<{len(lengths)}I", checksums), lengths)
 
 
-def _branches(nodes: Iterable[Node]) -> Iterator[Node]:
-    """The sections of roots, or the paragraphs of sections."""
-    for _, start, _, branches in nodes:
-        for digest, length, below in map(dict.values, branches):
-            yield digest, start, start + length, below
-            start += length
+def _phrases(paragraphs: list[Node], others: list[Node]) -> Iterator[Node]:
+    """The phrases of the paragraphs. One that shares none with the `others` stays whole."""
+    elsewhere = set(chain.from_iterable(checksums for _, _, _, (checksums, _) in others))
+    for digest, start, end, (checksums, lengths) in paragraphs:
+        if elsewhere.isdisjoint(checksums):
+            yield digest, start, end, None
+            continue
+        for checksum, first, length in zip(checksums, accumulate(lengths, initial=start), lengths):
+            yield checksum, first, first + length, None
 
 
-def _phrases(paragraphs: Iterable[Node]) -> Iterator[Node]:
-    for _, start, _, packed in paragraphs:
-        for checksum, length in struct.iter_unpack(CHECKSUM_AND_LENGTH, packed):
-            yield checksum, start, start + length, None
-            start += length
+def _differing(olds: Iterable[Node], news: Iterable[Node]) -> tuple[list[Node], list[Node]]:
+    olds, news = list(olds), list(news)
+    return list(_unmatched(olds, news)), list(_unmatched(news, olds))
 
 
 def _unmatched(nodes: list[Node], others: list[Node]) -> Iterator[Node]:
