@@ -111,8 +111,9 @@ def format_parts(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     parts = _tidied(pairs.select("conv_id", "part", *SIDES), template)
     long_ones = parts.where("part > 0").select("conv_id").distinct()
-    differing = join_lookup(parts, long_ones, ["conv_id"], "left_semi").where("chosen != rejected")
-    forks = differing.groupBy("conv_id").agg(F.min("part").alias("fork"))
+    # A filter here would keep Spark from leaving out the short conversations before it gathers.
+    fork = F.expr("min(IF(chosen != rejected, part, NULL)) AS fork")
+    forks = join_lookup(parts, long_ones, ["conv_id"], "left_semi").groupBy("conv_id").agg(fork)
     forked = join_lookup(parts, forks, ["conv_id"], "left")
     return _format(forked, template, has_parted=F.expr("part > fork")).drop("fork")
 
