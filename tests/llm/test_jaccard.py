@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, Prose, documents_of, shingles_of, stored_rows
+from tripstrata.llm import jaccard
 from tripstrata.llm.arrays import Ragged, bounds_of
 from tripstrata.llm.jaccard import (
     JoinSettings,
@@ -114,6 +115,22 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_rows(kept, expected)
 
 
+def test_row_that_makes_up_most_of_the_table_is_compared_and_kept_once(spark, monkeypatch):
+    prose = Prose(1)
+    original = prose.text(200)
+    others = [(9, prose.edited(original, 1)), (11, prose.text(200))]
+    documents = documents_of(spark, [*[(7, original)] * 600, *others], partitions=3)
+    compared, connect = [], jaccard._connect
+
+    def watched(members, *arguments, **options):
+        compared.extend(row.doc_id for row in members.select("doc_id").collect())
+        return connect(members, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_connect", watched)
+    assert_rows(drop_near_duplicates(documents).select("doc_id"), [(7,), (11,)])
+    assert sorted(compared) == [7, 9]
+
+
 def test_no_documents_give_no_components(no_documents):
     assert similarity_components(no_documents).isEmpty()
 

@@ -100,18 +100,19 @@ def drop_near_duplicates(
 
     Of rows that share that id, one stays, chosen by its text. Rows without an id all stay.
     """
-    components = similarity_components(documents, settings)
-    dropped = components.where("doc_id != component_id").select("doc_id")
+    by_id = similarity_components(documents, settings).groupBy("doc_id", "component_id").count()
+    affected = materialize(by_id.where("doc_id != component_id OR count > 1")).rows
+    repeated = affected.where("doc_id = component_id").select("doc_id")
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    # Spark picks the first row of an id in each task, before the shuffle.
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
-    return (
-        documents.where("doc_id IS NOT NULL")
-        .select("doc_id", F.struct("*").alias("row"))
-        .join(dropped, "doc_id", "left_anti")
+    one_of_repeated = (
+        join_lookup(rows, repeated, ["doc_id"], "left_semi")
         .withColumn("number", F.row_number().over(same_id))
         .where("number = 1")
-        .select("row.*")
-        .union(documents.where("doc_id IS NULL"))
     )
+    unaffected = rows.join(affected, "doc_id", "left_anti")
+    return unaffected.select("row.*").union(one_of_repeated.select("row.*"))
 
 
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> Links:
@@ -141,15 +142,16 @@ def _candidates(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame
     with materialize(sign(texts, settings.width, PartEnum(settings.exact_threshold))) as signed:
         sets = materialize(_with_representatives(signed.rows)).rows
         following = materialize(followers(signed.rows, signed.column_bytes["signatures"] // 8))
-    distinct_sets = sets.where("doc_id = representative").groupBy("doc_id")
-    set_sizes = distinct_sets.agg(F.sum("n_shingles").alias("n_shingles"))
-    with following, materialize(cells(following.rows).join(set_sizes, "doc_id")) as members:
+    in_cells = cells(following.rows).join(_representative_sizes(sets), "doc_id")
+    with following, materialize(in_cells, has_repeats=F.bool_or("is_repeated")) as members:
+        # All rows of an id go to one block, so they must get there without their repeats.
+        distinct_texts = texts.distinct() if members.metrics["has_repeats"] else texts
         cell_sizes = members.rows.groupBy("cell").agg(
             F.count("*").alias("count"), settings.n_blocks(F.col("n_shingles")).alias("blocks")
         )
         crowded = join_lookup(members.rows, cell_sizes.where("count > 1").drop("count"), ["cell"])
         block = F.pmod(F.xxhash64("doc_id"), "blocks")
-        in_blocks = crowded.join(texts, "doc_id").withColumn("block", block)
+        in_blocks = crowded.join(distinct_texts, "doc_id").withColumn("block", block)
         return sets, materialize(in_blocks, split=F.count_if(F.col("blocks") > 1))
 
 
@@ -168,6 +170,18 @@ def _with_representatives(signed: DataFrame) -> DataFrame:
     )
 
 
+def _representative_sizes(sets: DataFrame) -> DataFrame:
+    """Each representative's `doc_id` and `n_shingles`, and whether the id `is_repeated`."""
+    return (
+        sets.groupBy("doc_id")
+        .agg(
+            F.expr("sum(DISTINCT IF(doc_id = representative, n_shingles, NULL)) AS n_shingles"),
+            F.expr("count(*) > 1 AS is_repeated"),
+        )
+        .dropna(subset="n_shingles")
+    )
+
+
 def _across_blocks(members: DataFrame, in_blocks: DataFrame, settings: JoinSettings) -> DataFrame:
     hub = F.max_by("doc_id", F.struct("n_links", "doc_id")).alias("hub")
     split_cells = members.select("cell").distinct()
