@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import stored_rows, words_of
 from tripstrata.llm.jobs import RECIPE, source_mix
-from tripstrata.llm.mixing import Recipe, mix_documents, plan_mix
+from tripstrata.llm.mixing import GROUP_DOCUMENTS, Recipe, mix_documents, plan_mix
 
 
 def test_excess_is_shared_again_until_no_source_is_above_its_limit():
@@ -76,3 +76,16 @@ def test_few_long_documents_end_as_near_the_target_as_they_can(spark):
 
 def test_no_documents_give_no_mix(no_documents):
     assert mix_documents(no_documents.withColumn("source", F.lit("a")), RECIPE).isEmpty()
+
+
+def test_row_repeated_beyond_a_group_is_split_over_tasks_and_meets_its_target(spark):
+    n_repeats = 4 * GROUP_DOCUMENTS + 1
+    sized = spark.range(n_repeats + 1000).selectExpr(
+        f"greatest(id, {n_repeats - 1}) AS doc_id", "'web' AS source", "10 AS size"
+    )
+    plan = plan_mix(sized, Recipe({"web": 1}, volume=1.25))
+    taken = plan.select("doc_id", "copies", F.spark_partition_id().alias("task")).toPandas()
+    repeats = taken[taken.doc_id == n_repeats - 1]
+    assert (len(taken), len(repeats)) == (n_repeats + 1000, n_repeats)
+    assert set(repeats.copies) == {1, 2} and repeats.task.nunique() > 1
+    assert taken.copies.mean() == pytest.approx(1.25, rel=1e-4)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.frames import constant_array
 from tripstrata.llm.words import word_count
+from tripstrata.session import shuffle_partitions
 from tripstrata.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
@@ -90,7 +91,9 @@ def plan_mix(sized: DataFrame, recipe: Recipe) -> DataFrame:
         F.coalesce(F.col("size").cast("bigint"), F.lit(0)).alias("size"),
         F.xxhash64("doc_id", F.lit(recipe.seed)).alias("lot"),
     )
-    with materialize(rows.groupBy("source", "size").count()) as histogram:
+    alike = rows.groupBy("source", "size", "lot").count().groupBy("source", "size")
+    by_size = alike.agg(F.sum("count").alias("count"), F.expr("max(count) > 1 AS has_repeats"))
+    with materialize(by_size, has_repeats=F.bool_or("has_repeats")) as histogram:
         sources = _Sources.of(histogram.rows)
         targets = recipe.targets(sources.names, sources.sizes)
         tilts = _solve_dual(sources.numbered(histogram.rows), sources, targets, recipe.max_copies)
@@ -102,11 +105,14 @@ def plan_mix(sized: DataFrame, recipe: Recipe) -> DataFrame:
             "target": target,
             "rate": F.when(target > 0, _rate(tilts, recipe.max_copies)).otherwise(0.0),
             "group": F.pmod(F.xxhash64("lot", "size"), _of_source(n_groups, "bigint")),
-            "copies": F.lit(None).cast("int"),
         }
     )
-    rounded = rated.groupBy("number", "group").applyInArrow(_whole_copies, rated.schema)
-    return rounded.select("row.*", "source_size", "target", "rate", "copies")
+    if histogram.metrics["has_repeats"]:
+        # Equal rows fall into one group, so they travel as one row with their count.
+        rounded = _with_repeats(_rounded(rated.groupBy(*rated.columns).count()))
+    else:
+        rounded = _rounded(rated.withColumn("count", F.lit(1)))
+    return rounded.select("row.*", "source_size", "target", "rate", F.col("copies").cast("int"))
 
 
 @dataclass(frozen=True)
@@ -181,13 +187,30 @@ def _moments(histogram: DataFrame, tilts: np.ndarray, max_copies: int) -> list[n
     return [column.to_numpy() for column in moments.toArrow().sort_by("number").columns[1:]]
 
 
+def _rounded(rated: DataFrame) -> DataFrame:
+    """Add the `copies` that the `count` equal rows behind each row get together."""
+    blank = rated.withColumn("copies", F.lit(None).cast("bigint"))
+    return blank.groupBy("number", "group").applyInArrow(_whole_copies, blank.schema)
+
+
+def _with_repeats(rounded: DataFrame) -> DataFrame:
+    """Make `count` rows of each again, a group's worth at a time, and share out its copies."""
+    last = f"least(first + {GROUP_DOCUMENTS}, count) - 1"
+    return (
+        rounded.withColumn("first", F.expr(f"explode(sequence(0, count - 1, {GROUP_DOCUMENTS}))"))
+        .repartition(shuffle_partitions(rounded.sparkSession), "lot", "first")
+        .withColumn("place", F.expr(f"explode(sequence(first, {last}))"))
+        .withColumn("copies", F.expr("(copies + place) DIV count"))
+    )
+
+
 def _whole_copies(group: pa.Table) -> pa.Table:
     """Go from the longest document to the shortest, each making up for the error so far.
 
     Where the shorter ones could not make up for a choice, but could for the other, it is reversed.
     """
     group = group.sort_by([("size", "descending"), ("lot", "ascending")])
-    fractions, wholes = np.modf(group["rate"].to_numpy())
+    fractions, wholes = np.modf(group["rate"].to_numpy() * group["count"].to_numpy())
     sizes = np.where(fractions > 0, group["size"].to_numpy(), 0)
     wanted = fractions * sizes
     missing, extra = float(wanted.sum()), []
@@ -198,5 +221,5 @@ def _whole_copies(group: pa.Table) -> pa.Table:
         one_more = size > 0 and (overshoot < shortfall if is_forced else missing - later > size / 2)
         missing -= one_more * size
         extra.append(one_more)
-    copies = pa.array((wholes + extra).astype(np.int32))
+    copies = pa.array((wholes + extra).astype(np.int64))
     return group.drop_columns("copies").append_column("copies", copies)
