@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, Prose, documents_of, fold_of, stored_rows
-from tripstrata.llm.dictionaries import Dictionaries, DictionarySettings
+from tripstrata.llm.dictionaries import Dictionaries, DictionarySettings, train_dictionaries
 from tripstrata.llm.jobs import toxicity_scores
 from tripstrata.llm.toxicity import drop_toxic, score_toxicity
 
@@ -50,6 +50,17 @@ def test_toxic_rows_go_wherever_the_insults_stand_and_all_others_stay(spark):
     assert_rows(kept, rows_of(documents_of(spark, clean)))
 
 
+def test_repeats_of_a_row_do_not_change_the_dictionaries(spark):
+    prose = Prose(3)
+    rows = [(n, prose.text(40) + " fopdoodle" * (n % 2)) for n in range(80)]
+    labels = spark.createDataFrame([(n, n % 2 == 1) for n in range(80)], ["doc_id", "toxic"])
+    once, repeated = (
+        train_dictionaries(documents_of(spark, table).select("doc_id", "text"), labels)
+        for table in (rows, rows + [rows[1]] * 200)
+    )
+    assert b"fopdoodle" in once.toxic and repeated == once
+
+
 def test_a_short_insult_is_a_hit_after_any_words_and_at_any_place_in_a_window(spark):
     ordinary = b" over and over again \0"
     dictionaries = Dictionaries(b" dolt \0" + ordinary, ordinary)

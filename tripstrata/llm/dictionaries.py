@@ -102,7 +102,8 @@ def train_dictionaries(
         present.where(kind).orderBy(lot).limit(settings.sample_documents)
         for kind in ("toxic", "NOT toxic")
     )
-    drawn = texts.join(F.broadcast(toxic_ids.union(ordinary_ids)), "doc_id")
+    # Repeats of a row would break the sample's bound, and make all its words seem telling.
+    drawn = texts.join(F.broadcast(toxic_ids.union(ordinary_ids)), "doc_id").distinct()
     prepared = drawn.select("doc_id", "toxic", _prepared(F.col("text")).alias("prepared"))
     with materialize(prepared.select("doc_id", "toxic", "prepared.*")) as sample:
         start = F.pmod(lot, F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))) + 1
