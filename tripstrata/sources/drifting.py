@@ -5,6 +5,7 @@ damaged file or skips it silently. Here every file is decoded on its own, with A
 """
 
 import sys
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -38,8 +39,11 @@ class Decoded(NamedTuple):
 
 def decode_bodies(files: DataFrame, fields: Mapping[str, str]) -> Decoded:
     """Decode files that are held in a table of `url` and `body_bytes`."""
-    parts = spread(files, "url").selectExpr("url", "body_bytes", "0 AS part", "1 AS parts")
-    return _decode(parts, fields, lambda part: pa.BufferReader(part["body_bytes"] or b""))
+
+    def whole(files: DataFrame) -> DataFrame:
+        return spread(files, "url").selectExpr("url", "body_bytes", "0 AS part", "1 AS parts")
+
+    return _decode(files, whole, fields, lambda part: pa.BufferReader(part["body_bytes"] or b""))
 
 
 def decode_objects(
@@ -49,48 +53,66 @@ def decode_objects(
 
     The row groups of a large object are shared out among several tasks.
     """
-    parts = (
-        files.selectExpr("url", "object_key", f"n_bytes DIV {part_bytes} + 1 AS parts")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .repartition(shuffle_partitions(files.sparkSession), "url", "part")
-    )
-    return _decode(parts, fields, lambda part: folder.open(part["object_key"]))
+
+    def in_parts(files: DataFrame) -> DataFrame:
+        return (
+            files.selectExpr("url", "object_key", f"n_bytes DIV {part_bytes} + 1 AS parts")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .repartition(shuffle_partitions(files.sparkSession), "url", "part")
+        )
+
+    return _decode(files, in_parts, fields, lambda part: folder.open(part["object_key"]))
 
 
 def _decode(
-    parts: DataFrame, fields: Mapping[str, str], open_file: Callable[[dict], BinaryIO]
+    files: DataFrame,
+    parts_of: Callable[[DataFrame], DataFrame],
+    fields: Mapping[str, str],
+    open_file: Callable[[dict], BinaryIO],
 ) -> Decoded:
+    """Try every file first, as damage can show up late in one, and then decode those that pass.
+
+    The trial keeps no records, so they are written only once, by whoever takes them.
+    """
     times = [name for name, data_type in fields.items() if data_type == "timestamp_ntz"]
     schema = pa.schema(
-        {"url": pa.string(), "reason": pa.string(), "row_no": pa.int64()}
+        {"url": pa.string(), "row_no": pa.int64()}
         | {name: ARROW_TYPES[data_type] for name, data_type in fields.items()}
         | {f"{name}_text": pa.string() for name in times}
     )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
+    def find_damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _rows(batches):
             with open_file(part) as file:
                 try:
-                    for columns in _read_part(file, part["part"], part["parts"], fields):
-                        yield _record_batch(part["url"], columns, schema)
+                    deque(_read_part(file, part["part"], part["parts"], fields), maxlen=0)
                 except (StorageFailure, MemoryError):
                     # Not the file's fault: the task fails, and Spark runs it again.
                     raise
                 except (pa.ArrowException, OSError, ValueError) as error:
-                    yield _record_batch(part["url"], {"reason": pa.array([str(error)])}, schema)
+                    yield pa.record_batch({"url": [part["url"]], "reason": [str(error)]})
 
-    decoded = materialize(
-        parts.mapInArrow(decode, from_arrow_schema(schema, prefer_timestamp_ntz=True))
-        .withColumns({t: F.coalesce(t, parse_clock_time(F.col(f"{t}_text"))) for t in times})
-        .select("url", "reason", "row_no", *fields)
-    ).rows
-    failures = decoded.where(F.col("reason").isNotNull())
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _rows(batches):
+            with open_file(part) as file:
+                for columns in _read_part(file, part["part"], part["parts"], fields):
+                    yield _record_batch(part["url"], columns, schema)
+
+    failures = parts_of(files).mapInArrow(find_damage, "url string, reason string")
     unreadable = materialize(failures.groupBy("url").agg(F.min("reason").alias("reason")))
-    # Damage can show up late in a file, after other parts of it have been decoded.
-    records = join_lookup(decoded.drop("reason"), unreadable, ["url"], "left_anti")
+    records = (
+        parts_of(join_lookup(files, unreadable, ["url"], "left_anti"))
+        .mapInArrow(decode, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+        .withColumns({t: F.coalesce(t, parse_clock_time(F.col(f"{t}_text"))) for t in times})
+        .select("url", "row_no", *fields)
+    )
     return Decoded(records, unreadable.rows)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _read_part(
     file: BinaryIO, part: int, parts: int, fields: Mapping[str, str]
 ) -> Iterator[dict[str, pa.Array]]:
