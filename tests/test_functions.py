@@ -53,6 +53,7 @@ def test_csv_fields_undo_a_csv_writer(evaluate, quoting):
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
         expected[line.getvalue()] = fields
     assert evaluate(parsing.csv_fields, expected) == expected
+    assert set(evaluate(parsing.csv_field_count, expected).values()) == {3}
     assert not any(evaluate(parsing.has_unclosed_quote, expected).values())
 
 

@@ -54,9 +54,18 @@ def parse(text: Column, data_type: str) -> Column:
     return parsers[data_type](text)
 
 
+def _occurrences(line: Column, ascii_character: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(ascii_character)))
+
+
 def has_unclosed_quote(line: Column) -> Column:
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (quotes.bitwiseAND(1) == 1)
+    return line.contains('"') & (_occurrences(line, '"').bitwiseAND(1) == 1)
+
+
+def csv_field_count(line: Column) -> Column:
+    """How many fields a line without an unclosed quote has, found without building them."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"', "")).otherwise(line)
+    return _occurrences(unquoted, ",") + 1
 
 
 def csv_fields(line: Column) -> Column:

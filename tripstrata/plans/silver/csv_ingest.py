@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.evaluation import computed_once
-from tripstrata.functions.parsing import csv_fields, has_unclosed_quote, parse
+from tripstrata.functions.parsing import csv_field_count, csv_fields, has_unclosed_quote, parse
 from tripstrata.functions.text import ascii_lower
 from tripstrata.operators.joins import join_lookup
 from tripstrata.operators.parallel import spread
@@ -32,7 +32,8 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) ->
     """Give each line after a header its `outcome`, and a `reason` if that is 'quarantined'.
 
     Blank lines and repeated headers are 'skipped'. Where each of `fields` stands is worked out
-    once per file, so the lines of one file can be parsed by any number of tasks.
+    once per file, so the lines of one file can be parsed by any number of tasks. Fields are only
+    counted here; `typed_records` splits the lines that are loaded.
     """
     text = F.col("line_text")
     header = F.btrim(text, F.lit(BYTE_ORDER_MARK))
@@ -49,22 +50,22 @@ def classify_lines(lines: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) ->
         F.when(F.col("_skipped"), None)
         .when(F.col("_header").isNull(), "no_header")
         .when(has_unclosed_quote(text), "unclosed_quote")
-        .when(F.size("_fields") != F.col("_width"), "field_count")
+        .when(csv_field_count(text) != F.col("_width"), "field_count")
     )
     outcome = F.when(F.col("_skipped"), "skipped").when(F.col("reason").isNull(), "loaded")
     after_header = lines.where(F.col("line_no") != 1)
-    split = computed_once(_fields=csv_fields(text), _skipped=text.rlike(BLANK) | repeats_header)
     return (
         join_lookup(after_header, headers, ["file_id"], "left")
-        .select("*", split)
-        .withColumn("reason", reason)
+        .select("*", computed_once(_skipped=text.rlike(BLANK) | repeats_header))
+        .select("*", computed_once(reason=reason))
         .withColumn("outcome", outcome.otherwise("quarantined"))
     )
 
 
 def typed_records(classified: DataFrame, fields: Mapping[str, str] = TRIP_FIELDS) -> DataFrame:
     """The loaded lines as `fields`. Missing columns, empty and unreadable values are null."""
-    texts = classified.where(F.col("outcome") == "loaded").selectExpr(
+    loaded = classified.where(F.col("outcome") == "loaded")
+    texts = loaded.select("*", computed_once(_fields=csv_fields(F.col("line_text")))).selectExpr(
         "file_id",
         "line_no",
         *(f"trim(get(_fields, _positions.{name} - 1)) AS {name}" for name in fields),
