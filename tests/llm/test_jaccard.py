@@ -11,6 +11,7 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, Prose, documents_of, shingles_of, stored_rows
 from tripstrata.llm import jaccard
 from tripstrata.llm.arrays import Ragged, bounds_of
+from tripstrata.llm.candidates import merge_overlapping
 from tripstrata.llm.jaccard import (
     JoinSettings,
     drop_near_duplicates,
@@ -131,6 +132,34 @@ def test_row_that_makes_up_most_of_the_table_is_compared_and_kept_once(spark, mo
     assert sorted(compared) == [7, 9]
 
 
+def test_large_group_of_near_copies_is_compared_in_about_one_cell(spark, monkeypatch):
+    prose = Prose(2)
+    original = prose.text(200)
+    rows = list(enumerate(prose.edited(original, prose.randint(1, 16)) for _ in range(600)))
+    compared, connect = [], jaccard._connect
+
+    def watched(members, *arguments, **options):
+        compared.append(members.count())
+        return connect(members, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_connect", watched)
+    found = similarity_components(documents_of(spark, rows, partitions=4))
+    assert_rows(found, all_pairs_components(rows, 5, Fraction(4, 5)))
+    assert sum(compared) < 1.5 * len(rows)
+
+
+def test_cells_are_united_only_where_that_saves_comparisons(spark):
+    alike = {1: range(100), 2: range(10, 105), 3: [0, 1]}
+    apart = {4: [0, 500], 5: range(1000, 1100)}
+    apart |= {10 + n: [1000 + n, 1001 + n, 2000 + n] for n in range(90)}
+
+    def members(cells: dict) -> list[tuple]:
+        return [(doc_id, cell) for cell, doc_ids in cells.items() for doc_id in doc_ids]
+
+    cells = spark.createDataFrame(members(alike | apart), "doc_id bigint, cell bigint")
+    assert_rows(merge_overlapping(cells), members({1: range(105)} | apart))
+
+
 def test_no_documents_give_no_components(no_documents):
     assert similarity_components(no_documents).isEmpty()
 

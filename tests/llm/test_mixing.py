@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import stored_rows, words_of
-from tripstrata.llm.jobs import RECIPE, source_mix
+from tripstrata.llm import mixing
+from tripstrata.llm.jobs import RECIPE, read_documents, source_mix
 from tripstrata.llm.mixing import GROUP_DOCUMENTS, Recipe, mix_documents, plan_mix
 
 
@@ -63,6 +64,21 @@ def test_odd_rows_are_repeated_whole_or_left_out(odd_documents):
     assert mixed.columns == documents.columns and Counter(rows_of(mixed)) == expected
 
 
+def test_texts_stay_out_of_the_rounding_and_get_the_planned_copies(spark, tiny_dir, monkeypatch):
+    copies = dict(rows_of(source_mix(spark, tiny_dir).select("doc_id", "copies")))
+    schemas, rounded = [], mixing._rounded
+
+    def watched(rated):
+        schemas.append(rated.schema.simpleString())
+        return rounded(rated)
+
+    monkeypatch.setattr(mixing, "_rounded", watched)
+    documents = read_documents(spark, tiny_dir)
+    expected = [row for row in rows_of(documents) for _ in range(copies[row[0]])]
+    assert_rows(mix_documents(documents, RECIPE), expected)
+    assert len(schemas) == 1 and "text" not in schemas[0]
+
+
 def test_few_long_documents_end_as_near_the_target_as_they_can(spark):
     rows = [(1, "a", 1000), (2, "a", 1000), (3, "a", 10), (4, "a", None), (5, "empty", 0)]
     sized = spark.createDataFrame(rows, "doc_id int, source string, size int")

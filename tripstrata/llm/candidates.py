@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from tripstrata.llm.arrays import Ragged, bounds_of, mix, run_starts
 from tripstrata.llm.partenum import PartEnum
 from tripstrata.llm.words import shingle_sets, text_slices
+from tripstrata.operators.joins import join_lookup
 from tripstrata.session import shuffle_partitions
+from tripstrata.sources.scratch import materialize
 
 SIGNED = "doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>, signatures binary"
 PARCELS = "route bigint, keys binary, values binary"
 BATCH_BYTES = 8 * 1024**2
 SIGNATURES_PER_TASK = 2**20
+LEAST_HOME_SIZE = 64
 
 COMMON_SHINGLES = 2**17
 LEAST_HOLDERS = 3
@@ -110,6 +113,31 @@ def cells(following: DataFrame) -> DataFrame:
     return members.toDF("doc_id", "cell")
 
 
+def merge_overlapping(members: DataFrame) -> DataFrame:
+    """Unite cells that hold mostly the same documents. Those that shared a `cell` still do.
+
+    A large group of near copies fills many cells, the more the larger it is, and would be compared
+    anew in each. A document's home is the largest cell that it is in. The cells in which most
+    members have the same large home become one, provided that this leaves fewer pairs to compare.
+    """
+    by_cell = members.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1")
+    is_large = F.col("size") >= LEAST_HOME_SIZE
+    with materialize(by_cell, large=F.count_if(is_large)) as sizes:
+        if not sizes.metrics["large"]:
+            return members
+        sized = materialize(join_lookup(members, sizes, ["cell"]))
+    home = F.max_by("cell", F.struct("size", "cell")).alias("home")
+    homes = sized.rows.where(is_large).groupBy("doc_id").agg(home)
+    votes = sized.rows.join(homes, "doc_id").groupBy("cell", "size", "home").count()
+    with sized, materialize(votes.where("2 * count > size").select("cell", "home")) as elected:
+        voted = materialize(join_lookup(sized.rows, elected, ["cell"], "left"))
+    saves_pairs = (F.count_distinct("doc_id") ** 2 < F.sum("size")).alias("saves_pairs")
+    with voted, materialize(voted.rows.groupBy("home").agg(saves_pairs)) as judged:
+        cell = F.when(F.col("saves_pairs"), F.col("home")).otherwise(F.col("cell"))
+        moved = join_lookup(voted.rows, judged, ["home"], "left").withColumn("cell", cell)
+        return materialize(moved.select(*members.columns).distinct()).rows
+
+
 def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """The shingles that most often occur in several of a few hundred neighbouring documents.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import Ragged, run_starts
-from tripstrata.llm.candidates import cells, followers, sign
+from tripstrata.llm.candidates import cells, followers, merge_overlapping, sign
 from tripstrata.llm.frames import ids_and_texts
 from tripstrata.llm.partenum import PartEnum
 from tripstrata.llm.words import shingle_sets, text_slices
@@ -146,10 +146,11 @@ def _candidates(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame
     with following, materialize(in_cells, has_repeats=F.bool_or("is_repeated")) as members:
         # All rows of an id go to one block, so they must get there without their repeats.
         distinct_texts = texts.distinct() if members.metrics["has_repeats"] else texts
-        cell_sizes = members.rows.groupBy("cell").agg(
+        merged = merge_overlapping(members.rows)
+        cell_sizes = merged.groupBy("cell").agg(
             F.count("*").alias("count"), settings.n_blocks(F.col("n_shingles")).alias("blocks")
         )
-        crowded = join_lookup(members.rows, cell_sizes.where("count > 1").drop("count"), ["cell"])
+        crowded = join_lookup(merged, cell_sizes.where("count > 1").drop("count"), ["cell"])
         block = F.pmod(F.xxhash64("doc_id"), "blocks")
         in_blocks = crowded.join(distinct_texts, "doc_id").withColumn("block", block)
         return sets, materialize(in_blocks, split=F.count_if(F.col("blocks") > 1))

@@ -66,11 +66,21 @@ class Recipe:
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mixed corpus: each row, with all its columns, as often as `plan_mix` takes it."""
+    """The mixed corpus: each row, with all its columns, as often as `plan_mix` takes it.
+
+    If the ids tell all rows apart, words are counted once and the plan is made without the texts.
+    Otherwise whole rows pass through it, with the same result.
+    """
     size = word_count(F.col("text")).alias("size")
     sized = documents.select(F.struct("*").alias("document"), "doc_id", "source", size)
     copies = F.explode(F.array_repeat("document", F.col("copies"))).alias("document")
-    return plan_mix(sized, recipe).select(copies).select("document.*")
+    if documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        with materialize(sized.drop("document")) as sizes:
+            taken = plan_mix(sizes.rows, recipe).where("copies > 0").select("doc_id", "copies")
+            planned = sized.join(materialize(taken).rows, "doc_id")
+    else:
+        planned = plan_mix(sized, recipe)
+    return planned.select(copies).select("document.*")
 
 
 def plan_mix(sized: DataFrame, recipe: Recipe) -> DataFrame:
