@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tripstrata.sources.compaction import compact
-from tripstrata.sources.merge import fold, merge, unseen
+from tripstrata.sources.merge import fold, merge, merge_files, unseen
+from tripstrata.sources.overlay import apply_rows
 from tripstrata.sources.table import Table
 from tripstrata.sources.versions import Mark, NotStored, Version, VersionLog
 
@@ -146,6 +147,69 @@ def test_rewrite_starts_over_after_any_rival_commit(spark, table, frame):
     assert_rows(table.read(), [(1, "a", 20), *ROWS[2:], (9, "a", 18)])
 
 
+@pytest.mark.parametrize(
+    ("operation", "n_written", "expected"),
+    [
+        ("append", 1, [*ROWS, (1, "a", 0), (9, "a", 9)]),
+        ("merge", 2, [(1, "a", 0), *ROWS[1:], (9, "a", 9)]),
+        ("update", 3, [(1, "a", 20), *ROWS[1:], (9, "a", 18)]),
+    ],
+)
+def test_overtaken_writer_writes_no_row_twice(
+    spark, table, frame, monkeypatch, operation, n_written, expected
+):
+    counts, write = [], table._write
+
+    def overtaken_once(rows, shape):
+        if not counts:
+            Table(spark, table.location).append(frame((9, "a", 9)))
+        counts.append(rows.count())
+        return write(rows, shape)
+
+    monkeypatch.setattr(table, "_write", overtaken_once)
+    writers = {
+        "append": lambda: table.append(frame((1, "a", 0))),
+        "merge": lambda: merge(table, frame((1, "a", 0)), ["id"]),
+        "update": lambda: table.update("part = 'a'", {"amount": "2 * amount"}),
+    }
+    assert writers[operation]().number == 3
+    assert_rows(table.read(), expected)
+    assert sum(counts) == n_written
+
+
+def test_merge_starts_over_if_a_rival_adds_one_of_its_keys(spark, table, frame):
+    rivals = [lambda: Table(spark, table.location).append(frame((9, "a", 9)))]
+
+    def overtaken_once(stored, incoming):
+        if rivals:
+            rivals.pop()()
+        return incoming
+
+    merge(table, frame((9, "a", 0)), ["id"], overtaken_once)
+    assert_rows(table.read(), [*ROWS, (9, "a", 0)])
+    assert len(list(Path(table.location, "data").iterdir())) == 3
+
+
+def test_threads_that_share_a_table_rewrite_it_once_each(table, monkeypatch):
+    writes, write = [], table._write
+    monkeypatch.setattr(table, "_write", lambda *given: writes.append(given) or write(*given))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda _: table.update("id = 1", {"amount": "amount + 1"}), range(3)))
+    assert_rows(table.read(), [(1, "a", 13), *ROWS[1:]])
+    assert len(writes) == 3
+
+
+def test_editing_merged_rows_spares_the_files_of_the_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(100, numPartitions=2).selectExpr("id", "1 AS amount", "id AS origin"))
+    changes = spark.range(0, 110, 10).selectExpr("id", "-1 AS amount", "id = 0 AS _deleted")
+    merge_files(table, changes, ["id"], apply_rows)
+    files = table.files_with(table.version(), lambda rows: rows.where("amount < 0"))
+    changed = [*((n, -1, n) for n in range(10, 100, 10)), (100, -1, None)]
+    assert_rows(table.rows_in(table.version(), files), changed)
+    assert_rows(table.read(), [*changed, *((n, 1, n) for n in range(100) if n % 10)])
+
+
 def test_fold_leaves_the_files_of_other_keys_however_small_the_table(table, frame):
     def added(rows):
         return rows.groupBy("id", "part").agg(F.sum("amount").alias("amount"))

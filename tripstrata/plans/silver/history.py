@@ -34,8 +34,9 @@ def days_by_version(silver: Table) -> DataFrame:
 def maintain_concurrently(silver: Table, landed: DataFrame, changes: DataFrame) -> None:
     """Run the load, the merge of corrections and both clean-ups of silver at the same time.
 
-    Each is one commit, which readers see whole or not at all; a writer that is overtaken starts
-    over. A correction beats the landed row, so the load leaves corrected records to the merge.
+    Each is one commit, which readers see whole or not at all. The table gives the writers that
+    rewrite files their turns, and one that is overtaken redoes only what the other commit affects.
+    A correction beats the landed row, so the load leaves corrected records to the merge.
     The clean-ups run once more at the end, for the rows that were committed after them.
     """
     uncorrected = landed.join(changes.select("record_id").distinct(), "record_id", "left_anti")

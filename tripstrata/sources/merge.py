@@ -87,7 +87,7 @@ def merge(
 def merge_files(
     table: Table, rows: DataFrame, keys: Sequence[str], resolve: Resolve, mark: Mark | None = None
 ) -> Version:
-    """Like `merge`, but `resolve` gets all rows of the files to rewrite, and so reads them once.
+    """Like `merge`, but `resolve` gets all rows of the files to rewrite, and matches them itself.
 
     It must pass on the stored rows for whose key nothing comes in.
     """
@@ -147,13 +147,17 @@ def _revise_files(
     mark: Mark | None,
 ) -> Version:
     with ExitStack() as staged:
+        by_layout: dict[tuple, Measured] = {}
 
         def plan(base: Version):
             if not base.number:
                 return [], create(rows.limit(0), rows)
-            key = Keys(keys, base)
-            incoming = staged.enter_context(materialize(key.as_stored(rows), **key.span_metrics()))
+            key, layout = Keys(keys, base), (*base.column_types.items(), *base.partition_by)
+            if layout not in by_layout:
+                measured = materialize(key.as_stored(rows), **key.span_metrics())
+                by_layout[layout] = staged.enter_context(measured)
+            incoming = by_layout[layout]
             files = table.files_with(base, lambda stored: key.matching(stored, incoming))
             return files, revise(table.rows_in(base, files), incoming, key)
 
-        return table.change("merge", plan, mark)
+        return table.change("merge", plan, mark, reusable=True)

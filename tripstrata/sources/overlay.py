@@ -18,17 +18,18 @@ FOLDED = "folded changes"
 def apply_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply one change per key. The key is their first column, and `_deleted` marks a delete.
 
-    Columns that the changes don't carry keep their values.
+    Columns that the changes don't carry keep their values. The changed rows come apart from the
+    others, so they get files of their own and a later edit of them spares the rest.
     """
     key, carried = changes.columns[0], set(map(str.lower, changes.columns[1:]))
-    change = F.col("_change")
 
     def value(name: str):
-        changed = F.when(change.isNotNull(), change[name]).otherwise(F.col(f"`{name}`"))
-        return changed.alias(name) if name.lower() in carried else f"`{name}`"
+        return F.col("_change")[name].alias(name) if name.lower() in carried else f"`{name}`"
 
-    joined = stored.join(changes.select(key, F.struct("*").alias("_change")), key, "full")
-    return joined.where("_change._deleted IS NOT TRUE").select(*map(value, stored.columns))
+    kept = stored.select(*(f"`{name}`" for name in stored.columns if name.lower() not in carried))
+    staying = changes.where("_deleted IS NOT TRUE").select(key, F.struct("*").alias("_change"))
+    changed = staying.join(kept, key, "left").select(*map(value, stored.columns))
+    return changed.unionByName(stored.join(changes.select(key), key, "left_anti"))
 
 
 class Overlay:

@@ -7,6 +7,7 @@ leaves the table as it was, and earlier versions stay readable.
 
 import dataclasses
 import re
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -41,6 +42,7 @@ class Table:
         self._data = Folder(spark, f"{location}/data")
         self._log = VersionLog(spark, f"{location}/versions")
         self._own_writes: list[OwnFolder] = []
+        self._turn = threading.RLock()
 
     def exists(self) -> bool:
         return self._log.head().number > 0
@@ -104,7 +106,9 @@ class Table:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Version:
         """Add rows without touching the stored ones, creating the table if it is absent."""
-        return self.change("append", lambda base: ([], rows), mark)
+        version = self._carry_out("append", lambda base: ([], rows), mark, reusable=True)
+        self._after_commit()
+        return version
 
     def update(self, where: str, assignments: Mapping[str, str]) -> Version:
         """Set columns to SQL expressions in the rows for which the predicate `where` is true."""
@@ -120,13 +124,16 @@ class Table:
         return self.rewrite("delete", where, lambda rows: rows.where(f"({where}) IS NOT TRUE"))
 
     def rewrite(self, operation: str, where: str, revise: Transform) -> Version:
-        """Rewrite the files with a row matching `where`, passing all their rows to `revise`."""
+        """Rewrite the files with a row matching `where`, passing all their rows to `revise`.
+
+        It must treat each row on its own, since files that arrive meanwhile are revised separately.
+        """
 
         def plan(base: Version):
             files = self.files_with(self._existing(base), lambda rows: rows.where(where))
             return files, revise(self.rows_in(base, files))
 
-        return self.change(operation, plan)
+        return self.change(operation, plan, reusable=True, row_by_row=revise)
 
     def replace_partitions(self, where: str, rows: DataFrame) -> Version:
         """Swap the partitions selected by `where` for those of `rows` that belong in them."""
@@ -154,26 +161,30 @@ class Table:
             lambda head: dataclasses.replace(earlier, number=head.number).followed_by("rollback")
         )
 
-    def change(self, operation: str, plan: Plan, mark: Mark | None = None) -> Version:
+    def change(
+        self,
+        operation: str,
+        plan: Plan,
+        mark: Mark | None = None,
+        reusable: bool = False,
+        row_by_row: Transform | None = None,
+    ) -> Version:
         """Commit what `plan` derives from the current version: files to retire and rows to add.
 
         If another commit gets in first, the plan is made again on top of it. Nothing is
         committed if the plan returns None or the table already includes `mark`.
+
+        Rows are `reusable` if they depend on nothing in the table but the retired files, and are
+        then not written again while those stay the same. If the plan merely applies `row_by_row`
+        to its files, only the ones that it newly retires are left to do.
+
+        Of two rewrites of a file only one can count, so threads that share this object take turns
+        here. Appends and readers never wait.
         """
-        while not (base := self._log.head()).includes(mark) and (planned := plan(base)):
-            retired, rows = planned
-            shape = base if base.number else self._shaped_like(rows)
-            layout = {"columns": shape.columns, "partition_by": shape.partition_by}
-            written = self._write(rows, shape)
-            paths = [*self._without(base.paths, retired), written.name]
-            version = base.followed_by(operation, mark, paths=paths, **layout)
-            if self._log.publish(version):
-                self._own_writes.append(written)
-                base = version
-                break
-            written.discard()
+        with self._turn:
+            version = self._carry_out(operation, plan, mark, reusable, row_by_row)
         self._after_commit()
-        return base
+        return version
 
     def retired_files(self) -> list[str]:
         """Files that only earlier versions use. Expiring them gives up those versions."""
@@ -200,6 +211,39 @@ class Table:
             raise NotStored(f"no table at {self.location}")
         return version
 
+    def _carry_out(
+        self,
+        operation: str,
+        plan: Plan,
+        mark: Mark | None,
+        reusable: bool,
+        row_by_row: Transform | None = None,
+    ) -> Version:
+        overtaken, done, done_as = [], set(), None
+        try:
+            while not (base := self._log.head()).includes(mark) and (planned := plan(base)):
+                retired, rows = planned
+                shape = base if base.number else self._shaped_like(rows)
+                layout = {"columns": shape.columns, "partition_by": shape.partition_by}
+                still_holds = reusable and layout == done_as and done.issubset(retired)
+                further = sorted(set(retired) - done)
+                if not still_holds or (further and not row_by_row):
+                    _discard(overtaken)
+                    overtaken.append(self._write(rows, shape))
+                elif further:
+                    overtaken.append(self._write(row_by_row(self.rows_in(base, further)), shape))
+                # Publishing may fail after it has taken effect, and the files must then stay.
+                written, overtaken = overtaken, []
+                paths = [*self._without(base.paths, retired), *(write.name for write in written)]
+                version = base.followed_by(operation, mark, paths=paths, **layout)
+                if self._log.publish(version):
+                    self._own_writes.extend(written)
+                    return version
+                overtaken, done, done_as = written, set(retired), layout
+            return base
+        finally:
+            _discard(overtaken)
+
     def _commit(self, successor: Callable[[Version], Version]) -> Version:
         while True:
             version = successor(self._log.head())
@@ -253,6 +297,11 @@ def file_names(rows: DataFrame) -> list[str]:
     return [row[FILE] for row in rows.select(FILE).distinct().collect()]
 
 
+def _discard(writes: list[OwnFolder]) -> None:
+    while writes:
+        writes.pop().discard()
+
+
 def _relative(file_uri: str) -> str:
     return unquote(file_uri).rpartition("/data/")[2]
 
