@@ -10,6 +10,8 @@ from tripstrata.plans.silver.edits import new_silver
 from tripstrata.plans.silver.ingest import BY_MONTH, load_trips
 from tripstrata.plans.telemetry.routing import select_events, with_index_name
 from tripstrata.sources.datasets import load
+from tripstrata.sources.merge import merge
+from tripstrata.sources.table import FILE, file_names
 
 # Jobs that are a single plan, with the scans and shuffles that each may take.
 BUDGETS = {
@@ -45,8 +47,8 @@ BUDGETS = {
 def plan_of(capsys, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
 
-    def explained(rows) -> str:
-        rows.explain()
+    def explained(rows, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -85,3 +87,19 @@ def test_dashboard_query_prunes_indices_and_pushes_its_range(spark, tiny_dir, wa
 def test_top_routes_are_cut_down_before_the_shuffle(spark, tiny_dir, plan_of):
     plan = plan_of(JOBS["top_routes_by_month"](spark, tiny_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_merge_finds_its_files_without_shuffling_text_keys(
+    spark, warehouse, as_if_large, monkeypatch, plan_of
+):
+    shuffled = []
+
+    def recording(rows):
+        shuffled.extend(re.findall(r"\) Exchange\nInput.*", plan_of(rows.select(FILE), "formatted")))
+        return file_names(rows)
+
+    monkeypatch.setattr("tripstrata.sources.table.file_names", recording)
+    table, rows = warehouse.table("names"), spark.range(5).selectExpr("string(id) AS label")
+    table.replace(rows)
+    merge(table, rows, ["label"])
+    assert shuffled and not any("label" in columns or "_key" in columns for columns in shuffled)

@@ -121,6 +121,23 @@ def test_merge_matches_keys_of_a_narrower_type(spark, tmp_path, frame):
     assert_rows(table.read(), [(1, "a", 11), *ROWS[1:]])
 
 
+def test_large_merge_tells_odd_text_keys_apart_and_spares_other_files(spark, tmp_path, as_if_large):
+    def one_file(*rows):
+        return spark.createDataFrame(rows, "a string, b string, amount int").coalesce(1)
+
+    # Hashing skips nulls, so the keys (None, "x") and ("x", None) hash alike.
+    alike, other = (None, "x", 1), ("X", "", 2)
+    table = Table(spark, str(tmp_path))
+    table.replace(one_file(other))
+    [spared] = table.read().inputFiles()
+    for row in (alike, (None, None, 3), ("", "", 4)):
+        table.append(one_file(row))
+    incoming = [("x", None, 5), (None, None, 6), ("", "", 7), ("", "", 7)]
+    merge(table, one_file(*incoming), ["a", "b"])
+    assert_rows(table.read(), [alike, other, *incoming])
+    assert spared in table.read().inputFiles()
+
+
 def test_unseen_rows(table, frame):
     incoming = frame((2, "x", None), (2, "x", 1), (2, "y", 1)).select("id", "amount")
     assert_rows(unseen(table, incoming), [(2, 1)])

stream_metric_sampling: find the files to rewrite by key hash

Symptom: Streaming 714,529 samples (3.5 MB of Parquet) wrote 79.4 MB of shuffle and read as much.
Evidence: 29.1 MB of that was the join that finds which stored files hold a delivery's keys. It moved the four texts of the series on both sides.
Fix: Where a merge has to shuffle text keys to find its files, it now joins on their 64-bit hash alone. Rows are still matched by whole keys, so a collision only rewrites one file more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 447 -> 387 s, shuffle 1.02 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 260 -> 235 MB; at 6 GB of input CPU 1276 -> 951 s, shuffle 4.93 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 535 -> 441 s, shuffle 1.09 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,19 +50,26 @@ class Keys:
             stored = stored.where(inside | column.isNull() if has_null else inside)
         return stored
 
-    def matching(self, stored: DataFrame, incoming: Measured) -> DataFrame:
-        return self._filtered(self.within_span(stored, incoming), incoming, "left_semi")
+    def matching(self, stored: DataFrame, incoming: Measured, exact: bool = True) -> DataFrame:
+        """The stored rows with an incoming key; unless `exact`, maybe some that only hash alike."""
+        return self._filtered(self.within_span(stored, incoming), incoming, "left_semi", exact)
 
     def not_matching(self, stored: DataFrame, incoming: Measured) -> DataFrame:
         return self._filtered(stored, incoming, "left_anti")
 
-    def _filtered(self, stored: DataFrame, incoming: Measured, how: str) -> DataFrame:
+    def _filtered(
+        self, stored: DataFrame, incoming: Measured, how: str, exact: bool = True
+    ) -> DataFrame:
         # Structs compare nulls as equal, and the hash in front lets a sort skip most comparisons.
         parts = ", ".join(self._types)
         keys = incoming.rows.selectExpr(f"xxhash64({parts}) AS _hash", f"struct({parts}) AS _key")
         same = F.expr(f"xxhash64({parts}) = _hash AND struct({parts}) = _key")
         is_small = fits_broadcast(stored.sparkSession, incoming.size_of(self._types))
-        return stored.join(keys.hint("broadcast" if is_small else "merge"), same, how)
+        if exact or is_small or "string" not in self._types.values():
+            return stored.join(keys.hint("broadcast" if is_small else "merge"), same, how)
+        # Texts are wider than their hash, so only that is shuffled, and once per incoming key.
+        hashed = stored.withColumn("_hash", F.xxhash64(*self._types))
+        return hashed.join(keys.select("_hash").distinct().hint("merge"), "_hash").drop("_hash")
 
 
 def merge(
@@ -157,7 +165,8 @@ def _revise_files(
                 measured = materialize(key.as_stored(rows), **key.span_metrics())
                 by_layout[layout] = staged.enter_context(measured)
             incoming = by_layout[layout]
-            files = table.files_with(base, lambda stored: key.matching(stored, incoming))
+            # A file too many does no harm: `revise` compares whole keys and passes its rows on.
+            files = table.files_with(base, partial(key.matching, incoming=incoming, exact=False))
             return files, revise(table.rows_in(base, files), incoming, key)
 
         return table.change("merge", plan, mark, reusable=True)
