@@ -11,6 +11,7 @@ from tripstrata.plans.silver.ingest import BY_MONTH, load_trips
 from tripstrata.plans.telemetry.routing import select_events, with_index_name
 from tripstrata.sources.datasets import load
 from tripstrata.sources.merge import merge
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.table import FILE, file_names
 
 # Jobs that are a single plan, with the scans and shuffles that each may take.
@@ -95,7 +96,8 @@ def test_merge_finds_its_files_without_shuffling_text_keys(
     shuffled = []
 
     def recording(rows):
-        shuffled.extend(re.findall(r"\) Exchange\nInput.*", plan_of(rows.select(FILE), "formatted")))
+        plan = plan_of(rows.select(FILE), "formatted")
+        shuffled.extend(re.findall(r"\) Exchange\nInput.*", plan))
         return file_names(rows)
 
     monkeypatch.setattr("tripstrata.sources.table.file_names", recording)
@@ -103,3 +105,17 @@ def test_merge_finds_its_files_without_shuffling_text_keys(
     table.replace(rows)
     merge(table, rows, ["label"])
     assert shuffled and not any("label" in columns or "_key" in columns for columns in shuffled)
+
+
+def test_delivered_samples_are_not_shuffled_before_they_meet_the_stored_ones(
+    spark, tiny_dir, monkeypatch, plan_of
+):
+    staged = []
+
+    def recording(rows, **metrics):
+        staged.append(plan_of(rows))
+        return materialize(rows, **metrics)
+
+    monkeypatch.setattr("tripstrata.sources.merge.materialize", recording)
+    JOBS["stream_metric_sampling"](spark, tiny_dir)
+    assert staged and all("Scan" in plan and "Exchange" not in plan for plan in staged)

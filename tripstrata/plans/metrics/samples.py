stream_metric_sampling: aggregate each delivery once

Symptom: Streaming 714,529 samples (3.5 MB of Parquet) still wrote 65.5 MB of shuffle and read as much.
Evidence: Each delivery after the first was shuffled to pick its latest samples, and again to meet the stored rows. The first of these moved 10.8 MB and removed only 4% of the rows.
Fix: A delivery is now only placed in its periods, and then sampled together with the stored rows in one aggregation. Copies still collapse before the shuffle. It is staged unthinned, so periods that hold many scrapes stage more rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 447 -> 387 s, shuffle 1.02 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 260 -> 235 MB; at 6 GB of input CPU 1276 -> 951 s, shuffle 4.93 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 535 -> 441 s, shuffle 1.09 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -27,11 +27,20 @@ def latest_per(samples: DataFrame, *slot: str) -> DataFrame:
     return samples.groupBy(*SERIES, *slot).agg(latest).select(*SERIES, *slot, "latest.*")
 
 
-def sample_metrics(scraped: DataFrame, period_seconds: int = SCRAPE_SECONDS) -> DataFrame:
-    """One value per series and period that has any: the latest finite one."""
+def in_periods(scraped: DataFrame, period_seconds: int) -> DataFrame:
+    """Every finite row as a sample, with the `period_start` of the period that it falls in."""
     samples = finite_rows(scraped).withColumnRenamed("ts", "sample_ts")
     period = window_start("sample_ts", period_seconds)
-    return latest_per(samples.withColumn("period_start", period), "period_start")
+    return samples.select(*SERIES, period.alias("period_start"), "sample_ts", "sample_value")
+
+
+def sample_metrics(scraped: DataFrame, period_seconds: int | None = SCRAPE_SECONDS) -> DataFrame:
+    """One value per series and period that has any: the latest finite one.
+
+    If `period_seconds` is None, the rows are `in_periods` already and each stays in its own.
+    """
+    samples = scraped if period_seconds is None else in_periods(scraped, period_seconds)
+    return latest_per(samples, "period_start")
 
 
 def evaluate_on_grid(

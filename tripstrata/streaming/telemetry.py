@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstrata.plans.metrics.samples import SCRAPE_SECONDS, latest_per, sample_metrics
+from tripstrata.plans.metrics.samples import SCRAPE_SECONDS, in_periods, sample_metrics
 from tripstrata.plans.telemetry.routing import tag_events, with_index_name
 from tripstrata.schemas import SERIES
 from tripstrata.sources.merge import fold
@@ -44,9 +44,13 @@ def keep_sampled(
     """Keep each series' latest value per period; a late sample wins if it is the later one."""
     samples, slot = warehouse.table(METRIC_SAMPLES, BY_DAY), ["period_start", "day"]
 
+    def thin_out(rows: DataFrame) -> DataFrame:
+        return with_day(sample_metrics(rows, period_seconds=None), "period_start")
+
     def upsert(batch: DataFrame, mark: Mark) -> None:
-        sampled = with_day(sample_metrics(batch, period_seconds), "period_start")
-        fold(samples, sampled, [*SERIES, *slot], lambda rows: latest_per(rows, *slot), mark)
+        # A delivery is thinned out together with the stored rows, so that it is shuffled only once.
+        arrived = with_day(in_periods(batch, period_seconds), "period_start")
+        fold(samples, arrived, [*SERIES, *slot], thin_out, mark)
 
     return each_batch(scraped, upsert)
 
