@@ -119,3 +119,10 @@ def test_delivered_samples_are_not_shuffled_before_they_meet_the_stored_ones(
     monkeypatch.setattr("tripstrata.sources.merge.materialize", recording)
     JOBS["stream_metric_sampling"](spark, tiny_dir)
     assert staged and all("Scan" in plan and "Exchange" not in plan for plan in staged)
+
+
+def test_crawls_are_shuffled_once_unless_their_asset_is_hot(spark, tiny_dir, plan_of):
+    plan = plan_of(JOBS["catalog_schema_changes"](spark, tiny_dir))
+    ordinary, _, hot = plan.partition("FileScan")
+    assert ordinary.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(asset_id#\w+, _slice", hot)

@@ -180,6 +180,35 @@ def test_catalog_governance_coverage(report):
     assert_rows(coverage, [("s", 2, 1, 1, 1, 1, 1, 1)])
 
 
+@pytest.mark.parametrize("hot_above", [0, 6, 100])
+def test_schema_changes_of_odd_and_repeated_crawls_whichever_assets_are_hot(
+    report, monkeypatch, hot_above
+):
+    def columns(*fields: tuple | None) -> list[dict | None]:
+        return [field and dict(zip(("name", "data_type"), field)) for field in fields]
+
+    monkeypatch.setattr("tripstrata.operators.joins.ROWS_PER_SALT", hot_above)
+    crawls = [
+        crawl(1, 0, schema_fields=columns(("a", "int"), ("A", "text"), ("b", None))),
+        crawl(1, 1, schema_fields=None),
+        crawl(1, 2, schema_fields=[], is_deleted=True),
+        crawl(1, 3, schema_fields=[], is_deleted=None),
+        crawl(1, 4, schema_fields=[], crawled_at=None),
+        crawl(1, 5, schema_fields=columns(("B", None), None, ("A", "text"), ("a", "int"))),
+        crawl(1, 7200, schema_fields=columns((None, "int"), ("a", None))),
+        crawl(None, 0, schema_fields=[]),
+        crawl(None, 7200, schema_fields=columns(("", ""))),
+        crawl(2, 0, schema_fields=columns(("a", "int"))),
+    ]
+    expected = [
+        (1, at(5), "a", "retyped", "int", "text"),
+        (1, at(7200), "a", "retyped", "text", None),
+        (1, at(7200), "b", "dropped", None, None),
+        (None, at(7200), "", "added", None, ""),
+    ]
+    assert_rows(report("catalog_schema_changes", catalog_crawls=crawls * 3), expected)
+
+
 def test_lineage_breaking_changes(report):
     def columns(**types: str) -> list[dict]:
         return [{"name": name, "data_type": data_type} for name, data_type in types.items()]

catalog_schema_changes: slice only the assets with very many crawls

Symptom: Comparing 97,440 crawls (4.5 MB of Parquet) wrote 55 MB of shuffle and read 70 MB.
Evidence: Every asset took the path meant for hot keys, which moves its columns four times: to drop copies (15 MB), within hours (15), across hours (14) and by field (11).
Fix: Crawls are first counted per asset, reading asset_id alone. Ordinary assets are then ordered and compared after one shuffle. Hot ones, a list of at most 10,000 ids, still have their copies dropped and are sliced by the hour.
Effect: at 1 GB of input CPU 201 -> 171 s, shuffle 0.56 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 222 -> 111 MB; at 6 GB of input CPU 410 -> 307 s, shuffle 3.36 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 210 -> 173 s, shuffle 0.56 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 222 -> 111 MB.

@@ -64,6 +64,16 @@ def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys and those of the hot ones, of which the null key may be one.
+
+    `rows` is read more than once, so it should be cheap to compute.
+    """
+    hot_keys = _hot_keys(rows, keys).select(F.struct(*keys).alias("_hot_key"))
+    is_hot = F.struct(*keys) == F.col("_hot_key")
+    return rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most frequent keys with their number of salts.
 

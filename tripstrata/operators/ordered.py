@@ -62,12 +62,18 @@ def with_rank(
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
-    slice_by: Column,
+    slice_by: Column | None,
     order_by: Sequence[Column | str],
     column: str,
     name: str,
 ) -> DataFrame:
-    """Add the value of `column` in the group's previous row; `slice_by` must follow the order."""
+    """Add the value of `column` in the group's previous row; `slice_by` must follow the order.
+
+    Groups that are known to be small need none. They take one shuffle and stay together after it.
+    """
+    in_group = Window.partitionBy(*keys).orderBy(*order_by)
+    if slice_by is None:
+        return rows.withColumn(name, F.lag(column).over(in_group))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     placed = rows.withColumn("_slice", slice_by).withColumns(
         {
@@ -76,10 +82,9 @@ def with_previous(
             "_last": F.lead(F.lit(False), 1, True).over(in_slice),
         }
     )
-    across_slices = Window.partitionBy(*keys).orderBy(*order_by)
     firsts = (
         placed.where("_first OR _last")
-        .withColumn(name, F.lag(column).over(across_slices))
+        .withColumn(name, F.lag(column).over(in_group))
         .where("_first")
     )
     return placed.where("NOT _first").unionByName(firsts).drop("_slice", "_first", "_last")

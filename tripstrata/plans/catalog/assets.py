@@ -1,9 +1,10 @@
 """What the crawls say about each asset: its current state and how its columns have changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import window_start
+from tripstrata.operators.joins import split_hot_keys
 from tripstrata.operators.keys import last_per_key
 from tripstrata.operators.ordered import with_previous
 from tripstrata.sources.datasets import load
@@ -50,11 +51,22 @@ def schema_changes(crawls: DataFrame) -> DataFrame:
 
     Columns are matched by lower-case name; of a name listed twice, the first entry counts.
     """
-    schemas = crawls.where("NOT is_deleted AND schema_fields IS NOT NULL")
+    comparable = "NOT is_deleted AND schema_fields IS NOT NULL AND crawled_at IS NOT NULL"
+    ordinary, hot = (
+        part.where(comparable).select(*CRAWL, "schema_fields")
+        for part in split_hot_keys(crawls, ["asset_id"])
+    )
+    # A copy follows its original and so shows no change. Collapsing copies and slicing by the hour
+    # each take further shuffles, which pay only for assets with too many crawls for one task.
+    hour = window_start("crawled_at", 3600)
+    return _changed_fields(ordinary).unionByName(_changed_fields(hot.distinct(), hour))
+
+
+def _changed_fields(schemas: DataFrame, slice_by: Column | None = None) -> DataFrame:
     steps = with_previous(
-        schemas.select(*CRAWL, "schema_fields").distinct(),
+        schemas,
         keys=["asset_id"],
-        slice_by=window_start("crawled_at", 3600),
+        slice_by=slice_by,
         order_by=["crawled_at"],
         column="schema_fields",
         name="previous_fields",
