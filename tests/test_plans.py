@@ -9,6 +9,7 @@ from tripstrata.plans.gold.daily import daily_stats
 from tripstrata.plans.silver.edits import new_silver
 from tripstrata.plans.silver.ingest import BY_MONTH, load_trips
 from tripstrata.plans.telemetry.routing import select_events, with_index_name
+from tripstrata.session import shuffle_partitions
 from tripstrata.sources.datasets import load
 from tripstrata.sources.merge import merge
 from tripstrata.sources.scratch import materialize
@@ -90,14 +91,15 @@ def test_top_routes_are_cut_down_before_the_shuffle(spark, tiny_dir, plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
-def test_merge_finds_its_files_without_shuffling_text_keys(
+def test_merge_finds_its_files_without_shuffling_text_keys_or_pooling_tasks(
     spark, warehouse, as_if_large, monkeypatch, plan_of
 ):
-    shuffled = []
+    shuffled, tasks = [], []
 
     def recording(rows):
         plan = plan_of(rows.select(FILE), "formatted")
         shuffled.extend(re.findall(r"\) Exchange\nInput.*", plan))
+        tasks.append(rows.select(FILE).rdd.getNumPartitions())
         return file_names(rows)
 
     monkeypatch.setattr("tripstrata.sources.table.file_names", recording)
@@ -105,6 +107,7 @@ def test_merge_finds_its_files_without_shuffling_text_keys(
     table.replace(rows)
     merge(table, rows, ["label"])
     assert shuffled and not any("label" in columns or "_key" in columns for columns in shuffled)
+    assert tasks == [shuffle_partitions(spark)]
 
 
 def test_delivered_samples_are_not_shuffled_before_they_meet_the_stored_ones(

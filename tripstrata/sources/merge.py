stream_metric_sampling: keep the tasks of the hash join small

Symptom: Finding files by key hash shuffled less, but its tasks needed slightly more memory.
Evidence: Spark pools partitions by shuffled bytes, so each task sorted more of the narrower rows, each with its file name. On about 74,000 samples the largest task rose from 53.5 to 54.0 MB.
Fix: That join now keeps the session's number of shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 447 -> 387 s, shuffle 1.02 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 260 -> 235 MB; at 6 GB of input CPU 1276 -> 951 s, shuffle 4.93 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.88 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 535 -> 441 s, shuffle 1.09 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.session import fits_broadcast
+from tripstrata.session import fits_broadcast, shuffle_partitions
 from tripstrata.sources.scratch import Measured, materialize, measure
 from tripstrata.sources.table import Table, Transform
 from tripstrata.sources.versions import Mark, Version
@@ -69,6 +69,8 @@ class Keys:
             return stored.join(keys.hint("broadcast" if is_small else "merge"), same, how)
         # Texts are wider than their hash, so only that is shuffled, and once per incoming key.
         hashed = stored.withColumn("_hash", F.xxhash64(*self._types))
+        # Spark sizes tasks by shuffled bytes, and would give each far more of these rows to sort.
+        hashed = hashed.repartition(shuffle_partitions(stored.sparkSession), "_hash")
         return hashed.join(keys.select("_hash").distinct().hint("merge"), "_hash").drop("_hash")
 
 
